@@ -4,5 +4,25 @@ import sys
 
 from pyspark import cloudpickle
 
+from stationlake.jobs.build import (
+    build_ghcnd,
+    build_synoptic,
+    build_unified,
+    establish,
+    relate_stations,
+)
+from stationlake.sources.table import TableExistsError
+from stationlake.store import Store
+
+__all__ = [
+    "Store",
+    "TableExistsError",
+    "build_ghcnd",
+    "build_synoptic",
+    "build_unified",
+    "establish",
+    "relate_stations",
+]
+
 # The few Python functions that run in tasks travel with the job, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -30,6 +30,11 @@ def non_blank(value: Column) -> Column:
     return F.nullif(F.trim(value), F.lit(""))
 
 
+def parse_text(field: Column) -> Column:
+    """The :func:`field_value`, or null if it is blank."""
+    return non_blank(field_value(field))
+
+
 def is_plain_decimal(value: Column) -> Column:
     """Whether a value, padding aside, is a sign or none, digits, and maybe a point and digits."""
     return value.rlike(_PLAIN_DECIMAL)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zoneinfo
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column
@@ -19,12 +20,13 @@ _TYPED_DATE = r"\A(?!0000)\d{4}(-\d\d?-\d\d?|/\d\d?/\d\d?|\d{4})\z"
 
 @cache
 def _zone_names() -> str:
-    return " ".join(sorted(zoneinfo.available_timezones()))
+    return f" {' '.join(sorted(zoneinfo.available_timezones()))} "
 
 
 def is_zone(name: Column) -> Column:
     """Whether ``name`` is an IANA zone that Spark can use. Offsets such as ``+02:00`` are not."""
-    listed = F.array_contains(F.split(F.lit(_zone_names()), " "), name)
+    space = F.lit(" ")
+    listed = F.lit(_zone_names()).contains(F.concat(space, name, space))
     usable = local_midnight(F.lit("2000-01-01").cast("date"), name).isNotNull()
     return listed & usable
 
@@ -50,19 +52,28 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(slot_of(instant, DAY).cast("int"))
 
 
-def local_date(instant: Column | str, zone: Column) -> Column:
-    """The calendar date of an instant in ``zone``."""
-    return wall_clock(instant, zone).cast("date")
+def local_date(instant: Column | str, zone: Column, common_zones: Sequence[str] = ()) -> Column:
+    """The calendar date of an instant in ``zone``; see :func:`wall_clock`."""
+    # Dividing as doubles is exact here, as midnights fall on whole seconds.
+    seconds = F.unix_seconds(_shift(instant, zone, common_zones))
+    return F.date_from_unix_date(F.floor(seconds / (DAY // SECOND)).cast("int"))
 
 
-def wall_clock(instant: Column | str, zone: Column) -> Column:
+def wall_clock(instant: Column | str, zone: Column, common_zones: Sequence[str] = ()) -> Column:
     """What a clock in ``zone`` shows at an instant, as a ``timestamp_ntz``.
 
     The clock is built from epoch microseconds, because a cast would pass through the session's
-    zone and be an hour off while that zone repeats an hour.
+    zone and be an hour off while that zone repeats an hour. Naming ``common_zones`` changes no
+    result, but is about twenty times faster for them: Spark looks a literal zone up once, and any
+    other for every row.
     """
-    shifted = F.unix_micros(F.from_utc_timestamp(instant, zone))
-    return F.timestamp_add("MICROSECOND", shifted, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+    micros = F.unix_micros(_shift(instant, zone, common_zones))
+    return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+
+
+def _shift(instant: Column | str, zone: Column, common_zones: Sequence[str]) -> Column:
+    by_literal = (F.when(zone == name, F.from_utc_timestamp(instant, name)) for name in common_zones)
+    return F.coalesce(*by_literal, F.from_utc_timestamp(instant, zone))
 
 
 def local_midnight(day: Column, zone: Column) -> Column:

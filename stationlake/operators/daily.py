@@ -12,7 +12,7 @@ from stationlake.functions.measures import settled, total
 from stationlake.functions.times import local_date
 from stationlake.operators.columns import column, other_columns, select_present
 from stationlake.operators.joins import lookup_join
-from stationlake.operators.stations import zones
+from stationlake.operators.stations import common_zones, zones
 from stationlake.schemas import CORE_ELEMENTS, PROVENANCE, STATION_DAY_KEY
 
 FEEDS = ("ghcnd", "synoptic")
@@ -22,7 +22,8 @@ SOURCE_COLUMNS = tuple(f"{name}_source" for name in CORE_ELEMENTS)
 def with_local_date(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Add ``obs_date``, the date in the station's zone. Stations without a valid zone drop out."""
     zoned = lookup_join(readings, zones(stations), ["station_id"], ["date_time"])
-    return zoned.withColumn("obs_date", local_date("date_time", F.col("local_timezone")))
+    common = common_zones(stations, "local_timezone")
+    return zoned.withColumn("obs_date", local_date("date_time", F.col("local_timezone"), common))
 
 
 def summarize_days(dated_readings: DataFrame, *more: Column) -> DataFrame:

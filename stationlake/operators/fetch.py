@@ -21,6 +21,7 @@ from stationlake.operators.columns import column, other_columns
 from stationlake.operators.joins import each_between, lookup_join, prefilter
 from stationlake.operators.nesting import nest
 from stationlake.operators.requests import DEFAULT_ZONE, requested_ids, requested_periods, resolve
+from stationlake.operators.stations import common_zones
 from stationlake.operators.timeline import with_running_totals
 from stationlake.operators.versions import latest
 from stationlake.schemas import (
@@ -143,9 +144,9 @@ def lookup_days(
 def readings_in_periods(readings: DataFrame, periods: DataFrame, spans: DataFrame) -> DataFrame:
     """Pair each period with its station's readings from ``start_time`` through ``end_time``."""
     binned = readings.withColumn("day_bin", slot_of("date_time", DAY))
-    return binned.join(_day_bins(periods, spans), ["station_id", "day_bin"]).where(
-        F.col("date_time").between(F.col("start_time"), F.col("end_time"))
-    )
+    bins = _day_bins(periods, spans).hint("shuffle_hash")
+    pairs = binned.join(bins, ["station_id", "day_bin"])
+    return pairs.where("date_time BETWEEN start_time AND end_time")
 
 
 def reporting_spans(readings: DataFrame) -> DataFrame:
@@ -177,7 +178,8 @@ def requested_readings(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """Every request with each stored reading it selects, and that reading's ``wall_clock``."""
     readings = prefilter(readings, requested_ids(requests))
     selected = readings_in_periods(readings, requested_periods(requests), reporting_spans(readings))
-    return selected.withColumn("wall_clock", wall_clock("date_time", F.col("zone_name")))
+    common = common_zones(requests, "tzone_out")
+    return selected.withColumn("wall_clock", wall_clock("date_time", F.col("zone_name"), common))
 
 
 def answer_subdaily(requests: DataFrame, readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -221,10 +223,11 @@ def answer_in_station_time(
         "zone_name", F.coalesce("own_zone", F.lit(DEFAULT_ZONE))
     )
     versions = prefilter(reading_versions, requested_ids(requests))
+    common = common_zones(stations, "local_timezone")
     day = F.col("wall_clock").cast("date")
     selected = (
         readings_in_periods(latest(versions, READING_KEY), periods, reporting_spans(versions))
-        .withColumn("wall_clock", wall_clock("date_time", F.col("zone_name")))
+        .withColumn("wall_clock", wall_clock("date_time", F.col("zone_name"), common))
         .where((day >= F.col("min_date")) & (day < F.col("max_date")))
     )
     numbered = with_running_totals(

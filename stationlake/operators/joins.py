@@ -11,7 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALT_COUNT = 32
+# Observations outnumber stations a thousandfold, so a station table can be repeated many times.
+# Where the two sides are closer in size, a few salts start the split and adaptive execution ends it.
+MANY_SALTS = 32
+FEW_SALTS = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -26,6 +29,7 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    salts: int = MANY_SALTS,
 ) -> DataFrame:
     """Join ``rows`` to a smaller ``lookup`` (inner, left, semi or anti).
 
@@ -35,8 +39,8 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALT_COUNT)).cast("int"))
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_COUNT - 1))))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 

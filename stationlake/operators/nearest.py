@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.geo import cartesian_km, great_circle_km, has_position
-from stationlake.operators.joins import each_between, lookup_join
+from stationlake.operators.joins import FEW_SALTS, each_between, lookup_join
 from stationlake.session import materialize
 
 # A cube with more targets than this is split, into this many parts along each axis.
@@ -62,7 +62,7 @@ def nearest(
         searches = _descend(searches, members, per, depth, needed, radius_km, crowd)
         cube_key += per
     members = members.drop("level", "parent", *_AXES)
-    pairs = lookup_join(searches.drop(*_AXES), members, cube_key, ["origin"]).drop("cube")
+    pairs = lookup_join(searches.drop(*_AXES), members, cube_key, ["origin"], salts=FEW_SALTS).drop("cube")
     if exclude_self:
         pairs = pairs.where("origin <> target")
     distance = great_circle_km("latitude", "longitude", "target_latitude", "target_longitude")
@@ -145,11 +145,11 @@ def _descend(
 
     columns = [*searches.columns, *per]
     roots = cubes.where("parent IS NULL").drop("parent")
-    found = lookup_join(searches, roots, ["cube"], ["origin"])
+    found = lookup_join(searches, roots, ["cube"], ["origin"], salts=FEW_SALTS)
     for _ in range(depth):
         kept = _within_reach(found, per, needed, radius_km).select(*columns)
         parents = kept.withColumnRenamed("cube", "parent")
-        found = lookup_join(parents, steps, ["parent", *per], ["origin"])
+        found = lookup_join(parents, steps, ["parent", *per], ["origin"], salts=FEW_SALTS)
     return _within_reach(found, per, needed, radius_km).select(*columns)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.geo import cartesian_km, has_position
 from stationlake.operators.columns import union_by_name
 from stationlake.operators.crosswalk import complete_pairs
-from stationlake.operators.joins import lookup_join
+from stationlake.operators.joins import FEW_SALTS, lookup_join
 from stationlake.operators.nearest import nearest
 from stationlake.session import materialize
 
@@ -41,7 +41,7 @@ def same_site_groups(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
     parts = F.split("node", ":", 2)
-    return lookup_join(members, groups, ["component"], ["node"]).select(
+    return lookup_join(members, groups, ["component"], ["node"], salts=FEW_SALTS).select(
         parts[0].alias("feed"), parts[1].alias("source_id"), "group_id", "group_size"
     )
 
@@ -60,7 +60,7 @@ def _closeness(nodes: DataFrame, within_km: float) -> DataFrame:
     corner = (F.floor(axis / side_km) for axis in cartesian_km("latitude", "longitude"))
     placed = nodes.where(has_position()).withColumn("patch", F.concat_ws(" ", *corner))
     hubs = placed.groupBy("patch").agg(F.min("node").alias("other"))
-    targets = lookup_join(placed, hubs, ["patch"], ["node"]).drop("patch")
+    targets = lookup_join(placed, hubs, ["patch"], ["node"], salts=FEW_SALTS).drop("patch")
     partners = nearest(
         nodes.withColumnRenamed("node", "origin"),
         targets.withColumnRenamed("node", "target"),
@@ -106,5 +106,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _follow(rows: DataFrame, name: str, merge: DataFrame) -> DataFrame:
     """Replace the ids in column ``name`` by those they were merged into."""
     renamed = merge.withColumnRenamed("member", name)
-    joined = lookup_join(rows, renamed, [name], rows.columns, "left")
+    joined = lookup_join(rows, renamed, [name], rows.columns, "left", FEW_SALTS)
     return joined.withColumn(name, F.coalesce("merged_into", name)).select(*rows.columns)

@@ -18,6 +18,12 @@ def zones(stations: DataFrame) -> DataFrame:
     return stations.where(is_zone(F.col("local_timezone"))).select("station_id", "local_timezone")
 
 
+def common_zones(rows: DataFrame, name: str, count: int = 16) -> list[str]:
+    """The most frequent valid zones in a column, to speed up ``wall_clock`` and ``local_date``."""
+    uses = rows.groupBy(name).count().select(name, "count", is_zone(F.col(name)))
+    return [zone for zone, _, valid in uses.orderBy(F.desc("count"), name).take(count) if valid]
+
+
 def without_zone(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """The stations whose readings cannot be given a local day, with the reason and row count."""
     reporting = readings.groupBy("station_id").agg(F.count("*").alias("row_count"))

@@ -35,6 +35,12 @@ def temperature_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakpoints.temperature_breakpoints(Dataset(spark, data_dir).days())
 
 
+def station_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the artificial steps that comparison with neighbours finds in each station's record."""
+    data = Dataset(spark, data_dir)
+    return breakpoints.station_steps(data.days(), data.ghcnd_stations())
+
+
 def homogenize_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjust daily temperatures for moves and new instruments, by comparison with neighbours."""
     data = Dataset(spark, data_dir)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stationlake.operators.columns import union_by_name
 from stationlake.plans.dataset import Dataset
 from stationlake.schemas import DAILY_ELEMENTS, DAY_KEY, READING_KEY, READING_MEASURES
-from stationlake.session import scratch_folder
+from stationlake.session import run_together, scratch_folder
 from stationlake.streaming.daily import DailyRollup, UnifiedDaily
 from stationlake.streaming.files import GhcndLoader, SynopticLoader
 from stationlake.streaming.monitoring import LateReadings, LatestConditions, StationOutages
@@ -32,6 +35,15 @@ def ingest_new_ghcnd_files(spark: SparkSession, data_dir: str, batches: int = 3)
     return days.select(*DAY_KEY, *DAILY_ELEMENTS, "file_name")
 
 
+def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch up with both raw folders side by side, and count the stored rows from each file."""
+    store = Dataset(spark, data_dir).new_store("synoptic", "ghcnd")
+    loaders = {"synoptic": SynopticLoader(store), "ghcnd": GhcndLoader(store)}
+    run_together(spark, *(partial(job.catch_up, job.new_files()) for job in loaders.values()))
+    rows = (job.result().withColumn("feed", F.lit(feed)) for feed, job in loaders.items())
+    return union_by_name(*rows).groupBy("feed", "file_name").agg(F.count("*").alias("row_count"))
+
+
 def _batch_size(data: Dataset, feed: str, batches: int) -> int:
     return math.ceil(data.archived_files(feed).count() / batches)
 

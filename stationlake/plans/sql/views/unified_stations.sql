@@ -1,7 +1,5 @@
--- The stations of both feeds under their sub-daily ids.
-SELECT station_id, station_name, least(s.latitude, g.latitude) AS latitude,
-       least(s.longitude, g.longitude) AS longitude, elevation_ft, state_code, local_timezone,
-       ghcn_id, elevation, ghcn_name
-FROM synoptic_stations s
-FULL JOIN links USING (station_id)
-LEFT JOIN ghcnd_stations g USING (ghcn_id)
+-- The stations of both feeds with one pair of coordinates.
+SELECT station_id, station_name, least(latitude_synoptic, latitude_ghcnd) AS latitude,
+       least(longitude_synoptic, longitude_ghcnd) AS longitude, elevation_ft, state_code,
+       local_timezone, ghcn_id, elevation, ghcn_name
+FROM both_stations

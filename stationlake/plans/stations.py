@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.jobs import build
-from stationlake.operators import crosswalk, sites, versions
+from stationlake.operators import crosswalk, sites, stations, versions
 from stationlake.plans.dataset import Dataset
 
 
@@ -27,6 +27,12 @@ def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.station_history(data.table("synoptic_meta"), data.table("ghcnd_meta"))
 
 
+def stations_without_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stations whose readings get no roll-up for lack of a valid zone, and say why."""
+    data = Dataset(spark, data_dir)
+    return stations.without_zone(data.table("synoptic_weather"), data.synoptic_stations())
+
+
 def validate_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the crosswalk for missing keys, conflicts, repeats and ids that no feed knows."""
     data = Dataset(spark, data_dir)

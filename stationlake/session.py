@@ -14,6 +14,18 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings that suit this library's jobs. Results don't depend on them.
+RECOMMENDED_SETTINGS = {
+    # Raw files are small and many, so pack them into tasks by their size and not their number.
+    "spark.sql.files.openCostInBytes": "262144",
+    # A table has a folder per year; listing a few hundred is quicker than launching a job to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    # Split a skewed join even where that costs a later step a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python line behind every expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
 
 _lock = threading.Lock()

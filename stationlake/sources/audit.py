@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.text import is_plain_decimal
-from stationlake.schemas import FILE_ORDER
-from stationlake.sources.csv_lines import Layout, data_lines, sound_lines
+from stationlake.functions.text import is_plain_decimal, parse_number, parse_text
+from stationlake.schemas import FILE_ORDER, LINE_ORDER
+from stationlake.sources.csv_lines import (
+    MAX_COLUMNS,
+    Layout,
+    data_lines,
+    free_names,
+    read_columns,
+    sound_lines,
+)
 from stationlake.sources.raw_folder import is_data_file
 
 
@@ -73,3 +80,21 @@ def rejected_lines(files: DataFrame, layout: Layout) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select(F.lit(layout.feed).alias("feed"), "file_name", "line_number", "reason", "line_text")
     )
+
+
+def scan_as_written(files: DataFrame, layout: Layout) -> DataFrame:
+    """Sound lines with every column of every file, unscaled and under its own name.
+
+    This is for a first look at an unfamiliar delivery. A column is read as numbers if most of its
+    values are numbers, and as text otherwise.
+    """
+    usage = column_usage(files, layout).orderBy("min_position", "column_name").take(MAX_COLUMNS + 1)
+    if len(usage) > MAX_COLUMNS:
+        raise ValueError(f"The {layout.feed} files have over {MAX_COLUMNS} different columns.")
+    readers = {
+        found.column_name: parse_number if 2 * found.numeric_count > found.value_count else parse_text
+        for found in usage
+        if found.column_name not in ("", layout.station_field, layout.time_field)
+    }
+    names = free_names({field: field for field in readers}, (*layout.key, *LINE_ORDER))
+    return read_columns(files, layout, {name: (x, readers[x]) for name, x in names.items()})

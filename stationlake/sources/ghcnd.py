@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.text import field_value, non_blank, parse_date, parse_number
+from stationlake.functions.text import field_value, non_blank, parse_date, parse_number, parse_text
 from stationlake.operators.columns import compute_once
 from stationlake.operators.nesting import nest
 from stationlake.operators.versions import latest
@@ -33,10 +33,6 @@ FLAGS = ("measurement_flag", "quality_flag", "source_flag")
 MISSING = -9999.0
 
 
-def _text(value: Column) -> Column:
-    return non_blank(field_value(value))
-
-
 def _number(value: Column) -> Column:
     return F.nullif(parse_number(value), F.lit(MISSING))
 
@@ -50,7 +46,7 @@ _STANDARD = {
     "latitude": ("LATITUDE", _number),
     "longitude": ("LONGITUDE", _number),
     "elevation": ("ELEVATION", _number),
-    "ghcn_name": ("NAME", _text),
+    "ghcn_name": ("NAME", parse_text),
     "tmin": ("TMIN", _tenths),
     "tmax": ("TMAX", _tenths),
     "precip": ("PRCP", _tenths),

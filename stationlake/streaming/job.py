@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stationlake.operators.joins import lookup_join
+from stationlake.operators.joins import FEW_SALTS, lookup_join
 from stationlake.schemas import STATION_DAY_KEY
 from stationlake.sources.table import Table
 
@@ -78,4 +78,4 @@ class Journal(Table):
         filed = self.read((min(dates).year, max(dates).year))
         filed = filed.where(f"obs_date IN ({', '.join(f'DATE {str(day)!r}' for day in dates)})")
         touched = fresh.select(*STATION_DAY_KEY).distinct()
-        return lookup_join(filed, touched, STATION_DAY_KEY, ["date_time"], "left_semi")
+        return lookup_join(filed, touched, STATION_DAY_KEY, ["date_time"], "left_semi", FEW_SALTS)
