@@ -153,7 +153,10 @@ def _parser() -> argparse.ArgumentParser:
     building.add_argument("store", choices=(*FEEDS, "unified"))
     building.add_argument("--overwrite", action="store_true", help="replace existing tables")
     refresh.add_argument(
-        "--since", required=True, type=datetime.datetime.fromisoformat, help="ISO time, UTC by default"
+        "--since",
+        required=True,
+        type=datetime.datetime.fromisoformat,
+        help="an ISO time, in UTC unless it has an offset",
     )
 
     watch = command(_watch)

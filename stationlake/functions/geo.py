@@ -41,5 +41,5 @@ def reconcile_coordinate(first: Column, second: Column) -> Column:
 
 
 def elevation_difference_m() -> Column:
-    """Metres by which a sub-daily station's ``elevation_ft`` exceeds a daily one's ``elevation``."""
+    """Metres by which the sub-daily ``elevation_ft`` exceeds the daily ``elevation``."""
     return F.col("elevation_ft") * METRES_PER_FOOT - F.col("elevation")

@@ -42,8 +42,3 @@ def total(amount: Column | str) -> Column:
 def settled(value: Column | str) -> Column:
     """Round to six decimals, the precision at which computed values are compared."""
     return F.round(value, 6)
-
-
-def quantile_of_sorted(values: Column, percent: int) -> Column:
-    """The smallest of ascending ``values`` with ``percent`` percent of them at or below it."""
-    return F.get(values, (F.ceil(F.size(values) * percent / 100) - 1).cast("int"))

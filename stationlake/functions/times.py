@@ -72,8 +72,8 @@ def wall_clock(instant: Column | str, zone: Column, common_zones: Sequence[str]
 
 
 def _shift(instant: Column | str, zone: Column, common_zones: Sequence[str]) -> Column:
-    by_literal = (F.when(zone == name, F.from_utc_timestamp(instant, name)) for name in common_zones)
-    return F.coalesce(*by_literal, F.from_utc_timestamp(instant, zone))
+    literal = (F.when(zone == name, F.from_utc_timestamp(instant, name)) for name in common_zones)
+    return F.coalesce(*literal, F.from_utc_timestamp(instant, zone))
 
 
 def local_midnight(day: Column, zone: Column) -> Column:

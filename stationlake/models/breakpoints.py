@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.operators.climate import monthly_anomalies, monthly_means
-from stationlake.operators.joins import each_between, lookup_join
+from stationlake.operators.columns import union_by_name
+from stationlake.operators.joins import FEW_SALTS, each_between, lookup_join
 from stationlake.operators.nearest import station_neighbors
 from stationlake.schemas import DAY_KEY
 from stationlake.session import materialize
 
+# A split must score above this, about the test's 95% level for a few hundred values.
+MIN_SCORE = 10
+
 _FLAT_VARIANCE = 1e-9
 
 
-def temperature_breakpoints(days: DataFrame) -> DataFrame:
+def temperature_breakpoints(days: DataFrame, min_months: int = 12) -> DataFrame:
     """The months in which a station's own anomalies jump, as after a move or a new instrument."""
-    series = _gather(monthly_anomalies(monthly_means(days).repartition("ghcn_id")), ["ghcn_id"], "anomaly")
-    return _with_breaks(series, min_months=12, min_score=10).select("ghcn_id", F.inline("breaks"))
+    series = _series(monthly_anomalies(monthly_means(days)), "anomaly")
+    return _with_breaks(series, min_months).select("ghcn_id", F.inline("breaks"))
 
 
 def homogenize(days: DataFrame, stations: DataFrame, max_passes: int = 5) -> DataFrame:
@@ -35,11 +37,12 @@ def homogenize(days: DataFrame, stations: DataFrame, max_passes: int = 5) -> Dat
     )
     later = F.filter("steps", lambda step: step["break_month"] > F.col("obs_date"))
     adjustment = F.aggregate(later, F.lit(0.0), lambda so_far, step: so_far + step["shift"])
-    measured = days.where("tmin IS NOT NULL OR tmax IS NOT NULL")
+    adjusted = {f"adjusted_{name}": F.col(name) + F.col("adjustment") for name in ("tmin", "tmax")}
     return (
-        lookup_join(measured, step_lists, ["ghcn_id"], ["obs_date"], "left")
+        days.where("tmin IS NOT NULL OR tmax IS NOT NULL")
+        .join(step_lists, "ghcn_id", "left")
         .select(*DAY_KEY, "tmin", "tmax", F.coalesce(adjustment, F.lit(0.0)).alias("adjustment"))
-        .withColumns({f"adjusted_{name}": F.col(name) + F.col("adjustment") for name in ("tmin", "tmax")})
+        .withColumns(adjusted)
     )
 
 
@@ -56,43 +59,48 @@ def station_steps(
 
     Weather cancels in the difference between two neighbours, so a jump in it belongs to one of the
     two. It is blamed on the station that shows it against most of its partners (after Menne and
-    Williams 2009, J. Climate 22). Each pass removes every station's best-supported step and compares
-    again, since one step can hide another and a mended neighbour is a better witness.
+    Williams 2009, J. Climate 22). Each pass removes every station's best-supported step and
+    compares again, since one step can hide another and a mended neighbour is a better witness.
     """
-    means = materialize(monthly_means(days), "monthly-means")
-    long_enough = means.groupBy("ghcn_id").count().where(F.col("count") >= 2 * min_months)
-    partners = stations.join(long_enough, "ghcn_id", "left_semi")
+    records = _series(monthly_means(days), "mean_temp").where(F.size("series") >= 2 * min_months)
+    records = materialize(records, "monthly-means")
+    partners = stations.join(records, "ghcn_id", "left_semi")
     pairs = materialize(station_neighbors(partners, "ghcn_id", neighbor_count, radius_km), "pairs")
-    steps = None
+
+    def mend(month: Column, mean: Column) -> Column:
+        return F.when(month < F.col("break_month"), mean + F.col("shift")).otherwise(mean)
+
+    passes = []
     for _ in range(max_passes):
-        found = materialize(_clearest_steps(means, pairs, min_months, min_shift), "steps")
-        steps = found if steps is None else steps.unionByName(found)
-        if found.isEmpty():
+        passes.append(materialize(_clearest_steps(records, pairs, min_months, min_shift), "steps"))
+        if passes[-1].isEmpty():
             break
-        lift = F.when(F.col("month_start") < F.col("break_month"), F.col("shift")).otherwise(0.0)
-        means = lookup_join(means, found, ["ghcn_id"], ["month_start"], "left").select(
-            "ghcn_id", "month_start", (F.col("mean_temp") + lift).alias("mean_temp")
+        records = records.join(passes[-1], "ghcn_id", "left").select(
+            "ghcn_id", F.transform_values("series", mend).alias("series")
         )
-    return steps
+    return union_by_name(*passes)
 
 
 def _clearest_steps(
-    means: DataFrame, pairs: DataFrame, min_months: int, min_shift: float
+    records: DataFrame, pairs: DataFrame, min_months: int, min_shift: float
 ) -> DataFrame:
     """For each station the step, if any, on which the most partners agree to within a month."""
-    theirs = means.toDF("neighbor_id", "month_start", "neighbor_temp")
-    differences = (
-        lookup_join(theirs, pairs, ["neighbor_id"], ["month_start"])
-        .join(means, ["ghcn_id", "month_start"])
-        .withColumn("difference", F.col("mean_temp") - F.col("neighbor_temp"))
-        .repartition("ghcn_id")
+    theirs = records.toDF("neighbor_id", "their_series")
+    differences = F.map_zip_with("series", "their_series", lambda _, own, other: own - other)
+    shared_months = F.map_filter(differences, lambda _, difference: difference.isNotNull())
+    comparisons = (
+        lookup_join(pairs, theirs, ["neighbor_id"], ["ghcn_id"], salts=FEW_SALTS)
+        .join(records, "ghcn_id")
+        .select("ghcn_id", shared_months.alias("series"))
     )
-    series = _with_breaks(_gather(differences, ["ghcn_id", "neighbor_id"], "difference"), min_months, 10)
+    months = F.map_keys("series")
     testable = F.struct(
-        F.get("months", min_months).alias("start"), F.element_at("months", -min_months).alias("end")
+        F.get(months, min_months).alias("start"), F.element_at(months, -min_months).alias("end")
     )
     votes = (
-        series.withColumn("witnesses", F.collect_list(testable).over(Window.partitionBy("ghcn_id")))
+        _with_breaks(comparisons, min_months)
+        .select("ghcn_id", "breaks", testable.alias("testable"))
+        .withColumn("witnesses", F.collect_list("testable").over(Window.partitionBy("ghcn_id")))
         .select("ghcn_id", "witnesses", F.inline("breaks"))
         .where(F.abs("shift") >= min_shift)
         .withColumn("months_off", each_between(F.lit(-1), F.lit(1)))
@@ -114,29 +122,29 @@ def _clearest_steps(
     )
 
 
-def _gather(monthly: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per series, with its ``months`` and ``values`` in time order."""
+def _series(monthly: DataFrame, value: str) -> DataFrame:
+    """One row per station, whose ``series`` maps its months, in time order, to their values."""
     points = F.sort_array(F.collect_list(F.struct("month_start", value)))
-    return monthly.groupBy(*keys).agg(
-        points["month_start"].alias("months"), points[value].alias("values")
-    )
+    return monthly.groupBy("ghcn_id").agg(F.map_from_entries(points).alias("series"))
 
 
-def _with_breaks(series: DataFrame, min_months: int, min_score: float) -> DataFrame:
-    """Add ``breaks`` to the series that are long enough to split."""
+def _with_breaks(rows: DataFrame, min_months: int) -> DataFrame:
+    """Add ``breaks`` to the rows whose ``series`` is long enough to split."""
 
     @F.pandas_udf("array<struct<place: int, shift: double, score: double>>")
     def splits(values: pd.Series) -> pd.Series:
-        return values.map(lambda one: split_series(one, min_months, min_score))
+        return values.map(lambda one: split_series(one, min_months, MIN_SCORE))
 
-    def dated(split):
-        month = F.get("months", split["place"]).alias("break_month")
+    def dated(split: Column) -> Column:
+        month = F.get(F.map_keys("series"), split["place"]).alias("break_month")
         return F.struct(month, split["shift"].alias("shift"), split["score"].alias("score"))
 
     # Marked as nondeterministic so that Spark doesn't run it a second time inside a filter.
-    found = splits.asNondeterministic()("values")
-    long_enough = series.where(F.size("values") >= 2 * min_months)
-    return long_enough.withColumn("splits", found).withColumn("breaks", F.transform("splits", dated))
+    return (
+        rows.where(F.size("series") >= 2 * min_months)
+        .withColumn("splits", splits.asNondeterministic()(F.map_values("series")))
+        .withColumn("breaks", F.transform("splits", dated))
+    )
 
 
 def split_series(values: np.ndarray, min_length: int, min_score: float) -> list[dict]:

@@ -30,8 +30,8 @@ def forecast_highs(days: DataFrame, test_from: datetime.date) -> DataFrame:
     A linear model predicts the change from yesterday's high, from how far yesterday stood from the
     station's recent days.
     """
-    sound = days.select(
-        *DAY_KEY, *(F.when(is_plausible(name), F.col(name)).alias(name) for name in ("tmin", "tmax"))
+    sound = days.withColumns(
+        {name: F.when(is_plausible(name), F.col(name)) for name in ("tmin", "tmax")}
     )
     previous = F.max("tmax").over(_last_days(1))
     warmth = [previous - F.avg("tmax").over(_last_days(span)) for span in (2, 7, 21)]
@@ -101,8 +101,8 @@ def _inputs(values: Sequence[Column]) -> Column:
 def _split(examples: DataFrame, test_from: datetime.date) -> tuple[DataFrame, DataFrame]:
     examples = materialize(examples.where("label IS NOT NULL"), "examples")
     is_training = F.col("obs_date") < F.lit(test_from)
-    training = examples.where(is_training).select("label", array_to_vector("inputs").alias("features"))
-    return training, examples.where(~is_training)
+    features = array_to_vector("inputs").alias("features")
+    return examples.where(is_training).select("label", features), examples.where(~is_training)
 
 
 def _score(model) -> Column:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.geo import cartesian_km, has_position
 from stationlake.functions.measures import is_plausible
-from stationlake.operators.joins import each_between, lookup_join
+from stationlake.operators.joins import each_between, fan_out
 from stationlake.operators.nearest import nearest
-from stationlake.schemas import DAY_KEY
+from stationlake.operators.nesting import month_rows
 from stationlake.session import materialize, run_together
 
 _DISTANCE_BINS = 20
@@ -48,11 +48,12 @@ def kriged_highs(
 ) -> DataFrame:
     """Estimate every day's high, with its standard error, at the grid nodes around the stations.
 
-    A node draws on whichever of its ``station_count`` nearest stations reported that day. Its height
-    is estimated from theirs, unless ``nodes`` gives places to use instead of the grid, with
-    ``latitude``, ``longitude`` and ``elevation``. Stations of unknown position or height take no part.
+    A node draws on whichever of its ``station_count`` nearest stations reported that day. Its
+    height is estimated from theirs, unless ``nodes`` gives places to use instead of the grid, with
+    ``latitude``, ``longitude`` and ``elevation``. Stations of unknown position or height take no
+    part.
     """
-    highs = materialize(days.where(is_plausible("tmax")).select(*DAY_KEY, "tmax"), "highs")
+    highs = materialize(month_rows(days.where(is_plausible("tmax")), "ghcn_id", "tmax"), "highs")
     sites = (
         stations.where(has_position() & F.col("elevation").isNotNull())
         .join(highs.select("ghcn_id").distinct(), "ghcn_id", "left_semi")
@@ -66,18 +67,18 @@ def kriged_highs(
         lambda: materialize(_support(nodes, sites, station_count, radius_km), "support"),
     )
     node = ("grid_lat", "grid_lon")
-    offered = lookup_join(highs, support.select(*node, "ghcn_id", "place"), ["ghcn_id"], ["obs_date"])
-    offered = offered.select(*node, "place", F.unix_date("obs_date").alias("day"), "tmax")
-    estimates = (
-        offered.groupBy(*node)
+    offered = fan_out(highs, support.select(*node, "ghcn_id", "place"), "ghcn_id", "month_start")
+    return (
+        offered.select(*node, "place", F.unix_date("month_start").alias("month"), "tmax")
+        .groupBy(*node)
         .cogroup(support.toDF(*support.columns).groupBy(*node))
         .applyInPandas(
-            lambda values, around: _krige(model, values, around),
-            "grid_lat double, grid_lon double, day int, elevation double, station_count int, "
+            lambda months, around: _krige(model, months, around),
+            "grid_lat double, grid_lon double, obs_date int, elevation double, station_count int, "
             "tmax double, standard_error double",
         )
+        .withColumn("obs_date", F.date_from_unix_date("obs_date"))
     )
-    return estimates.withColumn("day", F.date_from_unix_date("day")).withColumnRenamed("day", "obs_date")
 
 
 def _grid_nodes(sites: DataFrame, spacing: float) -> DataFrame:
@@ -123,11 +124,13 @@ def _fit(highs: DataFrame, sites: DataFrame, count: int, radius_km: float) -> Sp
     pairs = nearest(origins, sites, count, radius_km, exclude_self=True).selectExpr(
         "origin", "target", "distance_km", "elevation - target_elevation AS rise"
     )
-    own, other = highs.toDF("origin", "obs_date", "own"), highs.toDF("target", "obs_date", "other")
-    gap, rise = F.col("own") - F.col("other"), F.col("rise")
+    own = highs.selectExpr("ghcn_id AS origin", "month_start", "tmax AS own")
+    other = highs.selectExpr("ghcn_id AS target", "month_start", "tmax AS other")
+    gap, rise = F.col("high") - F.get("other", "day"), F.col("rise")
     per_pair = (
-        lookup_join(other, materialize(pairs, "pairs"), ["target"], ["obs_date"])
-        .join(own, ["origin", "obs_date"])
+        fan_out(other, materialize(pairs, "pairs"), "target", "month_start")
+        .join(own, ["origin", "month_start"])
+        .select("*", F.posexplode("own").alias("day", "high"))
         .groupBy(*pairs.columns)
         .agg(F.avg(gap).alias("gap"), F.avg(gap * gap).alias("gap_gap"))
     )
@@ -146,7 +149,8 @@ def _fit_bins(bins: pd.DataFrame, radius_km: float) -> SpatialModel:
         return SpatialModel()
     # The standard lapse rate counts as one more pair, 100 m apart in height, for flat country.
     prior = 100.0**2
-    lapse = (bins["gap_rise"].sum() + prior * SpatialModel.lapse_rate) / (bins["rise_rise"].sum() + prior)
+    cooling = bins["gap_rise"].sum() + prior * SpatialModel.lapse_rate
+    lapse = cooling / (bins["rise_rise"].sum() + prior)
     squares = bins["gap_gap"] - 2 * lapse * bins["gap_rise"] + lapse**2 * bins["rise_rise"]
     observed, weights = squares / bins["pairs"] / 2, bins["pairs"]
     candidates = []
@@ -160,21 +164,25 @@ def _fit_bins(bins: pd.DataFrame, radius_km: float) -> SpatialModel:
     return SpatialModel(lapse, *min(candidates)[1:])
 
 
-def _krige(model: SpatialModel, values: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
+def _krige(model: SpatialModel, months: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
     """All days of one node. Weights are solved once for each set of reporting stations."""
     around = around.sort_values("place")
     node, size = around.iloc[0], len(around)
-    days, day = np.unique(values["day"], return_inverse=True)
+    values = np.stack(months["tmax"])
+    row, day_of_month = np.nonzero(~np.isnan(values))
+    days, day = np.unique(months["month"].to_numpy()[row] + day_of_month, return_inverse=True)
     highs = np.full((len(days), size), np.nan)
-    highs[day, values["place"] - 1] = values["tmax"]
+    highs[day, months["place"].to_numpy()[row] - 1] = values[row, day_of_month]
     highs += model.lapse_rate * (node["elevation"] - around["target_elevation"].to_numpy())
     reporting = ~np.isnan(highs)
-    _, first, pattern = np.unique(reporting @ 2 ** np.arange(size), return_index=True, return_inverse=True)
+    as_bits = reporting @ 2 ** np.arange(size)
+    _, first, pattern = np.unique(as_bits, return_index=True, return_inverse=True)
 
     # The last row and column make the weights sum to one; a silent station's row pins its to zero.
     positions = np.stack(around["position"])
+    apart_km = np.linalg.norm(positions[:, None] - positions, axis=2)
     between = np.ones((size + 1, size + 1))
-    between[:size, :size] = model.semivariance(np.linalg.norm(positions[:, None] - positions, axis=2))
+    between[:size, :size] = model.semivariance(apart_km)
     np.fill_diagonal(between, 0)
     used = np.column_stack([reporting[first], np.ones(len(first), bool)])
     systems = np.where(used[:, :, None] & used[:, None, :], between, np.eye(size + 1))
@@ -184,7 +192,7 @@ def _krige(model: SpatialModel, values: pd.DataFrame, around: pd.DataFrame) -> p
         {
             "grid_lat": node["grid_lat"],
             "grid_lon": node["grid_lon"],
-            "day": days,
+            "obs_date": days,
             "elevation": node["elevation"],
             "station_count": reporting.sum(axis=1),
             "tmax": np.nansum(weights[pattern, :size] * highs, axis=1),

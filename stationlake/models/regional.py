@@ -72,7 +72,8 @@ def _solve(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
     total = pd.DataFrame(dtype=float)
     for shards in batches:
         for months, terms in zip(shards["months"], shards["terms"]):
-            share = pd.DataFrame(terms.reshape(len(months), -1), months, [*months, "target", "count"])
+            names = [*months, "target", "count"]
+            share = pd.DataFrame(terms.reshape(len(months), -1), index=months, columns=names)
             total = total.add(share, fill_value=0).fillna(0)
     levels = np.linalg.solve(total[total.index], total["target"])
     yield pd.DataFrame(

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import is_plausible
-from stationlake.operators.columns import one_row_each
+from stationlake.operators.columns import one_row_each, union_by_name
 from stationlake.operators.daily import with_local_date
 from stationlake.operators.joins import lookup_join
 from stationlake.operators.quality import SPIKE_DEGREES
 from stationlake.operators.timeline import with_adjacent
+from stationlake.operators.versions import current_parts
 from stationlake.schemas import READING_KEY, STATION_DAY_KEY
 from stationlake.session import materialize
 
@@ -21,17 +22,17 @@ _PRIOR_DAYS = 5
 
 
 def corrected_highs(
-    readings: DataFrame, stations: DataFrame, linked: DataFrame, test_from: datetime.date
+    reading_versions: DataFrame, stations: DataFrame, linked: DataFrame, test_from: datetime.date
 ) -> DataFrame:
     """Learn from the days before ``test_from``, and estimate the daily high of each later day.
 
-    A roll-up misses the daily high in three ways, and the model has a part for each. Spikes are left
-    out. A station whose observer files the high a day late is given the previous day's maximum. And
-    the peak that falls between two readings is added as an offset: the station's median shortfall,
-    drawn towards the network's when it has few training days.
+    A roll-up misses the daily high in three ways, and the model has a part for each. Spikes are
+    left out. A station whose observer files the high a day late is given the previous day's
+    maximum. And the peak that falls between two readings is added as an offset: the station's
+    median shortfall, drawn towards the network's when it has few training days.
     """
     actual = linked.select(*STATION_DAY_KEY, F.col("tmax").alias("actual_tmax"))
-    examples = _daily_maxima(readings, stations).join(actual, list(STATION_DAY_KEY))
+    examples = _daily_maxima(reading_versions, stations).join(actual, list(STATION_DAY_KEY))
     examples = materialize(examples.where(is_plausible("rollup_tmax", "actual_tmax")), "examples")
     is_training = F.col("obs_date") < F.lit(test_from)
     training = examples.where(is_training)
@@ -47,16 +48,21 @@ def corrected_highs(
     )
 
 
-def _daily_maxima(readings: DataFrame, stations: DataFrame) -> DataFrame:
+def _daily_maxima(reading_versions: DataFrame, stations: DataFrame) -> DataFrame:
     """Each local day's maximum as it is, without spikes, and without spikes on the day before."""
-    temperatures = readings.where("air_temp IS NOT NULL").select(*READING_KEY, "air_temp")
-    in_context = with_adjacent(temperatures, ["station_id"], "date_time", ["air_temp"])
+    parts = (
+        with_adjacent(
+            rows.where("air_temp IS NOT NULL"), ["station_id"], "date_time", ["air_temp"], busy
+        )
+        for rows, busy in current_parts(reading_versions, READING_KEY)
+    )
     around = F.greatest("previous.air_temp", "next.air_temp")
     is_spike = F.col("air_temp") - around > SPIKE_DEGREES
     steady = F.when(is_plausible("air_temp") & ~is_spike.eqNullSafe(True), F.col("air_temp"))
-    yesterday = Window.partitionBy("station_id").orderBy(F.unix_date("obs_date")).rangeBetween(-1, -1)
+    by_date = Window.partitionBy("station_id").orderBy(F.unix_date("obs_date"))
+    yesterday = by_date.rangeBetween(-1, -1)
     return (
-        with_local_date(in_context, stations)
+        with_local_date(union_by_name(*parts), stations)
         .groupBy(*STATION_DAY_KEY)
         .agg(
             F.max("air_temp").alias("rollup_tmax"),

@@ -6,14 +6,15 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from stationlake.functions.measures import METRES_PER_FOOT, is_plausible
 from stationlake.functions.times import HOUR, local_date, slot_of, slot_start
 from stationlake.models.kriging import SpatialModel
-from stationlake.operators.joins import lookup_join
+from stationlake.operators.joins import fan_out, lookup_join
 from stationlake.operators.nearest import station_neighbors
 from stationlake.operators.quality import SPIKE_DEGREES
-from stationlake.operators.stations import zones
+from stationlake.operators.stations import common_zones, zones
 from stationlake.schemas import STATION_DAY_KEY
 from stationlake.session import materialize
 
@@ -57,12 +58,13 @@ def fault_scores(readings: DataFrame, stations: DataFrame, alarm: float = 5.0) -
             F.abs(deviation("offset_degrees")), F.abs(deviation("warmest_solar_hour", period=24))
         ),
     }
-    worst = F.greatest(
-        *(F.struct(F.col(f"{fault}_score").alias("score"), F.lit(fault).alias("fault")) for fault in scores)
+    verdicts = (
+        F.struct(F.col(f"{fault}_score").alias("score"), F.lit(fault).alias("fault"))
+        for fault in scores
     )
-    return observed.withColumns(
-        {f"{fault}_score": score for fault, score in scores.items()}
-    ).withColumns(
+    worst = F.greatest(*verdicts)
+    scored = observed.withColumns({f"{fault}_score": score for fault, score in scores.items()})
+    return scored.withColumns(
         {
             "fault_score": F.coalesce(worst["score"], F.lit(0.0)),
             "likely_fault": F.when(worst["score"] >= alarm, worst["fault"]),
@@ -83,10 +85,10 @@ def symptoms(
     days = materialize(_day_shapes(readings, stations), "day-shapes")
     levels = days.where("level IS NOT NULL").select(*STATION_DAY_KEY, "level")
     comparable = stations.join(levels.select("station_id").distinct(), "station_id", "left_semi")
-    pairs = materialize(station_neighbors(comparable, "station_id", neighbor_count, radius_km), "pairs")
+    pairs = station_neighbors(comparable, "station_id", neighbor_count, radius_km)
     theirs = levels.withColumnRenamed("station_id", "neighbor_id")
     surroundings = (
-        lookup_join(theirs, pairs, ["neighbor_id"], ["obs_date"])
+        fan_out(theirs, materialize(pairs, "pairs"), "neighbor_id", "obs_date")
         .groupBy(*STATION_DAY_KEY)
         .agg(F.when(F.count("*") >= 3, F.median("level")).alias("level_around"))
     )
@@ -95,6 +97,7 @@ def symptoms(
     last_week = in_order.rangeBetween(-6, 0)
     residual = F.col("residual")
     early_residual = F.when(F.col("residuals_so_far") <= 21, residual)
+    drift = _median(residual, last_week) - F.median(early_residual).over(station)
     peak = F.atan2(F.sum("sine").over(last_week), F.sum("cosine").over(last_week))
     return (
         days.join(surroundings, list(STATION_DAY_KEY), "left")
@@ -104,14 +107,14 @@ def symptoms(
         .select(
             *STATION_DAY_KEY,
             "flat_share",
-            (_median(residual, last_week) - F.median(early_residual).over(station)).alias("drift_degrees"),
+            drift.alias("drift_degrees"),
             F.median(residual).over(station).alias("offset_degrees"),
             F.pmod(peak * 12 / math.pi, F.lit(24)).alias("warmest_solar_hour"),
         )
     )
 
 
-def _median(value: Column, frame) -> Column:
+def _median(value: Column, frame: WindowSpec) -> Column:
     """The median of three or more values in a sliding frame, which ``median`` does not accept."""
     values = F.sort_array(F.collect_list(value).over(frame))
     return F.when(F.size(values) >= 3, F.get(values, (F.size(values) / 2).cast("int")))
@@ -139,7 +142,9 @@ def _day_shapes(readings: DataFrame, stations: DataFrame) -> DataFrame:
     sites = stations.select("station_id", "longitude", "elevation_ft")
     hours = lookup_join(hours, sites, ["station_id"], ["hour"], "left")
     hours = lookup_join(hours, zones(stations), ["station_id"], ["hour"], "left")
-    obs_date = local_date(slot_start(F.col("hour"), HOUR), F.coalesce("local_timezone", F.lit("UTC")))
+    zone = F.coalesce("local_timezone", F.lit("UTC"))
+    common = common_zones(stations, "local_timezone")
+    obs_date = local_date(slot_start(F.col("hour"), HOUR), zone, common)
     sun = F.radians(15 * F.pmod("hour", F.lit(24)) + F.col("longitude"))
     at_sea_level = temp - SpatialModel.lapse_rate * METRES_PER_FOOT * F.col("elevation_ft")
     telling = (F.max("hour") - F.min("hour") >= _FULL_DAY_HOURS) & (F.avg("flat") < 0.3)

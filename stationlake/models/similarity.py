@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import is_plausible
+from stationlake.operators.skew import shuffle_partitions
 from stationlake.session import materialize
 
 _DIMENSIONS = 24
 _BITS = 16
+_PAIRS = "ghcn_id string, similar_id string, profile_distance double"
 
 # Rotated profiles lie well within this many degrees of zero.
 _EXTENT = 1024.0
@@ -53,15 +55,18 @@ def similar_stations(
         for stations in _overlapping_blocks(batches, block):
             yield _nearest_within(stations.drop_duplicates("ghcn_id"), count)
 
+    profiles = materialize(profiles, "profiles")
+    # Every task gets several whole blocks, so that no station is left short of partners.
+    blocks = profiles.count() * curves // block
+    tasks = min(1 + blocks // 4, shuffle_partitions(profiles.sparkSession))
     order = ("curve", "position", "ghcn_id")
     candidates = (
-        materialize(profiles, "profiles")
-        .withColumn("curve", F.explode(F.sequence(F.lit(1), F.lit(curves))))
+        profiles.withColumn("curve", F.explode(F.sequence(F.lit(1), F.lit(curves))))
         .withColumn("position", curve_position("curve", "profile"))
-        .repartitionByRange(*order)
+        .repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
         .select("ghcn_id", "profile")
-        .mapInPandas(compare_along_curves, "ghcn_id string, similar_id string, profile_distance double")
+        .mapInPandas(compare_along_curves, _PAIRS)
     )
     nearest_first = Window.partitionBy("ghcn_id").orderBy("profile_distance", "similar_id")
     return (
@@ -103,4 +108,6 @@ def _nearest_within(stations: pd.DataFrame, count: int) -> pd.DataFrame:
     own = np.repeat(np.arange(len(ids)), count)
     other = np.argpartition(remoteness, count, axis=1)[:, :count].ravel()
     distance = np.sqrt(((points[own] - points[other]) ** 2).sum(axis=1))
-    return pd.DataFrame({"ghcn_id": ids[own], "similar_id": ids[other], "profile_distance": distance})
+    return pd.DataFrame(
+        {"ghcn_id": ids[own], "similar_id": ids[other], "profile_distance": distance}
+    )

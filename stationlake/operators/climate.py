@@ -2,54 +2,62 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.geo import cell_corner, has_position
-from stationlake.functions.measures import is_plausible, mean_temperature, quantile_of_sorted
+from stationlake.functions.measures import is_plausible, mean_temperature
 from stationlake.functions.times import common_day_of_year, month_start
 from stationlake.operators.columns import one_row_each
-from stationlake.operators.joins import each_between, lookup_join
+from stationlake.operators.joins import lookup_join
 from stationlake.schemas import CORE_ELEMENTS, DAILY_ELEMENTS
 
 CELL_KEY = ("cell_lat", "cell_lon")
 
+# The percentiles that mark a cold night and a warm day.
+_TAIL_PERCENT = {"tmin": 10, "tmax": 90}
+
 
 def daily_normals(days: DataFrame, half_width: int = 7) -> DataFrame:
     """Means and tail percentiles for each day of the year, over the days around it in all years.
 
-    The years are folded together first, so the overlapping windows are formed from at most 365
-    rows per station.
+    Every value lies in many overlapping windows, each of which has to be sorted. Doing that for a
+    station at a time with NumPy is several times faster than repeating the rows in Spark.
     """
-    folded = (
-        days.repartition("ghcn_id")
-        .groupBy("ghcn_id", common_day_of_year("obs_date").alias("own_day"))
-        .agg(
-            F.count("*").alias("day_count"),
-            *(F.sum(name).alias(f"{name}_sum") for name in CORE_ELEMENTS),
-            *(F.count(name).alias(f"{name}_count") for name in CORE_ELEMENTS),
-            *(F.collect_list(name).alias(name) for name in ("tmin", "tmax")),
-        )
-    )
-    reach = each_between(F.col("own_day") - half_width, F.col("own_day") + half_width)
-    windows = (
-        folded.withColumn("near_day", reach)
-        .groupBy("ghcn_id", (F.pmod(F.col("near_day") - 1, F.lit(365)) + 1).alias("day_of_year"))
-        .agg(
-            F.sum("day_count").alias("day_count"),
-            *(
-                F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"normal_{name}")
-                for name in CORE_ELEMENTS
-            ),
-            *(F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in ("tmin", "tmax")),
-        )
+    numbered = days.select("ghcn_id", common_day_of_year("obs_date").alias("day"), *CORE_ELEMENTS)
+    return numbered.groupBy("ghcn_id").applyInArrow(
+        lambda record: _station_normals(record, half_width),
+        "ghcn_id string, day_of_year int, day_count long, normal_tmin double, normal_tmax double, "
+        "normal_precip double, tmin_p10 double, tmax_p90 double",
     )
-    return windows.withColumns(
-        {
-            "tmin_p10": quantile_of_sorted(F.col("tmin"), 10),
-            "tmax_p90": quantile_of_sorted(F.col("tmax"), 90),
-        }
-    ).drop("tmin", "tmax")
+
+
+def _station_normals(record: pa.Table, half_width: int) -> pa.Table:
+    record = record.sort_by("day")
+    day, year = record["day"].to_numpy() - 1, np.arange(365, dtype=np.int32)
+    visit = np.arange(len(day)) - np.searchsorted(day, day)
+    reach = (year[:, None] + np.arange(-half_width, half_width + 1)) % len(year)
+
+    def windows(name: str) -> tuple[np.ndarray, np.ndarray]:
+        """A row of sorted values, padded with NaN, for each day of the year; and their number."""
+        by_day = np.full((len(year), visit.max() + 1), np.nan)
+        by_day[day, visit] = record[name].to_numpy()
+        values = np.sort(by_day[reach].reshape(len(year), -1))
+        return values, np.count_nonzero(~np.isnan(values), axis=1)
+
+    _, day_count = windows("day")
+    normals = {"day_of_year": year + 1, "day_count": day_count}
+    for name in CORE_ELEMENTS:
+        values, count = windows(name)
+        mean = np.nansum(values, axis=1) / count.clip(1)
+        normals[f"normal_{name}"] = pa.array(mean, mask=count == 0)
+        if percent := _TAIL_PERCENT.get(name):
+            rank = (count * percent - 1) // 100
+            normals[f"{name}_p{percent}"] = pa.array(values[year, rank], mask=count == 0)
+    station = pa.repeat(record["ghcn_id"][0], len(year))
+    return pa.table({"ghcn_id": station, **normals}).filter(day_count > 0)
 
 
 def monthly_means(days: DataFrame, min_days: int = 20) -> DataFrame:

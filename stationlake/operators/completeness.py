@@ -71,28 +71,34 @@ def record_gaps(unified: DataFrame) -> DataFrame:
     )
 
 
-def feed_agreement(rollup: DataFrame, linked: DataFrame) -> DataFrame:
+def feed_agreement(rollup: DataFrame, linked: DataFrame, links: DataFrame) -> DataFrame:
     """Bias and size of the roll-up's differences from the daily feed, per station and element."""
     differences = {
-        name: {"difference": F.col(f"own.{name}") - F.col(f"daily.{name}")} for name in CORE_ELEMENTS
+        name: {"difference": F.col(f"own.{name}") - F.col(f"daily.{name}")}
+        for name in CORE_ELEMENTS
     }
     difference = F.col("difference")
+    statistics = {
+        "paired_days": F.count("*"),
+        "bias": F.avg(difference),
+        "mean_abs_diff": F.avg(F.abs(difference)),
+        "rms_diff": F.sqrt(F.avg(difference * difference)),
+    }
     return (
         rollup.alias("own")
         .join(linked.alias("daily"), list(STATION_DAY_KEY))
-        .select("station_id", "ghcn_id", one_row_each("element", differences))
+        .select("station_id", one_row_each("element", differences))
         .where(difference.isNotNull())
-        .groupBy("station_id", "element", "ghcn_id")
-        .agg(
-            F.count("*").alias("paired_days"),
-            F.avg(difference).alias("bias"),
-            F.avg(F.abs(difference)).alias("mean_abs_diff"),
-            F.sqrt(F.avg(difference * difference)).alias("rms_diff"),
-        )
+        .groupBy("station_id", "element")
+        .agg(*(value.alias(name) for name, value in statistics.items()))
+        .join(links, "station_id")
+        .select("station_id", "element", "ghcn_id", *statistics)
     )
 
 
-def day_shifts(rollup: DataFrame, linked: DataFrame, min_pairs: int = 20) -> DataFrame:
+def day_shifts(
+    rollup: DataFrame, linked: DataFrame, links: DataFrame, min_pairs: int = 20
+) -> DataFrame:
     """The shift of -1, 0 or 1 days at which a station's daily highs best match its own readings.
 
     An observer who reads the thermometer in the morning files yesterday's high under today, which
@@ -108,7 +114,7 @@ def day_shifts(rollup: DataFrame, linked: DataFrame, min_pairs: int = 20) -> Dat
     filed = linked.where("tmax IS NOT NULL").withColumnRenamed("tmax", "filed_tmax")
     errors = (
         shifted.join(filed, list(STATION_DAY_KEY))
-        .groupBy("station_id", "ghcn_id", "rank", "shift_days")
+        .groupBy("station_id", "rank", "shift_days")
         .agg(
             F.count("*").alias("paired_days"),
             F.avg(F.abs(F.col("tmax") - F.col("filed_tmax"))).alias("shifted_error"),
@@ -121,8 +127,11 @@ def day_shifts(rollup: DataFrame, linked: DataFrame, min_pairs: int = 20) -> Dat
     )
     same_day_error = F.max(F.when(F.col("shift_days") == 0, F.col("shifted_error")))
     return (
-        errors.groupBy("station_id", "ghcn_id")
-        .agg(best.alias("best"), same_day_error.alias("same_day_error"), F.count("*").alias("tried"))
+        errors.groupBy("station_id")
+        .agg(
+            best.alias("best"), same_day_error.alias("same_day_error"), F.count("*").alias("tried")
+        )
         .where(F.col("tried") == len(shifts_by_preference))
+        .join(links, "station_id")
         .select("station_id", "ghcn_id", "best.*", "same_day_error")
     )

@@ -1,6 +1,6 @@
 """The unified daily record: readings rolled up to local days and merged with the daily feed.
 
-Readings, days and stations are expected in their current versions (see ``versions.latest``).
+Stations are expected in their current versions (see ``versions.latest``).
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from stationlake.functions.measures import settled, total
 from stationlake.functions.times import local_date
 from stationlake.operators.columns import column, other_columns, select_present
-from stationlake.operators.joins import lookup_join
+from stationlake.operators.joins import fan_out, lookup_join
 from stationlake.operators.stations import common_zones, zones
-from stationlake.schemas import CORE_ELEMENTS, PROVENANCE, STATION_DAY_KEY
+from stationlake.operators.versions import current, latest
+from stationlake.schemas import CORE_ELEMENTS, PROVENANCE, READING_KEY, STATION_DAY_KEY
 
 FEEDS = ("ghcnd", "synoptic")
 SOURCE_COLUMNS = tuple(f"{name}_source" for name in CORE_ELEMENTS)
@@ -21,7 +22,10 @@ SOURCE_COLUMNS = tuple(f"{name}_source" for name in CORE_ELEMENTS)
 
 def with_local_date(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Add ``obs_date``, the date in the station's zone. Stations without a valid zone drop out."""
-    zoned = lookup_join(readings, zones(stations), ["station_id"], ["date_time"])
+    return _dated(lookup_join(readings, zones(stations), ["station_id"], ["date_time"]), stations)
+
+
+def _dated(zoned: DataFrame, stations: DataFrame) -> DataFrame:
     common = common_zones(stations, "local_timezone")
     return zoned.withColumn("obs_date", local_date("date_time", F.col("local_timezone"), common))
 
@@ -37,14 +41,20 @@ def summarize_days(dated_readings: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def daily_rollup(readings: DataFrame, stations: DataFrame) -> DataFrame:
+def daily_rollup(reading_versions: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per station and local day with a reading. A measure without values stays null."""
-    return summarize_days(with_local_date(readings, stations))
+    zoned = current(reading_versions, READING_KEY, zones(stations))
+    return summarize_days(_dated(zoned, stations))
 
 
-def linked_days(days: DataFrame, links: DataFrame) -> DataFrame:
-    """The daily feed's rows under the ``station_id`` of every station linked to them."""
-    return lookup_join(days, links, ["ghcn_id"], ["obs_date"])
+def linked_days(day_versions: DataFrame, links: DataFrame) -> DataFrame:
+    """The daily feed's current rows under the ``station_id`` of every station linked to them.
+
+    Linking comes first, so that unlinked stations are never shuffled and the shuffle that resolves
+    the versions also serves the merge with the roll-up.
+    """
+    linked = fan_out(day_versions, links, "ghcn_id", "obs_date")
+    return latest(linked.drop("ghcn_id"), STATION_DAY_KEY)
 
 
 def merge_daily(rollup: DataFrame, linked: DataFrame, prefer: str = "ghcnd") -> DataFrame:
@@ -57,7 +67,7 @@ def merge_daily(rollup: DataFrame, linked: DataFrame, prefer: str = "ghcnd") ->
         raise ValueError(f"prefer must be one of {FEEDS}, not {prefer!r}.")
     (fallback,) = set(FEEDS) - {prefer}
     core = (*STATION_DAY_KEY, *CORE_ELEMENTS)
-    extras = other_columns(linked, (*core, "ghcn_id", *PROVENANCE))
+    extras = other_columns(linked, (*core, *PROVENANCE))
     both = _labelled(select_present(rollup, core), "synoptic").join(
         _labelled(linked, "ghcnd"), list(STATION_DAY_KEY), "full"
     )
@@ -77,14 +87,15 @@ def _labelled(series: DataFrame, feed: str) -> DataFrame:
 
 
 def unify_daily(
-    readings: DataFrame,
+    reading_versions: DataFrame,
     stations: DataFrame,
-    days: DataFrame,
+    day_versions: DataFrame,
     links: DataFrame,
     prefer: str = "ghcnd",
 ) -> DataFrame:
     """The unified daily record of every station that has a roll-up or linked days."""
-    return unify(daily_rollup(readings, stations), linked_days(days, links), stations, prefer)
+    rollup, linked = daily_rollup(reading_versions, stations), linked_days(day_versions, links)
+    return unify(rollup, linked, stations, prefer)
 
 
 def unify(

@@ -16,7 +16,7 @@ SUMMER = 25
 
 
 def record_breaking_days(days: DataFrame, min_years: int = 3) -> DataFrame:
-    """The values that beat all of at least ``min_years`` earlier ones for the same calendar date."""
+    """The values that beat all earlier ones, ``min_years`` or more, for the same calendar date."""
     earlier = (
         Window.partitionBy("ghcn_id", "calendar_date")
         .orderBy("obs_date")

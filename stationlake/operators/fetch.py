@@ -12,18 +12,19 @@ from __future__ import annotations
 import datetime
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.times import DAY, is_zone, local_date, slot_of, wall_clock
-from stationlake.operators.columns import column, other_columns
-from stationlake.operators.joins import each_between, lookup_join, prefilter
+from stationlake.operators.columns import column, compute_once, other_columns, union_by_name
+from stationlake.operators.joins import FEW_SALTS, each_between, lookup_join, prefilter
 from stationlake.operators.nesting import nest
 from stationlake.operators.requests import DEFAULT_ZONE, requested_ids, requested_periods, resolve
 from stationlake.operators.stations import common_zones
 from stationlake.operators.timeline import with_running_totals
-from stationlake.operators.versions import latest
+from stationlake.operators.versions import current_parts, latest
 from stationlake.schemas import (
     LINE_ORDER,
     LINK_ATTRIBUTES,
@@ -32,6 +33,7 @@ from stationlake.schemas import (
     STATION_DAY_KEY,
     SYNOPTIC_ATTRIBUTES,
 )
+from stationlake.session import materialize
 
 ANSWER_KEY = ("request_id", "station_id")
 
@@ -61,7 +63,7 @@ class Request:
         zone: str | None = None,
         strict_end: bool = False,
     ) -> Request:
-        """Validate a request by the rules for request tables. The zone defaults to the session's."""
+        """Validate a request like a row of a request table. The default zone is the session's."""
         ids = [station_ids] if isinstance(station_ids, str) else list(station_ids)
         dates = [date_range] if isinstance(date_range, str | datetime.date) else list(date_range)
         typed = [f"{day:%Y-%m-%d}" if isinstance(day, datetime.date) else day for day in dates]
@@ -71,14 +73,9 @@ class Request:
             F.lit(typed).cast("array<string>").alias("date_range"),
             F.lit(zone).alias("tzone_out"),
         )
-        status, *resolved = (
-            resolve(request)
-            .withColumns({name: F.unix_micros(name) for name in ("start_time", "end_time")})
-            .select(
-                "status", "station_ids", "zone_name", "min_date", "max_date", "start_time", "end_time"
-            )
-            .first()
-        )
+        bounds = ("min_date", "max_date", F.unix_micros("start_time"), F.unix_micros("end_time"))
+        parsed = resolve(request).select("status", "station_ids", "zone_name", *bounds)
+        status, *resolved = parsed.first()
         if status not in ("ok", "no_stations"):
             raise ValueError(f"Invalid request ({status}): dates {typed}, zone {zone!r}.")
         return cls(*resolved, strict_end)
@@ -141,25 +138,30 @@ def lookup_days(
     return newest_first(answers, F.col("obs")[0]["obs_date"])
 
 
-def readings_in_periods(readings: DataFrame, periods: DataFrame, spans: DataFrame) -> DataFrame:
-    """Pair each period with its station's readings from ``start_time`` through ``end_time``."""
+def period_bins(periods: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each period once for every UTC day of it, its ``day_bin``, that its station may have."""
+    return _day_bins(_with_spans(periods, readings))
+
+
+def readings_in_periods(readings: DataFrame, bins: DataFrame) -> DataFrame:
+    """Pair :func:`period_bins` with the readings from ``start_time`` through ``end_time``."""
     binned = readings.withColumn("day_bin", slot_of("date_time", DAY))
-    bins = _day_bins(periods, spans).hint("shuffle_hash")
-    pairs = binned.join(bins, ["station_id", "day_bin"])
+    pairs = binned.join(bins.hint("shuffle_hash"), ["station_id", "day_bin"])
     return pairs.where("date_time BETWEEN start_time AND end_time")
 
 
-def reporting_spans(readings: DataFrame) -> DataFrame:
-    """Each station's first and last time. Cutting periods to these keeps open requests cheap."""
-    return readings.groupBy("station_id").agg(
+def _with_spans(periods: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add each station's first and last time, to which an open-ended request can be cut."""
+    spans = readings.groupBy("station_id").agg(
         F.min("date_time").alias("first_time"), F.max("date_time").alias("last_time")
     )
+    return lookup_join(periods, spans, ["station_id"], ["request_id"], "left", FEW_SALTS)
 
 
-def _day_bins(periods: DataFrame, spans: DataFrame) -> DataFrame:
+def _day_bins(spanned: DataFrame) -> DataFrame:
     first = slot_of(F.greatest("start_time", "first_time"), DAY)
     last = slot_of(F.least("end_time", "last_time"), DAY)
-    known = lookup_join(periods, spans, ["station_id"], ["request_id"])
+    known = spanned.where("first_time IS NOT NULL")
     return known.withColumn("day_bin", each_between(first, last)).drop("first_time", "last_time")
 
 
@@ -177,7 +179,7 @@ def days_in_periods(days: DataFrame, periods: DataFrame) -> DataFrame:
 def requested_readings(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """Every request with each stored reading it selects, and that reading's ``wall_clock``."""
     readings = prefilter(readings, requested_ids(requests))
-    selected = readings_in_periods(readings, requested_periods(requests), reporting_spans(readings))
+    selected = readings_in_periods(readings, period_bins(requested_periods(requests), readings))
     common = common_zones(requests, "tzone_out")
     return selected.withColumn("wall_clock", wall_clock("date_time", F.col("zone_name"), common))
 
@@ -223,17 +225,19 @@ def answer_in_station_time(
         "zone_name", F.coalesce("own_zone", F.lit(DEFAULT_ZONE))
     )
     versions = prefilter(reading_versions, requested_ids(requests))
-    common = common_zones(stations, "local_timezone")
+    bins = materialize(period_bins(periods, versions), "periods")
+    clock = wall_clock("date_time", F.col("zone_name"), common_zones(stations, "local_timezone"))
     day = F.col("wall_clock").cast("date")
-    selected = (
-        readings_in_periods(latest(versions, READING_KEY), periods, reporting_spans(versions))
-        .withColumn("wall_clock", wall_clock("date_time", F.col("zone_name"), common))
-        .where((day >= F.col("min_date")) & (day < F.col("max_date")))
-    )
-    numbered = with_running_totals(
-        selected, ANSWER_KEY, "date_time", {"recency": F.lit(1)}, newest_first=True
-    )
-    return numbered.select(
+    recency = {"recency": F.lit(1)}
+
+    def numbered(readings: DataFrame, busy: bool) -> DataFrame:
+        selected = compute_once(readings_in_periods(readings, bins), wall_clock=clock)
+        selected = selected.where((day >= F.col("min_date")) & (day < F.col("max_date")))
+        return with_running_totals(
+            selected, ANSWER_KEY, "date_time", recency, newest_first=True, sliced=busy
+        )
+
+    return union_by_name(*starmap(numbered, current_parts(versions, READING_KEY))).select(
         *ANSWER_KEY,
         "date_time",
         "recency",
@@ -250,19 +254,20 @@ def coverage(requests: DataFrame, readings: DataFrame) -> DataFrame:
     Readings are counted once per station, zone and day, however many requests ask for that day.
     """
     readings = prefilter(readings.select(*READING_KEY), requested_ids(requests))
-    periods = requested_periods(requests)
-    spans = reporting_spans(readings)
+    periods = materialize(_with_spans(requested_periods(requests), readings), "periods")
     bin_key = ["station_id", "zone_name", "day_bin"]
-    bins = _day_bins(periods, spans)
+    bins = _day_bins(periods)
+    wanted = materialize(bins.select(*bin_key).distinct(), "wanted-days")
+    binned = readings.withColumn("day_bin", slot_of("date_time", DAY))
+    times = prefilter(binned, wanted.drop("zone_name")).distinct()
+    obs_date = local_date("date_time", F.col("zone_name"), common_zones(wanted, "zone_name"))
     counts = (
-        readings.distinct()
-        .withColumn("day_bin", slot_of("date_time", DAY))
-        .join(bins.select(*bin_key).distinct(), ["station_id", "day_bin"])
-        .groupBy(*bin_key, local_date("date_time", F.col("zone_name")).alias("obs_date"))
+        lookup_join(times, wanted, ["station_id", "day_bin"], ["date_time"], salts=FEW_SALTS)
+        .groupBy(*bin_key, obs_date.alias("obs_date"))
         .count()
     )
     covered = (
-        bins.join(counts, bin_key)
+        bins.join(counts.hint("shuffle_hash"), bin_key)
         .where("obs_date >= min_date AND obs_date < max_date")
         .groupBy(*ANSWER_KEY)
         .agg(
@@ -278,8 +283,7 @@ def coverage(requests: DataFrame, readings: DataFrame) -> DataFrame:
         .otherwise("partial")
     )
     return (
-        lookup_join(periods, spans, ["station_id"], ["request_id"], "left")
-        .join(covered, list(ANSWER_KEY), "left")
+        periods.join(covered, list(ANSWER_KEY), "left")
         .fillna(0, ["days_with_readings", "reading_count"])
         .select(
             *ANSWER_KEY,

@@ -11,8 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.operators.skew import busy_keys, shuffle_partitions, split_off
+
 # Observations outnumber stations a thousandfold, so a station table can be repeated many times.
-# Where the two sides are closer in size, a few salts start the split and adaptive execution ends it.
+# Between sides of like size, a few salts start the split and adaptive execution ends it.
+ROWS_PER_STATION = 1000
 MANY_SALTS = 32
 FEW_SALTS = 4
 
@@ -44,6 +47,20 @@ def lookup_join(
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
+def fan_out(rows: DataFrame, takers: DataFrame, station: str, spread_by: str) -> DataFrame:
+    """Hand each station's rows to all the ``takers`` that name it.
+
+    The rows of a station with very many takers are first dealt over all tasks, because the one
+    task that read them would otherwise produce all of the copies.
+    """
+    popular = busy_keys(takers, station, weight=ROWS_PER_STATION)
+    if popular:
+        others, wanted = split_off(rows, station, popular)
+        tasks = shuffle_partitions(rows.sparkSession)
+        rows = others.unionByName(wanted.repartition(tasks, station, spread_by))
+    return lookup_join(rows, takers, [station], [spread_by])
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop rows without a match in ``wanted`` at the scan, if that takes no shuffle.
 

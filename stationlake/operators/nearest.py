@@ -62,14 +62,15 @@ def nearest(
         searches = _descend(searches, members, per, depth, needed, radius_km, crowd)
         cube_key += per
     members = members.drop("level", "parent", *_AXES)
-    pairs = lookup_join(searches.drop(*_AXES), members, cube_key, ["origin"], salts=FEW_SALTS).drop("cube")
+    pairs = lookup_join(searches.drop(*_AXES), members, cube_key, ["origin"], salts=FEW_SALTS)
     if exclude_self:
         pairs = pairs.where("origin <> target")
     distance = great_circle_km("latitude", "longitude", "target_latitude", "target_longitude")
     metres = F.round(F.col("distance_km") * 1000)
     by_distance = Window.partitionBy("origin", *per).orderBy(metres, "target")
     return (
-        pairs.withColumn("distance_km", distance)
+        pairs.drop("cube")
+        .withColumn("distance_km", distance)
         .where(F.col("distance_km") <= radius_km)
         .withColumn("place", F.row_number().over(by_distance))
         .where(F.col("place") <= count)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.geo import has_position
 from stationlake.functions.measures import settled
-from stationlake.operators.joins import each_between, lookup_join
+from stationlake.functions.times import month_start
+from stationlake.operators.columns import compute_once
+from stationlake.operators.joins import fan_out
 from stationlake.operators.nearest import station_neighbors
+from stationlake.operators.nesting import month_rows
 from stationlake.schemas import DAY_KEY
 from stationlake.session import materialize
 
@@ -17,59 +21,86 @@ RADIUS_KM = 50
 # Distances below this count as this, so that a neighbour on the same spot has a finite weight.
 _CLOSEST_KM = 0.1
 
+_MONTH = ["ghcn_id", "month_start"]
+
 
 def disagreeing_highs(
     days: DataFrame, stations: DataFrame, tolerance: float = 10, quorum: int = 3
 ) -> DataFrame:
-    """The highs that are over ``tolerance`` degrees off the median of ``quorum`` or more neighbours."""
-    highs = _highs(days)
-    nearby = (
-        _neighbor_highs(highs, stations)
-        .groupBy(*DAY_KEY)
-        .agg(F.sort_array(F.collect_list("neighbor_tmax")).alias("nearby"))
-        .withColumn("neighbor_count", F.size("nearby"))
-        .where(F.col("neighbor_count") >= quorum)
+    """The highs over ``tolerance`` degrees off the median of ``quorum`` or more neighbours."""
+    months = _monthly_highs(days)
+    same_day = (F.get(F.get("around", place)["tmax"], "day") for place in range(NEIGHBOR_COUNT))
+    # Sorted downwards, the neighbours without a value come last.
+    nearby = F.sort_array(F.array(*same_day), asc=False)
+    count = sum(F.col("nearby")[place].isNotNull().cast("int") for place in range(NEIGHBOR_COUNT))
+    highs = (
+        months.join(_months_around(months, stations), _MONTH)
+        .select(*_MONTH, "around", F.posexplode("tmax").alias("day", "tmax"))
+        .where("tmax IS NOT NULL")
     )
     median = F.expr("(nearby[(neighbor_count - 1) DIV 2] + nearby[neighbor_count DIV 2]) / 2")
+    difference = F.col("tmax") - F.col("neighbor_median")
     return (
-        highs.join(nearby, list(DAY_KEY))
+        compute_once(highs, nearby=nearby)
+        .withColumns({"obs_date": F.date_add("month_start", "day"), "neighbor_count": count})
         .select(*DAY_KEY, "tmax", "neighbor_count", median.alias("neighbor_median"))
-        .withColumn("departure", settled(F.col("tmax") - F.col("neighbor_median")))
+        .where((F.col("neighbor_count") >= quorum) & (F.abs(difference) > tolerance))
+        .withColumn("departure", settled(difference))
         .where(F.abs("departure") > tolerance)
     )
 
 
 def estimate_missing_highs(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Estimate each high missing within a station's record by inverse squared distance."""
-    highs = _highs(days)
-    next_date = F.lead("obs_date").over(Window.partitionBy("ghcn_id").orderBy("obs_date"))
-    located = stations.dropna(subset=["latitude", "longitude"]).select("ghcn_id")
-    missing = (
-        highs.withColumn("next_date", next_date)
-        .select(
-            "ghcn_id",
-            each_between(F.date_add("obs_date", 1), F.date_sub("next_date", 1)).alias("obs_date"),
-        )
-        .join(located, "ghcn_id", "left_semi")
-    )
-    value = F.col("neighbor_tmax")
-    weight = 1 / F.greatest("distance_km", F.lit(_CLOSEST_KM)) ** 2
-    weighted = F.sum(weight * value) / F.sum(weight)
-    within_range = F.greatest(F.min(value), F.least(F.max(value), weighted))
+    months = _monthly_highs(days)
+    located = months.join(stations.where(has_position()), "ghcn_id", "left_semi")
+    value = F.get("neighbor.tmax", F.day("obs_date") - 1)
+    weight = 1 / F.greatest("neighbor.distance_km", F.lit(_CLOSEST_KM)) ** 2
+    weighted = F.sum(weight * value) / F.sum(F.when(value.isNotNull(), weight))
     return (
-        missing.join(_neighbor_highs(highs, stations), list(DAY_KEY), "left")
-        .groupBy(*DAY_KEY)
-        .agg(F.count(value).cast("int").alias("neighbor_count"), within_range.alias("estimated_tmax"))
+        _missing_dates(located)
+        .join(_months_around(months, stations), _MONTH, "left")
+        .withColumn("neighbor", F.explode_outer("around"))
+        .withColumn("obs_date", F.explode("missing"))
+        .groupBy(*_MONTH, "obs_date")
+        .agg(
+            F.count(value).cast("int").alias("neighbor_count"),
+            F.greatest(F.min(value), F.least(F.max(value), weighted)).alias("estimated_tmax"),
+        )
+        .drop("month_start")
     )
 
 
-def _highs(days: DataFrame) -> DataFrame:
-    return materialize(days.where("tmax IS NOT NULL").select(*DAY_KEY, "tmax"), "highs")
+def _monthly_highs(days: DataFrame) -> DataFrame:
+    months = month_rows(days.where("tmax IS NOT NULL"), "ghcn_id", "tmax")
+    return materialize(months.drop("day_count"), "highs")
 
 
-def _neighbor_highs(highs: DataFrame, stations: DataFrame) -> DataFrame:
-    """For each station and date, its neighbours' highs. Neighbours are chosen once, not per day."""
-    measuring = stations.join(highs.select("ghcn_id").distinct(), "ghcn_id", "left_semi")
+def _months_around(months: DataFrame, stations: DataFrame) -> DataFrame:
+    """For each station and month, its neighbours' highs and distances. They are chosen once."""
+    measuring = stations.join(months.select("ghcn_id").distinct(), "ghcn_id", "left_semi")
     pairs = station_neighbors(measuring, "ghcn_id", NEIGHBOR_COUNT, RADIUS_KM)
-    offered = highs.toDF("neighbor_id", "obs_date", "neighbor_tmax")
-    return lookup_join(offered, materialize(pairs, "neighbors"), ["neighbor_id"], ["obs_date"])
+    offered = months.withColumnRenamed("ghcn_id", "neighbor_id")
+    return (
+        fan_out(offered, materialize(pairs, "neighbors"), "neighbor_id", "month_start")
+        .groupBy(*_MONTH)
+        .agg(F.collect_list(F.struct("tmax", "distance_km")).alias("around"))
+        .hint("merge")
+    )
+
+
+def _missing_dates(months: DataFrame) -> DataFrame:
+    """The dates without a high in each month from a station's first high to its last."""
+    calendar = F.sequence("month_start", F.last_day("month_start"))
+    measured = F.filter(calendar, lambda _, day: F.col("tmax")[day].isNotNull())
+    months = months.select(*_MONTH, measured.alias("measured"))
+    records = months.groupBy("ghcn_id").agg(
+        F.min(F.array_min("measured")).alias("first"), F.max(F.array_max("measured")).alias("last")
+    )
+    each_month = F.sequence(month_start("first"), month_start("last"), F.expr("INTERVAL 1 MONTH"))
+    due = F.sequence(F.greatest("month_start", "first"), F.least(F.last_day("month_start"), "last"))
+    return (
+        records.withColumn("month_start", F.explode(each_month))
+        .join(months, _MONTH, "left")
+        .select(*_MONTH, F.coalesce(F.array_except(due, "measured"), due).alias("missing"))
+    )

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.times import month_start
 from stationlake.operators.columns import column
 
 
@@ -32,6 +33,23 @@ def nest(
     return rows.groupBy(*keys).agg(obs.alias("obs"))
 
 
+def month_rows(days: DataFrame, station: str, *elements: str) -> DataFrame:
+    """Pack current days into a row per station and month, with 31 values or nulls per element.
+
+    Comparing whole months instead of single days leaves a join a thirtieth of the rows to move.
+    """
+    packed = []
+    for name in elements:
+        # Adding zero turns -0.0 into 0.0, so that equal months have equal bytes.
+        slots = ", ".join(f"max(IF(day = {day}, {name}, NULL)) + 0" for day in range(1, 32))
+        packed.append(F.expr(f"array({slots})").alias(name))
+    return (
+        days.withColumn("day", F.day("obs_date"))
+        .groupBy(station, month_start("obs_date").alias("month_start"))
+        .agg(F.count("*").cast("int").alias("day_count"), *packed)
+    )
+
+
 def project_observations(nested: DataFrame, key: str) -> DataFrame:
     """The id and the nested observations of each station row."""
     return nested.select(key, "obs")

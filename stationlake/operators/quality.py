@@ -1,17 +1,22 @@
-"""Quality checks on current readings and days. They flag values and never change them."""
+"""Quality checks on readings and days. They flag values and never change them."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import is_plausible, settled
-from stationlake.functions.times import HOUR, elapsed, month_start, slot_of
-from stationlake.operators.columns import one_row_each, union_by_name
-from stationlake.operators.timeline import SLICE, with_adjacent
+from stationlake.functions.times import HOUR, elapsed
+from stationlake.operators.columns import union_by_name
+from stationlake.operators.joins import FEW_SALTS, lookup_join
+from stationlake.operators.nesting import month_rows
+from stationlake.operators.timeline import with_adjacent, with_running_totals
+from stationlake.operators.versions import current_parts
 from stationlake.schemas import DAY_KEY, READING_KEY
+from stationlake.session import materialize
 
 # A spike is this far from both adjacent readings, which must lie at most this long away.
 SPIKE_DEGREES = 10
@@ -25,89 +30,70 @@ STUCK_DURATION = 12 * HOUR
 OUTLIER_DEVIATIONS = 4
 OUTLIER_SAMPLE = 30
 
+# The checks that a reading and the two beside it are enough for.
+_SINGLE_CHECKS = ["temp_range", "humidity_range", "negative_precip", "spike"]
 
-def reading_flags(readings: DataFrame) -> DataFrame:
-    """One row per reading and failed check: three range checks, ``spike`` and ``stuck``."""
-    limits = {
-        "temp_range": ("air_temp", is_plausible("air_temp")),
-        "humidity_range": ("relative_humidity", F.col("relative_humidity").between(0, 100)),
-        "negative_precip": ("precip_increment", F.col("precip_increment") >= 0),
-    }
-    offending = {
-        check: {"flagged_value": F.when(~allowed, F.col(measure))}
-        for check, (measure, allowed) in limits.items()
-    }
-    out_of_range = readings.select(*READING_KEY, one_row_each("check_name", offending))
-    temperatures = readings.where("air_temp IS NOT NULL").select(*READING_KEY, "air_temp")
-    suspect = union_by_name(
-        spikes(temperatures).withColumn("check_name", F.lit("spike")),
-        stuck(temperatures).withColumn("check_name", F.lit("stuck")),
-    )
-    return out_of_range.where("flagged_value IS NOT NULL").unionByName(
-        suspect.withColumnRenamed("air_temp", "flagged_value")
+
+def reading_flags(reading_versions: DataFrame) -> DataFrame:
+    """One row per current reading and failed check: three range checks, ``spike`` and ``stuck``.
+
+    One pass sets aside the readings that fail a check or repeat a temperature, and only those are
+    searched for long runs.
+    """
+    parts = starmap(_suspects, current_parts(reading_versions, READING_KEY))
+    suspects = materialize(union_by_name(*parts), "suspects")
+    failed = suspects.unpivot(list(READING_KEY), _SINGLE_CHECKS, "check_name", "flagged_value")
+    stuck = _in_long_runs(suspects.where("in_run")).select(
+        *READING_KEY, F.lit("stuck").alias("check_name"), F.col("air_temp").alias("flagged_value")
     )
+    return failed.where("flagged_value IS NOT NULL").unionByName(stuck)
 
 
-def spikes(temperatures: DataFrame) -> DataFrame:
-    """The temperatures far above, or far below, both of the readings shortly before and after."""
-    jumps = [F.col("air_temp") - F.col(f"{side}.air_temp") for side in ("previous", "next")]
-    above, below = settled(F.least(*jumps)), settled(-F.greatest(*jumps))
+def _suspects(readings: DataFrame, busy: bool) -> DataFrame:
+    """The readings worth a second look, with the offending value under the name of each check."""
+    temp, humidity, rain = map(F.col, ("air_temp", "relative_humidity", "precip_increment"))
+    offending = {
+        "temp_range": F.when(~is_plausible("air_temp"), temp),
+        "humidity_range": F.when(~humidity.between(0, 100), humidity),
+        "negative_precip": F.when(rain < 0, rain),
+        "spike": F.when(_is_spike(), temp),
+    }
+    before, after = F.col("previous.air_temp"), F.col("next.air_temp")
+    run = {"in_run": (temp == before) | (temp == after), "starts_run": ~temp.eqNullSafe(before)}
+    # Readings without a temperature form a series of their own, so they interrupt nothing.
+    readings = readings.withColumn("has_temp", temp.isNotNull())
     return (
-        with_adjacent(temperatures, ["station_id"], "date_time", ["air_temp"])
-        .where(F.abs(jumps[0]) > SPIKE_DEGREES)
-        .where(elapsed("previous.date_time", "date_time") <= SPIKE_REACH)
-        .where(elapsed("date_time", "next.date_time") <= SPIKE_REACH)
-        .where((above > SPIKE_DEGREES) | (below > SPIKE_DEGREES))
-        .select(*temperatures.columns)
+        with_adjacent(readings, ["station_id", "has_temp"], "date_time", ["air_temp"], sliced=busy)
+        .withColumns({**offending, **run})
+        .where(F.col("in_run") | F.coalesce(*_SINGLE_CHECKS).isNotNull())
+        .select(*READING_KEY, temp, *_SINGLE_CHECKS, *run)
     )
 
 
-def stuck(temperatures: DataFrame) -> DataFrame:
-    """Every temperature in a long run of equal ones.
-
-    Runs are first found within time slices. A long run outlasts a slice, so only the pieces that
-    open or close a slice need to be put together per station.
-    """
-    slice_key = ["station_id", "time_slice"]
-    sliced = temperatures.withColumn("time_slice", slot_of("date_time", SLICE))
-    pieces = (
-        _with_run_number(sliced, Window.partitionBy(*slice_key).orderBy("date_time"))
-        .withColumn("last_run", F.max("run").over(Window.partitionBy(*slice_key)))
-        .where("run = 0 OR run = last_run")
-        .groupBy(*slice_key, "run", "air_temp")
-        .agg(
-            F.min("date_time").alias("start_time"),
-            F.max("date_time").alias("end_time"),
-            F.count("*").alias("length"),
-        )
-    )
-    whole_run = Window.partitionBy("station_id", "run")
-    duration = elapsed(F.min("start_time").over(whole_run), F.max("end_time").over(whole_run))
-    is_long = (F.sum("length").over(whole_run) >= STUCK_READINGS) & (duration >= STUCK_DURATION)
-    long_pieces = (
-        _with_run_number(pieces, Window.partitionBy("station_id").orderBy("start_time"), "run")
-        .withColumn("is_long", is_long)
-        .where("is_long")
-        .select(*slice_key, "start_time", "end_time")
-    )
+def _is_spike() -> Column:
+    """Whether a temperature is far above, or far below, both readings shortly before and after."""
+    jumps = [F.col("air_temp") - F.col(f"{side}.air_temp") for side in ("previous", "next")]
+    beyond_both = F.greatest(F.least(*jumps), -F.greatest(*jumps))
     return (
-        sliced.join(long_pieces, slice_key)
-        .where("date_time BETWEEN start_time AND end_time")
-        .select(*temperatures.columns)
+        (beyond_both > SPIKE_DEGREES)
+        & (settled(beyond_both) > SPIKE_DEGREES)
+        & (elapsed("previous.date_time", "date_time") <= SPIKE_REACH)
+        & (elapsed("date_time", "next.date_time") <= SPIKE_REACH)
     )
 
 
-def _with_run_number(rows: DataFrame, in_order, inner_run: str | None = None) -> DataFrame:
-    """Number the runs of equal ``air_temp`` from 0. A piece from within a slice starts a run."""
-    starts_run = F.col("air_temp") != F.lag("air_temp").over(in_order)
-    if inner_run:
-        starts_run |= F.col(inner_run) > 0
-    marked = rows.withColumn("starts_run", starts_run)
-    return marked.withColumn("run", F.count_if("starts_run").over(in_order))
+def _in_long_runs(repeats: DataFrame) -> DataFrame:
+    """Of the readings that repeat a temperature, those whose run is long in both senses."""
+    number = {"run": F.col("starts_run").cast("int")}
+    runs = with_running_totals(repeats, ["station_id"], "date_time", number)
+    duration = elapsed(F.min("date_time"), F.max("date_time"))
+    is_long = (F.count("*") >= STUCK_READINGS) & (duration >= STUCK_DURATION)
+    long_runs = runs.groupBy("station_id", "run").agg(is_long.alias("is_long")).where("is_long")
+    return lookup_join(runs, long_runs, ["station_id", "run"], ["date_time"], "left_semi")
 
 
 def day_flags(days: DataFrame) -> DataFrame:
-    """One row per day, element and failed check: ``range``, ``inverted`` or ``outlier``."""
+    """One row per current day, element and failed check: ``range``, ``inverted`` or ``outlier``."""
     inverted = F.col("tmin") > F.col("tmax")
     checks: Mapping[tuple[str, str], Column] = {
         **{(name, "range"): ~is_plausible(name) for name in ("tmin", "tmax")},
@@ -147,23 +133,19 @@ def copied_months(days: DataFrame, min_days: int = 20) -> DataFrame:
     other, so a month that was copied very often costs no more than its copies.
     """
     month = ("ghcn_id", "month_start")
-    day = F.struct(F.day("obs_date").alias("day"), "tmin", "tmax")
-    months = (
-        days.where("tmin IS NOT NULL AND tmax IS NOT NULL")
-        .withColumn("month_start", month_start("obs_date"))
-        .repartition(*month)
-        .groupBy(*month)
-        .agg(F.sort_array(F.collect_list(day)).alias("content"))
-        .where(F.size("content") >= min_days)
-    )
+    measured = days.where("tmin IS NOT NULL AND tmax IS NOT NULL")
+    months = month_rows(measured, "ghcn_id", "tmin", "tmax").where(F.col("day_count") >= min_days)
+    # The fingerprint only spares most comparisons of whole months; the values still decide.
+    months = materialize(months.withColumn("fingerprint", F.xxhash64("tmin", "tmax")), "months")
+    content = ["fingerprint", "tmin", "tmax"]
     groups = (
-        months.groupBy("content")
+        months.groupBy(*content)
         .agg(F.count("*").alias("group_size"), F.min(F.struct(*reversed(month))).alias("first"))
         .where("group_size > 1")
     )
-    return months.join(groups, "content").select(
+    return lookup_join(months, groups, content, month, salts=FEW_SALTS).select(
         *month,
-        F.size("content").alias("day_count"),
+        "day_count",
         "group_size",
         F.col("first.ghcn_id").alias("first_ghcn_id"),
         F.col("first.month_start").alias("first_month"),

@@ -1,57 +1,69 @@
-"""Rain in current sub-daily readings: peak intensities, events and heavy spells."""
+"""Rain in sub-daily readings: peak intensities, events and heavy spells."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import settled, total
 from stationlake.functions.times import HOUR, elapsed, slot_of, slot_start
-from stationlake.operators.columns import one_row_each
+from stationlake.operators.columns import one_row_each, union_by_name
 from stationlake.operators.joins import each_between
 from stationlake.operators.timeline import with_running_totals
+from stationlake.operators.versions import current_parts
+from stationlake.schemas import READING_KEY
 
 
-def peak_intensity(readings: DataFrame, window_hours: Sequence[int] = (1, 6, 24)) -> DataFrame:
+def peak_intensity(
+    reading_versions: DataFrame, window_hours: Sequence[int] = (1, 6, 24)
+) -> DataFrame:
     """Each station's greatest rain total over any span of the given hours, and when it first ended.
 
     A sliding total is the running total of increments that enter at their own time and leave a
-    window later. It can first peak only at a wet reading, or at the very first if it never rains.
-    Decimals make what leaves cancel exactly what entered.
+    window later. Decimals make what leaves cancel exactly what entered.
     """
     key = ("station_id", "window_hours")
-    gauged = readings.where("precip_increment >= 0")
-    each_window = F.explode(F.lit(list(window_hours))).alias("window_hours")
     amount = F.col("precip_increment").cast("decimal(28, 12)")
     exit_time = F.timestamp_micros(F.unix_micros("date_time") + F.col("window_hours") * HOUR)
     moves = {
         True: {"peak_end": F.col("date_time"), "change": amount},
         False: {"peak_end": exit_time, "change": -amount},
     }
-    changes = (
-        gauged.where("precip_increment > 0")
-        .select("*", each_window)
-        .select(*key, one_row_each("enters", moves))
-    )
-    wet = (
-        with_running_totals(changes, key, "peak_end", {"in_window": F.col("change")})
-        .where("enters")
-        .select(*key, settled("in_window").cast("double").alias("peak_precip"), "peak_end")
-    )
-    starts = gauged.groupBy("station_id").agg(F.min("date_time").alias("peak_end"))
-    dry = starts.select("*", each_window, F.lit(0.0).alias("peak_precip"))
-    earliest_peak = F.min_by("peak_end", F.struct(-F.col("peak_precip"), "peak_end"))
+    in_window = settled("in_window").cast("double")
+    earliest_peak = F.min_by("peak_end", F.struct(-in_window, "peak_end"))
+
+    def peaks(readings: DataFrame, busy: bool) -> DataFrame:
+        changes = (
+            _possible_peaks(readings)
+            .withColumn("window_hours", F.explode(F.lit(list(window_hours))))
+            .select(*key, one_row_each("enters", moves))
+        )
+        totals = {"in_window": F.col("change")}
+        return (
+            with_running_totals(changes, key, "peak_end", totals, sliced=busy)
+            .where("enters")
+            .groupBy(*key)
+            .agg(F.max(in_window).alias("peak_precip"), earliest_peak.alias("peak_end"))
+        )
+
+    return union_by_name(*starmap(peaks, current_parts(reading_versions, READING_KEY)))
+
+
+def _possible_peaks(readings: DataFrame) -> DataFrame:
+    """A total first peaks at a wet reading, or at the first dry one if it never rains."""
+    wet_at = F.when(F.col("precip_increment") > 0, F.col("date_time"))
     return (
-        wet.unionByName(dry)
-        .groupBy(*key)
-        .agg(F.max("peak_precip").alias("peak_precip"), earliest_peak.alias("peak_end"))
+        readings.where("precip_increment >= 0")
+        .groupBy("station_id", "precip_increment", wet_at.alias("wet_at"))
+        .agg(F.min("date_time").alias("date_time"))
     )
 
 
 def wet_hours(readings: DataFrame) -> DataFrame:
-    """One row per station and UTC ``hour`` with rain; events and heavy spells are made of these."""
+    """Reduce current readings to the rainy UTC hours, of which events and spells are made."""
     return (
         readings.where("precip_increment > 0")
         .groupBy("station_id", slot_of("date_time", HOUR).alias("hour"))

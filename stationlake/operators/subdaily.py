@@ -57,7 +57,7 @@ def hourly_temperatures(readings: DataFrame, max_gap_hours: int = 6) -> DataFram
             "next_temp": F.lead("first_temp").over(in_order),
         }
     )
-    # An hour answers for its own start if that was observed, and for the grid up to the next reading.
+    # An hour answers for its own start, if observed, and for the grid up to the next reading.
     first_point = F.when(F.col("first_time") == slot_start(hour, HOUR), hour).otherwise(hour + 1)
     last_point = slot_of(F.timestamp_micros(F.unix_micros("next_time") - 1), HOUR)
     grid = hours.withColumn("point", each_between(first_point, F.coalesce(last_point, hour)))
@@ -78,7 +78,7 @@ def hourly_temperatures(readings: DataFrame, max_gap_hours: int = 6) -> DataFram
 def monthly_temperature_quantiles(readings: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The 5th, 50th and 95th percentile of temperature per station and UTC month.
 
-    They come from a mergeable sketch, and each is a measured value within ``rank_error`` of its rank.
+    They come from a mergeable sketch. Each is a measured value within ``rank_error`` of its rank.
     """
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     sketch = F.percentile_approx("air_temp", list(quantiles.values()), round(1 / rank_error))

@@ -2,7 +2,8 @@
 
 A window over a whole series would sort it in one task. Here each series is cut into slices of a
 few hours, which are sorted apart. Only a row or two per slice meet in a window over the series,
-and the calendar limits the number of slices however fast a station reports.
+and the calendar limits the number of slices however fast a station reports. A caller who knows
+that every series fits in a task can save that work with ``sliced=False``.
 """
 
 from __future__ import annotations
@@ -18,23 +19,24 @@ SLICE = 6 * HOUR
 
 
 def with_adjacent(
-    rows: DataFrame, series: Sequence[str], time: str, values: Sequence[str]
+    rows: DataFrame, series: Sequence[str], time: str, values: Sequence[str], sliced: bool = True
 ) -> DataFrame:
     """Add the structs ``previous`` and ``next`` with the time and values of the adjacent rows."""
     row = F.struct(time, *values)
-    in_slice = Window.partitionBy(*series, "time_slice").orderBy(time)
-    sliced = rows.withColumn("time_slice", slot_of(time, SLICE)).withColumns(
-        {"previous": F.lag(row).over(in_slice), "next": F.lead(row).over(in_slice)}
-    )
+
+    def adjacent(*partition: str) -> dict[str, Column]:
+        in_order = Window.partitionBy(*partition).orderBy(time)
+        return {"previous": F.lag(row).over(in_order), "next": F.lead(row).over(in_order)}
+
+    if not sliced:
+        return rows.withColumns(adjacent(*series))
+    slices = rows.withColumn("time_slice", slot_of(time, SLICE))
+    slices = slices.withColumns(adjacent(*series, "time_slice"))
     at_edge = F.col("previous").isNull() | F.col("next").isNull()
-    in_series = Window.partitionBy(*series).orderBy(time)
-    edges = sliced.where(at_edge).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(row).over(in_series)),
-            "next": F.coalesce("next", F.lead(row).over(in_series)),
-        }
+    edges = slices.where(at_edge).withColumns(
+        {side: F.coalesce(side, beyond) for side, beyond in adjacent(*series).items()}
     )
-    return sliced.where(~at_edge).unionByName(edges).drop("time_slice")
+    return slices.where(~at_edge).unionByName(edges).drop("time_slice")
 
 
 def with_running_totals(
@@ -43,25 +45,26 @@ def with_running_totals(
     time: str,
     amounts: Mapping[str, Column],
     newest_first: bool = False,
+    sliced: bool = True,
 ) -> DataFrame:
     """Add the running total of each non-null amount, up to and including a row's own time."""
     direction = F.desc if newest_first else F.asc
+    if not sliced:
+        so_far = Window.partitionBy(*series).orderBy(direction(time))
+        return rows.withColumns({name: F.sum(amounts[name]).over(so_far) for name in amounts})
+
     slice_key = [*series, "time_slice"]
-    sliced = rows.withColumns({"time_slice": slot_of(time, SLICE), **amounts})
+    slices = rows.withColumns({"time_slice": slot_of(time, SLICE), **amounts})
     earlier_slices = (
         Window.partitionBy(*series)
         .orderBy(direction("time_slice"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    brought_forward = (F.sum(name).over(earlier_slices).alias(name) for name in amounts)
     carried = (
-        sliced.groupBy(*slice_key)
+        slices.groupBy(*slice_key)
         .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            *slice_key,
-            F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in amounts)).alias(
-                "carried"
-            ),
-        )
+        .select(*slice_key, F.struct(*brought_forward).alias("carried"))
     )
     in_slice = Window.partitionBy(*slice_key).orderBy(direction(time))
     totals = {
@@ -69,5 +72,5 @@ def with_running_totals(
         for name in amounts
     }
     # The window needs this shuffle anyway, and the slice totals grow with the data.
-    joined = sliced.join(carried.hint("shuffle_hash"), slice_key)
+    joined = slices.join(carried.hint("shuffle_hash"), slice_key)
     return joined.withColumns(totals).drop("time_slice", "carried")

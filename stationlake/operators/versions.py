@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import METRES_PER_FOOT
 from stationlake.operators.columns import column, one_row_each, other_columns, union_by_name
+from stationlake.operators.skew import busy_keys, split_off
 from stationlake.operators.timeline import with_adjacent
 from stationlake.schemas import DAILY_ELEMENTS, DAY_KEY, LINE_ORDER
 
@@ -21,9 +22,7 @@ def latest(rows: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
     shuffle. With one ordering column each value is picked on its own, which keeps the aggregate
     hash-based and lets Spark drop unused measures from the scan.
     """
-    order = [name for name in LINE_ORDER if name in rows.columns]
-    if not order:
-        raise ValueError(f"Versions need one of the columns {LINE_ORDER}.")
+    order = _version_order(rows)
     values = values or other_columns(rows, keys)
     versions = rows.groupBy(*keys)
     if len(order) == 1:
@@ -32,12 +31,55 @@ def latest(rows: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
     return versions.agg(last.alias("last")).select(*keys, "last.*")
 
 
+def current_parts(
+    versions: DataFrame, key: tuple[str, str], stations: DataFrame | None = None
+) -> Iterator[tuple[DataFrame, bool]]:
+    """The :func:`latest` rows of an observation table in parts, each with whether it is busy.
+
+    An ordinary station goes to one task and is sorted by time there, after which its windows,
+    aggregates and joins need no further shuffle. The few stations too busy for that, whether by
+    their reporting rate or by repeats, are pre-aggregated and spread over all tasks instead.
+
+    :param key: The id and the time column.
+    :param stations: One row per station to inner-join, however large that table is.
+    """
+    station, time = key
+    busy = busy_keys(versions, station)
+    ordinary, crowded = split_off(versions, station, busy)
+    in_order = Window.partitionBy(station).orderBy(time, *_version_order(versions))
+    superseded = F.lead(time).over(in_order).eqNullSafe(F.col(time))
+    rows = ordinary.withColumn("superseded", superseded).where("NOT superseded").drop("superseded")
+    yield (rows if stations is None else rows.join(stations, station)), False
+    if busy:
+        rows = latest(crowded, key)
+        if stations is not None:
+            rows = rows.join(F.broadcast(stations.where(F.col(station).isin(busy))), station)
+        yield rows, True
+
+
+def current(
+    versions: DataFrame, key: tuple[str, str], stations: DataFrame | None = None
+) -> DataFrame:
+    """The :func:`current_parts` as one table."""
+    return union_by_name(*(rows for rows, _ in current_parts(versions, key, stations)))
+
+
+def _version_order(rows: DataFrame) -> list[str]:
+    order = [name for name in LINE_ORDER if name in rows.columns]
+    if not order:
+        raise ValueError(f"Versions need one of the columns {LINE_ORDER}.")
+    return order
+
+
 def daily_revisions(day_versions: DataFrame) -> DataFrame:
     """One row for each value that a version of a day supplied, withdrew or revised."""
-    versions = day_versions.select(*DAY_KEY, "received_at", *DAILY_ELEMENTS).distinct()
-    successors = with_adjacent(versions, DAY_KEY, "received_at", DAILY_ELEMENTS).where(
-        F.col("previous").isNotNull()
-    )
+    versions = day_versions.select(*DAY_KEY, "received_at", *DAILY_ELEMENTS)
+    busy = busy_keys(versions, "ghcn_id")
+    ordinary, crowded = split_off(versions, "ghcn_id", busy)
+    sequence = (DAY_KEY, "received_at", DAILY_ELEMENTS)
+    successors = with_adjacent(ordinary, *sequence, sliced=False)
+    if busy:
+        successors = successors.unionByName(with_adjacent(crowded.distinct(), *sequence))
     comparisons = {
         name: {"old_value": F.col("previous")[name], "new_value": F.col(name)}
         for name in DAILY_ELEMENTS
@@ -45,7 +87,8 @@ def daily_revisions(day_versions: DataFrame) -> DataFrame:
     old, new = F.col("old_value"), F.col("new_value")
     kind = F.when(old.isNull(), "supplied").when(new.isNull(), "withdrawn").otherwise("revised")
     return (
-        successors.select(*DAY_KEY, "received_at", one_row_each("element", comparisons))
+        successors.where("previous IS NOT NULL")
+        .select(*DAY_KEY, "received_at", one_row_each("element", comparisons))
         .where(~old.eqNullSafe(new))
         .select(*DAY_KEY, "element", "received_at", old, new, kind.alias("change_kind"))
     )

@@ -6,6 +6,7 @@ archive a delivery of raw files, one row per file.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,9 @@ from pyspark.sql.types import DoubleType
 
 from stationlake.functions.measures import nan_to_null
 from stationlake.operators import crosswalk, daily
+from stationlake.operators.columns import union_by_name
 from stationlake.operators.stations import unified_stations
-from stationlake.operators.versions import latest
+from stationlake.operators.versions import current, current_parts, latest
 from stationlake.schemas import DAY_KEY, READING_KEY, TABLE_SCHEMAS
 from stationlake.session import run_together, scratch_folder
 from stationlake.sources import raw_folder
@@ -41,13 +43,14 @@ class Dataset:
         # Written as a glob, because a stream cannot otherwise be given a single file.
         return _without_nan(reader.parquet(f"{self.folder}/{{{name}}}.parquet"))
 
-    def readings(self) -> DataFrame:
-        """The current version of each sub-daily reading."""
-        return latest(self.table("synoptic_weather"), READING_KEY)
+    def readings(self, then: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current version of each reading, or what a per-station operator makes of them."""
+        parts = current_parts(self.table("synoptic_weather"), READING_KEY)
+        return union_by_name(*(then(rows) if then else rows for rows, _ in parts))
 
     def days(self) -> DataFrame:
         """The current version of each day of the daily feed."""
-        return latest(self.table("ghcnd_weather"), DAY_KEY)
+        return current(self.table("ghcnd_weather"), DAY_KEY)
 
     def synoptic_stations(self) -> DataFrame:
         """The current row of each sub-daily station."""
@@ -63,11 +66,11 @@ class Dataset:
 
     def rollup(self) -> DataFrame:
         """The readings rolled up to local days."""
-        return daily.daily_rollup(self.readings(), self.synoptic_stations())
+        return daily.daily_rollup(self.table("synoptic_weather"), self.synoptic_stations())
 
     def linked_days(self) -> DataFrame:
         """The daily feed under the ids of the linked sub-daily stations."""
-        return daily.linked_days(self.days(), self.links())
+        return daily.linked_days(self.table("ghcnd_weather"), self.links())
 
     def unified_days(self) -> DataFrame:
         """The unified daily record."""
@@ -78,7 +81,7 @@ class Dataset:
         return unified_stations(self.synoptic_stations(), self.ghcnd_stations(), self.links())
 
     def new_store(self, *feeds: str) -> Store:
-        """A fresh store in scratch space, with the archived files of ``feeds`` in its raw folders."""
+        """A fresh store in scratch space, with the archived files of ``feeds`` as its raw data."""
         store = Store(self.spark, scratch_folder(self.spark, "store"))
         steps = (
             partial(raw_folder.unpack, self.table(f"{feed}_files"), f"{store.root}/raw/{feed}")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stationlake.jobs import build, maintain, reports
 from stationlake.operators import daily
 from stationlake.operators.columns import union_by_name
-from stationlake.operators.versions import latest
 from stationlake.plans.dataset import Dataset
 from stationlake.schemas import (
     CORE_ELEMENTS,
@@ -127,14 +126,7 @@ def refresh_unified_daily(
     stations, links = data.synoptic_stations(), data.links()
     known = F.col("received_at") < F.lit(since)
     record = data.new_store().unified_daily_weather
-    record.write(
-        daily.unify_daily(
-            latest(readings.where(known), READING_KEY),
-            stations,
-            latest(days.where(known), DAY_KEY),
-            links,
-        )
-    )
+    record.write(daily.unify_daily(readings.where(known), stations, days.where(known), links))
     changes = maintain.refresh_unified(record, readings, stations, days, links, since)
     old_values = (f"old_{name}" for name in CORE_ELEMENTS)
     return changes.select(*STATION_DAY_KEY, "change_kind", *CORE_ELEMENTS, *old_values)

@@ -42,7 +42,7 @@ def standardize_ghcnd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct station attributes that the daily files repeat on every line."""
-    return ghcnd.stations(Dataset(spark, data_dir).archived_files("ghcnd")).drop(*LINE_ORDER)
+    return ghcnd.stations(standardize_ghcnd(spark, data_dir)).drop(*LINE_ORDER)
 
 
 def rename_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,8 +163,8 @@ def nest_ghcnd(spark: SparkSession, data_dir: str) -> DataFrame:
 def nest_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nest each station's whole unified record under its attributes, newest first."""
     data = Dataset(spark, data_dir)
-    fields = ["obs_date", *DAILY_ELEMENTS]
-    nested = nesting.nest(data.unified_days(), ["station_id"], fields, ["obs_date"], descending=True)
+    days, fields = data.unified_days(), ["obs_date", *DAILY_ELEMENTS]
+    nested = nesting.nest(days, ["station_id"], fields, ["obs_date"], descending=True)
     described = fetch.attach_stations(nested, data.synoptic_stations(), "station_id")
     return described.select("station_id", *SYNOPTIC_ATTRIBUTES, "obs")
 
@@ -215,7 +215,7 @@ def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each request with the stored readings of its stations between its two midnights."""
     readings = Dataset(spark, data_dir).table("synoptic_weather")
     periods = requests.requested_periods(_requests(spark, data_dir))
-    selected = fetch.readings_in_periods(readings, periods, fetch.reporting_spans(readings))
+    selected = fetch.readings_in_periods(readings, fetch.period_bins(periods, readings))
     return selected.select("request_id", *readings.columns)
 
 

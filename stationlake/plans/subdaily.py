@@ -10,24 +10,24 @@ from stationlake.plans.dataset import Dataset
 
 def subdaily_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag impossible values, spikes and stuck thermometers before they spoil daily extremes."""
-    return quality.reading_flags(Dataset(spark, data_dir).readings())
+    return quality.reading_flags(Dataset(spark, data_dir).table("synoptic_weather"))
 
 
 def hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce readings of any rate to hourly values, with the wind averaged as a vector."""
-    return subdaily.hourly_summary(Dataset(spark, data_dir).readings())
+    return Dataset(spark, data_dir).readings(then=subdaily.hourly_summary)
 
 
 def hourly_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every station's temperature on a common hourly grid, bridging short gaps."""
-    return subdaily.hourly_temperatures(Dataset(spark, data_dir).readings())
+    return Dataset(spark, data_dir).readings(then=subdaily.hourly_temperatures)
 
 
 def peak_rain_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each station's heaviest rain over any 1, 6 and 24 hours."""
-    return rain.peak_intensity(Dataset(spark, data_dir).readings())
+    return rain.peak_intensity(Dataset(spark, data_dir).table("synoptic_weather"))
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each station's monthly temperature distribution, however fast it reports."""
-    return subdaily.monthly_temperature_quantiles(Dataset(spark, data_dir).readings())
+    return Dataset(spark, data_dir).readings(then=subdaily.monthly_temperature_quantiles)

@@ -42,13 +42,13 @@ def unified_record_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each linked station's roll-up matches its daily record."""
     data = Dataset(spark, data_dir)
-    return completeness.feed_agreement(data.rollup(), data.linked_days())
+    return completeness.feed_agreement(data.rollup(), data.linked_days(), data.links())
 
 
 def observation_day_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stations whose daily record is filed a day early or late against their readings."""
     data = Dataset(spark, data_dir)
-    return completeness.day_shifts(data.rollup(), data.linked_days())
+    return completeness.day_shifts(data.rollup(), data.linked_days(), data.links())
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

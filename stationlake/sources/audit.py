@@ -92,9 +92,10 @@ def scan_as_written(files: DataFrame, layout: Layout) -> DataFrame:
     if len(usage) > MAX_COLUMNS:
         raise ValueError(f"The {layout.feed} files have over {MAX_COLUMNS} different columns.")
     readers = {
-        found.column_name: parse_number if 2 * found.numeric_count > found.value_count else parse_text
-        for found in usage
-        if found.column_name not in ("", layout.station_field, layout.time_field)
+        use.column_name: parse_number if 2 * use.numeric_count > use.value_count else parse_text
+        for use in usage
+        if use.column_name not in ("", layout.station_field, layout.time_field)
     }
     names = free_names({field: field for field in readers}, (*layout.key, *LINE_ORDER))
-    return read_columns(files, layout, {name: (x, readers[x]) for name, x in names.items()})
+    columns = {name: (field, readers[field]) for name, field in names.items()}
+    return read_columns(files, layout, columns)

@@ -11,7 +11,15 @@ from stationlake.functions.text import field_value, non_blank, parse_date, parse
 from stationlake.operators.columns import compute_once
 from stationlake.operators.nesting import nest
 from stationlake.operators.versions import latest
-from stationlake.schemas import DAILY_ELEMENTS, DAY_KEY, FILE_ORDER, GHCND_ATTRIBUTES, LINE_ORDER
+from stationlake.schemas import (
+    DAILY_ELEMENTS,
+    DAY_KEY,
+    FILE_ORDER,
+    GHCND_ATTRIBUTES,
+    LINE_ORDER,
+    PROVENANCE,
+)
+from stationlake.session import materialize
 from stationlake.sources.csv_lines import (
     Layout,
     free_names,
@@ -62,7 +70,7 @@ def extra_elements(files: DataFrame) -> dict[str, str]:
         for field in header_names(files, LAYOUT)
         if field not in known and not field.endswith(FLAG_SUFFIX)
     }
-    return free_names(proposed, ("station_id", *DAY_KEY, *_STANDARD, *LINE_ORDER, *STORAGE_COLUMNS))
+    return free_names(proposed, ("station_id", *DAY_KEY, *_STANDARD, *PROVENANCE, *STORAGE_COLUMNS))
 
 
 def standard_lines(files: DataFrame, extras: Mapping[str, str] | None = None) -> DataFrame:
@@ -71,24 +79,29 @@ def standard_lines(files: DataFrame, extras: Mapping[str, str] | None = None) ->
     return read_columns(files, LAYOUT, columns)
 
 
-def days(files: DataFrame, extras: Mapping[str, str] | None = None) -> DataFrame:
-    """One day per sound line, repeats included, with the file and line it came from."""
-    return standard_lines(files, extras).drop(*GHCND_ATTRIBUTES)
+def parse_once(files: DataFrame) -> DataFrame:
+    """The :func:`standard_lines` with all elements, written out for jobs that need them twice."""
+    return materialize(standard_lines(files, extra_elements(files)), "daily-lines")
+
+
+def days(lines: DataFrame) -> DataFrame:
+    """One day per standard line, repeats included, with the file and line it came from."""
+    return lines.drop(*GHCND_ATTRIBUTES)
 
 
-def stations(files: DataFrame) -> DataFrame:
-    """The distinct ids and attributes on sound lines, each with the last line that has them.
+def stations(lines: DataFrame) -> DataFrame:
+    """The distinct ids and attributes on standard lines, each with the last line that has them.
 
     A station that moved has several rows.
     """
-    per_file = standard_lines(files).groupBy(*STATION_COLUMNS, *FILE_ORDER)
+    per_file = lines.groupBy(*STATION_COLUMNS, *FILE_ORDER)
     return latest(per_file.agg(F.max("line_number").alias("line_number")), STATION_COLUMNS)
 
 
 def nested(files: DataFrame, extras: Mapping[str, str] | None = None) -> DataFrame:
     """One row per distinct station tuple with its days in ``obs``, by file name and line."""
-    fields = ("obs_date", *DAILY_ELEMENTS, *(extras or ()))
-    return nest(standard_lines(files, extras), STATION_COLUMNS, fields, ["file_name", "line_number"])
+    lines, fields = standard_lines(files, extras), ("obs_date", *DAILY_ELEMENTS, *(extras or ()))
+    return nest(lines, STATION_COLUMNS, fields, ["file_name", "line_number"])
 
 
 def elements_long(files: DataFrame) -> DataFrame:

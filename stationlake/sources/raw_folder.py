@@ -64,21 +64,17 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_data_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each non-empty data file of a folder."""
-    source = Folder(spark, folder)
-    files = _data_files(spark.read, source.uri)
-    if source.glob("[._]*.csv"):
-        files = files.unionByName(_hidden_data_files(spark, source.uri))
-    return with_arrival_times(files, folder)
+    files = _data_files(spark.read, Folder(spark, folder).uri)
+    hidden = hidden_data_files(spark, folder)
+    return with_arrival_times(files if hidden is None else files.unionByName(hidden), folder)
 
 
 def watch_data_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the data files that appear in a folder, each once.
-
-    Names that start with ``.`` or ``_`` are taken for unfinished uploads and wait for a rename.
-    """
-    reader = spark.readStream
+    """A stream of the data files that appear in a folder, but for :func:`hidden_data_files`."""
+    # By default Spark would pass over a file whose time is a week older than the newest one's.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _data_files(reader, Folder(spark, folder).uri)
@@ -140,9 +136,12 @@ def _data_files(reader, uri: str) -> DataFrame:
     ).where(is_data_file(F.col("file_name")))
 
 
-def _hidden_data_files(spark: SparkSession, uri: str) -> DataFrame:
-    """Data files whose names start with ``.`` or ``_``, which Spark's file sources never read."""
-    files, root = _open(uri)
+def hidden_data_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Any data files whose names start with ``.`` or ``_``, which Spark's sources never read."""
+    source = Folder(spark, folder)
+    if not source.glob("[._]*.csv") and not source.glob(".csv"):
+        return None
+    files, root = _open(source.uri)
 
     def read(name: str) -> bytes:
         with files.open_input_stream(f"{root}/{name}") as stream:
@@ -154,7 +153,7 @@ def _hidden_data_files(spark: SparkSession, uri: str) -> DataFrame:
 
     name = F.col("file_name")
     return (
-        list_files(spark, uri)
+        list_files(spark, folder)
         .where(is_data_file(name) & name.rlike(r"\A[._]") & (F.col("size_bytes") > 0))
         .repartition(spark.sparkContext.defaultParallelism)
         .select(name, "received_at", content(name).cast("string").alias("file_text"))

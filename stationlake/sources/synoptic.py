@@ -68,7 +68,7 @@ def readings(files: DataFrame, extras: Mapping[str, str] | None = None) -> DataF
 
 
 def nested(files: DataFrame, extras: Mapping[str, str] | None = None) -> DataFrame:
-    """One row per station file: its attributes on top and its readings, in file order, in ``obs``."""
+    """One row per station file: its attributes, and its readings in file order in ``obs``."""
     fields = ("date_time", *READING_MEASURES, *(extras or ()))
     observed = nest(readings(files, extras), ["file_name"], fields, ["line_number"])
     no_readings = F.array().cast(observed.schema["obs"].dataType)

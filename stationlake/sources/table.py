@@ -59,7 +59,9 @@ class Table:
         commits = self._commits()
         return commits[-1].batch_id if commits else None
 
-    def read(self, years: tuple[int, int] | None = None, only: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, years: tuple[int, int] | None = None, only: DataFrame | None = None
+    ) -> DataFrame:
         """The table as it stands now.
 
         :param years: Read just the years from one through another.
@@ -76,23 +78,28 @@ class Table:
             rows = matching.select(*map(column, rows.columns))
         return self._current(rows, len(commits)).drop(*STORAGE_COLUMNS)
 
-    def write(self, rows: DataFrame, overwrite: bool = False) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
+    def write(self, rows: DataFrame, overwrite: bool = False, regroup: bool = True) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as read back.
+
+        :param regroup: Shuffle a series by year first. Without that each task writes a file for
+            every year it holds, which is fine for rows that are evenly spread over a few years.
+        """
         if not overwrite:
             self.require_absent()
-        self._commit(rows, replaces_earlier=True, batch_id=None)
+        self._commit(rows, replaces_earlier=True, batch_id=None, regroup=regroup)
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as read back. A stream's replayed batch is added once."""
         if batch_id is None or batch_id != self.last_batch_id():
-            self._commit(rows, replaces_earlier=False, batch_id=batch_id)
+            self._commit(rows, replaces_earlier=False, batch_id=batch_id, regroup=False)
         return self._scan(self._commits()[-1:]).drop(*STORAGE_COLUMNS)
 
     def compact(self) -> None:
         """Fold many small commits into one well-sorted commit with the same rows."""
         if len(self._commits()) > 1:
-            self._commit(self.read(), replaces_earlier=True, batch_id=self.last_batch_id())
+            batch_id = self.last_batch_id()
+            self._commit(self.read(), replaces_earlier=True, batch_id=batch_id, regroup=True)
 
     def require_absent(self) -> None:
         """Raise :class:`TableExistsError` if the table is there."""
@@ -126,16 +133,19 @@ class Table:
             for field in StructType.fromJson(commit.schema)
         }
         schema = StructType(list(fields.values())).add("commit", "integer")
-        reader = self.spark.read.schema(schema.add("obs_year", "integer") if self.series else schema)
+        if self.series:
+            schema.add("obs_year", "integer")
         folders = (f"{self._folder.uri}/{commit.folder}" for commit in commits)
-        return reader.option("basePath", self._folder.uri).parquet(*folders)
+        return self.spark.read.schema(schema).option("basePath", self._folder.uri).parquet(*folders)
 
-    def _commit(self, rows: DataFrame, replaces_earlier: bool, batch_id: int | None) -> None:
+    def _commit(
+        self, rows: DataFrame, replaces_earlier: bool, batch_id: int | None, regroup: bool
+    ) -> None:
         started = [int(name.removeprefix("commit=")) for name in self._folder.glob("commit=*")]
         folder = f"commit={max(started, default=0) + 1:09d}"
         writer = rows.write
         if self.series:
-            writer = self._by_year(rows, regroup=replaces_earlier).write.partitionBy("obs_year")
+            writer = self._by_year(rows, regroup).write.partitionBy("obs_year")
         with micros_in_parquet(rows.sparkSession):
             writer.parquet(f"{self._folder.uri}/{folder}")
         commit = _Commit(folder, rows.schema.jsonValue(), replaces_earlier, batch_id)

@@ -38,6 +38,17 @@ class Store:
             spark, f"{unified}_daily_weather", STATION_DAY_KEY, series=STATION_DAY_KEY
         )
 
+    def tables(self) -> dict[str, Table]:
+        """The observation and station tables of the two feeds and of their union, by name."""
+        return {
+            "synoptic_weather": self.synoptic_weather,
+            "synoptic_meta": self.synoptic_meta,
+            "ghcnd_weather": self.ghcnd_weather,
+            "ghcnd_meta": self.ghcnd_meta,
+            "unified_meta": self.unified_meta,
+            "unified_daily_weather": self.unified_daily_weather,
+        }
+
     def report(self, name: str) -> Table:
         """A table of rows that a job could not use."""
         return Table(self.spark, f"{self.root}/reports/{name}")

@@ -56,9 +56,9 @@ class UnifiedDaily(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_reading = F.col("date_time").isNotNull()
         readings = daily.with_local_date(batch.where(is_reading), self.stations)
-        days = latest(batch.where(~is_reading), DAY_KEY, *CORE_ELEMENTS, "received_at")
+        days = batch.where(~is_reading).select(*DAY_KEY, *CORE_ELEMENTS, "received_at")
         arrivals = union_by_name(
-            readings.select(*_ROLLUP_INPUT), daily.linked_days(days, self.links).drop("ghcn_id")
+            readings.select(*_ROLLUP_INPUT), daily.linked_days(days, self.links)
         )
         versions = self.journal.record(arrivals, batch_id)
         merged = daily.merge_daily(

@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.operators.versions import latest
+from stationlake.operators.versions import current
 from stationlake.schemas import DAY_KEY, LINE_ORDER
 from stationlake.session import run_together
 from stationlake.sources import ghcnd, raw_folder, synoptic
-from stationlake.sources.table import KeyedTable
+from stationlake.sources.table import KeyedTable, Table
 from stationlake.store import Store
 from stationlake.streaming.job import StreamJob
 
@@ -21,6 +21,7 @@ class _FileLoader(StreamJob):
     def __init__(self, store: Store, feed: str, raw: str):
         super().__init__(store.spark, f"{store.root}/streams/{feed}")
         self.raw = raw
+        self.hidden_names = Table(store.spark, f"{self.folder}/hidden_names")
 
     def new_files(self, files_per_batch: int | None = None) -> DataFrame:
         """The stream to run this job on. A file that is changed in place is not seen again."""
@@ -30,7 +31,19 @@ class _FileLoader(StreamJob):
         for table in self.tables():
             if table.exists() and table.last_batch_id() is None:
                 raise RuntimeError(f"A batch job wrote {table.path}; its files would load twice.")
-        self.load(raw_folder.with_arrival_times(batch, self.raw), batch_id)
+        files = self._with_new_hidden_files(batch, batch_id)
+        self.load(raw_folder.with_arrival_times(files, self.raw), batch_id)
+
+    def _with_new_hidden_files(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Files that the stream cannot see join the next batch, and a table remembers them."""
+        hidden = raw_folder.hidden_data_files(self.spark, self.raw)
+        if hidden is None:
+            return batch
+        names = hidden.select("file_name")
+        if self.hidden_names.exists():
+            names = names.subtract(self.hidden_names.read())
+        names = self.hidden_names.append(names, batch_id)
+        return batch.unionByName(hidden.join(names, "file_name", "left_semi"))
 
     @abstractmethod
     def load(self, files: DataFrame, batch_id: int) -> None:
@@ -69,8 +82,8 @@ class GhcndLoader(_FileLoader):
         self.stations = store.ghcnd_meta
 
     def load(self, files: DataFrame, batch_id: int) -> None:
-        days = latest(ghcnd.days(files, ghcnd.extra_elements(files)), DAY_KEY)
-        unseen = ghcnd.stations(files)
+        lines = ghcnd.parse_once(files)
+        days, unseen = current(ghcnd.days(lines), DAY_KEY), ghcnd.stations(lines)
         if self.stations.exists():
             site = F.struct(*ghcnd.STATION_COLUMNS)
             known = self.stations.read().select(site.alias("known"))

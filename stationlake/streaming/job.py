@@ -20,6 +20,9 @@ class StreamJob(ABC):
     stop between any two writes without losing or repeating rows.
     """
 
+    # Each batch adds a folder to each table; after this many they are folded together.
+    compact_every = 100
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
@@ -36,7 +39,7 @@ class StreamJob(ABC):
         """Run at an interval such as ``"5 minutes"``, or by default until nothing new is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            source.writeStream.foreachBatch(self.process)
+            source.writeStream.foreachBatch(self._step)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -54,10 +57,17 @@ class StreamJob(ABC):
         return [value for value in vars(self).values() if isinstance(value, Table)]
 
     def compact(self) -> None:
-        """Fold each table's batches together. Run this now and then while the stream is stopped."""
+        """Fold each table's batches together, so that reading it stays cheap."""
         for table in self.tables():
             table.compact()
 
+    def _step(self, batch: DataFrame, batch_id: int) -> None:
+        # Only finished batches are folded: a replayed one must still find its own rows.
+        is_replay = any(table.last_batch_id() == batch_id for table in self.tables())
+        if batch_id % self.compact_every == 0 and not is_replay:
+            self.compact()
+        self.process(batch, batch_id)
+
 
 class Journal(Table):
     """Every version that a stream has delivered, filed by ``station_id`` and ``obs_date``."""

@@ -58,7 +58,7 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 def expected(name: str, data_dir: str | Path) -> pa.Table:
     """The result of a query's SQL statement."""
-    return duck(data_dir).execute(statement(name)).to_arrow_table()
+    return duck(data_dir).sql(statement(name)).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame, wanted: DataFrame | pa.Table) -> None:
