@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A task gets through this many rows in a moment, so a smaller key is never worth splitting.
-TASK_ROWS = 100_000
+# The session setting for the fewest rows that make a key worth splitting, and its default.
+MIN_BUSY_ROWS = "stationlake.skew.minBusyRows"
+_DEFAULT_MIN_ROWS = "100000"
 
 # The sample is just large enough to hold this many rows of the smallest key that matters.
 _SAMPLED_ROWS = 1000
@@ -28,11 +29,12 @@ def busy_keys(rows: DataFrame, key: str, weight: int = 1) -> list:
     :param weight: The number of rows of work that each row stands for.
     """
     most = 2 * shuffle_partitions(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS * weight / TASK_ROWS)
+    min_rows = int(rows.sparkSession.conf.get(MIN_BUSY_ROWS, _DEFAULT_MIN_ROWS)) / weight
+    fraction = min(1.0, _SAMPLED_ROWS / min_rows)
     sample = rows.select(key).sample(fraction, seed=0)
     largest = sample.rollup(key).count().orderBy(F.desc("count")).take(most + 1)
     total = largest[0]["count"] if largest else 0
-    limit = max(total / most, fraction * TASK_ROWS / weight)
+    limit = max(total / most, fraction * min_rows)
     return sorted(value for value, count in largest if value is not None and count > limit)
 
 

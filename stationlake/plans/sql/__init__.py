@@ -12,9 +12,18 @@ from importlib import resources
 _FOLDER = resources.files(__name__)
 
 
+def stated_queries() -> list[str]:
+    """The names of the queries that have a statement."""
+    return sorted(file.name[:-4] for file in _FOLDER.iterdir() if file.name.endswith(".sql"))
+
+
 def statement(name: str) -> str:
-    """The statement in ``<name>.sql``, preceded by the views that it builds on."""
-    body = _FOLDER.joinpath(f"{name}.sql").read_text("utf-8")
+    """The statement in ``<name>.sql``, ready to run."""
+    return with_views(_FOLDER.joinpath(f"{name}.sql").read_text("utf-8"))
+
+
+def with_views(body: str) -> str:
+    """A statement preceded by the views that it builds on."""
     steps = ",\n".join(f"{view} AS MATERIALIZED (\n{text})" for view, text in _views(body).items())
     return f"WITH {steps}\nSELECT * FROM (\n{body})" if steps else body
 

@@ -28,6 +28,11 @@ class Folder:
         matches = self._files.globStatus(self._path(f"{literal}/{pattern}")) or []
         return sorted(match.getPath().toString()[len(self.uri) + 1 :] for match in matches)
 
+    def has_name(self, pattern: str) -> bool:
+        """Whether the name of any entry matches a glob. Unlike globbing, this allows colons."""
+        wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return len(self._files.listStatus(self._path(self.uri), wanted)) > 0
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path(f"{self.uri}/{name}"))

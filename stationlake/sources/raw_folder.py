@@ -128,6 +128,7 @@ def _data_files(reader, uri: str) -> DataFrame:
         .schema(_BINARY_FILES)
         .options(pathGlobFilter="*.csv", recursiveFileLookup=True)
         .load(uri)
+        .where(~F.col("_metadata.file_name").contains(":"))
     )
     return found.select(
         F.substr("path", F.lit(len(uri) + 2)).alias("file_name"),
@@ -137,9 +138,9 @@ def _data_files(reader, uri: str) -> DataFrame:
 
 
 def hidden_data_files(spark: SparkSession, folder: str) -> DataFrame | None:
-    """Any data files whose names start with ``.`` or ``_``, which Spark's sources never read."""
+    """Any data files that Spark's sources can't read, for a leading ``.`` or ``_`` or a colon."""
     source = Folder(spark, folder)
-    if not source.glob("[._]*.csv") and not source.glob(".csv"):
+    if not source.has_name("{,[._]*,*:*}.csv"):
         return None
     files, root = _open(source.uri)
 
@@ -154,7 +155,7 @@ def hidden_data_files(spark: SparkSession, folder: str) -> DataFrame | None:
     name = F.col("file_name")
     return (
         list_files(spark, folder)
-        .where(is_data_file(name) & name.rlike(r"\A[._]") & (F.col("size_bytes") > 0))
+        .where(is_data_file(name) & name.rlike(r"\A[._]|:") & (F.col("size_bytes") > 0))
         .repartition(spark.sparkContext.defaultParallelism)
         .select(name, "received_at", content(name).cast("string").alias("file_text"))
     )

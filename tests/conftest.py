@@ -1,9 +1,14 @@
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from stationlake import Store, establish
+from stationlake.operators.skew import MIN_BUSY_ROWS
+from tests import awkward, harbor
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,13 +18,25 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("FATAL")
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark_at_scale(spark):
+    """A session that takes the plans for large data: no broadcasts, and busy stations split off."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    session.conf.set(MIN_BUSY_ROWS, "100")
     return session
 
 
@@ -29,16 +46,41 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> Path:
+    """A small dataset made of edge cases."""
+    return awkward.write(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
-def no_broadcast(spark):
-    """Make every lookup table count as too large to broadcast, and keep partitions apart."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
+def raw_store(spark, tmp_path) -> Store:
+    """A store that has the harbour network's raw files and no tables yet."""
+    return Store(spark, harbor.write_raw(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def built_store(spark, tmp_path_factory) -> Store:
+    """The harbour network's finished store, for tests that only read."""
+    store = Store(spark, harbor.write_raw(tmp_path_factory.mktemp("harbor")))
+    establish(store, harbor.CROSSWALK)
+    return store
+
+
+@pytest.fixture
+def own_store(built_store, tmp_path) -> Store:
+    """A copy of the finished store that a test may change."""
+    return Store(built_store.spark, shutil.copytree(built_store.root, tmp_path / "store"))
+
+
+@pytest.fixture
+def setting(spark):
+    """A function that sets a so far unset session setting for the length of a test."""
+    names = []
+
+    def change(name: str, value: str) -> None:
+        names.append(name)
         spark.conf.set(name, value)
+
+    yield change
+    for name in names:
+        spark.conf.unset(name)

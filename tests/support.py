@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from stationlake.plans.sql import statement
@@ -15,6 +18,15 @@ from stationlake.schemas import TABLE_SCHEMAS
 
 day = datetime.date.fromisoformat
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "double": pa.float64(),
+    "bigint": pa.int64(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<string>": pa.list_(pa.string()),
+}
+
 
 def at(text: str, **later: float) -> datetime.datetime:
     """The UTC instant written in ``text``, moved on by any ``hours``, ``days`` and so on."""
@@ -22,10 +34,38 @@ def at(text: str, **later: float) -> datetime.datetime:
     return instant + datetime.timedelta(**later)
 
 
-def table(spark, name: str, rows: list[dict]) -> DataFrame:
+def days_from(first: str, count: int) -> list[datetime.date]:
+    """So many consecutive dates."""
+    return [day(first) + datetime.timedelta(number) for number in range(count)]
+
+
+def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """One of the dataset's tables from partial rows: other columns are null."""
+    fields = (field.split() for field in TABLE_SCHEMAS[name].split(", "))
+    schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in fields)
     defaults = {"received_at": at("2025-01-01")}
-    return spark.createDataFrame([defaults | row for row in rows], TABLE_SCHEMAS[name])
+    return pa.Table.from_pylist([defaults | row for row in rows], schema)
+
+
+def table(spark, name: str, rows: list[dict]) -> DataFrame:
+    """An :func:`arrow_table` in Spark."""
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def write_dataset(folder: Path, **tables: list[dict]) -> Path:
+    """Write a dataset folder. The tables that are not given are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in TABLE_SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return folder
+
+
+def put_file(folder: str | Path, name: str, text: str, received: str = "2025-01-01") -> None:
+    """Drop a raw file into a folder as if it had been put there at the given time."""
+    path = Path(folder, name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+    os.utime(path, (at(received).timestamp(),) * 2)
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
@@ -45,14 +85,16 @@ def plan_of(result: DataFrame) -> str:
 
 
 def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the dataset's tables as views."""
+    """An in-process DuckDB with the dataset's tables as views, and null for NaN."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for name in TABLE_SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        rows = pq.read_table(Path(data_dir, f"{name}.parquet"))
+        columns = [
+            pc.if_else(pc.is_nan(values), None, values) if values.type == pa.float64() else values
+            for values in rows.columns
+        ]
+        connection.register(name, pa.table(columns, rows.column_names))
     return connection
 
 
@@ -61,13 +103,13 @@ def expected(name: str, data_dir: str | Path) -> pa.Table:
     return duck(data_dir).sql(statement(name)).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, wanted: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Compare as bags of rows, allowing for floating-point noise."""
-    assert actual.columns == wanted.schema.names
+    assert actual.schema.names == wanted.schema.names
     got, want = (sorted(records(result), key=_sort_key) for result in (actual, wanted))
     for got_row, want_row in zip(got, want):
         assert _close(got_row, want_row), f"\n got {got_row}\nwant {want_row}"
-    assert len(got) == len(want)
+    assert len(got) == len(want), f"got {len(got)} rows, want {len(want)}"
 
 
 def _sort_key(value):
