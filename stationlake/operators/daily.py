@@ -5,16 +5,19 @@ Stations are expected in their current versions (see ``versions.latest``).
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import settled, total
 from stationlake.functions.times import local_date
 from stationlake.operators.columns import column, other_columns, select_present
-from stationlake.operators.joins import fan_out, lookup_join
+from stationlake.operators.joins import fan_out, lookup_join, prefilter
 from stationlake.operators.stations import common_zones, zones
-from stationlake.operators.versions import current, latest
-from stationlake.schemas import CORE_ELEMENTS, PROVENANCE, READING_KEY, STATION_DAY_KEY
+from stationlake.operators.versions import current
+from stationlake.schemas import CORE_ELEMENTS, DAY_KEY, PROVENANCE, READING_KEY, STATION_DAY_KEY
+from stationlake.session import run_together
 
 FEEDS = ("ghcnd", "synoptic")
 SOURCE_COLUMNS = tuple(f"{name}_source" for name in CORE_ELEMENTS)
@@ -50,11 +53,21 @@ def daily_rollup(reading_versions: DataFrame, stations: DataFrame) -> DataFrame:
 def linked_days(day_versions: DataFrame, links: DataFrame) -> DataFrame:
     """The daily feed's current rows under the ``station_id`` of every station linked to them.
 
-    Linking comes first, so that unlinked stations are never shuffled and the shuffle that resolves
-    the versions also serves the merge with the roll-up.
+    Versions are resolved first, or a much-revised day would be copied for every station.
     """
-    linked = fan_out(day_versions, links, "ghcn_id", "obs_date")
-    return latest(linked.drop("ghcn_id"), STATION_DAY_KEY)
+    wanted = prefilter(day_versions, links.select("ghcn_id").distinct())
+    return fan_out(current(wanted, DAY_KEY), links, "ghcn_id", "obs_date")
+
+
+def both_series(
+    reading_versions: DataFrame, stations: DataFrame, day_versions: DataFrame, links: DataFrame
+) -> list[DataFrame]:
+    """The :func:`daily_rollup` and the :func:`linked_days`, checked for skew side by side."""
+    return run_together(
+        links.sparkSession,
+        partial(daily_rollup, reading_versions, stations),
+        partial(linked_days, day_versions, links),
+    )
 
 
 def merge_daily(rollup: DataFrame, linked: DataFrame, prefer: str = "ghcnd") -> DataFrame:
@@ -67,7 +80,7 @@ def merge_daily(rollup: DataFrame, linked: DataFrame, prefer: str = "ghcnd") ->
         raise ValueError(f"prefer must be one of {FEEDS}, not {prefer!r}.")
     (fallback,) = set(FEEDS) - {prefer}
     core = (*STATION_DAY_KEY, *CORE_ELEMENTS)
-    extras = other_columns(linked, (*core, *PROVENANCE))
+    extras = other_columns(linked, (*core, "ghcn_id", *PROVENANCE))
     both = _labelled(select_present(rollup, core), "synoptic").join(
         _labelled(linked, "ghcnd"), list(STATION_DAY_KEY), "full"
     )
@@ -94,8 +107,7 @@ def unify_daily(
     prefer: str = "ghcnd",
 ) -> DataFrame:
     """The unified daily record of every station that has a roll-up or linked days."""
-    rollup, linked = daily_rollup(reading_versions, stations), linked_days(day_versions, links)
-    return unify(rollup, linked, stations, prefer)
+    return unify(*both_series(reading_versions, stations, day_versions, links), stations, prefer)
 
 
 def unify(

@@ -224,20 +224,11 @@ def answer_in_station_time(
     periods = lookup_join(periods, clocks, ["station_id"], ["request_id"], "left").withColumn(
         "zone_name", F.coalesce("own_zone", F.lit(DEFAULT_ZONE))
     )
-    versions = prefilter(reading_versions, requested_ids(requests))
-    bins = materialize(period_bins(periods, versions), "periods")
     clock = wall_clock("date_time", F.col("zone_name"), common_zones(stations, "local_timezone"))
     day = F.col("wall_clock").cast("date")
-    recency = {"recency": F.lit(1)}
-
-    def numbered(readings: DataFrame, busy: bool) -> DataFrame:
-        selected = compute_once(readings_in_periods(readings, bins), wall_clock=clock)
-        selected = selected.where((day >= F.col("min_date")) & (day < F.col("max_date")))
-        return with_running_totals(
-            selected, ANSWER_KEY, "date_time", recency, newest_first=True, sliced=busy
-        )
-
-    return union_by_name(*starmap(numbered, current_parts(versions, READING_KEY))).select(
+    on_dates = (day >= F.col("min_date")) & (day < F.col("max_date"))
+    versions = prefilter(reading_versions, requested_ids(requests))
+    return _numbered_readings(versions, periods, clock, on_dates).select(
         *ANSWER_KEY,
         "date_time",
         "recency",
@@ -248,6 +239,36 @@ def answer_in_station_time(
     )
 
 
+def answer_in_pages(
+    requests: DataFrame, reading_versions: DataFrame, page_size: int = 1000
+) -> DataFrame:
+    """Current readings nested newest first, in numbered pages of at most ``page_size``.
+
+    Unlike a single ``obs`` per station, a page stays small however fast the station reports.
+    """
+    versions = prefilter(reading_versions, requested_ids(requests))
+    clock = wall_clock("date_time", F.col("zone_name"), common_zones(requests, "tzone_out"))
+    numbered = _numbered_readings(versions, requested_periods(requests), clock, F.lit(True))
+    paged = numbered.withColumn("page", F.ceil(F.col("recency") / page_size))
+    fields = ["date_time", "wall_clock", *_measures(reading_versions)]
+    return nest(paged, [*ANSWER_KEY, "page"], fields, ["date_time"], descending=True)
+
+
+def _numbered_readings(
+    versions: DataFrame, periods: DataFrame, clock: Column, keep: Column
+) -> DataFrame:
+    """Each period's current readings with ``wall_clock``; ``recency`` numbers those to keep."""
+    bins = materialize(period_bins(periods, versions), "periods")
+
+    def numbered(readings: DataFrame, busy: bool) -> DataFrame:
+        selected = compute_once(readings_in_periods(readings, bins), wall_clock=clock).where(keep)
+        return with_running_totals(
+            selected, ANSWER_KEY, "date_time", {"recency": F.lit(1)}, newest_first=True, sliced=busy
+        )
+
+    return union_by_name(*starmap(numbered, current_parts(versions, READING_KEY)))
+
+
 def coverage(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """How many of each requested station's days have readings, and why a lookup is empty.
 

@@ -47,18 +47,20 @@ def lookup_join(
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
-def fan_out(rows: DataFrame, takers: DataFrame, station: str, spread_by: str) -> DataFrame:
-    """Hand each station's rows to all the ``takers`` that name it.
+def fan_out(rows: DataFrame, takers: DataFrame, station: str, period: str) -> DataFrame:
+    """Hand each station's rows, one per calendar ``period``, to all the ``takers`` that name it.
 
     The rows of a station with very many takers are first dealt over all tasks, because the one
-    task that read them would otherwise produce all of the copies.
+    task that holds them would otherwise produce all of the copies.
     """
     popular = busy_keys(takers, station, weight=ROWS_PER_STATION)
-    if popular:
-        others, wanted = split_off(rows, station, popular)
-        tasks = shuffle_partitions(rows.sparkSession)
-        rows = others.unionByName(wanted.repartition(tasks, station, spread_by))
-    return lookup_join(rows, takers, [station], [spread_by])
+    if not popular:
+        return rows.join(takers, station)
+    other_rows, popular_rows = split_off(rows, station, popular)
+    other_takers, many_takers = split_off(takers, station, popular)
+    dealt = popular_rows.repartition(shuffle_partitions(rows.sparkSession), station, period)
+    copies = lookup_join(dealt, many_takers, [station], [period])
+    return other_rows.join(other_takers, station).unionByName(copies)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:

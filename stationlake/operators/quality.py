@@ -1,4 +1,4 @@
-"""Quality checks on readings and days. They flag values and never change them."""
+"""Quality checks on readings and days. Stored values are never changed."""
 
 from __future__ import annotations
 
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from stationlake.functions.measures import is_plausible, settled
 from stationlake.functions.times import HOUR, elapsed
 from stationlake.operators.columns import union_by_name
+from stationlake.operators.daily import summarize_days, with_local_date
 from stationlake.operators.joins import FEW_SALTS, lookup_join
 from stationlake.operators.nesting import month_rows
 from stationlake.operators.timeline import with_adjacent, with_running_totals
-from stationlake.operators.versions import current_parts
+from stationlake.operators.versions import current_parts, latest
 from stationlake.schemas import DAY_KEY, READING_KEY
 from stationlake.session import materialize
 
@@ -92,6 +93,27 @@ def _in_long_runs(repeats: DataFrame) -> DataFrame:
     return lookup_join(runs, long_runs, ["station_id", "run"], ["date_time"], "left_semi")
 
 
+def screened_rollup(reading_versions: DataFrame, stations: DataFrame) -> DataFrame:
+    """The daily roll-up without flagged temperatures and increments, and how many were left out."""
+    check = F.col("check_name")
+    flags = reading_flags(reading_versions)
+    verdicts = flags.groupBy(*READING_KEY).agg(
+        F.bool_or(check.isin("temp_range", "spike", "stuck")).alias("bad_temp"),
+        F.bool_or(check == "negative_precip").alias("bad_precip"),
+    )
+    screened = (
+        latest(reading_versions, READING_KEY)
+        .join(verdicts, list(READING_KEY), "left")
+        .withColumn("air_temp", F.expr("IF(bad_temp, NULL, air_temp)"))
+        .withColumn("precip_increment", F.expr("IF(bad_precip, NULL, precip_increment)"))
+    )
+    return summarize_days(
+        with_local_date(screened, stations),
+        F.count_if("bad_temp").alias("dropped_temps"),
+        F.count_if("bad_precip").alias("dropped_increments"),
+    )
+
+
 def day_flags(days: DataFrame) -> DataFrame:
     """One row per current day, element and failed check: ``range``, ``inverted`` or ``outlier``."""
     inverted = F.col("tmin") > F.col("tmax")

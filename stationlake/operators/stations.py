@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.geo import reconcile_coordinate
 from stationlake.functions.times import is_zone
 from stationlake.operators.joins import lookup_join
+from stationlake.operators.nearest import nearest
 from stationlake.schemas import GHCND_ATTRIBUTES, LINK_ATTRIBUTES, SYNOPTIC_ATTRIBUTES
 
 _COORDINATES = ("latitude", "longitude")
@@ -41,6 +42,18 @@ def without_zone(readings: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def suggest_zones(stations: DataFrame, radius_km: float = 200) -> DataFrame:
+    """For each current station without a valid zone, that of the nearest station that has one."""
+    has_zone = is_zone(F.col("local_timezone"))
+    origins = stations.where(~has_zone).selectExpr("station_id AS origin", *_COORDINATES)
+    targets = stations.where(has_zone).selectExpr(
+        "station_id AS target", *_COORDINATES, "local_timezone AS suggested_zone"
+    )
+    return nearest(origins, targets, 1, radius_km).selectExpr(
+        "origin AS station_id", "suggested_zone", "target AS neighbor_id", "distance_km"
+    )
+
+
 def link_ghcnd(links: DataFrame, ghcnd: DataFrame) -> DataFrame:
     """Each link with the attributes of its daily station; links without one are kept."""
     attributes = ghcnd.select("ghcn_id", *GHCND_ATTRIBUTES)

@@ -72,9 +72,14 @@ class Dataset:
         """The daily feed under the ids of the linked sub-daily stations."""
         return daily.linked_days(self.table("ghcnd_weather"), self.links())
 
+    def both_series(self) -> list[DataFrame]:
+        """The roll-up and the linked days."""
+        readings, days = self.table("synoptic_weather"), self.table("ghcnd_weather")
+        return daily.both_series(readings, self.synoptic_stations(), days, self.links())
+
     def unified_days(self) -> DataFrame:
         """The unified daily record."""
-        return daily.unify(self.rollup(), self.linked_days(), self.synoptic_stations())
+        return daily.unify(*self.both_series(), self.synoptic_stations())
 
     def unified_stations(self) -> DataFrame:
         """The unified station table."""

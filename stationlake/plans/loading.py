@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.jobs import build, maintain, reports
-from stationlake.operators import daily
+from stationlake.operators import daily, deliveries
 from stationlake.operators.columns import union_by_name
 from stationlake.plans.dataset import Dataset
 from stationlake.schemas import (
@@ -99,6 +99,19 @@ def establish_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.establish(data.new_store("synoptic", "ghcnd"), data.table("crosswalk"))
 
 
+def preview_daily_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the days that the delivered daily files would add, change and drop per station."""
+    data = Dataset(spark, data_dir)
+    delivered = ghcnd.days(ghcnd.parse_once(data.archived_files("ghcnd")))
+    return deliveries.preview_replacement(data.table("ghcnd_weather"), delivered)
+
+
+def delivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the readings on which the delivered sub-daily files disagree, and the line that wins."""
+    files = Dataset(spark, data_dir).archived_files("synoptic")
+    return deliveries.conflicting_readings(synoptic.readings(files))
+
+
 def refresh_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the whole daily record of each re-delivered station and keep the others."""
     data = Dataset(spark, data_dir)

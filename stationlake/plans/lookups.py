@@ -20,6 +20,12 @@ def fetch_subdaily(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.answer_subdaily(data.table("fetch_requests"), readings, stations)
 
 
+def fetch_subdaily_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every request in nested pages of 1,000 current readings, however large the extract."""
+    data = Dataset(spark, data_dir)
+    return fetch.answer_in_pages(data.table("fetch_requests"), data.table("synoptic_weather"))
+
+
 def fetch_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request from the unified record, each station's days nested newest first."""
     data = Dataset(spark, data_dir)

@@ -12,8 +12,8 @@ from stationlake.plans.dataset import Dataset
 def relate_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sub-daily station rows with the daily ids that the crosswalk gives them."""
     data = Dataset(spark, data_dir)
-    stations = data.table("synoptic_meta")
-    return build.relate_stations(data.new_store(), data.table("crosswalk"), stations)
+    loads = data.table("synoptic_meta")
+    return build.relate_stations(data.new_store(), data.table("crosswalk"), loads)
 
 
 def link_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,11 @@ def stations_without_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.without_zone(data.table("synoptic_weather"), data.synoptic_stations())
 
 
+def suggest_time_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the nearest station's zone for each sub-daily station that lacks a valid one."""
+    return stations.suggest_zones(Dataset(spark, data_dir).synoptic_stations())
+
+
 def validate_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the crosswalk for missing keys, conflicts, repeats and ids that no feed knows."""
     data = Dataset(spark, data_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.jobs.reports import report_stations_without_zone
-from stationlake.operators import completeness, daily, summaries
+from stationlake.operators import completeness, daily, quality, summaries
 from stationlake.plans.dataset import Dataset
 
 
@@ -17,6 +17,12 @@ def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.rollup()
 
 
+def screened_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll the readings up to local days without the values that fail a quality check."""
+    data = Dataset(spark, data_dir)
+    return quality.screened_rollup(data.table("synoptic_weather"), data.synoptic_stations())
+
+
 def unify_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the unified daily record: daily values first, roll-ups filling the gaps."""
     data = Dataset(spark, data_dir)
@@ -25,8 +31,8 @@ def unify_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_daily(spark: SparkSession, data_dir: str, prefer: str = "ghcnd") -> DataFrame:
     """Merge the two daily series and record which feed each value came from."""
-    data = Dataset(spark, data_dir)
-    return daily.merge_daily(data.rollup(), data.linked_days().drop("snow"), prefer)
+    rollup, linked = Dataset(spark, data_dir).both_series()
+    return daily.merge_daily(rollup, linked.drop("snow"), prefer)
 
 
 def merge_daily_prefer_synoptic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +47,12 @@ def unified_record_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each linked station's roll-up matches its daily record."""
-    data = Dataset(spark, data_dir)
-    return completeness.feed_agreement(data.rollup(), data.linked_days(), data.links())
+    return completeness.feed_agreement(*Dataset(spark, data_dir).both_series())
 
 
 def observation_day_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stations whose daily record is filed a day early or late against their readings."""
-    data = Dataset(spark, data_dir)
-    return completeness.day_shifts(data.rollup(), data.linked_days(), data.links())
+    return completeness.day_shifts(*Dataset(spark, data_dir).both_series())
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.types import DateType, StructType
 
 from stationlake.functions.times import utc_date
 from stationlake.operators.columns import column
+from stationlake.operators.joins import fits_broadcast
 from stationlake.session import micros_in_parquet
 from stationlake.sources.filesystem import Folder
 
@@ -76,7 +77,7 @@ class Table:
         if only is not None:
             matching = rows.join(only, only.columns, "left_semi")
             rows = matching.select(*map(column, rows.columns))
-        return self._current(rows, len(commits)).drop(*STORAGE_COLUMNS)
+        return self._current(rows, commits).drop(*STORAGE_COLUMNS)
 
     def write(self, rows: DataFrame, overwrite: bool = False, regroup: bool = True) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back.
@@ -112,7 +113,7 @@ class Table:
         older = (name for name in self._folder.glob("commit=*") if live and name < live[-1])
         return [f"{self._folder.uri}/{name}" for name in older if name not in live]
 
-    def _current(self, rows: DataFrame, commit_count: int) -> DataFrame:
+    def _current(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
         return rows
 
     def _commits(self) -> list[_Commit]:
@@ -189,10 +190,20 @@ class KeyedTable(Table):
             rows = touched.join(present, self.keys, "full").fillna({"withdrawn": True})
         return self.append(rows, batch_id).select(*self.keys).distinct()
 
-    def _current(self, rows: DataFrame, commit_count: int) -> DataFrame:
-        if commit_count > 1:
-            newest = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.order))
-            rows = rows.withColumn("commit_rank", F.rank().over(newest)).where("commit_rank = 1")
-        if "withdrawn" in rows.columns:
-            rows = rows.where("withdrawn IS NOT TRUE")
-        return rows
+    def _current(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
+        base, *upserts = commits
+        if upserts:
+            changed = self._scan(upserts).select(*self.keys)
+            if base.replaces_earlier and fits_broadcast(changed):
+                # After a few small upserts, the bulk of the table needs no ranking and no shuffle.
+                untouched = rows.join(F.broadcast(changed), self.keys, "left_anti")
+                contested = rows.join(F.broadcast(changed), self.keys, "left_semi")
+                rows = untouched.union(self._winners(contested)).select(*map(column, rows.columns))
+            else:
+                rows = self._winners(rows)
+        return rows.where("withdrawn IS NOT TRUE") if "withdrawn" in rows.columns else rows
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        newest = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.order))
+        ranked = rows.withColumn("commit_rank", F.rank().over(newest))
+        return ranked.where("commit_rank = 1").drop("commit_rank")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.operators import daily
 from stationlake.operators.columns import union_by_name
+from stationlake.operators.joins import fan_out
 from stationlake.operators.versions import latest
 from stationlake.schemas import CORE_ELEMENTS, DAY_KEY, STATION_DAY_KEY
 from stationlake.sources.table import KeyedTable
@@ -56,10 +57,9 @@ class UnifiedDaily(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_reading = F.col("date_time").isNotNull()
         readings = daily.with_local_date(batch.where(is_reading), self.stations)
-        days = batch.where(~is_reading).select(*DAY_KEY, *CORE_ELEMENTS, "received_at")
-        arrivals = union_by_name(
-            readings.select(*_ROLLUP_INPUT), daily.linked_days(days, self.links)
-        )
+        days = latest(batch.where(~is_reading), DAY_KEY, *CORE_ELEMENTS, "received_at")
+        linked = fan_out(days, self.links, "ghcn_id", "obs_date").drop("ghcn_id")
+        arrivals = union_by_name(readings.select(*_ROLLUP_INPUT), linked)
         versions = self.journal.record(arrivals, batch_id)
         merged = daily.merge_daily(
             daily.summarize_days(latest(versions.where(is_reading), _READING_KEY)),

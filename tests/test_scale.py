@@ -77,6 +77,11 @@ def test_a_much_shared_station_is_copied_by_all_tasks(spark):
     assert largest_task(copies) < ROWS / 4
 
 
+def test_versions_are_resolved_before_they_are_copied_to_linked_stations(cluster, awkward_dir):
+    plan = plan_of(Dataset(cluster, awkward_dir).linked_days())
+    assert plan.index("Join") < plan.index("lead(obs_date")
+
+
 @pytest.mark.parametrize(
     ("step", "argument"),
     [(timeline.with_adjacent, ["air_temp"]), (timeline.with_running_totals, {"total": "air_temp"})],

@@ -60,6 +60,9 @@ def test_upserts_replace_and_withdraw_whole_keys(spark, tmp_path, pairs):
     assert tuples(stored.read()) == [("a", 5), ("c", 4)]
     assert len(stored.obsolete_folders()) == 2
 
+    stored.upsert(pairs(("b", 6)), touched=pairs(("c", 0)).select("key"))
+    assert tuples(stored.read()) == [("a", 5), ("b", 6)]
+
 
 def test_an_order_column_outranks_the_order_of_upserts(spark, tmp_path, pairs):
     stored = KeyedTable(spark, tmp_path, ["key"], order=["value"])
