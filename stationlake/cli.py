@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import argparse
 import datetime
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -14,17 +13,7 @@ from stationlake.jobs import build, maintain, reports
 from stationlake.operators.crosswalk import as_crosswalk, links
 from stationlake.operators.daily import FEEDS
 from stationlake.operators.versions import latest
-from stationlake.plans import (
-    climate,
-    fitted,
-    live,
-    loading,
-    lookups,
-    stations,
-    steps,
-    subdaily,
-    unified,
-)
+from stationlake.plans.catalog import named_queries
 from stationlake.session import RECOMMENDED_SETTINGS
 from stationlake.store import Store
 from stationlake.streaming.files import GhcndLoader, SynopticLoader
@@ -37,8 +26,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     if spark is None:
-        spark = SparkSession.builder.appName("stationlake").config(map=RECOMMENDED_SETTINGS)
-        spark = spark.getOrCreate()
+        settings = {**RECOMMENDED_SETTINGS, "spark.ui.enabled": args.ui}
+        spark = SparkSession.builder.appName("stationlake").config(map=settings).getOrCreate()
     result = args.run(spark, args)
     if args.output:
         result.write.parquet(args.output)
@@ -46,17 +35,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.show(truncate=60)
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The ready-made queries by name."""
-    modules = (loading, stations, lookups, unified, subdaily, climate, fitted, live, steps)
-    return {
-        name: query
-        for module in modules
-        for name, query in vars(module).items()
-        if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
-    }
-
-
 def _establish(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build all stores from the raw folders, or finish a run that stopped."""
     return build.establish(Store(spark, args.root), _crosswalk(spark, args))
@@ -141,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **details)
         added.set_defaults(run=run)
         added.add_argument("--output", help="write the whole result to this new Parquet folder")
+        added.add_argument("--ui", action="store_true", help="serve Spark's web page meanwhile")
         if on_store:
             added.add_argument("--root", required=True, help="the folder or URI of the store")
         return added

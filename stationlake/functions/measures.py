@@ -36,9 +36,14 @@ def mean_temperature() -> Column:
 
 def total(amount: Column | str) -> Column:
     """Sum amounts and drop the floating-point noise, so that row order leaves no trace."""
-    return F.rint(F.sum(amount) * 1e9) / 1e9 + 0.0
+    return _rounded(F.sum(amount), 9)
 
 
 def settled(value: Column | str) -> Column:
     """Round to six decimals, the precision at which computed values are compared."""
-    return F.round(value, 6)
+    return _rounded(F.col(value) if isinstance(value, str) else value, 6)
+
+
+def _rounded(value: Column, decimals: int) -> Column:
+    # Spark's round() takes every double through a decimal string, which is many times slower.
+    return F.rint(value * 10.0**decimals) / 10.0**decimals + 0.0

@@ -23,6 +23,9 @@ from stationlake.session import materialize
 # Day-to-day changes beyond this many degrees are mostly errors and must not steer the fit.
 _LARGEST_CHANGE = 10.0
 
+# Yesterday's high is compared with the means of this many reported days.
+_SPANS = (2, 7, 21)
+
 
 def forecast_highs(days: DataFrame, test_from: datetime.date) -> DataFrame:
     """Train on the days before ``test_from`` and forecast the high of each later day.
@@ -30,16 +33,26 @@ def forecast_highs(days: DataFrame, test_from: datetime.date) -> DataFrame:
     A linear model predicts the change from yesterday's high, from how far yesterday stood from the
     station's recent days.
     """
-    sound = days.withColumns(
-        {name: F.when(is_plausible(name), F.col(name)) for name in ("tmin", "tmax")}
+    sound = days.where(is_plausible("tmax")).withColumns(
+        {
+            "spread": F.when(is_plausible("tmin"), F.col("tmax") - F.col("tmin")).otherwise(0.0),
+            "day_count": F.row_number().over(_in_order()),
+        }
+    )
+    sound = sound.withColumns(
+        {f"{name}_so_far": F.sum(name).over(_in_order()) for name in ("tmax", "spread")}
     )
-    previous = F.max("tmax").over(_last_days(1))
-    warmth = [previous - F.avg("tmax").over(_last_days(span)) for span in (2, 7, 21)]
-    mild_night = F.max("tmin").over(_last_days(1)) - F.avg("tmin").over(_last_days(7))
-    inputs = [*map(_clip, (*warmth, mild_night)), warmth[1] - _clip(warmth[1])]
-    examples = _with_day_number(sound).select(
+    history = {
+        "previous_tmax": _yesterday("tmax"),
+        "clear_sky": _yesterday("spread") - _recent_mean("spread", 7),
+        **{f"mean_of_{span}": _recent_mean("tmax", span) for span in _SPANS},
+    }
+    previous = F.col("previous_tmax")
+    warmth = [previous - F.col(f"mean_of_{span}") for span in _SPANS]
+    inputs = [*map(_clip, (*warmth, F.col("clear_sky"))), warmth[1] - _clip(warmth[1])]
+    examples = sound.withColumns(history).select(
         *DAY_KEY,
-        previous.alias("previous_tmax"),
+        previous,
         F.col("tmax").alias("actual_tmax"),
         _inputs(inputs),
         _clip(F.col("tmax") - previous).alias("label"),
@@ -60,12 +73,11 @@ def forecast_wet_days(days: DataFrame, test_from: datetime.date) -> DataFrame:
     gauged = days.where("precip IS NOT NULL").select(
         *DAY_KEY, "precip", (F.col("precip") >= WET_DAY_MM).cast("double").alias("wet")
     )
-    was_wet = F.max("wet").over(_last_days(1))
-    was_damp = (F.max("precip").over(_last_days(1)) > 0).cast("double")
+    was_wet, was_damp = _yesterday("wet"), (_yesterday("precip") > 0).cast("double")
     # A young station starts out as if it had seen five wet days in twenty.
-    so_far = _last_days(None)
+    so_far = _in_order().rowsBetween(Window.unboundedPreceding, -1)
     wet_share = (F.sum("wet").over(so_far) + 5) / (F.count("wet").over(so_far) + 20)
-    examples = _with_day_number(gauged).select(
+    examples = gauged.select(
         *DAY_KEY,
         _inputs([was_wet, was_damp, wet_share, was_damp * wet_share]),
         F.when(was_wet.isNotNull(), F.col("wet")).alias("label"),
@@ -80,13 +92,22 @@ def forecast_wet_days(days: DataFrame, test_from: datetime.date) -> DataFrame:
     )
 
 
-def _with_day_number(days: DataFrame) -> DataFrame:
-    return days.withColumn("day_number", F.unix_date("obs_date"))
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("ghcn_id").orderBy("obs_date")
+
 
+def _yesterday(name: str) -> Column:
+    is_next_day = F.datediff("obs_date", F.lag("obs_date").over(_in_order())) == 1
+    return F.when(is_next_day, F.lag(name).over(_in_order()))
 
-def _last_days(count: int | None) -> WindowSpec:
-    start = -count if count else Window.unboundedPreceding
-    return Window.partitionBy("ghcn_id").orderBy("day_number").rangeBetween(start, -1)
+
+def _recent_mean(name: str, span: int) -> Column:
+    """The mean over the rows before, from running totals; a sliding frame adds each row anew."""
+    amount, count = (
+        F.lag(total).over(_in_order()) - F.lag(total, span + 1, 0).over(_in_order())
+        for total in (f"{name}_so_far", "day_count")
+    )
+    return amount / count
 
 
 def _clip(change: Column) -> Column:

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import is_plausible
-from stationlake.operators.columns import one_row_each, union_by_name
+from stationlake.operators.columns import one_row_each
 from stationlake.operators.daily import with_local_date
 from stationlake.operators.joins import lookup_join
 from stationlake.operators.quality import SPIKE_DEGREES
-from stationlake.operators.timeline import with_adjacent
-from stationlake.operators.versions import current_parts
-from stationlake.schemas import READING_KEY, STATION_DAY_KEY
+from stationlake.operators.timeline import Cuts, with_adjacent
+from stationlake.operators.versions import along_timelines
+from stationlake.schemas import STATION_DAY_KEY
 from stationlake.session import materialize
 
 # A station's own training days count as much as the network's once it has this many.
@@ -50,19 +50,18 @@ def corrected_highs(
 
 def _daily_maxima(reading_versions: DataFrame, stations: DataFrame) -> DataFrame:
     """Each local day's maximum as it is, without spikes, and without spikes on the day before."""
-    parts = (
-        with_adjacent(
-            rows.where("air_temp IS NOT NULL"), ["station_id"], "date_time", ["air_temp"], busy
-        )
-        for rows, busy in current_parts(reading_versions, READING_KEY)
-    )
+
+    def in_context(readings: DataFrame, cuts: Cuts) -> DataFrame:
+        temperatures = readings.where("air_temp IS NOT NULL")
+        return with_adjacent(temperatures, ["station_id"], "date_time", ["air_temp"], cuts)
+
     around = F.greatest("previous.air_temp", "next.air_temp")
     is_spike = F.col("air_temp") - around > SPIKE_DEGREES
     steady = F.when(is_plausible("air_temp") & ~is_spike.eqNullSafe(True), F.col("air_temp"))
     by_date = Window.partitionBy("station_id").orderBy(F.unix_date("obs_date"))
     yesterday = by_date.rangeBetween(-1, -1)
     return (
-        with_local_date(union_by_name(*parts), stations)
+        with_local_date(along_timelines(reading_versions, in_context), stations)
         .groupBy(*STATION_DAY_KEY)
         .agg(
             F.max("air_temp").alias("rollup_tmax"),

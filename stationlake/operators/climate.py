@@ -40,22 +40,24 @@ def _station_normals(record: pa.Table, half_width: int) -> pa.Table:
     visit = np.arange(len(day)) - np.searchsorted(day, day)
     reach = (year[:, None] + np.arange(-half_width, half_width + 1)) % len(year)
 
-    def windows(name: str) -> tuple[np.ndarray, np.ndarray]:
-        """A row of sorted values, padded with NaN, for each day of the year; and their number."""
-        by_day = np.full((len(year), visit.max() + 1), np.nan)
-        by_day[day, visit] = record[name].to_numpy()
-        values = np.sort(by_day[reach].reshape(len(year), -1))
-        return values, np.count_nonzero(~np.isnan(values), axis=1)
-
-    _, day_count = windows("day")
+    def window_sums(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(day, amounts, len(year))[reach].sum(axis=1)
+
+    day_count = window_sums(np.ones(len(day))).astype(np.int64)
     normals = {"day_of_year": year + 1, "day_count": day_count}
     for name in CORE_ELEMENTS:
-        values, count = windows(name)
-        mean = np.nansum(values, axis=1) / count.clip(1)
+        values = record[name].to_numpy()
+        present = ~np.isnan(values)
+        count = window_sums(present).astype(np.int64)
+        mean = window_sums(np.where(present, values, 0)) / count.clip(1)
         normals[f"normal_{name}"] = pa.array(mean, mask=count == 0)
         if percent := _TAIL_PERCENT.get(name):
-            rank = (count * percent - 1) // 100
-            normals[f"{name}_p{percent}"] = pa.array(values[year, rank], mask=count == 0)
+            # A row of values for each window, padded with NaN, which sorts last.
+            by_day = np.full((len(year), visit.max() + 1), np.nan)
+            by_day[day, visit] = values
+            windows = np.sort(by_day[reach].reshape(len(year), -1))
+            tail = windows[year, (count * percent - 1) // 100]
+            normals[f"{name}_p{percent}"] = pa.array(tail, mask=count == 0)
     station = pa.repeat(record["ghcn_id"][0], len(year))
     return pa.table({"ghcn_id": station, **normals}).filter(day_count > 0)
 
@@ -154,7 +156,7 @@ def active_stations(days: DataFrame) -> DataFrame:
         .groupBy(F.substring("ghcn_id", 1, 2).alias("country_code"), "element", "month")
         .agg(
             F.sum("value_count").alias("value_count"),
-            F.hll_sketch_agg("ghcn_id", 14).alias("stations"),
+            F.hll_sketch_agg(F.xxhash64("ghcn_id"), 14).alias("stations"),
         )
     )
     year = F.format_string("%04d", F.year("month"))

@@ -12,19 +12,18 @@ from __future__ import annotations
 import datetime
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.times import DAY, is_zone, local_date, slot_of, wall_clock
-from stationlake.operators.columns import column, compute_once, other_columns, union_by_name
+from stationlake.operators.columns import column, compute_once, other_columns
 from stationlake.operators.joins import FEW_SALTS, each_between, lookup_join, prefilter
 from stationlake.operators.nesting import nest
 from stationlake.operators.requests import DEFAULT_ZONE, requested_ids, requested_periods, resolve
 from stationlake.operators.stations import common_zones
-from stationlake.operators.timeline import with_running_totals
-from stationlake.operators.versions import current_parts, latest
+from stationlake.operators.timeline import Cuts, with_running_totals
+from stationlake.operators.versions import along_timelines, latest
 from stationlake.schemas import (
     LINE_ORDER,
     LINK_ATTRIBUTES,
@@ -37,6 +36,8 @@ from stationlake.session import materialize
 
 ANSWER_KEY = ("request_id", "station_id")
 
+# Days beyond these dates share the first and the last bin, which keeps open-ended requests cheap.
+_BINNED_DATES = (datetime.date(1850, 1, 1), datetime.date(2100, 1, 1))
 _DAYS_PER_BIN = 64
 
 Dates = Iterable[datetime.date | str]
@@ -138,14 +139,20 @@ def lookup_days(
     return newest_first(answers, F.col("obs")[0]["obs_date"])
 
 
-def period_bins(periods: DataFrame, readings: DataFrame) -> DataFrame:
-    """Each period once for every UTC day of it, its ``day_bin``, that its station may have."""
-    return _day_bins(_with_spans(periods, readings))
+def readings_in_periods(readings: DataFrame, periods: DataFrame) -> DataFrame:
+    """Pair each period with its station's readings from ``start_time`` through ``end_time``."""
+    return _pair(*_binned(readings, periods))
 
 
-def readings_in_periods(readings: DataFrame, bins: DataFrame) -> DataFrame:
-    """Pair :func:`period_bins` with the readings from ``start_time`` through ``end_time``."""
+def _binned(readings: DataFrame, periods: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables by UTC day, the ``day_bin``. Days that nobody asks for go early if they can."""
+    bins = materialize(_day_bins(_with_spans(periods, readings)), "periods")
     binned = readings.withColumn("day_bin", slot_of("date_time", DAY))
+    return prefilter(binned, bins.select("station_id", "day_bin")), bins
+
+
+def _pair(binned: DataFrame, bins: DataFrame) -> DataFrame:
+    # A shuffle spreads a much-requested station by day, where a broadcast would leave it in a task.
     pairs = binned.join(bins.hint("shuffle_hash"), ["station_id", "day_bin"])
     return pairs.where("date_time BETWEEN start_time AND end_time")
 
@@ -167,8 +174,10 @@ def _day_bins(spanned: DataFrame) -> DataFrame:
 
 def days_in_periods(days: DataFrame, periods: DataFrame) -> DataFrame:
     """Pair each period with its station's days from ``min_date`` through ``max_date``."""
+    low, high = map(F.lit, _BINNED_DATES)
     day, first, last = (
-        F.floor(F.unix_date(name) / _DAYS_PER_BIN) for name in ("obs_date", "min_date", "max_date")
+        F.floor(F.unix_date(F.least(F.greatest(name, low), high)) / _DAYS_PER_BIN)
+        for name in ("obs_date", "min_date", "max_date")
     )
     # Spark's size estimate overlooks how many bins a request has, so it must not pick a broadcast.
     bins = periods.withColumn("date_bin", each_between(first, last)).hint("merge")
@@ -179,7 +188,7 @@ def days_in_periods(days: DataFrame, periods: DataFrame) -> DataFrame:
 def requested_readings(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """Every request with each stored reading it selects, and that reading's ``wall_clock``."""
     readings = prefilter(readings, requested_ids(requests))
-    selected = readings_in_periods(readings, period_bins(requested_periods(requests), readings))
+    selected = readings_in_periods(readings, requested_periods(requests))
     common = common_zones(requests, "tzone_out")
     return selected.withColumn("wall_clock", wall_clock("date_time", F.col("zone_name"), common))
 
@@ -258,15 +267,15 @@ def _numbered_readings(
     versions: DataFrame, periods: DataFrame, clock: Column, keep: Column
 ) -> DataFrame:
     """Each period's current readings with ``wall_clock``; ``recency`` numbers those to keep."""
-    bins = materialize(period_bins(periods, versions), "periods")
+    binned, bins = _binned(versions, periods)
 
-    def numbered(readings: DataFrame, busy: bool) -> DataFrame:
-        selected = compute_once(readings_in_periods(readings, bins), wall_clock=clock).where(keep)
+    def numbered(readings: DataFrame, cuts: Cuts) -> DataFrame:
+        selected = compute_once(_pair(readings, bins), wall_clock=clock).where(keep)
         return with_running_totals(
-            selected, ANSWER_KEY, "date_time", {"recency": F.lit(1)}, newest_first=True, sliced=busy
+            selected, ANSWER_KEY, "date_time", {"recency": F.lit(1)}, cuts, newest_first=True
         )
 
-    return union_by_name(*starmap(numbered, current_parts(versions, READING_KEY)))
+    return along_timelines(binned, numbered)
 
 
 def coverage(requests: DataFrame, readings: DataFrame) -> DataFrame:

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import is_plausible, settled
 from stationlake.functions.times import HOUR, elapsed
-from stationlake.operators.columns import union_by_name
 from stationlake.operators.daily import summarize_days, with_local_date
 from stationlake.operators.joins import FEW_SALTS, lookup_join
 from stationlake.operators.nesting import month_rows
-from stationlake.operators.timeline import with_adjacent, with_running_totals
-from stationlake.operators.versions import current_parts, latest
+from stationlake.operators.timeline import Cuts, with_adjacent, with_running_totals
+from stationlake.operators.versions import along_timelines, latest
 from stationlake.schemas import DAY_KEY, READING_KEY
 from stationlake.session import materialize
 
@@ -41,16 +39,19 @@ def reading_flags(reading_versions: DataFrame) -> DataFrame:
     One pass sets aside the readings that fail a check or repeat a temperature, and only those are
     searched for long runs.
     """
-    parts = starmap(_suspects, current_parts(reading_versions, READING_KEY))
-    suspects = materialize(union_by_name(*parts), "suspects")
+    return along_timelines(reading_versions, _flags)
+
+
+def _flags(readings: DataFrame, cuts: Cuts) -> DataFrame:
+    suspects = materialize(_suspects(readings, cuts), "suspects")
     failed = suspects.unpivot(list(READING_KEY), _SINGLE_CHECKS, "check_name", "flagged_value")
-    stuck = _in_long_runs(suspects.where("in_run")).select(
+    stuck = _in_long_runs(suspects.where("in_run"), cuts).select(
         *READING_KEY, F.lit("stuck").alias("check_name"), F.col("air_temp").alias("flagged_value")
     )
     return failed.where("flagged_value IS NOT NULL").unionByName(stuck)
 
 
-def _suspects(readings: DataFrame, busy: bool) -> DataFrame:
+def _suspects(readings: DataFrame, cuts: Cuts) -> DataFrame:
     """The readings worth a second look, with the offending value under the name of each check."""
     temp, humidity, rain = map(F.col, ("air_temp", "relative_humidity", "precip_increment"))
     offending = {
@@ -64,7 +65,7 @@ def _suspects(readings: DataFrame, busy: bool) -> DataFrame:
     # Readings without a temperature form a series of their own, so they interrupt nothing.
     readings = readings.withColumn("has_temp", temp.isNotNull())
     return (
-        with_adjacent(readings, ["station_id", "has_temp"], "date_time", ["air_temp"], sliced=busy)
+        with_adjacent(readings, ["station_id", "has_temp"], "date_time", ["air_temp"], cuts)
         .withColumns({**offending, **run})
         .where(F.col("in_run") | F.coalesce(*_SINGLE_CHECKS).isNotNull())
         .select(*READING_KEY, temp, *_SINGLE_CHECKS, *run)
@@ -76,17 +77,16 @@ def _is_spike() -> Column:
     jumps = [F.col("air_temp") - F.col(f"{side}.air_temp") for side in ("previous", "next")]
     beyond_both = F.greatest(F.least(*jumps), -F.greatest(*jumps))
     return (
-        (beyond_both > SPIKE_DEGREES)
-        & (settled(beyond_both) > SPIKE_DEGREES)
+        (settled(beyond_both) > SPIKE_DEGREES)
         & (elapsed("previous.date_time", "date_time") <= SPIKE_REACH)
         & (elapsed("date_time", "next.date_time") <= SPIKE_REACH)
     )
 
 
-def _in_long_runs(repeats: DataFrame) -> DataFrame:
+def _in_long_runs(repeats: DataFrame, cuts: Cuts) -> DataFrame:
     """Of the readings that repeat a temperature, those whose run is long in both senses."""
     number = {"run": F.col("starts_run").cast("int")}
-    runs = with_running_totals(repeats, ["station_id"], "date_time", number)
+    runs = with_running_totals(repeats, ["station_id"], "date_time", number, cuts)
     duration = elapsed(F.min("date_time"), F.max("date_time"))
     is_long = (F.count("*") >= STUCK_READINGS) & (duration >= STUCK_DURATION)
     long_runs = runs.groupBy("station_id", "run").agg(is_long.alias("is_long")).where("is_long")

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import starmap
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import settled, total
 from stationlake.functions.times import HOUR, elapsed, slot_of, slot_start
-from stationlake.operators.columns import one_row_each, union_by_name
+from stationlake.operators.columns import one_row_each
 from stationlake.operators.joins import each_between
-from stationlake.operators.timeline import with_running_totals
-from stationlake.operators.versions import current_parts
-from stationlake.schemas import READING_KEY
+from stationlake.operators.timeline import Cuts, with_running_totals
+from stationlake.operators.versions import along_timelines
 
 
 def peak_intensity(
@@ -35,7 +33,7 @@ def peak_intensity(
     in_window = settled("in_window").cast("double")
     earliest_peak = F.min_by("peak_end", F.struct(-in_window, "peak_end"))
 
-    def peaks(readings: DataFrame, busy: bool) -> DataFrame:
+    def peaks(readings: DataFrame, cuts: Cuts) -> DataFrame:
         changes = (
             _possible_peaks(readings)
             .withColumn("window_hours", F.explode(F.lit(list(window_hours))))
@@ -43,13 +41,13 @@ def peak_intensity(
         )
         totals = {"in_window": F.col("change")}
         return (
-            with_running_totals(changes, key, "peak_end", totals, sliced=busy)
+            with_running_totals(changes, key, "peak_end", totals, cuts)
             .where("enters")
             .groupBy(*key)
             .agg(F.max(in_window).alias("peak_precip"), earliest_peak.alias("peak_end"))
         )
 
-    return union_by_name(*starmap(peaks, current_parts(reading_versions, READING_KEY)))
+    return along_timelines(reading_versions, peaks)
 
 
 def _possible_peaks(readings: DataFrame) -> DataFrame:

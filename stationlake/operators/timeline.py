@@ -1,25 +1,44 @@
 """Order-dependent steps over series of any length.
 
-A window over a whole series would sort it in one task. Here each series is cut into slices of a
-few hours, which are sorted apart. Only a row or two per slice meet in a window over the series,
-and the calendar limits the number of slices however fast a station reports. A caller who knows
-that every series fits in a task can save that work with ``sliced=False``.
+A window over a whole series would sort it in one task. Given ``cuts``, a series is cut at those
+times into slices that are sorted apart, and only a row or two per slice meet in a window over the
+series. Without cuts, every series must fit in a task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.times import HOUR, slot_of
+from stationlake.operators.skew import shuffle_partitions
 
-SLICE = 6 * HOUR
+# Ascending times, in microseconds since 1970.
+Cuts = Sequence[float]
+
+# Slices reach tasks by their hash, so it takes several for each to even the tasks out.
+_SLICES_PER_TASK = 8
+
+
+def even_cuts(rows: DataFrame, time: str) -> Cuts:
+    """Times that divide the rows into slices of like size, whether they come steadily or not."""
+    count = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    shares = [number / count for number in range(1, count)]
+    micros = rows.select(F.unix_micros(time).alias("micros"))
+    return sorted(set(micros.approxQuantile("micros", shares, 1 / count)))
+
+
+def _with_slices(rows: DataFrame, time: str, cuts: Cuts) -> DataFrame:
+    splits = [-math.inf, *cuts, math.inf]
+    slicer = Bucketizer(splits=splits, inputCol="micros", outputCol="time_slice")
+    return slicer.transform(rows.withColumn("micros", F.unix_micros(time))).drop("micros")
 
 
 def with_adjacent(
-    rows: DataFrame, series: Sequence[str], time: str, values: Sequence[str], sliced: bool = True
+    rows: DataFrame, series: Sequence[str], time: str, values: Sequence[str], cuts: Cuts
 ) -> DataFrame:
     """Add the structs ``previous`` and ``next`` with the time and values of the adjacent rows."""
     row = F.struct(time, *values)
@@ -28,10 +47,9 @@ def with_adjacent(
         in_order = Window.partitionBy(*partition).orderBy(time)
         return {"previous": F.lag(row).over(in_order), "next": F.lead(row).over(in_order)}
 
-    if not sliced:
+    if not cuts:
         return rows.withColumns(adjacent(*series))
-    slices = rows.withColumn("time_slice", slot_of(time, SLICE))
-    slices = slices.withColumns(adjacent(*series, "time_slice"))
+    slices = _with_slices(rows, time, cuts).withColumns(adjacent(*series, "time_slice"))
     at_edge = F.col("previous").isNull() | F.col("next").isNull()
     edges = slices.where(at_edge).withColumns(
         {side: F.coalesce(side, beyond) for side, beyond in adjacent(*series).items()}
@@ -44,17 +62,17 @@ def with_running_totals(
     series: Sequence[str],
     time: str,
     amounts: Mapping[str, Column],
+    cuts: Cuts,
     newest_first: bool = False,
-    sliced: bool = True,
 ) -> DataFrame:
     """Add the running total of each non-null amount, up to and including a row's own time."""
     direction = F.desc if newest_first else F.asc
-    if not sliced:
+    if not cuts:
         so_far = Window.partitionBy(*series).orderBy(direction(time))
         return rows.withColumns({name: F.sum(amounts[name]).over(so_far) for name in amounts})
 
     slice_key = [*series, "time_slice"]
-    slices = rows.withColumns({"time_slice": slot_of(time, SLICE), **amounts})
+    slices = _with_slices(rows, time, cuts).withColumns(dict(amounts))
     earlier_slices = (
         Window.partitionBy(*series)
         .orderBy(direction("time_slice"))

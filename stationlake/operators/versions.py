@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from stationlake.functions.measures import METRES_PER_FOOT
 from stationlake.operators.columns import column, one_row_each, other_columns, union_by_name
 from stationlake.operators.skew import busy_keys, split_off
-from stationlake.operators.timeline import with_adjacent
-from stationlake.schemas import DAILY_ELEMENTS, DAY_KEY, LINE_ORDER
+from stationlake.operators.timeline import Cuts, even_cuts, with_adjacent, with_running_totals
+from stationlake.schemas import DAILY_ELEMENTS, DAY_KEY, LINE_ORDER, READING_KEY
 
 
 def latest(rows: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
@@ -33,8 +33,8 @@ def latest(rows: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
 
 def current_parts(
     versions: DataFrame, key: tuple[str, str], stations: DataFrame | None = None
-) -> Iterator[tuple[DataFrame, bool]]:
-    """The :func:`latest` rows of an observation table in parts, each with whether it is busy.
+) -> Iterator[tuple[DataFrame, list[str]]]:
+    """The :func:`latest` rows of an observation table in parts, each with its busy stations.
 
     An ordinary station goes to one task and is sorted by time there, after which its windows,
     aggregates and joins need no further shuffle. The few stations too busy for that, whether by
@@ -49,12 +49,12 @@ def current_parts(
     in_order = Window.partitionBy(station).orderBy(time, *_version_order(versions))
     superseded = F.lead(time).over(in_order).eqNullSafe(F.col(time))
     rows = ordinary.withColumn("superseded", superseded).where("NOT superseded").drop("superseded")
-    yield (rows if stations is None else rows.join(stations, station)), False
+    yield (rows if stations is None else rows.join(stations, station)), []
     if busy:
         rows = latest(crowded, key)
         if stations is not None:
             rows = rows.join(F.broadcast(stations.where(F.col(station).isin(busy))), station)
-        yield rows, True
+        yield rows, busy
 
 
 def current(
@@ -64,6 +64,17 @@ def current(
     return union_by_name(*(rows for rows, _ in current_parts(versions, key, stations)))
 
 
+def along_timelines(
+    reading_versions: DataFrame, step: Callable[[DataFrame, Cuts], DataFrame]
+) -> DataFrame:
+    """Apply an order-dependent step to the current readings, with time cuts for busy stations."""
+    results = []
+    for readings, busy in current_parts(reading_versions, READING_KEY):
+        _, crowded = split_off(reading_versions, "station_id", busy)
+        results.append(step(readings, even_cuts(crowded, "date_time") if busy else ()))
+    return union_by_name(*results)
+
+
 def _version_order(rows: DataFrame) -> list[str]:
     order = [name for name in LINE_ORDER if name in rows.columns]
     if not order:
@@ -77,9 +88,10 @@ def daily_revisions(day_versions: DataFrame) -> DataFrame:
     busy = busy_keys(versions, "ghcn_id")
     ordinary, crowded = split_off(versions, "ghcn_id", busy)
     sequence = (DAY_KEY, "received_at", DAILY_ELEMENTS)
-    successors = with_adjacent(ordinary, *sequence, sliced=False)
+    successors = with_adjacent(ordinary, *sequence, cuts=())
     if busy:
-        successors = successors.unionByName(with_adjacent(crowded.distinct(), *sequence))
+        cuts = even_cuts(crowded, "received_at")
+        successors = successors.unionByName(with_adjacent(crowded.distinct(), *sequence, cuts))
     comparisons = {
         name: {"old_value": F.col("previous")[name], "new_value": F.col(name)}
         for name in DAILY_ELEMENTS
@@ -116,19 +128,19 @@ def station_history(synoptic_loads: DataFrame, ghcnd_loads: DataFrame) -> DataFr
     ghcnd = ghcnd_loads.withColumn("feed", F.lit("ghcnd")).withColumnsRenamed(
         {"ghcn_id": "source_id", "ghcn_name": "site_name", "elevation": "elevation_m"}
     )
-    loads = (
-        union_by_name(synoptic, ghcnd)
-        .select(*station, "received_at", F.struct(*attributes).alias("site"))
-        .distinct()
+    loads = union_by_name(synoptic, ghcnd).select(
+        *station, F.col("received_at").alias("valid_from"), F.struct(*attributes).alias("site")
     )
-    changes = with_adjacent(loads, station, "received_at", ["site"]).where(
+    cuts = even_cuts(loads, "valid_from") if busy_keys(loads, "source_id") else ()
+    changes = with_adjacent(loads.distinct(), station, "valid_from", ["site"], cuts).where(
         ~F.col("site").eqNullSafe(F.col("previous.site"))
     )
-    in_order = Window.partitionBy(*station).orderBy("received_at")
-    return changes.select(
+    periods = with_adjacent(changes, station, "valid_from", [], cuts)
+    number = {"version_number": F.lit(1)}
+    return with_running_totals(periods, station, "valid_from", number, cuts).select(
         *station,
-        F.row_number().over(in_order).alias("version_number"),
+        F.col("version_number").cast("int"),
         "site.*",
-        F.col("received_at").alias("valid_from"),
-        F.lead("received_at").over(in_order).alias("valid_to"),
+        "valid_from",
+        F.col("next.valid_from").alias("valid_to"),
     )

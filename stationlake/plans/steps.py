@@ -215,7 +215,7 @@ def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each request with the stored readings of its stations between its two midnights."""
     readings = Dataset(spark, data_dir).table("synoptic_weather")
     periods = requests.requested_periods(_requests(spark, data_dir))
-    selected = fetch.readings_in_periods(readings, fetch.period_bins(periods, readings))
+    selected = fetch.readings_in_periods(readings, periods)
     return selected.select("request_id", *readings.columns)
 
 

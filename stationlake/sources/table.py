@@ -79,15 +79,12 @@ class Table:
             rows = matching.select(*map(column, rows.columns))
         return self._current(rows, commits).drop(*STORAGE_COLUMNS)
 
-    def write(self, rows: DataFrame, overwrite: bool = False, regroup: bool = True) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back.
-
-        :param regroup: Shuffle a series by year first. Without that each task writes a file for
-            every year it holds, which is fine for rows that are evenly spread over a few years.
-        """
+    def write(self, rows: DataFrame, overwrite: bool = False) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as read back."""
         if not overwrite:
             self.require_absent()
-        self._commit(rows, replaces_earlier=True, batch_id=None, regroup=regroup)
+        # A task's readings span few years, but its days would make small files in dozens of them.
+        self._commit(rows, replaces_earlier=True, batch_id=None, regroup=self._is_daily(rows))
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -154,13 +151,16 @@ class Table:
 
     def _by_year(self, rows: DataFrame, regroup: bool) -> DataFrame:
         _, time = self.series
-        day = F.col(time) if isinstance(rows.schema[time].dataType, DateType) else utc_date(time)
+        day = F.col(time) if self._is_daily(rows) else utc_date(time)
         dated = rows.withColumn("obs_year", F.year(day))
         if regroup:
             # Unlike repartitioning, rebalancing splits a large year into files of even size.
             dated = dated.hint("rebalance", "obs_year")
         return dated.sortWithinPartitions("obs_year", *self.series)
 
+    def _is_daily(self, rows: DataFrame) -> bool:
+        return bool(self.series) and isinstance(rows.schema[self.series[1]].dataType, DateType)
+
 
 class KeyedTable(Table):
     """A table that takes upserts: new rows replace all stored rows with the same ``keys``.

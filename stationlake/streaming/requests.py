@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.operators.fetch import answer_as_of
+from stationlake.operators.requests import requested_ids
 from stationlake.sources.table import Table
 from stationlake.streaming.job import StreamJob
 
+# A batch that names no more stations than this lists them in a filter, so the scan skips the rest.
+_LISTED_IDS = 500
+
 
 class RequestAnswers(StreamJob):
     """Answers each request once, from the readings that had been received when it was made.
@@ -23,7 +27,11 @@ class RequestAnswers(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         requests = self.requests.append(batch, batch_id)
-        self.answers.append(answer_as_of(requests, self.reading_versions), batch_id)
+        versions = self.reading_versions
+        ids = [station_id for (station_id,) in requested_ids(requests).take(_LISTED_IDS + 1)]
+        if len(ids) <= _LISTED_IDS:
+            versions = versions.where(versions["station_id"].isin(ids))
+        self.answers.append(answer_as_of(requests, versions), batch_id)
 
     def result(self) -> DataFrame:
         return self.answers.read()

@@ -41,7 +41,7 @@ DAILY = {
     "XB01": (-17.0, -179.999, "1967-01-01", 1900),
     "XB02": (-17.1, 179.9, "1968-01-01", 1200),
     "xb03": (89.999, -170.0, "2024-12-20", 20),
-    "X": (None, None, "2024-02-20", 20),
+    "": (None, None, "2024-02-20", 20),
 }
 
 CROSSWALK = [
@@ -247,7 +247,7 @@ def _synoptic_stations() -> list[dict]:
     earlier = [{}, {}, {"station_name": None}, {"local_timezone": "UTC", "latitude": 1.0}, {}]
     loads = [
         rows[1] | change | {"received_at": at("2024-09-01", hours=4 * number)}
-        for number, change in enumerate(earlier)
+        for number, change in enumerate(earlier * 25)
     ]
     return rows + loads + loads[:2] + [{"station_id": "SILENT", "local_timezone": "UTC"}]
 

@@ -1,8 +1,9 @@
-"""Single lookups in a store."""
+"""Lookups in a store, and limits of lookups by request table."""
 
 import pytest
 
-from tests.support import at, day, plan_of, records, tuples
+from stationlake.operators import fetch
+from tests.support import at, day, plan_of, records, table, tuples
 
 PACIFIC = "America/Los_Angeles"
 
@@ -71,3 +72,20 @@ def test_a_lookup_reads_only_its_year_stations_and_times(built_store, setting):
     assert ">= 2024" in folders and "<= 2024" in folders
     for pushed in ("In(station_id", "GreaterThanOrEqual(date_time", "LessThanOrEqual(date_time"):
         assert pushed in row_groups
+
+
+def test_a_request_for_all_time_finds_the_remotest_rows(spark):
+    dates = ["2300-01-01", "2024-08-01", "1700-01-01"]
+    ranges = [["0001-01-01", "9999-12-31"], ["1699-01-01", "1699-12-30"]]
+    requests = [
+        {"request_id": number, "station_ids": ["a"], "date_range": asked}
+        for number, asked in enumerate(ranges)
+    ]
+    requests, stations = table(spark, "fetch_requests", requests), table(spark, "synoptic_meta", [])
+    readings = [{"station_id": "A", "date_time": at(date)} for date in dates]
+    days = spark.createDataFrame([("A", day(date)) for date in dates], ["station_id", "obs_date"])
+
+    subdaily = fetch.answer_subdaily(requests, table(spark, "synoptic_weather", readings), stations)
+    assert tuples(subdaily, "request_id", "obs.date_time") == [(0, [*map(at, dates)])]
+    daily = fetch.answer_daily(requests, days, stations)
+    assert tuples(daily, "request_id", "obs.obs_date") == [(0, [*map(day, dates)])]

@@ -272,7 +272,8 @@ def test_planted_steps_are_blamed_on_their_station_and_removed(spark):
     planted = [("S0", "2016-07-01", 1.5), ("S0", "2019-02-01", -1.0), ("S3", "2018-01-01", 2.0)]
     days = truth.copy()
     for station, month, shift in planted:
-        days.loc[(days.ghcn_id == station) & (days.obs_date < day(month)), ["tmin", "tmax"]] -= shift
+        earlier = (days.ghcn_id == station) & (days.obs_date < day(month))
+        days.loc[earlier, ["tmin", "tmax"]] -= shift
     days, stations = spark.createDataFrame(days), spark.createDataFrame(stations)
 
     steps = tuples(breakpoints.station_steps(days, stations), "ghcn_id", "break_month", "shift")

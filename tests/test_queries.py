@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from stationlake.cli import named_queries
+from stationlake.plans.catalog import named_queries
 from stationlake.plans.sql import stated_queries
 from tests.support import assert_same_rows, expected, plan_of, write_dataset
 

@@ -82,21 +82,29 @@ def test_versions_are_resolved_before_they_are_copied_to_linked_stations(cluster
     assert plan.index("Join") < plan.index("lead(obs_date")
 
 
-@pytest.mark.parametrize(
-    ("step", "argument"),
-    [(timeline.with_adjacent, ["air_temp"]), (timeline.with_running_totals, {"total": "air_temp"})],
-)
-def test_slicing_a_series_spreads_it_and_changes_nothing(cluster, step, argument):
-    if isinstance(argument, dict):
-        argument = {name: F.col(amount) + 1 for name, amount in argument.items()}
+@pytest.mark.parametrize("step", [timeline.with_adjacent, timeline.with_running_totals])
+def test_slicing_a_series_spreads_it_and_changes_nothing(cluster, step):
+    values = ["air_temp"] if step is timeline.with_adjacent else {"total": F.col("air_temp") + 1}
     readings = lopsided_readings(cluster, rows=15_000)
     sliced, whole = (
-        step(readings, ["station_id"], "date_time", argument, sliced=way) for way in (True, False)
+        step(readings, ["station_id"], "date_time", values, cuts)
+        for cuts in (timeline.even_cuts(readings, "date_time"), ())
     )
     assert_same_rows(sliced.select(whole.columns), whole)
     assert largest_task(sliced) < largest_task(whole) / 3
 
 
+def test_a_burst_within_one_second_is_sliced_too(cluster):
+    def numbered(readings, cuts):
+        number = {"number": F.lit(1)}
+        return timeline.with_running_totals(readings, ["station_id"], "date_time", number, cuts)
+
+    burst = lopsided_readings(cluster, tower_seconds="id * 0.00000001")
+    result = versions.along_timelines(burst, numbered)
+    assert result.agg(F.max("number")).first()[0] == ROWS / 3
+    assert largest_task(result) < 2 * ROWS / TASKS
+
+
 def test_the_rollup_shuffles_readings_once_and_reads_only_its_measures(cluster, awkward_dir):
     data = Dataset(cluster, awkward_dir)
     stations = cluster.createDataFrame([("CUBA", "UTC")], ["station_id", "local_timezone"])
