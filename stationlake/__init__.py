@@ -10,6 +10,7 @@ from stationlake.jobs.build import (
     build_unified,
     establish,
     relate_stations,
+    unify_stores,
 )
 from stationlake.sources.table import TableExistsError
 from stationlake.store import Store
@@ -22,6 +23,7 @@ __all__ = [
     "build_unified",
     "establish",
     "relate_stations",
+    "unify_stores",
 ]
 
 # The few Python functions that run in tasks travel with the job, so executors need no install.

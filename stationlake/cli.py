@@ -28,7 +28,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if spark is None:
         settings = {**RECOMMENDED_SETTINGS, "spark.ui.enabled": args.ui}
         spark = SparkSession.builder.appName("stationlake").config(map=settings).getOrCreate()
-    result = args.run(spark, args)
+    try:
+        result = args.run(spark, args)
+    except (FileNotFoundError, FileExistsError, ValueError) as problem:
+        raise SystemExit(f"stationlake: {problem}") from problem
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -51,6 +54,12 @@ def _build(spark: SparkSession, args: Arguments) -> DataFrame:
     return store.ghcnd_weather.read()
 
 
+def _unify(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rebuild the unified store from the feed stores, as after a change to the crosswalk."""
+    store, crosswalk = Store(spark, args.root), _crosswalk(spark, args)
+    return build.unify_stores(store, crosswalk, "overwrite", args.prefer)
+
+
 def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the files that are new in a raw folder, once or at an interval."""
     loader = {"synoptic": SynopticLoader, "ghcnd": GhcndLoader}[args.feed](Store(spark, args.root))
@@ -124,10 +133,10 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--root", required=True, help="the folder or URI of the store")
         return added
 
-    establish, building, refresh = command(_establish), command(_build), command(_refresh)
-    for linking in (establish, building, refresh):
+    establish, building, unify, refresh = map(command, (_establish, _build, _unify, _refresh))
+    for linking in (establish, building, unify, refresh):
         linking.add_argument("--crosswalk", help="CSV or Parquet with station_id and ghcn_id")
-    for merging in (building, refresh):
+    for merging in (building, unify, refresh):
         merging.add_argument("--prefer", choices=FEEDS, default="ghcnd", help="the feed that wins")
     building.add_argument("store", choices=(*FEEDS, "unified"))
     building.add_argument("--overwrite", action="store_true", help="replace existing tables")

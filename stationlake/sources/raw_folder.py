@@ -64,6 +64,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_data_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each non-empty data file of a folder."""
+    require_folders(spark, folder)
     files = _data_files(spark.read, Folder(spark, folder).uri)
     hidden = hidden_data_files(spark, folder)
     return with_arrival_times(files if hidden is None else files.unionByName(hidden), folder)
@@ -73,6 +74,7 @@ def watch_data_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the data files that appear in a folder, but for :func:`hidden_data_files`."""
+    require_folders(spark, folder)
     # By default Spark would pass over a file whose time is a week older than the newest one's.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from stationlake.functions.text import non_blank, parse_instant, parse_number
 from stationlake.operators.columns import lowercase_columns, rename_keys, rename_unit_suffix
 from stationlake.operators.nesting import nest
-from stationlake.schemas import FILE_ORDER, PROVENANCE, READING_KEY, READING_MEASURES
+from stationlake.schemas import (
+    FILE_ORDER,
+    PROVENANCE,
+    READING_KEY,
+    READING_MEASURES,
+    SYNOPTIC_ATTRIBUTES,
+)
 from stationlake.sources.csv_lines import (
     Layout,
     free_names,
@@ -57,7 +63,8 @@ def extra_measures(files: DataFrame) -> dict[str, str]:
     """Column names for the header fields beyond the standard measures, such as ``pressure``."""
     known = (LAYOUT.station_field, LAYOUT.time_field, *READING_MEASURES)
     proposed = {field: field for field in header_names(files, LAYOUT) if field not in known}
-    return free_names(proposed, (*READING_KEY, *READING_MEASURES, *PROVENANCE, *STORAGE_COLUMNS))
+    stored = (*READING_KEY, *READING_MEASURES, *PROVENANCE, *STORAGE_COLUMNS)
+    return free_names(proposed, (*stored, *SYNOPTIC_ATTRIBUTES, "obs_date", "wall_clock"))
 
 
 def readings(files: DataFrame, extras: Mapping[str, str] | None = None) -> DataFrame:

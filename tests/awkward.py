@@ -114,6 +114,10 @@ SYNOPTIC_FILES = {
         "Station_ID,Date_Time,wind_speed\n,,m/s\nHOWE,2024-10-06T02:30:00+11:00,3\n"
     ),
     "bare 10:30.csv": "Station_ID,Date_Time\nunits\nNEPAL,2025-01-01T00:00:00Z\n",
+    "clash.csv": (
+        "Station_ID,Date_Time,local_timezone,obs_date,,gust `max` (m/s)\nunits\n"
+        "CUBA,2024-12-01T00:00:00Z,UTC,1,2,3\n"
+    ),
     "quiet.csv": "# STATION: QUIET\n# STATE: ZZ",
     "error.csv": "<html>\n<head></head>\n<body>Service unavailable, try later</body>\n</html>\n",
     "empty.csv": "",
@@ -135,6 +139,7 @@ GHCND_FILES = {
     ),
     "XA01 (2).csv": '"TMIN","DATE","STATION"\r\n"-12","2024-11-04","XA01"\r\n7,1969-07-20,XB02\r\n',
     ".XA02.csv": f"{_DAILY_HEADER},SNWD\nXA02,2024-11-03,1,2,3,,40\nXA02,2024-11-03,1,2,3,,40\n",
+    "clash.csv": "STATION,DATE,precip,SUN.h,`A` (b)\nXA05,2024-11-03,1,2,3\n",
     "XA05.csv": f"{_DAILY_HEADER}\n",
     "XA06.csv": "",
     "XB01.csv": "ID,DATE,TMAX\nXB01,2024-11-03,1\n",

@@ -40,6 +40,20 @@ def test_from_raw_files_through_a_delivery_to_a_lookup(run, raw_store, crosswalk
     assert tuples(answer, "obs_date", "tmin", "tmax") == [(day("2024-08-01"), 29.0, 29.5)]
 
 
+def test_unifying_again_follows_a_changed_crosswalk(run, own_store, tmp_path):
+    put_file(tmp_path, "pairs.csv", "Station_ID,GHCN_ID\nFARM,XA0004\n")
+    record = run("unify", "--root", own_store.root, "--crosswalk", tmp_path / "pairs.csv")
+    assert tuples(record.where("station_id = 'FARM'"), "tmax", "precip") == [(None, 1.2)]
+    assert ("FARM", "XA0004") in tuples(own_store.unified_meta.read(), "station_id", "ghcn_id")
+
+
+def test_a_users_mistake_ends_with_a_plain_message(run, built_store, tmp_path):
+    with pytest.raises(SystemExit, match="ask to overwrite"):
+        run("build", "--root", built_store.root, "ghcnd")
+    with pytest.raises(SystemExit, match="No raw data"):
+        run("merge", "--root", built_store.root, "ghcnd", tmp_path / "missing")
+
+
 def test_watching_and_quarantining(run, raw_store):
     root = ("--root", raw_store.root)
     assert run("watch", *root, "synoptic").count() == 8
