@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stationlake.functions.measures import is_plausible
 from stationlake.operators.columns import one_row_each
 from stationlake.operators.daily import with_local_date
-from stationlake.operators.joins import lookup_join
 from stationlake.operators.quality import SPIKE_DEGREES
 from stationlake.operators.timeline import Cuts, with_adjacent
 from stationlake.operators.versions import along_timelines
@@ -43,7 +42,7 @@ def corrected_highs(
     trust = F.col("day_count") / (F.col("day_count") + _PRIOR_DAYS)
     offset = usual_offset + F.coalesce(trust * (F.col("offset") - usual_offset), F.lit(0.0))
     held_out = examples.where(~is_training)
-    return lookup_join(held_out, _habits(training), ["station_id"], ["obs_date"], "left").select(
+    return held_out.join(_habits(training), "station_id", "left").select(
         *STATION_DAY_KEY, "rollup_tmax", "actual_tmax", (basis + offset).alias("predicted_tmax")
     )
 

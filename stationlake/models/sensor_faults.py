@@ -11,7 +11,7 @@ from pyspark.sql.window import WindowSpec
 from stationlake.functions.measures import METRES_PER_FOOT, is_plausible
 from stationlake.functions.times import HOUR, local_date, slot_of, slot_start
 from stationlake.models.kriging import SpatialModel
-from stationlake.operators.joins import fan_out, lookup_join
+from stationlake.operators.joins import fan_out
 from stationlake.operators.nearest import station_neighbors
 from stationlake.operators.quality import SPIKE_DEGREES
 from stationlake.operators.stations import common_zones, zones
@@ -140,8 +140,7 @@ def _day_shapes(readings: DataFrame, stations: DataFrame) -> DataFrame:
         F.when(is_spike, (before + after) / 2).otherwise(temp).alias("temp"),
     )
     sites = stations.select("station_id", "longitude", "elevation_ft")
-    hours = lookup_join(hours, sites, ["station_id"], ["hour"], "left")
-    hours = lookup_join(hours, zones(stations), ["station_id"], ["hour"], "left")
+    hours = hours.join(sites, "station_id", "left").join(zones(stations), "station_id", "left")
     zone = F.coalesce("local_timezone", F.lit("UTC"))
     common = common_zones(stations, "local_timezone")
     obs_date = local_date(slot_start(F.col("hour"), HOUR), zone, common)

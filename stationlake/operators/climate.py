@@ -11,7 +11,6 @@ from stationlake.functions.geo import cell_corner, has_position
 from stationlake.functions.measures import is_plausible, mean_temperature
 from stationlake.functions.times import common_day_of_year, month_start
 from stationlake.operators.columns import one_row_each
-from stationlake.operators.joins import lookup_join
 from stationlake.schemas import CORE_ELEMENTS, DAILY_ELEMENTS
 
 CELL_KEY = ("cell_lat", "cell_lon")
@@ -95,7 +94,7 @@ def with_cells(rows: DataFrame, stations: DataFrame, degrees: int = 5) -> DataFr
         cell_corner("latitude", degrees).alias("cell_lat"),
         cell_corner("longitude", degrees).alias("cell_lon"),
     )
-    return lookup_join(rows, cells, ["ghcn_id"], rows.columns)
+    return rows.join(cells, "ghcn_id")
 
 
 def gridded_anomalies(days: DataFrame, stations: DataFrame, degrees: int = 5) -> DataFrame:

@@ -17,7 +17,7 @@ from stationlake.operators.joins import fan_out, lookup_join, prefilter
 from stationlake.operators.stations import common_zones, zones
 from stationlake.operators.versions import current
 from stationlake.schemas import CORE_ELEMENTS, DAY_KEY, PROVENANCE, READING_KEY, STATION_DAY_KEY
-from stationlake.session import run_together
+from stationlake.session import materialize, run_together
 
 FEEDS = ("ghcnd", "synoptic")
 SOURCE_COLUMNS = tuple(f"{name}_source" for name in CORE_ELEMENTS)
@@ -107,24 +107,24 @@ def unify_daily(
     prefer: str = "ghcnd",
 ) -> DataFrame:
     """The unified daily record of every station that has a roll-up or linked days."""
-    return unify(*both_series(reading_versions, stations, day_versions, links), stations, prefer)
+    marked = mark_daily_only(links, stations)
+    return unify(*both_series(reading_versions, stations, day_versions, marked), prefer)
 
 
-def unify(
-    rollup: DataFrame, linked: DataFrame, stations: DataFrame, prefer: str = "ghcnd"
-) -> DataFrame:
-    """Merge the two series. Only daily-only stations keep elements beyond the core three."""
-    merged = merge_daily(rollup, linked, prefer).drop(*SOURCE_COLUMNS)
-    extras = other_columns(merged, (*STATION_DAY_KEY, *CORE_ELEMENTS))
-    if not extras:
-        return merged
-    subdaily = stations.select("station_id", F.lit(True).alias("is_subdaily"))
-    daily_only = F.col("is_subdaily").isNull()
-    return lookup_join(merged, subdaily, ["station_id"], ["obs_date"], "left").select(
-        *STATION_DAY_KEY,
-        *CORE_ELEMENTS,
-        *(F.when(daily_only, column(name)).alias(name) for name in extras),
-    )
+def mark_daily_only(links: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add ``daily_only`` to each link: whether the sub-daily station table lacks its station."""
+    subdaily = stations.select("station_id", F.lit(False).alias("daily_only"))
+    marked = links.join(subdaily, "station_id", "left").fillna({"daily_only": True})
+    return materialize(marked, "links")
+
+
+def unify(rollup: DataFrame, linked: DataFrame, prefer: str = "ghcnd") -> DataFrame:
+    """Merge the two series. Only ``daily_only`` stations keep elements beyond the core three."""
+    merged = merge_daily(rollup, linked, prefer)
+    core = (*STATION_DAY_KEY, *CORE_ELEMENTS)
+    extras = other_columns(merged, (*core, *SOURCE_COLUMNS, "daily_only"))
+    kept = (F.when(F.col("daily_only"), column(name)).alias(name) for name in extras)
+    return merged.select(*core, *kept)
 
 
 def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Joins between observations and smaller tables that stay balanced when one key is very common.
 
 Station tables, crosswalks and request lists grow with the network, so nothing is broadcast
-without a look at its size.
+without a look at its size. Where the calendar limits the rows of a key, a plain join is enough.
 """
 
 from __future__ import annotations

@@ -32,7 +32,6 @@ def nearest(
     targets: DataFrame,
     count: int,
     radius_km: float,
-    per: Sequence[str] = (),
     exclude_self: bool = False,
     crowd: int = CROWD,
 ) -> DataFrame:
@@ -40,9 +39,29 @@ def nearest(
 
     Both tables have that id column, ``latitude`` and ``longitude``; their other columns pass
     through. The result adds ``distance_km`` and ``place``, which counts from 1 by distance in whole
-    metres, then by target. With ``per``, targets are ranked apart for each value of those columns.
+    metres, then by target.
+    """
+    pairs = close_pairs(origins, targets, count + exclude_self, radius_km, crowd=crowd)
+    if exclude_self:
+        pairs = pairs.where("origin <> target")
+    metres = F.floor(F.col("distance_km") * 1000 + 0.5)
+    by_distance = Window.partitionBy("origin").orderBy(metres, "target")
+    ranked = pairs.withColumn("place", F.row_number().over(by_distance))
+    return ranked.where(F.col("place") <= count)
+
+
+def close_pairs(
+    origins: DataFrame,
+    targets: DataFrame,
+    needed: int,
+    radius_km: float,
+    per: Sequence[str] = (),
+    crowd: int = CROWD,
+) -> DataFrame:
+    """Few pairs within the radius, among which are each origin's ``needed`` nearest targets.
+
+    With ``per``, that holds for each value that the targets have in those columns.
     """
-    needed = count + exclude_self
     grid = _Grid(2 * (radius_km + _METRE))
     # Of targets at one point only the first few can ever be chosen.
     at_one_point = Window.partitionBy("latitude", "longitude", *per).orderBy("target")
@@ -63,18 +82,8 @@ def nearest(
         cube_key += per
     members = members.drop("level", "parent", *_AXES)
     pairs = lookup_join(searches.drop(*_AXES), members, cube_key, ["origin"], salts=FEW_SALTS)
-    if exclude_self:
-        pairs = pairs.where("origin <> target")
     distance = great_circle_km("latitude", "longitude", "target_latitude", "target_longitude")
-    metres = F.round(F.col("distance_km") * 1000)
-    by_distance = Window.partitionBy("origin", *per).orderBy(metres, "target")
-    return (
-        pairs.drop("cube")
-        .withColumn("distance_km", distance)
-        .where(F.col("distance_km") <= radius_km)
-        .withColumn("place", F.row_number().over(by_distance))
-        .where(F.col("place") <= count)
-    )
+    return pairs.drop("cube").where(distance <= radius_km).withColumn("distance_km", distance)
 
 
 def station_neighbors(stations: DataFrame, key: str, count: int, radius_km: float) -> DataFrame:

@@ -11,7 +11,7 @@ from stationlake.functions.geo import cartesian_km, has_position
 from stationlake.operators.columns import union_by_name
 from stationlake.operators.crosswalk import complete_pairs
 from stationlake.operators.joins import FEW_SALTS, lookup_join
-from stationlake.operators.nearest import nearest
+from stationlake.operators.nearest import close_pairs
 from stationlake.session import materialize
 
 
@@ -54,21 +54,22 @@ def _closeness(nodes: DataFrame, within_km: float) -> DataFrame:
     """Few edges that connect exactly what all pairs within ``within_km`` would.
 
     Space is cut into patches so small that everything in one is close, and a patch is tied together
-    through its first node. Beyond that, a node needs only its nearest partner in each patch.
+    through its first node, the hub. Two hubs are tied if any node of the one patch has its nearest
+    partner in the other within reach.
     """
     side_km = within_km / 2
     corner = (F.floor(axis / side_km) for axis in cartesian_km("latitude", "longitude"))
     placed = nodes.where(has_position()).withColumn("patch", F.concat_ws(" ", *corner))
     hubs = placed.groupBy("patch").agg(F.min("node").alias("other"))
-    targets = lookup_join(placed, hubs, ["patch"], ["node"], salts=FEW_SALTS).drop("patch")
-    partners = nearest(
-        nodes.withColumnRenamed("node", "origin"),
-        targets.withColumnRenamed("node", "target"),
-        count=1,
+    members = lookup_join(placed, hubs, ["patch"], ["node"], salts=FEW_SALTS).drop("patch")
+    touching = close_pairs(
+        members.withColumnsRenamed({"node": "origin", "other": "hub"}),
+        members.withColumnRenamed("node", "target"),
+        needed=1,
         radius_km=within_km,
         per=["other"],
     )
-    return partners.select(F.col("origin").alias("node"), "other")
+    return members.select("node", "other").union(touching.select("hub", "other"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stationlake.functions.measures import WET_DAY_MM, mean_temperature, settled, total
 from stationlake.functions.times import month_start
 from stationlake.operators.columns import one_row_each
-from stationlake.operators.joins import lookup_join
 from stationlake.schemas import STATION_DAY_KEY
 
 
@@ -84,7 +83,7 @@ def state_extremes(unified: DataFrame, stations: DataFrame, places: int = 3) ->
     contest = ("state_code", "obs_date", "category")
     place = F.row_number().over(Window.partitionBy(*contest).orderBy(merit, "station_id"))
     return (
-        lookup_join(unified, states, ["station_id"], ["obs_date"])
+        unified.join(states, "station_id")
         .select("state_code", *STATION_DAY_KEY, one_row_each("category", categories))
         .where(value.isNotNull())
         .select(*contest, place.alias("place"), "station_id", value)

@@ -79,7 +79,8 @@ class Dataset:
 
     def unified_days(self) -> DataFrame:
         """The unified daily record."""
-        return daily.unify(*self.both_series(), self.synoptic_stations())
+        readings, days = self.table("synoptic_weather"), self.table("ghcnd_weather")
+        return daily.unify_daily(readings, self.synoptic_stations(), days, self.links())
 
     def unified_stations(self) -> DataFrame:
         """The unified station table."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.times import utc_date
 from stationlake.operators import rain
-from stationlake.operators.joins import each_between, lookup_join
+from stationlake.operators.joins import each_between
 from stationlake.operators.versions import latest
 from stationlake.schemas import READING_KEY, STATION_DAY_KEY
 from stationlake.sources.table import KeyedTable
@@ -72,7 +72,7 @@ class HeavyRainAlerts(_RainJob):
             .withColumn("obs_date", utc_date("window_start"))
             .join(affected, list(STATION_DAY_KEY), "left_semi")
         )
-        alerts = lookup_join(spells, self.names, ["station_id"], ["window_start"], "left")
+        alerts = spells.join(self.names, "station_id", "left")
         self.alerts.upsert(alerts, batch_id, touched=affected)
 
     def result(self) -> DataFrame:

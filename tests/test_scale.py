@@ -113,6 +113,11 @@ def test_the_rollup_shuffles_readings_once_and_reads_only_its_measures(cluster,
     assert "wind_speed" not in plan and "Broadcast" not in plan
 
 
+def test_the_unified_record_is_complete_after_the_merge(cluster, awkward_dir):
+    plan = plan_of(Dataset(cluster, awkward_dir).unified_days())
+    assert plan.index("FullOuter") < plan.index("Exchange")
+
+
 @pytest.mark.parametrize(
     "query",
     [
