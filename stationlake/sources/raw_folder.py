@@ -99,7 +99,7 @@ def unpack(archive: DataFrame, folder: str) -> None:
     """Restore archived files into a raw folder, and record when each was received.
 
     Executors write the files. Each appears whole through a move, so a task can be repeated and a
-    stream that watches the folder never sees half a file.
+    stream that watches the folder never sees half a file. No existing file is replaced.
     """
     uri = Folder(archive.sparkSession, folder).uri
     files, root = _open(uri)
@@ -107,17 +107,25 @@ def unpack(archive: DataFrame, folder: str) -> None:
     files.create_dir(root)
     files.create_dir(incoming)
 
+    def restore(name: str, content: pa.Buffer) -> None:
+        if {"", ".", ".."} & set(name.split("/")):
+            raise ValueError(f"{name!r} is not a path within the raw folder.")
+        draft, target = f"{incoming}/{uuid.uuid4().hex}", f"{root}/{name}"
+        if files.get_file_info(target).type != fs.FileType.NotFound:
+            with files.open_input_file(target) as existing:
+                if existing.read_buffer() != content:
+                    raise FileExistsError(f"{target} is already there with other content.")
+            return
+        with files.open_output_stream(draft) as stream:
+            stream.write(content)
+        if "/" in name:
+            files.create_dir(posixpath.dirname(target))
+        files.move(draft, target)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, text in zip(batch["file_name"].to_pylist(), batch["file_text"]):
-                if {"", ".", ".."} & set(name.split("/")):
-                    raise ValueError(f"{name!r} is not a path within the raw folder.")
-                draft = f"{incoming}/{uuid.uuid4().hex}"
-                with files.open_output_stream(draft) as stream:
-                    stream.write(text.as_buffer())
-                if "/" in name:
-                    files.create_dir(f"{root}/{posixpath.dirname(name)}")
-                files.move(draft, f"{root}/{name}")
+                restore(name, text.as_buffer())
             yield batch.select(["file_name", "received_at"])
 
     archive.mapInArrow(write, _ARRIVALS).write.mode("append").parquet(f"{uri}.arrivals")

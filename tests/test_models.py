@@ -173,6 +173,41 @@ def test_similar_stations_are_nearly_always_the_true_nearest(spark, count):
     assert (found.profile_distance <= reach[own] + 1e-9).mean() >= 0.9
 
 
+def test_a_small_network_gets_exactly_its_most_similar_stations(spark, data_dir):
+    exact = with_views(
+        """WITH months AS (
+             SELECT ghcn_id, month(obs_date) AS month, avg(tmin) AS low, avg(tmax) AS high
+             FROM current_days WHERE tmin BETWEEN -89 AND 57 AND tmax BETWEEN -89 AND 57
+             GROUP BY ALL
+           ), apart AS (
+             SELECT a.ghcn_id, b.ghcn_id AS similar_id,
+                    sqrt(sum((a.low - b.low) ** 2 + (a.high - b.high) ** 2)) AS profile_distance
+             FROM months a JOIN months b ON a.month = b.month AND a.ghcn_id <> b.ghcn_id
+             GROUP BY ALL HAVING count(*) = 12
+           )
+           SELECT ghcn_id, rank() OVER (PARTITION BY ghcn_id ORDER BY profile_distance) AS place,
+                  similar_id, profile_distance
+           FROM apart QUALIFY place <= 5"""
+    )
+    found = fitted.approx_similar_stations(spark, data_dir)
+    assert_same_rows(found, duck(data_dir).sql(exact).to_arrow_table())
+
+
+def test_climate_traits_weigh_all_months_alike(spark, data_dir):
+    exact = with_views(
+        """SELECT ghcn_id, avg(warmth) AS mean_temp, max(warmth) - min(warmth) AS temp_range,
+                  avg(rain) AS mean_precip
+           FROM (SELECT ghcn_id, month(obs_date), avg((tmin + tmax) / 2) AS warmth,
+                        avg(precip) AS rain
+                 FROM current_days
+                 WHERE tmin BETWEEN -89 AND 57 AND tmax BETWEEN -89 AND 57 AND precip >= 0
+                 GROUP BY ALL)
+           GROUP BY ALL HAVING count(*) = 12"""
+    )
+    found = climate_zones.climate_traits(Dataset(spark, data_dir).days())
+    assert_same_rows(found, duck(data_dir).sql(exact).to_arrow_table())
+
+
 def test_climate_zones_are_tight_and_stable(spark, sample_dir):
     zones = frame(fitted.cluster_climate_zones(spark, sample_dir))
     traits = zones[list(climate_zones.TRAITS)]
@@ -247,6 +282,17 @@ def test_corrected_highs_beat_the_rollup_without_seeing_the_answers(spark, sampl
     assert_same_rows(blind.drop("actual_tmax"), found.drop("actual_tmax"))
 
 
+def test_every_plausible_pair_of_highs_gets_a_correction(spark, awkward_dir):
+    examples = with_views(
+        """SELECT station_id, obs_date, r.tmax AS rollup_tmax, d.tmax AS actual_tmax
+           FROM rolled_days r JOIN linked_days d USING (station_id, obs_date)
+           WHERE obs_date >= DATE '2024-12-01'
+             AND r.tmax BETWEEN -89 AND 57 AND d.tmax BETWEEN -89 AND 57"""
+    )
+    found = fitted.learn_rollup_correction(spark, awkward_dir).dropna().drop("predicted_tmax")
+    assert_same_rows(found, duck(awkward_dir).sql(examples).to_arrow_table())
+
+
 def made_up_network(count: int, day_count: int, noise: float) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Daily stations in hilly country, whose weather is the more alike the closer they are."""
     rng = np.random.default_rng(4)

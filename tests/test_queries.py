@@ -41,6 +41,28 @@ def test_query(name, runs):
         assert_same_rows(rows, expected(name, folder))
 
 
+@pytest.mark.parametrize(
+    ("name", "stated", "columns"),
+    [
+        ("scan_synoptic_csv", "build_synoptic", ["station_id", "date_time", "wind_speed"]),
+        ("scan_ghcnd_csv", "standardize_ghcnd", ["ghcn_id", "obs_date", "latitude", "snow"]),
+        ("project_observations", "ingest_synoptic", ["station_id", "obs"]),
+    ],
+)
+def test_a_step_agrees_with_the_load_it_leads_to(spark, awkward_dir, name, stated, columns):
+    result = QUERIES[name](spark, awkward_dir).select(columns)
+    assert_same_rows(result, expected(stated, awkward_dir).select(columns))
+
+
+def test_every_file_has_a_preamble_and_those_with_a_station_are_loaded(spark, awkward_dir):
+    columns = ["file_name", "station_id", "station_name", "state_code", "local_timezone"]
+    preambles = QUERIES["lowercase_columns"](spark, awkward_dir).select(columns)
+    is_data_file = expected("list_raw_files", awkward_dir)["is_data_file"]
+    assert preambles.count() == sum(is_data_file.to_pylist())
+    loaded = expected("project_stations", awkward_dir).select(columns)
+    assert_same_rows(preambles.where("station_id IS NOT NULL"), loaded)
+
+
 def test_every_statement_has_a_query():
     assert set(stated_queries()) <= set(QUERIES)
 

@@ -22,6 +22,18 @@ def test_an_archive_comes_back_from_a_folder_unchanged(spark, tmp_path):
     assert tuples(raw_folder.read_data_files(spark, folder), *archive.columns) == tuples(archive)
 
 
+def test_unpacking_can_be_repeated_but_replaces_no_file(spark, tmp_path):
+    def unpack(text):
+        archive = table(spark, "ghcnd_files", [{"file_name": "a.csv", "file_text": text}])
+        raw_folder.unpack(archive, str(tmp_path / "raw"))
+
+    unpack("first")
+    unpack("first")
+    with pytest.raises(PythonException, match="other content"):
+        unpack("second")
+    assert (tmp_path / "raw" / "a.csv").read_text() == "first"
+
+
 @pytest.mark.parametrize("name", ["../outside.csv", "/outside.csv"])
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path, name):
     archive = table(spark, "ghcnd_files", [{"file_name": name, "file_text": "x"}])
