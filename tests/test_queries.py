@@ -57,8 +57,9 @@ def test_a_step_agrees_with_the_load_it_leads_to(spark, awkward_dir, name, state
 def test_every_file_has_a_preamble_and_those_with_a_station_are_loaded(spark, awkward_dir):
     columns = ["file_name", "station_id", "station_name", "state_code", "local_timezone"]
     preambles = QUERIES["lowercase_columns"](spark, awkward_dir).select(columns)
-    is_data_file = expected("list_raw_files", awkward_dir)["is_data_file"]
-    assert preambles.count() == sum(is_data_file.to_pylist())
+    files = spark.createDataFrame(expected("list_raw_files", awkward_dir))
+    data_files = files.where("feed = 'synoptic' AND is_data_file")
+    assert_same_rows(preambles.select("file_name"), data_files.select("file_name"))
     loaded = expected("project_stations", awkward_dir).select(columns)
     assert_same_rows(preambles.where("station_id IS NOT NULL"), loaded)
 
