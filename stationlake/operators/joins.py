@@ -47,6 +47,23 @@ def lookup_join(
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` of like size (inner, left, semi or anti).
+
+    A lookup that fits is broadcast. Of a larger one only the rows of busy keys are repeated; the
+    rows that have such a key, or none, are dealt over all tasks by their ``spread_by`` columns.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    is_busy = F.col(key).isNull() | F.col(key).isin(busy_keys(rows, key))
+    salts = F.when(is_busy, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "salt"], how).drop("salt")
+
+
 def fan_out(rows: DataFrame, takers: DataFrame, station: str, period: str) -> DataFrame:
     """Hand each station's rows, one per calendar ``period``, to all the ``takers`` that name it.
 
