@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.functions.geo import elevation_difference_m, great_circle_km
-from stationlake.operators.joins import lookup_join
+from stationlake.operators.joins import balanced_join, lookup_join
 from stationlake.operators.nearest import nearest
 from stationlake.schemas import TABLE_SCHEMAS
 
@@ -56,7 +56,9 @@ def crosswalked_days(days: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 def with_daily_ids(stations: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Each sub-daily station row once per pair that names it, or once with a null ``ghcn_id``."""
-    return lookup_join(stations, crosswalk.select(*PAIR), ["station_id"], stations.columns, "left")
+    return balanced_join(
+        stations, crosswalk.select(*PAIR), ["station_id"], stations.columns, "left"
+    )
 
 
 def pair_status(crosswalk: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def pair_status(crosswalk: DataFrame) -> DataFrame:
         .when(F.col("linked_id").isNull(), "conflict")
         .otherwise("ok")
     )
-    return lookup_join(pairs, linked, ["station_id"], PAIR, "left").select(
+    return balanced_join(pairs, linked, ["station_id"], PAIR, "left").select(
         *PAIR, "copies", status.alias("status")
     )
 
@@ -78,9 +80,9 @@ def validate(crosswalk: DataFrame, synoptic: DataFrame, ghcnd: DataFrame) -> Dat
     in_synoptic = synoptic.select("station_id").distinct().withColumn("in_synoptic", F.lit(True))
     in_ghcnd = ghcnd.select("ghcn_id").distinct().withColumn("in_ghcnd", F.lit(True))
     sharing = crosswalk.groupBy("ghcn_id").agg(F.count_distinct("station_id").alias("shared_by"))
-    pairs = lookup_join(pair_status(crosswalk), in_synoptic, ["station_id"], PAIR, "left")
-    pairs = lookup_join(pairs, in_ghcnd, ["ghcn_id"], PAIR, "left")
-    pairs = lookup_join(pairs, sharing, ["ghcn_id"], PAIR, "left")
+    pairs = balanced_join(pair_status(crosswalk), in_synoptic, ["station_id"], PAIR, "left")
+    pairs = balanced_join(pairs, in_ghcnd, ["ghcn_id"], PAIR, "left")
+    pairs = balanced_join(pairs, sharing, ["ghcn_id"], PAIR, "left")
     unmatched = {"in_synoptic": False, "in_ghcnd": False, "shared_by": 0}
     return pairs.fillna(unmatched).select(*PAIR, "copies", "status", *unmatched)
 
@@ -97,11 +99,11 @@ def distance_audit(crosswalk: DataFrame, synoptic: DataFrame, ghcnd: DataFrame)
         F.col("latitude").alias("latitude_ghcnd"),
         F.col("longitude").alias("longitude_ghcnd"),
     )
-    pairs = lookup_join(complete_pairs(crosswalk).distinct(), synoptic, ["station_id"], PAIR)
+    pairs = balanced_join(complete_pairs(crosswalk).distinct(), synoptic, ["station_id"], PAIR)
     north = F.signum(F.col("latitude") - F.col("latitude_ghcnd"))
     east = F.signum(F.col("longitude") - F.col("longitude_ghcnd"))
     distance = great_circle_km("latitude", "longitude", "latitude_ghcnd", "longitude_ghcnd")
-    return lookup_join(pairs, daily, ["ghcn_id"], PAIR).select(
+    return balanced_join(pairs, daily, ["ghcn_id"], PAIR).select(
         *PAIR,
         distance.alias("distance_km"),
         elevation_difference_m().alias("elevation_diff_m"),

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.operators.columns import column
 from stationlake.operators.skew import busy_keys, shuffle_partitions, split_off
 
 # Observations outnumber stations a thousandfold, so a station table can be repeated many times.
@@ -19,11 +20,20 @@ ROWS_PER_STATION = 1000
 MANY_SALTS = 32
 FEW_SALTS = 4
 
+# A Bloom filter has a 64-bit cell for every few keys, and is of little use with many more.
+_KEYS_PER_CELL = 6
+_MOST_KEYS_PER_CELL = 24
+_BYTES_PER_CELL = 16
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size statistics are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= _broadcast_limit(table)
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def lookup_join(
@@ -48,20 +58,27 @@ def lookup_join(
 
 
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str] | str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    salts: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of like size (inner, left, semi or anti).
 
-    A lookup that fits is broadcast. Of a larger one only the rows of busy keys are repeated; the
-    rows that have such a key, or none, are dealt over all tasks by their ``spread_by`` columns.
+    A lookup that fits is broadcast. Of a larger one only the rows whose first key is busy are
+    repeated. The rows that have such a key, or none, are dealt by their ``spread_by`` columns over
+    ``salts`` tasks, by default all.
     """
+    keys = [keys] if isinstance(keys, str) else list(keys)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    is_busy = F.col(key).isNull() | F.col(key).isin(busy_keys(rows, key))
-    salts = F.when(is_busy, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
-    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "salt"], how).drop("salt")
+        return rows.join(F.broadcast(lookup), keys, how)
+    is_busy = F.col(keys[0]).isNull() | F.col(keys[0]).isin(busy_keys(rows, keys[0]))
+    count = F.when(is_busy, salts or shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), count).cast("int"))
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
 def fan_out(rows: DataFrame, takers: DataFrame, station: str, period: str) -> DataFrame:
@@ -81,13 +98,33 @@ def fan_out(rows: DataFrame, takers: DataFrame, station: str, period: str) -> Da
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop rows without a match in ``wanted`` at the scan, if that takes no shuffle.
+    """Drop rows without a match in ``wanted`` at the scan, as far as that takes no shuffle.
 
-    This only saves work ahead of an exact join: a large ``wanted`` leaves the rows as they are.
+    This only saves work ahead of an exact join. A ``wanted`` too large to broadcast acts through a
+    Bloom filter that is not, and one too large even for that leaves the rows as they are.
     """
     if fits_broadcast(wanted):
-        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
-    return rows
+        matching = rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+        return matching.select(*map(column, rows.columns))
+    cells = _broadcast_limit(wanted) // _BYTES_PER_CELL
+    if cells < 1 or wanted.count() > cells * _MOST_KEYS_PER_CELL:
+        return rows
+    return split_by_bloom(rows, wanted, cells)[0]
+
+
+def split_by_bloom(rows: DataFrame, wanted: DataFrame, max_cells: int) -> list[DataFrame]:
+    """The rows that may match a row of ``wanted`` on its columns, and those that surely don't."""
+    keys = [F.col(name).try_cast(rows.schema[name].dataType) for name in wanted.columns]
+    cell = F.pmod(F.xxhash64(*keys), F.lit(min(max_cells, wanted.count() // _KEYS_PER_CELL + 1)))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(*keys, F.lit(n)).bitwiseAND(63))
+        for n in range(3)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = wanted.groupBy(cell.alias("bloom_cell")).agg(F.bit_or(bits).alias("bloom_bits"))
+    marked = rows.join(F.broadcast(bloom), cell == F.col("bloom_cell"), "left")
+    may_match = F.col("bloom_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return [marked.where(side).drop(*bloom.columns) for side in (may_match, ~may_match)]
 
 
 def each_between(first: Column, last: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.geo import reconcile_coordinate
 from stationlake.functions.times import is_zone
-from stationlake.operators.joins import lookup_join
+from stationlake.operators.joins import balanced_join
 from stationlake.operators.nearest import nearest
 from stationlake.schemas import GHCND_ATTRIBUTES, LINK_ATTRIBUTES, SYNOPTIC_ATTRIBUTES
 
@@ -57,7 +57,7 @@ def suggest_zones(stations: DataFrame, radius_km: float = 200) -> DataFrame:
 def link_ghcnd(links: DataFrame, ghcnd: DataFrame) -> DataFrame:
     """Each link with the attributes of its daily station; links without one are kept."""
     attributes = ghcnd.select("ghcn_id", *GHCND_ATTRIBUTES)
-    return lookup_join(links, attributes, ["ghcn_id"], ["station_id"], "left")
+    return balanced_join(links, attributes, ["ghcn_id"], ["station_id"], "left")
 
 
 def link_feeds(synoptic: DataFrame, linked_ghcnd: DataFrame) -> DataFrame:

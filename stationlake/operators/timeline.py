@@ -90,5 +90,5 @@ def with_running_totals(
         for name in amounts
     }
     # The window needs this shuffle anyway, and the slice totals grow with the data.
-    joined = slices.join(carried.hint("shuffle_hash"), slice_key)
+    joined = slices.join(carried.hint("merge"), slice_key)
     return joined.withColumns(totals).drop("time_slice", "carried")
