@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import bisect
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.operators.climate import monthly_anomalies, monthly_means
-from stationlake.operators.columns import union_by_name
-from stationlake.operators.joins import FEW_SALTS, each_between, lookup_join
+from stationlake.operators.joins import FEW_SALTS, lookup_join
 from stationlake.operators.nearest import station_neighbors
 from stationlake.schemas import DAY_KEY
 from stationlake.session import materialize
@@ -19,6 +21,9 @@ MIN_SCORE = 10
 
 _FLAT_VARIANCE = 1e-9
 
+# A station's breaks so far, by months since year 0. One that proved too small stays, with no shift.
+_STEPS = "array<struct<month: int, shift: double, partner_count: int>>"
+
 
 def temperature_breakpoints(days: DataFrame, min_months: int = 12) -> DataFrame:
     """The months in which a station's own anomalies jump, as after a move or a new instrument."""
@@ -26,12 +31,12 @@ def temperature_breakpoints(days: DataFrame, min_months: int = 12) -> DataFrame:
     return _with_breaks(series, min_months).select("ghcn_id", F.inline("breaks"))
 
 
-def homogenize(days: DataFrame, stations: DataFrame, max_passes: int = 5) -> DataFrame:
+def homogenize(days: DataFrame, stations: DataFrame) -> DataFrame:
     """Each day's temperatures as they would read at the station's present site and instrument.
 
     ``adjustment`` is the sum of the :func:`station_steps` that came after the day.
     """
-    steps = station_steps(days, stations, max_passes=max_passes)
+    steps = station_steps(days, stations)
     step_lists = steps.groupBy("ghcn_id").agg(
         F.sort_array(F.collect_list(F.struct("break_month", "shift"))).alias("steps")
     )
@@ -53,73 +58,132 @@ def station_steps(
     radius_km: float = 150,
     min_months: int = 6,
     min_shift: float = 0.3,
-    max_passes: int = 5,
 ) -> DataFrame:
     """The artificial steps in each station's record, by pairwise comparison.
 
     Weather cancels in the difference between two neighbours, so a jump in it belongs to one of the
     two. It is blamed on the station that shows it against most of its partners (after Menne and
-    Williams 2009, J. Climate 22). Each pass removes every station's best-supported step and
-    compares again, since one step can hide another and a mended neighbour is a better witness.
+    Williams 2009, J. Climate 22). Each pass accepts all well-supported breaks and measures every
+    shift anew between the breaks beside it. Passes repeat, since a mended neighbour is a better
+    witness, until no station gains a break; breaks are ``min_months`` apart, so that time comes.
     """
-    records = _series(monthly_means(days), "mean_temp").where(F.size("series") >= 2 * min_months)
-    records = materialize(records, "monthly-means")
+    month = F.year("month_start") * 12 + F.month("month_start") - 1
+    points = F.sort_array(F.collect_list(F.struct(month.alias("month"), "mean_temp")))
+    records = monthly_means(days).groupBy("ghcn_id")
+    records = records.agg(points["month"].alias("months"), points["mean_temp"].alias("means"))
+    records = materialize(records.where(F.size("months") >= 2 * min_months), "monthly-means")
     partners = stations.join(records, "ghcn_id", "left_semi")
     pairs = materialize(station_neighbors(partners, "ghcn_id", neighbor_count, radius_km), "pairs")
 
-    def mend(month: Column, mean: Column) -> Column:
-        return F.when(month < F.col("break_month"), mean + F.col("shift")).otherwise(mean)
-
-    passes = []
-    for _ in range(max_passes):
-        passes.append(materialize(_clearest_steps(records, pairs, min_months, min_shift), "steps"))
-        if passes[-1].isEmpty():
-            break
-        records = records.join(passes[-1], "ghcn_id", "left").select(
-            "ghcn_id", F.transform_values("series", mend).alias("series")
+    @F.pandas_udf(_STEPS)
+    def revised(groups: pd.Series) -> pd.Series:
+        return groups.map(lambda group: revise_steps(group[0], group[1:], min_months, min_shift))
+
+    record = F.struct("months", "means", "steps")
+    records = records.withColumn("steps", F.array().cast(_STEPS))
+    while True:
+        theirs = records.select(F.col("ghcn_id").alias("neighbor_id"), record.alias("record"))
+        around = lookup_join(pairs, theirs, ["neighbor_id"], ["ghcn_id"], salts=FEW_SALTS)
+        around = around.groupBy("ghcn_id").agg(F.collect_list("record").alias("partners"))
+        group = F.concat(F.array(record), F.sort_array("partners"))
+        records = records.join(around, "ghcn_id").withColumns(
+            {"known": F.size("steps"), "steps": revised(group)}
         )
-    return union_by_name(*passes)
-
-
-def _clearest_steps(
-    records: DataFrame, pairs: DataFrame, min_months: int, min_shift: float
-) -> DataFrame:
-    """For each station the step, if any, on which the most partners agree to within a month."""
-    theirs = records.toDF("neighbor_id", "their_series")
-    differences = F.map_zip_with("series", "their_series", lambda _, own, other: own - other)
-    shared_months = F.map_filter(differences, lambda _, difference: difference.isNotNull())
-    comparisons = (
-        lookup_join(pairs, theirs, ["neighbor_id"], ["ghcn_id"], salts=FEW_SALTS)
-        .join(records, "ghcn_id")
-        .select("ghcn_id", shared_months.alias("series"))
-    )
-    months = F.map_keys("series")
-    testable = F.struct(
-        F.get(months, min_months).alias("start"), F.element_at(months, -min_months).alias("end")
-    )
-    votes = (
-        _with_breaks(comparisons, min_months)
-        .select("ghcn_id", "breaks", testable.alias("testable"))
-        .withColumn("witnesses", F.collect_list("testable").over(Window.partitionBy("ghcn_id")))
-        .select("ghcn_id", "witnesses", F.inline("breaks"))
-        .where(F.abs("shift") >= min_shift)
-        .withColumn("months_off", each_between(F.lit(-1), F.lit(1)))
-        .withColumn("break_month", F.add_months("break_month", "months_off"))
-    )
-    could_see = F.filter("witnesses", lambda w: F.col("break_month").between(w["start"], w["end"]))
-    tallies = votes.groupBy("ghcn_id", "break_month", F.signum("shift")).agg(
-        F.count("*").cast("int").alias("partner_count"),
-        F.max(F.size(could_see)).alias("witness_count"),
-        F.sum(F.when(F.col("months_off") == 0, F.col("score"))).alias("score"),
-        F.round(F.median("shift"), 2).alias("shift"),
-    )
-    clearest = F.max(F.struct("partner_count", "score", "break_month", "shift"))
-    return (
-        tallies.where("partner_count >= 2 AND 2 * partner_count > witness_count AND score > 0")
-        .groupBy("ghcn_id")
-        .agg(clearest.alias("step"))
-        .select("ghcn_id", "step.break_month", "step.shift", "step.partner_count")
-    )
+        records = materialize(records.drop("partners"), "steps")
+        if records.where("size(steps) > known").isEmpty():
+            break
+    steps = records.select("ghcn_id", F.inline("steps")).where("shift <> 0")
+    break_month = F.expr("make_date(month div 12, month % 12 + 1, 1)").alias("break_month")
+    return steps.select("ghcn_id", break_month, F.round("shift", 2).alias("shift"), "partner_count")
+
+
+def revise_steps(own: dict, partners: list[dict], min_months: int, min_shift: float) -> list[dict]:
+    """One pass for one station. Each record has its ``months``, ``means`` and ``steps``."""
+    comparisons = [_Comparison.of(own, partner) for partner in partners]
+    support = {step["month"]: step["partner_count"] for step in own["steps"]}
+    steps = _measure(support, comparisons, min_shift)
+    votes = [
+        (month, np.sign(shift), score)
+        for comparison in comparisons
+        for month, shift, score in comparison.breaks(steps, min_months)
+        if abs(shift) >= min_shift
+    ]
+    tallies = []
+    for month, sign in {vote[:2] for vote in votes}:
+        agreeing = sum(abs(other - month) <= 1 and way == sign for other, way, _ in votes)
+        witnesses = sum(comparison.could_see(month, min_months) for comparison in comparisons)
+        if agreeing >= 2 and 2 * agreeing > witnesses:
+            score = sum(vote[2] for vote in votes if vote[:2] == (month, sign))
+            tallies.append((agreeing, score, month))
+    for agreeing, _, month in sorted(tallies, reverse=True):
+        if all(abs(month - other) >= min_months for other in support):
+            support[month] = agreeing
+    return _measure(support, comparisons, min_shift)
+
+
+def _measure(
+    support: dict[int, int], comparisons: list[_Comparison], min_shift: float
+) -> list[dict]:
+    """Each break's shift between its neighbours, setting aside those that are too small."""
+    standing, shifts = sorted(support), {}
+    while standing:
+        shifts = {}
+        for month in standing:
+            sizes, weights = np.transpose([each.shift_at(month, standing) for each in comparisons])
+            shifts[month] = sizes @ weights / weights.sum() if weights.any() else 0.0
+        smallest = min(standing, key=lambda month: abs(shifts[month]))
+        if abs(shifts[smallest]) >= min_shift:
+            break
+        standing.remove(smallest)
+        del shifts[smallest]
+    return [
+        {"month": month, "shift": shifts.get(month, 0.0), "partner_count": count}
+        for month, count in sorted(support.items())
+    ]
+
+
+@dataclass(frozen=True)
+class _Comparison:
+    """A station's unadjusted differences from a partner, and the steps of that partner."""
+
+    months: np.ndarray
+    differences: np.ndarray
+    their_steps: list[dict]
+
+    @classmethod
+    def of(cls, own: dict, partner: dict) -> _Comparison:
+        months, ours, theirs = np.intersect1d(own["months"], partner["months"], return_indices=True)
+        differences = np.take(own["means"], ours) - np.take(partner["means"], theirs)
+        return cls(months, differences, [step for step in partner["steps"] if step["shift"]])
+
+    def could_see(self, month: int, min_months: int) -> bool:
+        return min_months <= np.searchsorted(self.months, month) <= len(self.months) - min_months
+
+    def breaks(self, own_steps: list[dict], min_months: int) -> list[tuple[int, float, float]]:
+        """The month, shift and score of the jumps that are left once both sides are adjusted."""
+        values = self.differences.copy()
+        for sign, steps in ((1, own_steps), (-1, self.their_steps)):
+            for step in steps:
+                values[self.months < step["month"]] += sign * step["shift"]
+        splits = sorted(split_series(values, min_months, MIN_SCORE), key=lambda one: one["place"])
+        segments = np.split(values, [split["place"] for split in splits])
+        return [
+            (int(self.months[split["place"]]), after.mean() - before.mean(), split["score"])
+            for split, before, after in zip(splits, segments, segments[1:])
+        ]
+
+    def shift_at(self, month: int, own_breaks: list[int]) -> tuple[float, float]:
+        """The jump at a month, up to the next break of either station, and its precision."""
+        cuts = sorted([*own_breaks, *(step["month"] for step in self.their_steps)])
+        segments = np.split(self.differences, np.searchsorted(self.months, cuts))
+        place = bisect.bisect_left(cuts, month)
+        before, after = segments[place : place + 2]
+        if not len(before) or not len(after):
+            return 0.0, 0.0
+        squares = sum(len(segment) * segment.var() for segment in segments if len(segment))
+        # One imagined month, a degree off, keeps a very short overlap from seeming precise.
+        variance = (squares + 1) / (len(self.differences) + 1)
+        return after.mean() - before.mean(), 1 / (variance * (1 / len(before) + 1 / len(after)))
 
 
 def _series(monthly: DataFrame, value: str) -> DataFrame:

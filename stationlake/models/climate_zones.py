@@ -56,6 +56,8 @@ def climate_zones(days: DataFrame, zones: int = 6, seed: int = 1) -> DataFrame:
         model = KMeans(k=zones, seed=start, maxIter=300, tol=1e-4).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == zones:
             break
+    else:
+        raise ValueError(f"No start of k-means filled {zones} zones; ask for fewer.")
     centres = model.clusterCenters()
     coldest_first = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
     zone_number = F.array_position(F.lit(coldest_first), F.col("prediction")).cast("int")
