@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.geo import cartesian_km, has_position
+from stationlake.functions.geo import EARTH_RADIUS_KM, cartesian_km, has_position
 from stationlake.functions.measures import is_plausible
-from stationlake.operators.joins import each_between, fan_out
+from stationlake.operators.joins import each_between, fan_out, lookup_join
 from stationlake.operators.nearest import nearest
 from stationlake.operators.nesting import month_rows
 from stationlake.session import materialize, run_together
@@ -19,19 +20,24 @@ from stationlake.session import materialize, run_together
 _DISTANCE_BINS = 20
 _MIN_PAIRS = 10
 
+# Stations in one cube of this side are averaged, which bounds the sources within reach of a node.
+_CELL_KM = 10
+_AXES = ("x", "y", "z")
+
 
 @dataclass(frozen=True)
 class SpatialModel:
     """How highs vary: a lapse rate in degrees per metre and an exponential variogram.
 
     The defaults, a standard atmosphere and a broad variogram, serve where a network has too few
-    neighbouring stations for a fit.
+    neighbouring stations for a fit; ``is_fitted`` tells the two apart.
     """
 
     lapse_rate: float = -0.0065
     nugget: float = 1.0
     sill: float = 4.0
     range_km: float = 150.0
+    is_fitted: bool = False
 
     def semivariance(self, distance_km: np.ndarray) -> np.ndarray:
         """Half the expected squared difference between two sites this far apart."""
@@ -46,75 +52,115 @@ def kriged_highs(
     radius_km: float = 150,
     nodes: DataFrame | None = None,
 ) -> DataFrame:
-    """Estimate every day's high, with its standard error, at the grid nodes around the stations.
+    """Estimate every day's high, with its standard error, at all grid nodes near a station.
 
-    A node draws on whichever of its ``station_count`` nearest stations reported that day. Its
-    height is estimated from theirs, unless ``nodes`` gives places to use instead of the grid, with
-    ``latitude``, ``longitude`` and ``elevation``. Stations of unknown position or height take no
-    part.
+    A node has a value whenever a station within the radius reported, and draws on the
+    ``station_count`` nearest that did; stations in one 10 km cell count as one. Its height is
+    estimated from theirs, unless ``nodes`` gives places to use instead of the grid, with
+    ``latitude``, ``longitude`` and ``elevation``. A station of unknown height takes that of the
+    nearest other. ``model_fitted`` is false if the network was too small to fit a model to.
     """
-    highs = materialize(month_rows(days.where(is_plausible("tmax")), "ghcn_id", "tmax"), "highs")
+    days = days.where(is_plausible("tmax"))
+    highs = materialize(month_rows(days, "ghcn_id", "tmax"), "highs")
     sites = (
-        stations.where(has_position() & F.col("elevation").isNotNull())
+        stations.where(has_position())
         .join(highs.select("ghcn_id").distinct(), "ghcn_id", "left_semi")
         .selectExpr("ghcn_id AS target", "latitude", "longitude", "elevation AS target_elevation")
     )
     sites = materialize(sites, "sites")
-    nodes = _grid_nodes(sites, spacing_degrees) if nodes is None else nodes
-    model, support = run_together(
+    surveyed = sites.where("target_elevation IS NOT NULL")
+    model, placed = run_together(
         days.sparkSession,
-        lambda: _fit(highs, sites, station_count, radius_km),
-        lambda: materialize(_support(nodes, sites, station_count, radius_km), "support"),
+        lambda: _fit(highs, surveyed, station_count, radius_km),
+        lambda: materialize(_in_cells(sites, surveyed, 2 * radius_km), "placed-sites"),
     )
+    cells = placed.groupBy("cell").agg(*(F.avg(name).alias(name) for name in (*_AXES, "height")))
+    # A station may lie a cell's diagonal nearer to a node than the mean position of its cell does.
+    reach_km = radius_km + _CELL_KM * math.sqrt(3)
+    nodes = _grid_nodes(placed, spacing_degrees, radius_km) if nodes is None else nodes
+    support = materialize(_support(nodes, cells, reach_km), "support")
+
+    located = lookup_join(highs, placed, ["ghcn_id"], ["month_start"])
+    warming = -model.lapse_rate * F.coalesce("height", F.lit(0.0))
+    sea_level = F.array(*(F.avg(F.col("tmax")[day] + warming) for day in range(31)))
+    cell_highs = located.groupBy("cell", "month_start").agg(sea_level.alias("tmax"))
     node = ("grid_lat", "grid_lon")
-    offered = fan_out(highs, support.select(*node, "ghcn_id", "place"), "ghcn_id", "month_start")
+    offered = fan_out(cell_highs, support.select(*node, "cell", "place"), "cell", "month_start")
     return (
         offered.select(*node, "place", F.unix_date("month_start").alias("month"), "tmax")
         .groupBy(*node)
         .cogroup(support.toDF(*support.columns).groupBy(*node))
         .applyInPandas(
-            lambda months, around: _krige(model, months, around),
+            lambda months, around: _krige(model, months, around, station_count),
             "grid_lat double, grid_lon double, obs_date int, elevation double, station_count int, "
             "tmax double, standard_error double",
         )
         .withColumn("obs_date", F.date_from_unix_date("obs_date"))
+        .withColumn("model_fitted", F.lit(model.is_fitted))
     )
 
 
-def _grid_nodes(sites: DataFrame, spacing: float) -> DataFrame:
-    """The corners of every grid cell that holds a station."""
-    for name in ("latitude", "longitude"):
-        below = F.floor(F.col(name) / spacing)
-        sites = sites.withColumn("line", each_between(below, below + 1))
-        sites = sites.withColumn(name, F.col("line") * spacing)
-    return (
-        sites.where("abs(latitude) <= 90")
-        .select(
-            F.round("latitude", 6).alias("latitude"),
-            F.round(F.pmod(F.col("longitude") + 180, F.lit(360)) - 180, 6).alias("longitude"),
-            F.lit(None).cast("double").alias("elevation"),
-        )
-        .distinct()
+def _in_cells(sites: DataFrame, surveyed: DataFrame, radius_km: float) -> DataFrame:
+    """Each station with its position in space, its ``cell`` and its own or a borrowed height."""
+    unknown = sites.where("target_elevation IS NULL")
+    unknown = unknown.selectExpr("target AS origin", "latitude", "longitude")
+    borrowed = nearest(unknown, surveyed, 1, radius_km).selectExpr(
+        "origin AS target", "target_elevation AS borrowed"
+    )
+    position = cartesian_km("latitude", "longitude")
+    return sites.join(borrowed, "target", "left").select(
+        F.col("target").alias("ghcn_id"),
+        "latitude",
+        "longitude",
+        F.coalesce("target_elevation", "borrowed").alias("height"),
+        *(value.alias(axis) for axis, value in zip(_AXES, position)),
+        F.concat_ws(" ", *(F.floor(value / _CELL_KM) for value in position)).alias("cell"),
     )
 
 
-def _support(nodes: DataFrame, sites: DataFrame, count: int, radius_km: float) -> DataFrame:
-    """Each node with its height and its nearest stations."""
-    origins = nodes.select(
-        F.struct("latitude", "longitude").alias("origin"), "latitude", "longitude", "elevation"
+def _grid_nodes(sites: DataFrame, spacing: float, radius_km: float) -> DataFrame:
+    """Every node within the radius of a station, found row by row of the grid."""
+    angle = radius_km / EARTH_RADIUS_KM
+
+    def lines(centre: str, degrees: Column | float) -> Column:
+        low, high = (F.col(centre) - degrees) / spacing, (F.col(centre) + degrees) / spacing
+        return each_between(F.ceil(low), F.floor(high))
+
+    rows = sites.withColumn("row", lines("latitude", math.degrees(angle)))
+    own, other = F.radians("latitude"), F.radians(F.col("row") * spacing)
+    cosine = (math.cos(angle) - F.sin(own) * F.sin(other)) / (F.cos(own) * F.cos(other))
+    half_width = F.degrees(F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0))))
+    nodes = rows.where(F.abs("row") * spacing <= 90).withColumn(
+        "line", lines("longitude", half_width)
     )
-    around = Window.partitionBy("origin")
-    weight = 1 / (F.col("distance_km") + 1) ** 2
-    height = F.sum(weight * F.col("target_elevation")).over(around) / F.sum(weight).over(around)
-    return nearest(origins, sites, count, radius_km).select(
+    return nodes.select(
+        F.round(F.col("row") * spacing, 6).alias("latitude"),
+        F.round(F.pmod(F.col("line") * spacing + 180, F.lit(360)) - 180, 6).alias("longitude"),
+        F.lit(None).cast("double").alias("elevation"),
+    ).distinct()
+
+
+def _support(nodes: DataFrame, cells: DataFrame, reach_km: float) -> DataFrame:
+    """Each node with its height and all cells within reach, found through a grid of cubes."""
+    position = cartesian_km("latitude", "longitude")
+    origins, cubes = nodes.select("latitude", "longitude", "elevation"), {}
+    for axis, value in zip(_AXES, position):
+        low, high = (F.floor((value + way * reach_km) / (2 * reach_km)) for way in (-1, 1))
+        origins = origins.withColumn(f"cube_{axis}", each_between(low, high))
+        cubes[f"cube_{axis}"] = F.floor(F.col(axis) / (2 * reach_km))
+    distance = F.sqrt(sum((value - F.col(axis)) ** 2 for axis, value in zip(_AXES, position)))
+    pairs = origins.join(cells.withColumns(cubes), list(cubes)).withColumn("distance_km", distance)
+    around = Window.partitionBy("latitude", "longitude")
+    weight = F.when(F.col("height").isNotNull(), 1 / (F.col("distance_km") + 1) ** 2)
+    height = F.sum(weight * F.col("height")).over(around) / F.sum(weight).over(around)
+    return pairs.where(F.col("distance_km") <= reach_km).select(
         F.col("latitude").alias("grid_lat"),
         F.col("longitude").alias("grid_lon"),
         F.coalesce("elevation", height).alias("elevation"),
-        F.col("target").alias("ghcn_id"),
-        "place",
+        "cell",
+        F.row_number().over(around.orderBy("distance_km", "cell")).alias("place"),
         "distance_km",
-        "target_elevation",
-        F.array(*cartesian_km("target_latitude", "target_longitude")).alias("position"),
+        F.array(*_AXES).alias("position"),
     )
 
 
@@ -133,6 +179,7 @@ def _fit(highs: DataFrame, sites: DataFrame, count: int, radius_km: float) -> Sp
         .select("*", F.posexplode("own").alias("day", "high"))
         .groupBy(*pairs.columns)
         .agg(F.avg(gap).alias("gap"), F.avg(gap * gap).alias("gap_gap"))
+        .where("gap IS NOT NULL")
     )
     bins = per_pair.groupBy(F.floor(F.sqrt(F.col("distance_km") / radius_km) * _DISTANCE_BINS)).agg(
         F.count("*").alias("pairs"),
@@ -161,41 +208,58 @@ def _fit_bins(bins: pd.DataFrame, radius_km: float) -> SpatialModel:
             size = max((weights * curve * observed).sum() / (weights * curve**2).sum(), 1e-6)
             misfit = (weights * (size * curve - observed) ** 2).sum()
             candidates.append((misfit, size * nugget_share, size * (1 - nugget_share), range_km))
-    return SpatialModel(lapse, *min(candidates)[1:])
+    return SpatialModel(lapse, *min(candidates)[1:], is_fitted=True)
 
 
-def _krige(model: SpatialModel, months: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
-    """All days of one node. Weights are solved once for each set of reporting stations."""
+def _krige(
+    model: SpatialModel, months: pd.DataFrame, around: pd.DataFrame, count: int
+) -> pd.DataFrame:
+    """All days of one node. Weights are solved once for each set of nearest reporting cells."""
     around = around.sort_values("place")
-    node, size = around.iloc[0], len(around)
-    values = np.stack(months["tmax"])
-    row, day_of_month = np.nonzero(~np.isnan(values))
-    days, day = np.unique(months["month"].to_numpy()[row] + day_of_month, return_inverse=True)
-    highs = np.full((len(days), size), np.nan)
-    highs[day, months["place"].to_numpy()[row] - 1] = values[row, day_of_month]
-    highs += model.lapse_rate * (node["elevation"] - around["target_elevation"].to_numpy())
-    reporting = ~np.isnan(highs)
-    as_bits = reporting @ 2 ** np.arange(size)
-    _, first, pattern = np.unique(as_bits, return_index=True, return_inverse=True)
-
-    # The last row and column make the weights sum to one; a silent station's row pins its to zero.
+    node, size = around.iloc[0], min(count, len(around))
+    days, places, highs = _nearest_reports(months, size)
+    _, first, pattern = np.unique(
+        places.view(f"V{places.itemsize * size}").ravel(), return_index=True, return_inverse=True
+    )
+    places = places[first]
+
+    # The last row and column make the weights sum to one; an unused place's row pins its to zero.
     positions = np.stack(around["position"])
-    apart_km = np.linalg.norm(positions[:, None] - positions, axis=2)
-    between = np.ones((size + 1, size + 1))
-    between[:size, :size] = model.semivariance(apart_km)
+    between = model.semivariance(np.linalg.norm(positions[:, None] - positions, axis=2))
     np.fill_diagonal(between, 0)
-    used = np.column_stack([reporting[first], np.ones(len(first), bool)])
-    systems = np.where(used[:, :, None] & used[:, None, :], between, np.eye(size + 1))
-    to_node = used * np.append(model.semivariance(around["distance_km"].to_numpy()), 1)
+    systems = np.ones((len(places), size + 1, size + 1))
+    systems[:, :size, :size] = between[places[:, :, None], places[:, None, :]]
+    systems[:, size, size] = 0
+    used = np.column_stack([places >= 0, np.ones(len(places), bool)])
+    systems = np.where(used[:, :, None] & used[:, None, :], systems, np.eye(size + 1))
+    to_cells = model.semivariance(around["distance_km"].to_numpy())[places]
+    to_node = used * np.column_stack([to_cells, np.ones(len(places))])
     weights = np.linalg.solve(systems, to_node[..., None])[..., 0]
+    cooling = model.lapse_rate * np.nan_to_num(node["elevation"])
     return pd.DataFrame(
         {
             "grid_lat": node["grid_lat"],
             "grid_lon": node["grid_lon"],
             "obs_date": days,
             "elevation": node["elevation"],
-            "station_count": reporting.sum(axis=1),
-            "tmax": np.nansum(weights[pattern, :size] * highs, axis=1),
+            "station_count": (places >= 0).sum(axis=1)[pattern],
+            "tmax": (weights[pattern, :size] * highs).sum(axis=1) + cooling,
             "standard_error": np.sqrt((weights * to_node).sum(axis=1).clip(0))[pattern],
         }
     )
+
+
+def _nearest_reports(months: pd.DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The days with a report, and for each its ``size`` nearest cells (or -1) and their highs."""
+    months = months.sort_values("place")
+    values = np.stack(months["tmax"])
+    row, day_of_month = np.nonzero(~np.isnan(values))
+    dates = months["month"].to_numpy()[row] + day_of_month
+    order = np.argsort(dates, kind="stable")
+    days, starts, day = np.unique(dates[order], return_index=True, return_inverse=True)
+    rank = np.arange(len(order)) - starts[day]
+    chosen, cell = order[rank < size], (day[rank < size], rank[rank < size])
+    places, highs = np.full((len(days), size), -1, np.int32), np.zeros((len(days), size))
+    places[cell] = months["place"].to_numpy()[row[chosen]] - 1
+    highs[cell] = values[row[chosen], day_of_month[chosen]]
+    return days, places, highs
