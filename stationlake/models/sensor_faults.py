@@ -1,4 +1,4 @@
-"""Scoring each station day for a thermometer that is stuck, drifting or not where it should be."""
+"""Scoring each station day for a thermometer that is dead, stuck, drifting or misplaced."""
 
 from __future__ import annotations
 
@@ -20,6 +20,7 @@ from stationlake.session import materialize
 
 # Each symptom with the least spread assumed for it among healthy stations, in its own unit.
 SYMPTOMS = {
+    "dead_share": 0.08,
     "flat_share": 0.08,
     "drift_degrees": 0.3,
     "offset_degrees": 1.0,
@@ -52,6 +53,7 @@ def fault_scores(readings: DataFrame, stations: DataFrame, alarm: float = 5.0) -
 
     flatness = deviation("flat_share")
     scores = {
+        "dead": F.greatest(deviation("dead_share"), F.lit(0.0)),
         "stuck": F.when(flatness < 0, 0.0).otherwise(flatness),
         "drift": F.abs(deviation("drift_degrees")),
         "misplaced": F.greatest(
@@ -77,9 +79,11 @@ def symptoms(
 ) -> DataFrame:
     """Signs of a faulty thermometer for each station and local day (UTC day without a zone).
 
+    - ``dead_share``: how many of the readings have no temperature or an impossible one.
     - ``flat_share``: how often the temperature stayed exactly as in the reported hour before.
-    - ``offset_degrees``: the station's usual difference from its neighbours, allowing for height.
-    - ``drift_degrees``: how far that difference has lately moved from what it was at first.
+    - ``offset_degrees``: the last week's difference from the neighbours, allowing for height.
+    - ``drift_degrees``: how far that difference has crept one way over two stretches of ten days.
+      A move or a repair changes it in only one of them, and is no drift.
     - ``warmest_solar_hour``: when the last week's days peaked, by the sun at the listed longitude.
     """
     days = materialize(_day_shapes(readings, stations), "day-shapes")
@@ -92,23 +96,24 @@ def symptoms(
         .groupBy(*STATION_DAY_KEY)
         .agg(F.when(F.count("*") >= 3, F.median("level")).alias("level_around"))
     )
-    station = Window.partitionBy("station_id")
-    in_order = station.orderBy("day_number")
+    in_order = Window.partitionBy("station_id").orderBy("day_number")
     last_week = in_order.rangeBetween(-6, 0)
-    residual = F.col("residual")
-    early_residual = F.when(F.col("residuals_so_far") <= 21, residual)
-    drift = _median(residual, last_week) - F.median(early_residual).over(station)
+    offset, earlier, earliest = (
+        _median(F.col("residual"), in_order.rangeBetween(-6 - ago, -ago)) for ago in (0, 10, 20)
+    )
+    late, early = offset - earlier, earlier - earliest
+    drift = (F.signum(late) + F.signum(early)) * F.least(F.abs(late), F.abs(early))
     peak = F.atan2(F.sum("sine").over(last_week), F.sum("cosine").over(last_week))
     return (
         days.join(surroundings, list(STATION_DAY_KEY), "left")
         .withColumn("day_number", F.unix_date("obs_date"))
         .withColumn("residual", F.col("level") - F.col("level_around"))
-        .withColumn("residuals_so_far", F.count(residual).over(in_order))
         .select(
             *STATION_DAY_KEY,
+            "dead_share",
             "flat_share",
             drift.alias("drift_degrees"),
-            F.median(residual).over(station).alias("offset_degrees"),
+            offset.alias("offset_degrees"),
             F.pmod(peak * 12 / math.pi, F.lit(24)).alias("warmest_solar_hour"),
         )
     )
@@ -121,21 +126,23 @@ def _median(value: Column, frame: WindowSpec) -> Column:
 
 
 def _day_shapes(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each day's flatness and, for full and lively days, its sea-level mean and daily wave."""
-    hours = (
-        readings.where(is_plausible("air_temp"))
-        .groupBy("station_id", slot_of("date_time", HOUR).alias("hour"))
-        .agg(
-            F.min("air_temp").alias("temp"),
-            (F.min("air_temp") == F.max("air_temp")).alias("constant"),
-        )
+    """Each day's dead and flat shares and, if full and lively, its sea-level mean and wave."""
+    sound = F.when(is_plausible("air_temp"), F.col("air_temp"))
+    hours = readings.groupBy("station_id", slot_of("date_time", HOUR).alias("hour")).agg(
+        F.min(sound).alias("temp"),
+        (F.min(sound) == F.max(sound)).alias("constant"),
+        F.count("*").alias("readings"),
+        F.count(sound).alias("sound_readings"),
     )
     in_order = Window.partitionBy("station_id").orderBy("hour")
-    temp, before, after = F.col("temp"), F.lag("temp").over(in_order), F.lead("temp").over(in_order)
+    temp = F.col("temp")
+    before, after = (F.expr(f"{way}(temp) IGNORE NULLS").over(in_order) for way in ("lag", "lead"))
     is_spike = F.least(F.abs(temp - before), F.abs(temp - after)) > SPIKE_DEGREES
     hours = hours.select(
         "station_id",
         "hour",
+        "readings",
+        "sound_readings",
         ((temp == before) & F.col("constant")).cast("double").alias("flat"),
         F.when(is_spike, (before + after) / 2).otherwise(temp).alias("temp"),
     )
@@ -146,8 +153,10 @@ def _day_shapes(readings: DataFrame, stations: DataFrame) -> DataFrame:
     obs_date = local_date(slot_start(F.col("hour"), HOUR), zone, common)
     sun = F.radians(15 * F.pmod("hour", F.lit(24)) + F.col("longitude"))
     at_sea_level = temp - SpatialModel.lapse_rate * METRES_PER_FOOT * F.col("elevation_ft")
-    telling = (F.max("hour") - F.min("hour") >= _FULL_DAY_HOURS) & (F.avg("flat") < 0.3)
+    heard = F.when(temp.isNotNull(), F.col("hour"))
+    telling = (F.max(heard) - F.min(heard) >= _FULL_DAY_HOURS) & (F.avg("flat") < 0.3)
     return hours.groupBy("station_id", obs_date.alias("obs_date")).agg(
+        (1 - F.sum("sound_readings") / F.sum("readings")).alias("dead_share"),
         # Two imagined changes keep a chance repeat among very few readings from looking stuck.
         (F.sum("flat") / (F.count("flat") + 2)).alias("flat_share"),
         F.when(telling, F.avg(at_sea_level)).alias("level"),

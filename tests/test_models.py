@@ -328,6 +328,16 @@ def test_planted_steps_are_blamed_on_their_station_and_removed(spark):
     assert len(mended) == len(truth) and (mended.adjusted_tmax - mended.tmax).abs().max() < 0.2
 
 
+def test_a_staircase_of_steps_is_found_step_by_step(spark):
+    days, stations = made_up_network(count=8, day_count=3650, noise=0.5)
+    months = [day(f"{year}-07-01") for year in range(2016, 2023)]
+    for month in months:
+        days.loc[(days.ghcn_id == "S0") & (days.obs_date < month), ["tmin", "tmax"]] -= 1.5
+    steps = breakpoints.station_steps(spark.createDataFrame(days), spark.createDataFrame(stations))
+    wanted = [("S0", month, pytest.approx(1.5, abs=0.15)) for month in months]
+    assert tuples(steps, "ghcn_id", "break_month", "shift") == wanted
+
+
 def test_kriging_predicts_held_out_stations_within_its_stated_error(spark):
     days, stations = made_up_network(count=60, day_count=100, noise=0.3)
     held_out, known = spark.createDataFrame(stations[:10]), spark.createDataFrame(stations[10:])
@@ -344,11 +354,24 @@ def test_kriging_predicts_held_out_stations_within_its_stated_error(spark):
     assert 0.7 < ((errors / found.standard_error) ** 2).mean() ** 0.5 < 1.3
 
 
-def test_the_kriging_grid_wraps_around_longitude_180(spark):
+def test_the_kriging_grid_has_every_node_in_range_across_longitude_180(spark):
     days, stations = map(spark.createDataFrame, made_up_network(count=30, day_count=2, noise=0.3))
     grid = kriging.kriged_highs(days, stations).where("obs_date = '2015-01-02'")
-    nodes = [(north, east) for north in (0, 0.5, 1) for east in (-180, -179.5, 179.5)]
-    assert tuples(grid, "grid_lat", "grid_lon") == nodes
+    north, east = np.radians(np.mgrid[-3:4:0.5, -180:180:0.5]).reshape(2, -1, 1)
+    y, x = np.radians(frame(stations)[["latitude", "longitude"]].to_numpy()).T
+    km = 6371 * np.arccos(np.sin(north) * np.sin(y) + np.cos(north) * np.cos(y) * np.cos(east - x))
+    nodes = np.degrees(np.hstack([north, east])[km.min(axis=1) <= 150]).round(6)
+    assert tuples(grid, "grid_lat", "grid_lon") == sorted(map(tuple, nodes))
+
+
+def test_a_node_has_a_value_whenever_a_station_in_range_reported(spark):
+    days, stations = made_up_network(count=30, day_count=30, noise=0.3)
+    stations.loc[3, "elevation"] = None
+    one_a_day = spark.createDataFrame(days[::31])
+    sites = spark.createDataFrame(stations).replace(float("nan"), None)
+    node = spark.createDataFrame([(0.5, 180.0, 0.0)], ["latitude", "longitude", "elevation"])
+    found = kriging.kriged_highs(one_a_day, sites, nodes=node).dropna()
+    assert tuples(found, "station_count", "model_fitted") == [(1, False)] * 30
 
 
 def test_planted_sensor_faults_are_named_and_healthy_stations_pass(spark):
@@ -358,6 +381,8 @@ def test_planted_sensor_faults_are_named_and_healthy_stations_pass(spark):
     series = {f"OK{number}": weather + rng.normal(0, 0.4, len(hours)) for number in range(12)}
     series["stuck"] = np.where(hours >= 50 * 24, 7.7, series["OK0"])
     series["drift"] = series["OK1"] + (hours / 24 - 30).clip(0) / 7
+    series["dead"] = np.where(hours >= 57 * 24, -99.9, series["OK3"])
+    series["repaired"] = series["OK4"] + 8 * (hours < 25 * 24)
     series["misplaced"] = series["OK2"] + 8
     readings = [
         {"station_id": station, "date_time": at("2024-10-01", hours=hour), "air_temp": temp}
@@ -372,5 +397,6 @@ def test_planted_sensor_faults_are_named_and_healthy_stations_pass(spark):
         table(spark, "synoptic_weather", readings), table(spark, "synoptic_meta", stations)
     )
     assert scores.count() == len(series) * 60
-    alarms = scores.select("station_id", "likely_fault").dropna().distinct()
-    assert tuples(alarms) == [(fault, fault) for fault in ("drift", "misplaced", "stuck")]
+    alarms = scores.where("station_id <> 'repaired' OR obs_date > '2024-10-30'")
+    alarms = alarms.select("station_id", "likely_fault").dropna().distinct()
+    assert tuples(alarms) == [(fault, fault) for fault in ("dead", "drift", "misplaced", "stuck")]
