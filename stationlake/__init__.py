@@ -4,6 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
+from stationlake.functions.units import TO_METRIC, Conversion, Mappings
 from stationlake.jobs.build import (
     build_ghcnd,
     build_synoptic,
@@ -12,16 +13,27 @@ from stationlake.jobs.build import (
     relate_stations,
     unify_stores,
 )
+from stationlake.jobs.extend import extend_stores
+from stationlake.jobs.ingest import ingest_ghcnd, ingest_synoptic
+from stationlake.jobs.maintain import apply_delivery, refresh_store
 from stationlake.sources.table import TableExistsError
 from stationlake.store import Store
 
 __all__ = [
+    "TO_METRIC",
+    "Conversion",
+    "Mappings",
     "Store",
     "TableExistsError",
+    "apply_delivery",
     "build_ghcnd",
     "build_synoptic",
     "build_unified",
     "establish",
+    "extend_stores",
+    "ingest_ghcnd",
+    "ingest_synoptic",
+    "refresh_store",
     "relate_stations",
     "unify_stores",
 ]

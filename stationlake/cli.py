@@ -7,12 +7,12 @@ import datetime
 import logging
 from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.jobs import build, maintain, reports
-from stationlake.operators.crosswalk import as_crosswalk, links
+from stationlake.jobs import build, extend, maintain, reports
+from stationlake.operators.crosswalk import as_crosswalk
 from stationlake.operators.daily import FEEDS
-from stationlake.operators.versions import latest
 from stationlake.plans.catalog import named_queries
 from stationlake.session import RECOMMENDED_SETTINGS
 from stationlake.store import Store
@@ -60,11 +60,18 @@ def _unify(spark: SparkSession, args: Arguments) -> DataFrame:
     return build.unify_stores(store, crosswalk, "overwrite", args.prefer)
 
 
+def _extend(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Append the raw files that the feed stores don't have yet; show the loaded files."""
+    store = Store(spark, args.root)
+    extend.extend_stores(store)
+    return store.synoptic_weather.loaded_files().union(store.ghcnd_weather.loaded_files())
+
+
 def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the files that are new in a raw folder, once or at an interval."""
     loader = {"synoptic": SynopticLoader, "ghcnd": GhcndLoader}[args.feed](Store(spark, args.root))
     if args.every:
-        loader.start(loader.new_files(), args.every).awaitTermination()
+        loader.watch(pd.Timedelta(args.every).total_seconds())
     return loader.catch_up(loader.new_files())
 
 
@@ -74,17 +81,10 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Update the unified record with what the feed stores received since a time."""
-    store = Store(spark, args.root)
-    return maintain.refresh_unified(
-        store.unified_daily_weather,
-        store.synoptic_weather.read(),
-        latest(store.synoptic_meta.read(), ["station_id"]),
-        store.ghcnd_weather.read(),
-        links(_crosswalk(spark, args)),
-        args.since.replace(tzinfo=args.since.tzinfo or datetime.timezone.utc),
-        args.prefer,
-    )
+    """Update both unified tables with what the feed stores received since a time."""
+    since = args.since.replace(tzinfo=args.since.tzinfo or datetime.timezone.utc)
+    store, crosswalk = Store(spark, args.root), _crosswalk(spark, args)
+    return maintain.refresh_store(store, crosswalk, since, args.prefer)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -155,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("feed", choices=FEEDS)
     merge.add_argument("delivery", help="the folder with the new files")
 
+    command(_extend)
     command(_compact)
     command(_quarantine)
 

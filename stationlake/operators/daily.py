@@ -5,6 +5,7 @@ Stations are expected in their current versions (see ``versions.latest``).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.measures import settled, total
 from stationlake.functions.times import local_date
-from stationlake.operators.columns import column, other_columns, select_present
+from stationlake.functions.units import Mappings
+from stationlake.operators.columns import column, other_columns, select_present, union_by_name
 from stationlake.operators.joins import fan_out, lookup_join, prefilter
 from stationlake.operators.stations import common_zones, zones
 from stationlake.operators.versions import current
@@ -44,8 +46,18 @@ def summarize_days(dated_readings: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def daily_rollup(reading_versions: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per station and local day with a reading. A measure without values stays null."""
+def daily_rollup(
+    reading_versions: DataFrame,
+    stations: DataFrame,
+    mappings: Mappings | None = None,
+    units: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """One row per station and local day with a reading. A measure without values stays null.
+
+    :param mappings: For readings under other names, or whose columns are in the given ``units``.
+    """
+    if mappings:
+        reading_versions = mappings.apply(reading_versions, units or {})
     zoned = current(reading_versions, READING_KEY, zones(stations))
     return summarize_days(_dated(zoned, stations))
 
@@ -128,15 +140,21 @@ def unify(rollup: DataFrame, linked: DataFrame, prefer: str = "ghcnd") -> DataFr
 
 
 def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The ``new`` days that ``old`` lacks or has otherwise, with ``old_<element>`` beside them."""
-    elements = [name for name in other_columns(new, STATION_DAY_KEY) if name in old.columns]
-    before = old.select(
+    """The days that are inserted, updated or removed, with ``old_<element>`` beside the new."""
+    elements = other_columns(new, STATION_DAY_KEY)
+    before = union_by_name(old, new.limit(0)).select(
         *STATION_DAY_KEY,
-        F.lit("updated").alias("change_kind"),
+        F.lit(True).alias("was_there"),
         *(column(name).alias(f"old_{name}") for name in elements),
     )
-    differs = F.col("change_kind").isNull()
+    differs = F.lit(False)
     for name in elements:
         differs |= ~settled(column(name)).eqNullSafe(settled(column(f"old_{name}")))
-    changes = new.join(before, list(STATION_DAY_KEY), "left").where(differs)
-    return changes.fillna({"change_kind": "inserted"})
+    kind = (
+        F.when(F.col("was_there").isNull(), "inserted")
+        .when(F.col("is_there").isNull(), "removed")
+        .when(differs, "updated")
+    )
+    both = new.withColumn("is_there", F.lit(True)).join(before, list(STATION_DAY_KEY), "full")
+    changes = both.withColumn("change_kind", kind).where("change_kind IS NOT NULL")
+    return changes.drop("was_there", "is_there")

@@ -34,8 +34,11 @@ LINK_ATTRIBUTES = ("ghcn_id", "elevation", "ghcn_name")
 FILE_ORDER = ("received_at", "file_name")
 LINE_ORDER = (*FILE_ORDER, "line_number")
 
+# The names and values of a line's fields that found no room as columns of their own.
+OTHER_FIELDS = "other_fields"
+
 # Columns that say how a row reached its table and are no part of the observation.
-PROVENANCE = (*LINE_ORDER, "change_kind")
+PROVENANCE = (*LINE_ORDER, "change_kind", OTHER_FIELDS)
 
 RAW_FILES = "file_name string, received_at timestamp, file_text string"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.text import is_plain_decimal, parse_number, parse_text
-from stationlake.schemas import FILE_ORDER, LINE_ORDER
+from stationlake.schemas import FILE_ORDER, LINE_ORDER, OTHER_FIELDS
 from stationlake.sources.csv_lines import (
     MAX_COLUMNS,
     Layout,
@@ -88,14 +88,18 @@ def scan_as_written(files: DataFrame, layout: Layout) -> DataFrame:
     This is for a first look at an unfamiliar delivery. A column is read as numbers if most of its
     values are numbers, and as text otherwise.
     """
-    usage = column_usage(files, layout).orderBy("min_position", "column_name").take(MAX_COLUMNS + 1)
-    if len(usage) > MAX_COLUMNS:
-        raise ValueError(f"The {layout.feed} files have over {MAX_COLUMNS} different columns.")
+    by_use = column_usage(files, layout).orderBy(F.desc("file_count"), "column_name")
+    commonest = by_use.take(MAX_COLUMNS + 1)
+    usage = sorted(commonest[:MAX_COLUMNS], key=lambda use: (use.min_position, use.column_name))
     readers = {
         use.column_name: parse_number if 2 * use.numeric_count > use.value_count else parse_text
         for use in usage
         if use.column_name not in ("", layout.station_field, layout.time_field)
     }
-    names = free_names({field: field for field in readers}, (*layout.key, *LINE_ORDER))
+    names = free_names(
+        {field: field for field in readers}, (*layout.key, *LINE_ORDER, OTHER_FIELDS)
+    )
     columns = {name: (field, readers[field]) for name, field in names.items()}
+    if len(commonest) > MAX_COLUMNS:
+        columns[OTHER_FIELDS] = ("", parse_text)
     return read_columns(files, layout, columns)

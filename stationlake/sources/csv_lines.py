@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.text import field_value, split_fields
+from stationlake.functions.units import Mappings
 from stationlake.operators.columns import compute_once
-from stationlake.schemas import FILE_ORDER, LINE_ORDER
+from stationlake.schemas import FILE_ORDER, LINE_ORDER, OTHER_FIELDS
 
-# More distinct column names than this mean that the folder holds something other than stations.
-MAX_COLUMNS = 2000
+# The most header names that become columns; the rarer ones beyond go to ``OTHER_FIELDS``.
+MAX_COLUMNS = 200
 
 _COMMENTS_AND_BLANKS = r"(?:(?:#[^\n]*+| *+)\n)*+"
 
@@ -35,6 +36,7 @@ class Layout:
     time_field: str
     parse_time: Reader
     header_lines: int
+    mappings: Mappings = Mappings()
 
     def fits(self, header: Column) -> Column:
         """Whether a header has the station and time fields. Error pages don't."""
@@ -56,18 +58,30 @@ def with_headers(files: DataFrame) -> DataFrame:
     )
 
 
+def heads(files: DataFrame) -> DataFrame:
+    """The files cut off after their header, which is all that preambles and schemas need."""
+    head = F.regexp_extract("text", rf"\A{_COMMENTS_AND_BLANKS}[^\n]*+", 0)
+    return with_headers(files).select(*FILE_ORDER, head.alias("file_text"))
+
+
 def data_lines(files: DataFrame, layout: Layout, wanted: Iterable[str] = ()) -> DataFrame:
     """One row per data line, with the ``reason`` why it is unsound, or null if it is sound.
 
     ``places`` says where the station, the time and the ``wanted`` names are among the line's
-    ``fields``. A name that a header repeats is read from its first place.
+    ``fields``. A name that a header repeats is read from its first place. ``units`` has the fields
+    of the units line, for a feed that has one.
     """
     station, time = layout.key
     names = (layout.station_field, layout.time_field, *wanted)
     places = F.array(*(F.array_position("header", name) - 1 for name in names))
     head = rf"\A(?:{_COMMENTS_AND_BLANKS}[^\n]*+\n?){{{layout.header_lines}}}"
-    lines = with_headers(files).withColumns(
+    second_line = rf"\A{_COMMENTS_AND_BLANKS}[^\n]*+\n{_COMMENTS_AND_BLANKS}([^\n]*+)"
+    lines = with_headers(files).withColumn("units_line", F.regexp_extract("text", second_line, 1))
+    if layout.mappings.names:
+        lines = lines.withColumn("header", F.transform("header", layout.mappings.name))
+    lines = lines.withColumns(
         {
+            "units": split_fields(F.col("units_line")),
             "header_fits": layout.fits(F.col("header")),
             "places": places.cast("array<int>"),
             "head_length": F.regexp_count(F.regexp_extract("text", head, 0), F.lit("\n")),
@@ -96,6 +110,7 @@ def data_lines(files: DataFrame, layout: Layout, wanted: Iterable[str] = ()) ->
         "header",
         "fields",
         "places",
+        "units",
         reason.alias("reason"),
     )
 
@@ -111,33 +126,54 @@ def read_columns(
     """One typed row per sound line, with the file and line it came from.
 
     ``columns`` gives the header field behind each column and the way to read it. A column is null
-    in files that lack its field.
+    in files that lack its field. If ``OTHER_FIELDS`` is among them, it gets all the rest.
+    """
+    fixed = {name: source for name, source in columns.items() if name != OTHER_FIELDS}
+    wanted = [field for field, _ in fixed.values()]
+    values = [
+        layout.mappings.value(read(_field(number)), F.trim(_field(number, "units"))).alias(name)
+        for number, (name, (_, read)) in enumerate(fixed.items(), start=len(layout.key))
+    ]
+    if OTHER_FIELDS in columns:
+        known = [layout.station_field, layout.time_field, *wanted]
+        cells = F.zip_with(
+            "header",
+            "fields",
+            lambda name, value: F.struct(name.alias("name"), field_value(value).alias("value")),
+        )
+        values.append(F.filter(cells, lambda cell: ~cell["name"].isin(known)).alias(OTHER_FIELDS))
+    return sound_lines(files, layout, wanted).select(*layout.key, *values, *LINE_ORDER)
+
+
+def _field(number: int, line: str = "fields") -> Column:
+    return F.expr(f"get({line}, get(places, {number}))")
+
+
+def header_names(
+    files: DataFrame, layout: Layout, file_heads: DataFrame | None = None
+) -> tuple[list[str], dict[str, str]]:
+    """The names of which a table's schema is made, and the ``OTHER_FIELDS`` column if it needs it.
+
+    Where there are too many, those of files without a sound line go first, then the rarest.
+
+    :param file_heads: The :func:`heads` of the files, if they are at hand.
     """
-    lines = sound_lines(files, layout, [field for field, _ in columns.values()])
-    values = (
-        read(_field(number)).alias(name)
-        for number, (name, (_, read)) in enumerate(columns.items(), start=len(layout.key))
-    )
-    return lines.select(*layout.key, *values, *LINE_ORDER)
-
-
-def _field(number: int) -> Column:
-    return F.expr(f"get(fields, get(places, {number}))")
-
 
-def header_names(files: DataFrame, layout: Layout) -> list[str]:
-    """The distinct column names of a feed's files, from which a table's schema is made."""
-    names = (
-        with_headers(files)
-        .select(F.explode(F.when(layout.fits(F.col("header")), F.col("header"))).alias("name"))
-        .where(F.col("name") != "")
-        .distinct()
-        .orderBy("name")
-        .take(MAX_COLUMNS + 1)
+    def commonest(headers: DataFrame) -> list[str]:
+        names = headers.where(layout.fits(F.col("header"))).select(
+            F.explode("header").alias("name")
+        )
+        counts = names.where(F.col("name") != "").groupBy("name").count()
+        return [row.name for row in counts.orderBy(F.desc("count"), "name").take(MAX_COLUMNS + 1)]
+
+    headers = with_headers(files if file_heads is None else file_heads)
+    headers = compute_once(
+        headers.select(F.col("header").alias("written")),
+        header=F.transform("written", layout.mappings.name),
     )
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"The {layout.feed} files have over {MAX_COLUMNS} different columns.")
-    return [row.name for row in names]
+    if len(names := commonest(headers)) > MAX_COLUMNS:
+        names = commonest(sound_lines(files, layout).select("file_name", "header").distinct())
+    return sorted(names[:MAX_COLUMNS]), {OTHER_FIELDS: ""} if len(names) > MAX_COLUMNS else {}
 
 
 def free_names(proposed: Mapping[str, str], taken: Collection[str]) -> dict[str, str]:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -51,3 +53,10 @@ class Folder:
             stream.close()
         if not self._files.rename(draft, self._path(f"{self.uri}/{name}")):
             raise OSError(f"Could not publish {self.uri}/{name}.")
+
+
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a Hadoop URI; tasks cannot call into Hadoop."""
+    scheme, rest = uri.split(":", 1)
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")

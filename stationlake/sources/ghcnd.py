@@ -65,12 +65,14 @@ _STANDARD = {
 def extra_elements(files: DataFrame) -> dict[str, str]:
     """Column names for the elements beyond the standard four, such as ``snwd`` for ``SNWD``."""
     known = {*IDENTITY_FIELDS, *(field for field, _ in _STANDARD.values())}
+    fields, overflow = header_names(files, LAYOUT)
     proposed = {
         field: field.lower()
-        for field in header_names(files, LAYOUT)
+        for field in fields
         if field not in known and not field.endswith(FLAG_SUFFIX)
     }
-    return free_names(proposed, ("station_id", *DAY_KEY, *_STANDARD, *PROVENANCE, *STORAGE_COLUMNS))
+    taken = ("station_id", *DAY_KEY, *_STANDARD, *PROVENANCE, *STORAGE_COLUMNS)
+    return free_names(proposed, taken) | overflow
 
 
 def standard_lines(files: DataFrame, extras: Mapping[str, str] | None = None) -> DataFrame:

@@ -7,21 +7,29 @@ unpacking it. A file counts as received when it was last modified, unless the op
 
 from __future__ import annotations
 
+import itertools
+import os
 import posixpath
 import uuid
-from collections.abc import Iterator
-from urllib.parse import quote
+import zlib
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.sources.filesystem import Folder
+from stationlake.operators.columns import union_by_name
+from stationlake.session import materialize
+from stationlake.sources.filesystem import Folder, arrow_location
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 _ARRIVALS = "file_name string, received_at timestamp"
-_LISTING = "file_name string, size_bytes long, received_at timestamp"
+_LISTING = "file_name string, size_bytes long, received_at timestamp, is_folder boolean"
+
+_ENTRIES_PER_BATCH = 10_000
+_MAX_TASKS_PER_FOLDER = 64
+_TEXT_BYTES_PER_BATCH = 1 << 24
 
 
 def is_data_file(file_name: Column) -> Column:
@@ -38,48 +46,132 @@ def require_folders(spark: SparkSession, *folders: str) -> None:
         )
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder, with the empty and hidden ones that Spark's sources leave out."""
-    uri = Folder(spark, folder).uri
-
-    def walk(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _open(uri)
-        pending = [root]
-        while pending:
-            entries = files.get_file_info(fs.FileSelector(pending.pop()))
-            pending += [entry.path for entry in entries if entry.type == fs.FileType.Directory]
-            found = [entry for entry in entries if entry.is_file]
-            if found:
-                yield pa.record_batch(
-                    {
-                        "file_name": [entry.path[len(root) + 1 :] for entry in found],
-                        "size_bytes": [entry.size for entry in found],
-                        "received_at": [entry.mtime for entry in found],
-                    }
-                )
+def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
+    """Every file under a folder, with the empty and hidden ones that Spark's sources leave out.
 
-    # The hint keeps Spark from taking the listing for as small as the one row that starts it.
-    return spark.range(1, numPartitions=1).mapInArrow(walk, _LISTING).hint("merge")
+    The tree is listed level by level, with each level's folders dealt over all tasks. Where there
+    are few folders, several tasks share each one by a hash of its names.
+    """
+    uri, tasks = Folder(spark, folder).uri, spark.sparkContext.defaultParallelism
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = arrow_location(uri)
+        for share in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+            entries = _entries(files, f"{root}/{share['prefix']}", share["id"], share["shares"])
+            for found in itertools.batched(entries, _ENTRIES_PER_BATCH):
+                columns = {
+                    "file_name": [share["prefix"] + entry.base_name for entry in found],
+                    "size_bytes": [entry.size or 0 for entry in found],
+                    "received_at": pa.array((e.mtime for e in found), pa.timestamp("us", "UTC")),
+                    "is_folder": [not entry.is_file for entry in found],
+                }
+                yield pa.record_batch(columns)
+
+    count = min(tasks, _MAX_TASKS_PER_FOLDER)
+    shares = spark.range(0, count, 1, count).selectExpr("id", "'' AS prefix", f"{count} AS shares")
+    if not recursive:
+        # The hint keeps Spark from taking the listing for as small as the rows that start it.
+        return shares.mapInArrow(walk, _LISTING).where(
+            "NOT is_folder"
+        ).drop("is_folder").hint("merge")
+    levels = []
+    while True:
+        levels.append(materialize(shares.mapInArrow(walk, _LISTING), "listing"))
+        below = levels[-1].where("is_folder")
+        if not (folders := below.count()):
+            return union_by_name(*levels).where("NOT is_folder").drop("is_folder")
+        count = min(max(1, tasks // folders), _MAX_TASKS_PER_FOLDER)
+        shares = below.selectExpr(
+            f"explode(sequence(0, {count - 1})) AS id",
+            "file_name || '/' AS prefix",
+            f"{count} AS shares",
+        ).repartition(tasks)
+
+
+def _entries(files: fs.FileSystem, folder: str, share: int, shares: int) -> Iterator[fs.FileInfo]:
+    """One task's share of a folder. A remote listing has the sizes in it and is not shared."""
+    if isinstance(files, fs.LocalFileSystem):
+        with os.scandir(folder) as names:
+            own = (name for name in names if zlib.crc32(os.fsencode(name.name)) % shares == share)
+            found = (files.get_file_info(name.path) for name in own)
+            yield from (
+                entry for entry in found if entry.is_file or entry.type == fs.FileType.Directory
+            )
+    elif share == 0:
+        yield from files.get_file_info(fs.FileSelector(folder))
 
 
 def read_data_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each non-empty data file of a folder."""
     require_folders(spark, folder)
     files = _data_files(spark.read, Folder(spark, folder).uri)
-    hidden = hidden_data_files(spark, folder)
-    return with_arrival_times(files if hidden is None else files.unionByName(hidden), folder)
+    if (hidden := hidden_file_names(spark, folder)) is not None:
+        files = files.unionByName(read_named_files(materialize(hidden, "hidden-files"), folder))
+    return with_arrival_times(files, folder)
+
+
+def read_listed_files(spark: SparkSession, paths: Iterable[str] | DataFrame) -> DataFrame:
+    """Exactly the listed files, wherever they lie and whatever they are called.
+
+    :param paths: Paths or URIs, which become the ``file_name`` and are numbered from 1 in
+        ``list_position``; or a table with a full URI in ``path``, whose other columns are kept. A
+        path is read as often as it is listed.
+    :raises FileNotFoundError: Naming a listed path that is no file.
+    """
+    if not isinstance(paths, DataFrame):
+        listed = [(Folder(spark, path).uri, str(path), n) for n, path in enumerate(paths, start=1)]
+        paths = spark.createDataFrame(listed, "path string, file_name string, list_position long")
+
+    @F.arrow_udf("timestamp")
+    def modified(uris: pa.Array) -> pa.Array:
+        found = (files.get_file_info(path) for files, path in _open_each(uris))
+        return pa.array((e.mtime if e.is_file else None for e in found), pa.timestamp("us", "UTC"))
+
+    paths = paths.withColumn("modified_at", modified("path"))
+    paths = materialize(paths, "listed-files")
+    if missing := paths.where("modified_at IS NULL").agg(F.min("path")).first()[0]:
+        raise FileNotFoundError(f"The listed file {missing} does not exist.")
+    defaults = {"file_name": F.col("path"), "received_at": F.col("modified_at")}
+    paths = paths.withColumns({n: value for n, value in defaults.items() if n not in paths.columns})
+    return _with_texts(paths.drop("modified_at"))
+
 
+def read_named_files(names: DataFrame, folder: str) -> DataFrame:
+    """Add ``file_text`` to some ``file_name`` and ``received_at`` rows of a folder."""
+    path = F.concat(F.lit(Folder(names.sparkSession, folder).uri + "/"), "file_name")
+    return _with_texts(names.withColumn("path", path))
 
-def watch_data_files(
+
+def _with_texts(paths: DataFrame) -> DataFrame:
+    """Replace ``path`` by ``file_text``. The paths are dealt out first, so no text is shuffled."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, size = [], 0
+            for end, (files, path) in enumerate(_open_each(batch["path"]), start=1):
+                with files.open_input_stream(path, compression=None) as stream:
+                    contents.append(stream.read())
+                size += len(contents[-1])
+                if size >= _TEXT_BYTES_PER_BATCH or end == len(batch):
+                    rows = batch[end - len(contents) : end]
+                    yield rows.append_column("file_text", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    dealt = paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
+    contents = dealt.mapInArrow(read, f"{paths.schema.toDDL()}, file_text binary")
+    return contents.withColumn("file_text", F.col("file_text").cast("string")).drop("path")
+
+
+def watch_file_names(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the data files that appear in a folder, but for :func:`hidden_data_files`."""
+    """A stream of the data files that appear in a folder, but for :func:`hidden_file_names`."""
     require_folders(spark, folder)
     # By default Spark would pass over a file whose time is a week older than the newest one's.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _data_files(reader, Folder(spark, folder).uri)
+    return _data_files(reader, Folder(spark, folder).uri).drop("file_text")
 
 
 def with_arrival_times(files: DataFrame, folder: str) -> DataFrame:
@@ -90,9 +182,10 @@ def with_arrival_times(files: DataFrame, folder: str) -> DataFrame:
         return files
     arrivals = spark.read.schema(_ARRIVALS).parquet(log.uri)
     logged = arrivals.groupBy("file_name").agg(F.max("received_at").alias("logged_at"))
-    return files.join(logged, "file_name", "left").select(
-        "file_name", F.coalesce("logged_at", "received_at").alias("received_at"), "file_text"
-    )
+    joined = files.join(logged, "file_name", "left")
+    return joined.withColumn(
+        "received_at", F.coalesce("logged_at", "received_at")
+    ).drop("logged_at")
 
 
 def unpack(archive: DataFrame, folder: str) -> None:
@@ -102,7 +195,7 @@ def unpack(archive: DataFrame, folder: str) -> None:
     stream that watches the folder never sees half a file. No existing file is replaced.
     """
     uri = Folder(archive.sparkSession, folder).uri
-    files, root = _open(uri)
+    files, root = arrow_location(uri)
     incoming = f"{root}.incoming"
     files.create_dir(root)
     files.create_dir(incoming)
@@ -147,32 +240,27 @@ def _data_files(reader, uri: str) -> DataFrame:
     ).where(is_data_file(F.col("file_name")))
 
 
-def hidden_data_files(spark: SparkSession, folder: str) -> DataFrame | None:
-    """Any data files that Spark's sources can't read, for a leading ``.`` or ``_`` or a colon."""
-    source = Folder(spark, folder)
-    if not source.has_name("{,[._]*,*:*}.csv"):
-        return None
-    files, root = _open(source.uri)
-
-    def read(name: str) -> bytes:
-        with files.open_input_stream(f"{root}/{name}") as stream:
-            return stream.read()
-
-    @F.arrow_udf("binary")
-    def content(names: pa.Array) -> pa.Array:
-        return pa.array(map(read, names.to_pylist()), pa.binary())
-
-    name = F.col("file_name")
-    return (
-        list_files(spark, folder)
-        .where(is_data_file(name) & name.rlike(r"\A[._]|:") & (F.col("size_bytes") > 0))
-        .repartition(spark.sparkContext.defaultParallelism)
-        .select(name, "received_at", content(name).cast("string").alias("file_text"))
-    )
+def data_file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``received_at`` of a folder's non-empty data files."""
+    require_folders(spark, folder)
+    listing = list_files(spark, folder, recursive=False)
+    is_loaded = is_data_file(F.col("file_name")) & (F.col("size_bytes") > 0)
+    return listing.where(is_loaded).drop("size_bytes")
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a Hadoop URI; tasks cannot call into Hadoop."""
-    scheme, rest = uri.split(":", 1)
-    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
-    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+def hidden_file_names(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Any data files that Spark's sources can't read, for a leading ``.`` or ``_`` or a colon."""
+    if not Folder(spark, folder).has_name("{,[._]*,*:*}.csv"):
+        return None
+    return data_file_names(spark, folder).where(F.col("file_name").rlike(r"\A[._]|:"))
+
+
+def _open_each(uris: pa.Array) -> Iterator[tuple[fs.FileSystem, str]]:
+    """The :func:`arrow_location` of many files, connecting once for each folder."""
+    folders = {}
+    for uri in uris.to_pylist():
+        folder, _, name = uri.rpartition("/")
+        if folder not in folders:
+            folders[folder] = arrow_location(folder)
+        files, root = folders[folder]
+        yield files, f"{root}/{name}"

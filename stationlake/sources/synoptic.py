@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.text import non_blank, parse_instant, parse_number
-from stationlake.operators.columns import lowercase_columns, rename_keys, rename_unit_suffix
+from stationlake.functions.text import non_blank, parse_instant, parse_number, parse_text
+from stationlake.functions.units import Mappings
+from stationlake.operators.columns import (
+    compute_once,
+    lowercase_columns,
+    rename_keys,
+    rename_unit_suffix,
+)
 from stationlake.operators.nesting import nest
 from stationlake.schemas import (
     FILE_ORDER,
@@ -22,6 +29,7 @@ from stationlake.sources.csv_lines import (
     free_names,
     header_names,
     read_columns,
+    sound_lines,
     with_headers,
 )
 from stationlake.sources.table import STORAGE_COLUMNS
@@ -59,19 +67,51 @@ def stations(files: DataFrame) -> DataFrame:
     )
 
 
-def extra_measures(files: DataFrame) -> dict[str, str]:
+def extra_measures(
+    files: DataFrame, mappings: Mappings = Mappings(), file_heads: DataFrame | None = None
+) -> dict[str, str]:
     """Column names for the header fields beyond the standard measures, such as ``pressure``."""
     known = (LAYOUT.station_field, LAYOUT.time_field, *READING_MEASURES)
-    proposed = {field: field for field in header_names(files, LAYOUT) if field not in known}
+    fields, overflow = header_names(files, replace(LAYOUT, mappings=mappings), file_heads)
+    proposed = {field: field for field in fields if field not in known}
     stored = (*READING_KEY, *READING_MEASURES, *PROVENANCE, *STORAGE_COLUMNS)
-    return free_names(proposed, (*stored, *SYNOPTIC_ATTRIBUTES, "obs_date", "wall_clock"))
+    taken = (*stored, *SYNOPTIC_ATTRIBUTES, "obs_date", "wall_clock")
+    return free_names(proposed, taken) | overflow
+
 
+def readings(
+    files: DataFrame, extras: Mapping[str, str] | None = None, mappings: Mappings = Mappings()
+) -> DataFrame:
+    """One reading per sound line, repeats included, with the file and line it came from.
 
-def readings(files: DataFrame, extras: Mapping[str, str] | None = None) -> DataFrame:
-    """One reading per sound line, repeats included, with the file and line it came from."""
+    :param mappings: Other names of the header fields, and conversions by each file's units line.
+    """
     measures = {**{name: name for name in READING_MEASURES}, **(extras or {})}
     columns = {name: (field, parse_number) for name, field in measures.items()}
-    return read_columns(files, LAYOUT, columns)
+    return read_columns(files, replace(LAYOUT, mappings=mappings), columns)
+
+
+def measures_long(files: DataFrame, mappings: Mappings) -> DataFrame:
+    """One row per number of any column, under its source name and unit and the mapped ones."""
+    source = F.col("source_column")
+    cells = (
+        sound_lines(files, LAYOUT)
+        .select("*", F.posexplode("header").alias("place", "source_column"))
+        .where(~source.isin(LAYOUT.station_field, LAYOUT.time_field))
+        .where(F.array_position("header", source) == F.col("place") + 1)
+    )
+    number, unit = parse_number(F.get("fields", "place")), parse_text(F.get("units", "place"))
+    values = compute_once(cells, number=number, source_unit=unit).where("number IS NOT NULL")
+    return values.select(
+        "file_name",
+        "line_number",
+        source,
+        *READING_KEY,
+        "source_unit",
+        mappings.name(source).alias("measure_name"),
+        mappings.value(F.col("number"), F.col("source_unit")).alias("measure_value"),
+        mappings.unit(F.col("source_unit")).alias("unit_name"),
+    )
 
 
 def nested(files: DataFrame, extras: Mapping[str, str] | None = None) -> DataFrame:

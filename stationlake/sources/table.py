@@ -8,8 +8,10 @@ has one writer at a time.
 
 from __future__ import annotations
 
+import itertools
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,13 +20,15 @@ from pyspark.sql.types import DateType, StructType
 
 from stationlake.functions.times import utc_date
 from stationlake.operators.columns import column
+from stationlake.operators.dates import Stretch, within
 from stationlake.operators.joins import fits_broadcast
-from stationlake.session import micros_in_parquet
+from stationlake.session import micros_in_parquet, run_together
 from stationlake.sources.filesystem import Folder
 
 STORAGE_COLUMNS = ("commit", "commit_rank", "obs_year", "withdrawn")
 
 _MARKER = "_commit.json"
+_FILE_NAMES = "file_name string"
 
 
 class TableExistsError(FileExistsError):
@@ -33,10 +37,23 @@ class TableExistsError(FileExistsError):
 
 @dataclass(frozen=True)
 class _Commit:
+    """A marker. It tells every reader what the commit takes the place of: all earlier commits,
+    those from ``replaces_from`` on, some years, or the rows with the same ``keys``.
+    """
+
     folder: str
     schema: dict
-    replaces_earlier: bool
     batch_id: int | None
+    file_lists: Sequence[str] = ()
+    replaces_earlier: bool = False
+    replaces_from: str | None = None
+    replaces_years: Sequence[int] = ()
+    keys: Sequence[str] = ()
+    order: Sequence[str] = ()
+
+    @property
+    def is_batch(self) -> bool:
+        return not (self.replaces_earlier or self.replaces_from or self.replaces_years)
 
 
 class Table:
@@ -44,6 +61,9 @@ class Table:
     sorted by id and time, so that lookups skip most folders and row groups.
     """
 
+    keys: Sequence[str] = ()
+    order: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, path: str, series: tuple[str, str] | None = None):
         self.spark = spark
         self.path = str(path)
@@ -56,48 +76,89 @@ class Table:
         return bool(self._commits())
 
     def last_batch_id(self) -> int | None:
-        """The last stream batch in the table; none if no stream is feeding it."""
+        """The last stream batch in the table; none if no stream has fed it."""
         commits = self._commits()
         return commits[-1].batch_id if commits else None
 
+    def loaded_files(self) -> DataFrame:
+        """The ``file_name`` of every raw file loaded so far, even if its rows have since gone."""
+        return self._read_file_lists(self._commits())
+
     def read(
-        self, years: tuple[int, int] | None = None, only: DataFrame | None = None
+        self,
+        years: tuple[int, int] | None = None,
+        only: DataFrame | None = None,
+        stretches: Sequence[Stretch] | None = None,
     ) -> DataFrame:
         """The table as it stands now.
 
         :param years: Read just the years from one through another.
         :param only: Read just the rows whose key columns match a row of this table.
+        :param stretches: Read just these days.
         """
         commits = self._commits()
         if not commits:
             raise FileNotFoundError(f"There is no finished table at {self.path}.")
         rows = self._scan(commits)
+        if stretches is not None:
+            rows = within(rows, self.series[1], stretches)
+            ends = (stretches[0][0], stretches[-1][1]) if stretches else ()
+            years = years or [F.year(F.date_from_unix_date(F.lit(day))) for day in ends]
         if years:
             rows = rows.where(F.col("obs_year").between(*years))
         if only is not None:
             matching = rows.join(only, only.columns, "left_semi")
             rows = matching.select(*map(column, rows.columns))
-        return self._current(rows, commits).drop(*STORAGE_COLUMNS)
+        rows = self._resolve_upserts(rows, commits)
+        if "withdrawn" in rows.columns:
+            rows = rows.where("withdrawn IS NOT TRUE")
+        return rows.drop(*STORAGE_COLUMNS)
 
-    def write(self, rows: DataFrame, overwrite: bool = False) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
+    def write(
+        self, rows: DataFrame, overwrite: bool = False, files: DataFrame | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as read back.
+
+        :param files: The raw files behind the rows. Without it the :meth:`loaded_files` stay.
+        """
         if not overwrite:
             self.require_absent()
+        if files is None and any(commit.file_lists for commit in self._commits()):
+            files = self.loaded_files()
         # A task's readings span few years, but its days would make small files in dozens of them.
-        self._commit(rows, replaces_earlier=True, batch_id=None, regroup=self._is_daily(rows))
+        self._commit(rows, files=files, regroup=self._is_daily(rows), replaces_earlier=True)
+        return self.read()
+
+    def write_years(self, rows: DataFrame, years: Collection[int]) -> DataFrame:
+        """Make ``rows`` all there is in some years, leave the others, and return the table."""
+        if years:
+            self._commit(rows, regroup=self._is_daily(rows), replaces_years=sorted(years))
         return self.read()
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add ``rows`` and return them as read back. A stream's replayed batch is added once."""
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, files: DataFrame | None = None
+    ) -> DataFrame:
+        """Add ``rows`` and return them as read back. A stream's replayed batch is added once.
+
+        :param files: The raw files behind the rows, which count as loaded in the same instant.
+        """
         if batch_id is None or batch_id != self.last_batch_id():
-            self._commit(rows, replaces_earlier=False, batch_id=batch_id, regroup=False)
+            self._commit(rows, batch_id, files)
         return self._scan(self._commits()[-1:]).drop(*STORAGE_COLUMNS)
 
     def compact(self) -> None:
-        """Fold many small commits into one well-sorted commit with the same rows."""
-        if len(self._commits()) > 1:
-            batch_id = self.last_batch_id()
-            self._commit(self.read(), replaces_earlier=True, batch_id=batch_id, regroup=True)
+        """Fold the batches since the last compaction or write into one well-sorted commit.
+
+        Older commits are not touched, so the cost follows the new rows and not the table.
+        """
+        commits = self._commits()
+        recent = list(itertools.takewhile(lambda commit: commit.is_batch, commits[::-1]))[::-1]
+        if len(recent) < 2 or any(list(commit.keys) != list(self.keys) for commit in recent):
+            return
+        rows = self._resolve_upserts(self._scan(recent), recent).drop("commit", "obs_year")
+        has_files = any(commit.file_lists for commit in recent)
+        files = self._read_file_lists(recent) if has_files else None
+        self._commit(rows, files=files, regroup=True, replaces_from=recent[0].folder)
 
     def require_absent(self) -> None:
         """Raise :class:`TableExistsError` if the table is there."""
@@ -110,13 +171,12 @@ class Table:
         older = (name for name in self._folder.glob("commit=*") if live and name < live[-1])
         return [f"{self._folder.uri}/{name}" for name in older if name not in live]
 
-    def _current(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
-        return rows
-
     def _commits(self) -> list[_Commit]:
         """The finished commits that no later one replaces, oldest first."""
         commits = []
         for marker in reversed(self._folder.glob(f"commit=*/{_MARKER}")):
+            if commits and commits[-1].replaces_from and marker > commits[-1].replaces_from:
+                continue
             if marker not in self._markers:
                 self._markers[marker] = _Commit(**json.loads(self._folder.read_text(marker)))
             commits.append(self._markers[marker])
@@ -134,20 +194,76 @@ class Table:
         if self.series:
             schema.add("obs_year", "integer")
         folders = (f"{self._folder.uri}/{commit.folder}" for commit in commits)
-        return self.spark.read.schema(schema).option("basePath", self._folder.uri).parquet(*folders)
+        rows = self.spark.read.schema(schema).option("basePath", self._folder.uri).parquet(*folders)
+        for commit in commits:
+            if commit.replaces_years:
+                is_later = F.col("commit") >= int(commit.folder.removeprefix("commit="))
+                rows = rows.where(is_later | ~F.col("obs_year").isin(commit.replaces_years))
+        return rows
+
+    def _resolve_upserts(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
+        """Keep only the winning rows of each key that an upsert has touched."""
+        first = next((place for place, commit in enumerate(commits) if place and commit.keys), None)
+        if first is None:
+            return rows
+        keys, order = list(commits[first].keys), [*commits[first].order, "commit"]
+        rank = F.rank().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+
+        def winners(rivals: DataFrame) -> DataFrame:
+            return rivals.withColumn("commit_rank", rank).where(
+                "commit_rank = 1"
+            ).drop("commit_rank")
+
+        changed = self._scan(commits[first:]).select(*keys)
+        is_small = not commits[0].is_batch and fits_broadcast(changed)
+        if commits[0].keys and not is_small:
+            return winners(rows)
+        # After a few small upserts, the bulk of the table needs no ranking and no shuffle.
+        changed = F.broadcast(changed) if is_small else changed
+        untouched, contested = (rows.join(changed, keys, how) for how in ("left_anti", "left_semi"))
+        return untouched.union(winners(contested)).select(*map(column, rows.columns))
+
+    def _read_file_lists(self, commits: Sequence[_Commit]) -> DataFrame:
+        folders = [f"{self._folder.uri}/{name}" for commit in commits for name in commit.file_lists]
+        if not folders:
+            return self.spark.range(0).select(F.lit("").alias("file_name")).limit(0)
+        return self.spark.read.schema(_FILE_NAMES).parquet(*folders)
 
     def _commit(
-        self, rows: DataFrame, replaces_earlier: bool, batch_id: int | None, regroup: bool
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        files: DataFrame | None = None,
+        regroup: bool = False,
+        **replaced,
     ) -> None:
         started = [int(name.removeprefix("commit=")) for name in self._folder.glob("commit=*")]
-        folder = f"commit={max(started, default=0) + 1:09d}"
-        writer = rows.write
-        if self.series:
-            writer = self._by_year(rows, regroup).write.partitionBy("obs_year")
-        with micros_in_parquet(rows.sparkSession):
-            writer.parquet(f"{self._folder.uri}/{folder}")
-        commit = _Commit(folder, rows.schema.jsonValue(), replaces_earlier, batch_id)
-        self._folder.publish_text(f"{folder}/{_MARKER}", json.dumps(asdict(commit)))
+        commit = _Commit(
+            f"commit={max(started, default=0) + 1:09d}",
+            rows.schema.jsonValue(),
+            self.last_batch_id() if batch_id is None else batch_id,
+            [] if files is None else [f"loaded/{uuid.uuid4().hex}"],
+            keys=self.keys,
+            order=self.order,
+            **replaced,
+        )
+
+        def write_rows() -> None:
+            writer = rows.write
+            if self.series:
+                writer = self._by_year(rows, regroup).write.partitionBy("obs_year")
+            with micros_in_parquet(rows.sparkSession):
+                writer.parquet(f"{self._folder.uri}/{commit.folder}")
+
+        def write_files() -> None:
+            names = files.select("file_name").hint("rebalance")
+            names.write.parquet(f"{self._folder.uri}/{commit.file_lists[0]}")
+
+        if files is None:
+            write_rows()
+        else:
+            run_together(self.spark, write_rows, write_files)
+        self._folder.publish_text(f"{commit.folder}/{_MARKER}", json.dumps(asdict(commit)))
 
     def _by_year(self, rows: DataFrame, regroup: bool) -> DataFrame:
         _, time = self.series
@@ -165,8 +281,8 @@ class Table:
 class KeyedTable(Table):
     """A table that takes upserts: new rows replace all stored rows with the same ``keys``.
 
-    An upsert writes only the changed rows; reading picks the winners until the next
-    :meth:`~Table.compact`. The latest upsert wins, unless ``order`` names columns that decide.
+    An upsert writes only the changed rows, and every reader of the folder picks the winners. The
+    latest upsert wins, unless ``order`` names columns that decide.
     """
 
     def __init__(
@@ -179,7 +295,7 @@ class KeyedTable(Table):
     ):
         super().__init__(spark, path, series)
         self.keys = list(keys)
-        self.order = [*order, "commit"]
+        self.order = list(order)
 
     def upsert(
         self, rows: DataFrame, batch_id: int | None = None, touched: DataFrame | None = None
@@ -189,21 +305,3 @@ class KeyedTable(Table):
             present = rows.withColumn("withdrawn", F.lit(False))
             rows = touched.join(present, self.keys, "full").fillna({"withdrawn": True})
         return self.append(rows, batch_id).select(*self.keys).distinct()
-
-    def _current(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
-        base, *upserts = commits
-        if upserts:
-            changed = self._scan(upserts).select(*self.keys)
-            if base.replaces_earlier and fits_broadcast(changed):
-                # After a few small upserts, the bulk of the table needs no ranking and no shuffle.
-                untouched = rows.join(F.broadcast(changed), self.keys, "left_anti")
-                contested = rows.join(F.broadcast(changed), self.keys, "left_semi")
-                rows = untouched.union(self._winners(contested)).select(*map(column, rows.columns))
-            else:
-                rows = self._winners(rows)
-        return rows.where("withdrawn IS NOT TRUE") if "withdrawn" in rows.columns else rows
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        newest = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self.order))
-        ranked = rows.withColumn("commit_rank", F.rank().over(newest))
-        return ranked.where("commit_rank = 1").drop("commit_rank")

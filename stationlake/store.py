@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationlake.functions.units import Mappings
 from stationlake.operators.fetch import Dates, Request, lookup_days, lookup_readings
 from stationlake.operators.requests import DEFAULT_ZONE
 from stationlake.schemas import DAY_KEY, READING_KEY, STATION_DAY_KEY
@@ -17,10 +18,13 @@ class Store:
 
     ``raw/<feed>`` holds the downloaded CSV files, ``processed/<feed>/<table>`` an observation table
     and a station table for each feed and for their union, and ``reports/`` what jobs left out.
+
+    :param mappings: How to rename and convert the columns of sub-daily files as they are loaded.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, mappings: Mappings = Mappings()):
         self.spark = spark
+        self.mappings = mappings
         self.root = str(root).rstrip("/")
         self.raw_synoptic = f"{self.root}/raw/synoptic"
         self.raw_ghcnd = f"{self.root}/raw/ghcnd"
@@ -33,6 +37,7 @@ class Store:
         self.synoptic_related = Table(spark, f"{synoptic}_related")
         self.ghcnd_weather = Table(spark, f"{ghcnd}_weather", series=DAY_KEY)
         self.ghcnd_meta = Table(spark, f"{ghcnd}_meta")
+        self.ghcnd_removed = Table(spark, f"{ghcnd}_removed")
         self.unified_meta = Table(spark, f"{unified}_meta")
         self.unified_daily_weather = KeyedTable(
             spark, f"{unified}_daily_weather", STATION_DAY_KEY, series=STATION_DAY_KEY

@@ -1,18 +1,19 @@
-"""Watching the raw folders of a store and loading each new file once."""
+"""Watching the raw folders of a store and loading each new file once.
+
+The stream carries only names. What is loaded is known from the tables, so a watcher may follow or
+alternate with builds, extensions and compactions.
+"""
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from functools import partial
+import time
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stationlake.operators.versions import current
-from stationlake.schemas import DAY_KEY, LINE_ORDER
-from stationlake.session import run_together
+from stationlake.jobs.extend import add_ghcnd_files, add_synoptic_files
+from stationlake.schemas import DAY_KEY, LINE_ORDER, RAW_FILES
 from stationlake.sources import ghcnd, raw_folder, synoptic
-from stationlake.sources.table import KeyedTable, Table
+from stationlake.sources.table import KeyedTable
 from stationlake.store import Store
 from stationlake.streaming.job import StreamJob
 
@@ -20,34 +21,28 @@ from stationlake.streaming.job import StreamJob
 class _FileLoader(StreamJob):
     def __init__(self, store: Store, feed: str, raw: str):
         super().__init__(store.spark, f"{store.root}/streams/{feed}")
+        self.store = store
         self.raw = raw
-        self.hidden_names = Table(store.spark, f"{self.folder}/hidden_names")
 
     def new_files(self, files_per_batch: int | None = None) -> DataFrame:
         """The stream to run this job on. A file that is changed in place is not seen again."""
-        return raw_folder.watch_data_files(self.spark, self.raw, files_per_batch)
+        return raw_folder.watch_file_names(self.spark, self.raw, files_per_batch)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        for table in self.tables():
-            if table.exists() and table.last_batch_id() is None:
-                raise RuntimeError(f"A batch job wrote {table.path}; its files would load twice.")
-        files = self._with_new_hidden_files(batch, batch_id)
-        self.load(raw_folder.with_arrival_times(files, self.raw), batch_id)
-
-    def _with_new_hidden_files(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Files that the stream cannot see join the next batch, and a table remembers them."""
-        hidden = raw_folder.hidden_data_files(self.spark, self.raw)
-        if hidden is None:
-            return batch
-        names = hidden.select("file_name")
-        if self.hidden_names.exists():
-            names = names.subtract(self.hidden_names.read())
-        names = self.hidden_names.append(names, batch_id)
-        return batch.unionByName(hidden.join(names, "file_name", "left_semi"))
-
-    @abstractmethod
-    def load(self, files: DataFrame, batch_id: int) -> None:
-        """Add one batch of files to the feed's two tables."""
+    def catch_up(self, source: DataFrame) -> DataFrame:
+        """Load whatever has arrived, including the files whose names hide them from the stream."""
+        self.start(source).awaitTermination()
+        if (hidden := raw_folder.hidden_file_names(self.spark, self.raw)) is not None:
+            self.process(hidden, batch_id=-1)
+        return self.result()
+
+    def watch(self, pause_seconds: float) -> None:
+        """Catch up again and again. Spark's own trigger would not fire for a hidden file."""
+        while True:
+            self.catch_up(self.new_files())
+            time.sleep(pause_seconds)
+
+    def _no_files(self) -> DataFrame:
+        return self.spark.createDataFrame([], RAW_FILES)
 
 
 class SynopticLoader(_FileLoader):
@@ -58,15 +53,12 @@ class SynopticLoader(_FileLoader):
         self.readings = store.synoptic_weather
         self.stations = store.synoptic_meta
 
-    def load(self, files: DataFrame, batch_id: int) -> None:
-        readings = synoptic.readings(files, synoptic.extra_measures(files))
-        run_together(
-            self.spark,
-            partial(self.readings.append, readings, batch_id),
-            partial(self.stations.append, synoptic.stations(files).hint("rebalance"), batch_id),
-        )
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        add_synoptic_files(self.store, batch)
 
     def result(self) -> DataFrame:
+        if not self.readings.exists():
+            return synoptic.readings(self._no_files())
         return self.readings.read()
 
 
@@ -81,18 +73,10 @@ class GhcndLoader(_FileLoader):
         self.days = KeyedTable(store.spark, store.ghcnd_weather.path, DAY_KEY, DAY_KEY, LINE_ORDER)
         self.stations = store.ghcnd_meta
 
-    def load(self, files: DataFrame, batch_id: int) -> None:
-        lines = ghcnd.parse_once(files)
-        days, unseen = current(ghcnd.days(lines), DAY_KEY), ghcnd.stations(lines)
-        if self.stations.exists():
-            site = F.struct(*ghcnd.STATION_COLUMNS)
-            known = self.stations.read().select(site.alias("known"))
-            unseen = unseen.join(known, site == F.col("known"), "left_anti")
-        run_together(
-            self.spark,
-            partial(self.days.upsert, days, batch_id),
-            partial(self.stations.append, unseen, batch_id),
-        )
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        add_ghcnd_files(self.store, batch, self.days)
 
     def result(self) -> DataFrame:
-        return self.days.read()
+        if not self.days.exists():
+            return ghcnd.days(ghcnd.standard_lines(self._no_files()))
+        return self.store.ghcnd_weather.read()

@@ -5,9 +5,9 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stationlake.operators.dates import stretches_of
 from stationlake.operators.joins import FEW_SALTS, lookup_join
 from stationlake.schemas import STATION_DAY_KEY
 from stationlake.sources.table import Table
@@ -57,7 +57,7 @@ class StreamJob(ABC):
         return [value for value in vars(self).values() if isinstance(value, Table)]
 
     def compact(self) -> None:
-        """Fold each table's batches together, so that reading it stays cheap."""
+        """Fold each table's recent batches together, so that reading it stays cheap."""
         for table in self.tables():
             table.compact()
 
@@ -81,11 +81,6 @@ class Journal(Table):
         fresh = self.append(rows, batch_id)
         if is_first:
             return fresh
-        # Literal dates, no more than the calendar has, let the scan skip folders and row groups.
-        dates = fresh.agg(F.collect_set("obs_date")).first()[0]
-        if not dates:
-            return fresh
-        filed = self.read((min(dates).year, max(dates).year))
-        filed = filed.where(f"obs_date IN ({', '.join(f'DATE {str(day)!r}' for day in dates)})")
+        filed = self.read(stretches=stretches_of(fresh))
         touched = fresh.select(*STATION_DAY_KEY).distinct()
         return lookup_join(filed, touched, STATION_DAY_KEY, ["date_time"], "left_semi", FEW_SALTS)

@@ -1,10 +1,11 @@
 """Updating a store in place."""
 
-from stationlake.jobs import maintain
+from stationlake.jobs import build, maintain
 from stationlake.operators import daily
 from stationlake.plans.dataset import Dataset
+from stationlake.session import materialize
 from tests import harbor
-from tests.support import assert_same_rows, at, day, expected, put_file, tuples
+from tests.support import assert_same_rows, at, day, expected, plan_of, put_file, tuples
 
 
 def test_a_daily_delivery_replaces_whole_records_and_can_be_repeated(own_store, tmp_path):
@@ -61,3 +62,41 @@ def test_a_table_can_be_compacted_onto_itself(spark, awkward_dir):
     account = maintain.compact_readings(stored.write(data.table("synoptic_weather")), stored)
     assert_same_rows(account, expected("compact_synoptic_store", awkward_dir))
     assert_same_rows(stored.read(), data.readings())
+
+
+def test_after_a_delivery_both_unified_tables_equal_a_rebuild(own_store, tmp_path):
+    folders = {feed: str(tmp_path / feed) for feed in ("synoptic", "ghcnd")}
+    lines = "Station_ID,Date_Time,air_temp\nunits\nCOVE,2024-08-09T00:00:00Z,5.0\n"
+    put_file(
+        folders["synoptic"], "COVE.csv", harbor.preamble("COVE", "Cove", 1, 2) + lines, "2025-02-01"
+    )
+    moved = "# STATION: HILL\n# LOCAL_TIMEZONE: Asia/Tokyo\n"
+    put_file(folders["synoptic"], "HILL.csv", moved, "2025-02-01")
+    put_file(
+        folders["ghcnd"], "XA0001.csv", "STATION,DATE,TMAX\nXA0001,2023-01-01,10\n", "2025-02-01"
+    )
+    crosswalk = [*harbor.CROSSWALK[:2], ("FARM", "XA0004")]
+
+    changes = maintain.apply_delivery(own_store, crosswalk, folders)
+    assert ("DOCK", day("2024-08-03"), "removed") in tuples(
+        changes, "station_id", "obs_date", "change_kind"
+    )
+    assert maintain.apply_delivery(own_store, crosswalk, folders).isEmpty()
+    days, stations = own_store.unified_daily_weather.read(), own_store.unified_meta.read()
+    assert_same_rows(days, build.unify_stores(own_store, crosswalk, "overwrite"))
+    assert_same_rows(stations, own_store.unified_meta.read())
+    assert len(list(tmp_path.glob("store/*/*/synoptic_weather/*/obs_year=2025"))) == 1
+
+
+def test_a_refresh_holds_every_scan_to_the_touched_dates(own_store, monkeypatch, setting):
+    setting("spark.sql.maxMetadataStringLength", "5000")
+    plans = {}
+
+    def noting(rows, label):
+        plans[label] = plan_of(rows)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(maintain, "materialize", noting)
+    maintain.refresh_store(own_store, harbor.CROSSWALK, at("2025-01-01"))
+    scans = [line for line in plans["changes"].splitlines() if "_weather/commit" in line]
+    assert len(scans) == 3 and all("GreaterThanOrEqual(" in line for line in scans)

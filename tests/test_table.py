@@ -82,3 +82,26 @@ def test_a_series_is_split_by_utc_year_with_statistics_on_time(spark, tmp_path):
     (file,) = Path(tmp_path).glob("*/obs_year=2024/*.parquet")
     assert pq.read_metadata(file).row_group(0).column(1).statistics.max == instants[0]
     assert spark.conf.get("spark.sql.parquet.outputTimestampType") == encoding
+
+
+def test_compaction_leaves_older_commits_untouched(spark, tmp_path, pairs):
+    stored = KeyedTable(spark, tmp_path, ["key"])
+    stored.write(pairs(("a", 1), ("b", 2)))
+    for value in (3, 5):
+        stored.upsert(pairs(("c", value)), touched=pairs(("a", 0)).select("key"))
+        stored.upsert(pairs(("c", value + 1)), batch_id=value)
+        stored.compact()
+    assert tuples(Table(spark, tmp_path).read()) == [("b", 2), ("c", 6)]
+    assert [int(folder[-3:]) for folder in stored.obsolete_folders()] == [2, 3, 5, 6]
+    assert stored.last_batch_id() == 5
+
+
+def test_loaded_files_outlast_rewrites_but_not_a_new_load(spark, tmp_path, pairs):
+    stored = Table(spark, tmp_path)
+    for name in "ab":
+        stored.append(pairs((name, 1)), files=pairs((name, 0)).toDF("file_name", "size"))
+    stored.compact()
+    stored.write(pairs(), overwrite=True)
+    assert tuples(stored.loaded_files()) == [("a",), ("b",)]
+    stored.write(pairs(), overwrite=True, files=pairs(("c", 0)).toDF("file_name", "size"))
+    assert tuples(stored.loaded_files()) == [("c",)]
