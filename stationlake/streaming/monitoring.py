@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.times import HOUR, SECOND, elapsed, slot_of, utc_date
-from stationlake.operators.columns import other_columns
+from stationlake.operators.columns import other_columns, union_by_name
 from stationlake.operators.versions import latest
 from stationlake.schemas import READING_KEY, STATION_DAY_KEY
-from stationlake.session import run_together
+from stationlake.session import materialize, run_together
 from stationlake.sources.table import KeyedTable, Table
 from stationlake.streaming.job import Journal, StreamJob
 
@@ -27,13 +27,15 @@ class LatestConditions(StreamJob):
     """Keeps one row per station with the newest known value of each measure.
 
     A table of each day's newest values stands between the journal and the result. When a correction
-    withdraws a value, the one before it is found there, without reading the station's history.
+    withdraws a value that is shown, the one before it is found there. No other batch reads it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.journal = Journal(spark, f"{self.folder}/journal")
-        self.day_ends = KeyedTable(spark, f"{self.folder}/day_ends", STATION_DAY_KEY)
+        self.day_ends = KeyedTable(
+            spark, f"{self.folder}/day_ends", STATION_DAY_KEY, STATION_DAY_KEY
+        )
         self.conditions = KeyedTable(spark, f"{self.folder}/conditions", ["station_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -46,9 +48,29 @@ class LatestConditions(StreamJob):
             for measure, time in _CONDITIONS.items()
         }
         readings = readings.withColumns({"last_time": F.col("date_time"), **taken_at})
-        changed = self.day_ends.upsert(_newest(readings, *STATION_DAY_KEY), batch_id)
-        day_ends = self.day_ends.read(only=changed.select("station_id").distinct())
-        self.conditions.upsert(_newest(day_ends, "station_id"), batch_id)
+        fresh = self.day_ends.append(_newest(readings, *STATION_DAY_KEY), batch_id)
+        rivals = self._rivals(fresh) if self.conditions.exists() else []
+        self.conditions.upsert(_newest(union_by_name(fresh, *rivals), "station_id"), batch_id)
+
+    def _rivals(self, fresh: DataFrame) -> list[DataFrame]:
+        """What the recomputed days compete with: the shown values, or all days if one is gone."""
+        recomputed = fresh.groupBy("station_id").agg(
+            F.collect_set("obs_date").alias("dates"),
+            *(F.max(time).alias(f"fresh_{time}") for time in _CONDITIONS.values()),
+        )
+        is_gone = F.lit(False)
+        for time in _CONDITIONS.values():
+            is_matched = (F.col(f"fresh_{time}") >= F.col(time)).eqNullSafe(True)
+            is_gone |= F.array_contains("dates", utc_date(time)) & ~is_matched
+        shown = self.conditions.read(only=recomputed.select("station_id"))
+        shown = materialize(shown.join(recomputed, "station_id"), "shown-conditions")
+        standing = {
+            time: F.when(~F.array_contains("dates", utc_date(time)), F.col(time))
+            for time in _CONDITIONS.values()
+        }
+        bereft = shown.where(is_gone).select("station_id")
+        history = [] if bereft.isEmpty() else [self.day_ends.read(only=bereft)]
+        return [shown.withColumns(standing), *history]
 
     def result(self) -> DataFrame:
         return self.conditions.read()

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.times import utc_date
+from stationlake.functions.times import DAY, HOUR, utc_date
 from stationlake.operators import rain
+from stationlake.operators.dates import stretches_of, widened
 from stationlake.operators.joins import each_between
 from stationlake.operators.versions import latest
 from stationlake.schemas import READING_KEY, STATION_DAY_KEY
+from stationlake.session import materialize
 from stationlake.sources.table import KeyedTable
 from stationlake.streaming.job import Journal, StreamJob
 
@@ -20,7 +22,9 @@ class _RainJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.journal = Journal(spark, f"{self.folder}/journal")
-        self.wet_hours = KeyedTable(spark, f"{self.folder}/wet_hours", STATION_DAY_KEY)
+        self.wet_hours = KeyedTable(
+            spark, f"{self.folder}/wet_hours", STATION_DAY_KEY, STATION_DAY_KEY
+        )
 
     def _update_wet_hours(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Returns the station days that the batch touched and that are or once were wet."""
@@ -40,17 +44,46 @@ class RainEvents(_RainJob):
     def __init__(self, spark: SparkSession, folder: str, pause_hours: int = 6):
         super().__init__(spark, folder)
         self.pause_hours = pause_hours
-        self.events = KeyedTable(spark, f"{self.folder}/events", ["station_id"])
+        key = ["station_id", "start_time", "end_time"]
+        self.events = KeyedTable(spark, f"{self.folder}/events", key, ("station_id", "end_time"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stations = self._update_wet_hours(batch, batch_id).select("station_id").distinct()
-        events = rain.rain_events(self.wet_hours.read(only=stations), self.pause_hours)
-        self.events.upsert(events, batch_id, touched=stations)
+        changed = self._update_wet_hours(batch, batch_id)
+        if not self.events.exists():
+            self.events.upsert(rain.rain_events(self.wet_hours.read(), self.pause_hours), batch_id)
+            return
+        # Only the changed days, and the events within a pause of them, are put together again.
+        midnight, pause = F.unix_date("obs_date").cast("long") * DAY, self.pause_hours * HOUR
+        spans = changed.groupBy("station_id").agg(
+            F.min(midnight).alias("first"), (F.max(midnight) + DAY - 1).alias("last")
+        )
+        nearby = materialize(_overlapping(self.events.read(), spans, pause), "nearby-events")
+        spans = spans.union(nearby.select("station_id", *map(F.unix_micros, self.events.keys[1:])))
+        spans = spans.groupBy("station_id").agg(
+            F.min("first").alias("first"), F.max("last").alias("last")
+        )
+        events = rain.rain_events(_overlapping(self.wet_hours.read(), spans), self.pause_hours)
+        self.events.upsert(events, batch_id, touched=nearby.select(self.events.keys))
 
     def result(self) -> DataFrame:
         return self.events.read()
 
 
+def _overlapping(rows: DataFrame, spans: DataFrame, margin: int = 0) -> DataFrame:
+    """The rows that reach their station's span, from ``first`` to ``last`` in microseconds.
+
+    The bounds of all spans go into the scan as literals, so that it skips the older files.
+    """
+
+    def reaches(first: Column, last: Column) -> Column:
+        start, end = F.timestamp_micros(first - margin), F.timestamp_micros(last + margin)
+        return (F.col("end_time") >= start) & (F.col("start_time") <= end)
+
+    bounds = (F.lit(at).cast("long") for at in spans.agg(F.min("first"), F.max("last")).first())
+    near = rows.where(reaches(*bounds)).join(spans, "station_id")
+    return near.where(reaches(F.col("first"), F.col("last"))).drop("first", "last")
+
+
 class HeavyRainAlerts(_RainJob):
     """Keeps an alert for every three-hour window with heavy rain; a correction can withdraw it."""
 
@@ -66,7 +99,8 @@ class HeavyRainAlerts(_RainJob):
         # Alerts are filed under the day their window starts, and a window may cross midnight.
         changed = self._update_wet_hours(batch, batch_id)
         affected = _days_around(changed, before=1, after=0)
-        hours = self.wet_hours.read(only=_days_around(changed, before=1, after=1))
+        around = _days_around(changed, before=1, after=1)
+        hours = self.wet_hours.read(only=around, stretches=widened(stretches_of(changed), 1))
         spells = (
             rain.heavy_spells(hours, threshold_mm=self.threshold_mm)
             .withColumn("obs_date", utc_date("window_start"))

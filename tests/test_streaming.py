@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stationlake import Store
+from stationlake.jobs.maintain import compact_readings
 from stationlake.plans.dataset import Dataset
 from stationlake.sources import raw_folder
 from stationlake.sources.filesystem import Folder
@@ -124,10 +125,41 @@ def test_a_much_older_file_is_loaded_but_overwrites_nothing(raw_store):
     assert tuples(days, "tmax", "file_name") == [(0.2, "found.csv"), (30.0, "XA0003.csv")]
 
 
-def test_a_stream_refuses_a_store_that_a_batch_job_filled(own_store):
-    loader = SynopticLoader(own_store)
-    with pytest.raises(StreamingQueryException, match="would load twice"):
+def test_a_watcher_follows_a_build_and_a_compaction(own_store):
+    def deliver(name, hour):
+        line = f"DOCK,2024-09-01T0{hour}:00:00Z,1\n"
+        put_file(own_store.raw_synoptic, name, f"Station_ID,Date_Time,air_temp\nunits\n{line * 2}")
+        loader = SynopticLoader(Store(own_store.spark, own_store.root))
         loader.catch_up(loader.new_files())
+        return Store(own_store.spark, own_store.root).synoptic_weather.read().count()
+
+    assert deliver("A.csv", 1) == 8 + 2
+    compact_readings(own_store.synoptic_weather.read(), own_store.synoptic_weather)
+    assert deliver("B.csv", 2) == 8 + 1 + 2
+    assert deliver("_C.csv", 3) == 8 + 1 + 2 + 2
+    assert own_store.synoptic_meta.read().count() == 3
+
+
+def test_every_reader_sees_a_revised_day_once(own_store):
+    put_file(
+        own_store.raw_ghcnd, "new.csv", "STATION,DATE,TMAX\nXA0003,2024-08-01,200\n", "2025-02-01"
+    )
+    loader = GhcndLoader(own_store)
+    loader.catch_up(loader.new_files())
+    days = Store(own_store.spark, own_store.root).ghcnd_weather.read()
+    assert tuples(days.where("ghcn_id = 'XA0003'"), "tmax") == [(20.0,)] and days.count() == 4
+
+
+def test_a_very_wide_file_stops_no_stream_and_loses_no_value(raw_store):
+    extras = ",".join(f"c{number:04d}" for number in range(2100))
+    header = f"Station_ID,Date_Time,{extras}\nunits\n"
+    put_file(raw_store.raw_synoptic, "bare.csv", header)
+    loader = SynopticLoader(raw_store)
+    assert "c0000" not in loader.catch_up(loader.new_files()).columns
+    put_file(raw_store.raw_synoptic, "wide.csv", header + "W,2024-01-01T00:00:00Z" + ",7" * 2100)
+    [row] = loader.catch_up(loader.new_files()).where("station_id = 'W'").collect()
+    assert list(row).count(7.0) + len(row.other_fields) == 2100
+    assert row.other_fields[-1] == ("c2099", "7")
 
 
 def feed(job, batch_id, measure, values):
@@ -169,3 +201,18 @@ def test_a_late_reading_splits_an_outage(spark, tmp_path):
     job = StationOutages(spark, tmp_path)
     assert tuples(feed(job, 0, "air_temp", {0: 1.0, 40: 1.0}), "outage_hours") == [(40,)]
     assert tuples(feed(job, 1, "air_temp", {13: 1.0, 25: 1.0}), "outage_hours") == [(13,), (15,)]
+
+
+def test_a_new_day_reads_no_earlier_day_ends(spark, tmp_path, monkeypatch):
+    job = LatestConditions(spark, tmp_path)
+    feed(job, 0, "air_temp", {1: 5.0, 50: 6.0})
+    monkeypatch.setattr(job.day_ends, "read", None)
+    assert tuples(feed(job, 1, "air_temp", {50: 6.5, 30: 1.0}), "air_temp") == [(6.5,)]
+
+
+def test_new_rain_leaves_earlier_events_as_they_are(spark, tmp_path):
+    job = RainEvents(spark, tmp_path)
+    feed(job, 0, "precip_increment", {1: 1.0, 95: 2.0})
+    assert tuples(feed(job, 1, "precip_increment", {97: 4.0}), "total_precip") == [(1,), (6,)]
+    written = spark.read.parquet(f"{job.events.path}/commit=000000002")
+    assert tuples(written, "total_precip", "withdrawn") == [(None, True), (6, False)]
