@@ -16,15 +16,32 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.times import DAY, is_zone, local_date, slot_of, wall_clock
+from stationlake.functions.times import DAY, is_zone, local_date, slot_of, utc_date, wall_clock
 from stationlake.operators.columns import column, compute_once, other_columns
-from stationlake.operators.joins import FEW_SALTS, each_between, lookup_join, prefilter
+from stationlake.operators.daily import unify_daily
+from stationlake.operators.dates import Stretch, widened, within
+from stationlake.operators.joins import (
+    FEW_SALTS,
+    MANY_SALTS,
+    balanced_join,
+    each_between,
+    fits_broadcast,
+    lookup_join,
+    prefilter,
+)
 from stationlake.operators.nesting import nest
-from stationlake.operators.requests import DEFAULT_ZONE, requested_ids, requested_periods, resolve
+from stationlake.operators.requests import (
+    DEFAULT_ZONE,
+    normalize_station_ids,
+    requested_ids,
+    requested_periods,
+    resolve,
+)
 from stationlake.operators.stations import common_zones
 from stationlake.operators.timeline import Cuts, with_running_totals
 from stationlake.operators.versions import along_timelines, latest
 from stationlake.schemas import (
+    DAY_KEY,
     LINE_ORDER,
     LINK_ATTRIBUTES,
     PROVENANCE,
@@ -32,7 +49,7 @@ from stationlake.schemas import (
     STATION_DAY_KEY,
     SYNOPTIC_ATTRIBUTES,
 )
-from stationlake.session import materialize
+from stationlake.session import materialize, run_together
 
 ANSWER_KEY = ("request_id", "station_id")
 
@@ -105,9 +122,12 @@ class Request:
 
 def attach_stations(rows: DataFrame, stations: DataFrame, spread_by: str) -> DataFrame:
     """Each row once per distinct attribute tuple of its station, or once with null attributes."""
+    return lookup_join(rows, _attributes(stations), ["station_id"], [spread_by], "left")
+
+
+def _attributes(stations: DataFrame) -> DataFrame:
     wanted = ("station_id", *SYNOPTIC_ATTRIBUTES, *LINK_ATTRIBUTES)
-    attributes = stations.select(*(name for name in wanted if name in stations.columns)).distinct()
-    return lookup_join(rows, attributes, ["station_id"], [spread_by], "left")
+    return stations.select(*(name for name in wanted if name in stations.columns)).distinct()
 
 
 def newest_first(rows: DataFrame, time: Column | str) -> DataFrame:
@@ -141,20 +161,46 @@ def lookup_days(
 
 def readings_in_periods(readings: DataFrame, periods: DataFrame) -> DataFrame:
     """Pair each period with its station's readings from ``start_time`` through ``end_time``."""
-    return _pair(*_binned(readings, periods))
+    return _Bins(periods).pair(readings)
 
 
-def _binned(readings: DataFrame, periods: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both tables by UTC day, the ``day_bin``. Days that nobody asks for go early if they can."""
-    bins = materialize(_day_bins(_with_spans(periods, readings)), "periods")
-    binned = readings.withColumn("day_bin", slot_of("date_time", DAY))
-    return prefilter(binned, bins.select("station_id", "day_bin")), bins
+class _Bins:
+    """Periods cut into UTC days or, if they are longer than one date bin, into date bins."""
+
+    def __init__(self, periods: DataFrame):
+        first, last = utc_date("start_time"), utc_date("end_time")
+        is_long = F.datediff(last, first) > _DAYS_PER_BIN
+        numbers = F.sequence(_time_bin(first, is_long), _time_bin(last, is_long), F.lit(2))
+        self.rows = materialize(periods.withColumn("time_bin", F.explode(numbers)), "periods")
+        self.stretches = _overall_stretch(self.rows, first, last)
+
+    def pair(self, readings: DataFrame) -> DataFrame:
+        """Join readings to their periods. Those that nobody asks for go before any shuffle."""
+        day = utc_date("date_time")
+        both = F.array(_time_bin(day, F.lit(False)), _time_bin(day, F.lit(True)))
+        binned = within(readings, "date_time", self.stretches).withColumn(
+            "time_bin", F.explode(both)
+        )
+        key = ["station_id", "time_bin"]
+        if not fits_broadcast(self.rows):
+            binned = prefilter(binned, self.rows.select(key))
+        pairs = balanced_join(binned, self.rows, key, ["date_time"], salts=MANY_SALTS)
+        return pairs.where("date_time BETWEEN start_time AND end_time")
+
 
+def _time_bin(day: Column, is_long: Column) -> Column:
+    """Even numbers stand for single days and odd ones for date bins."""
+    return F.when(is_long, 2 * _date_bin(day) + 1).otherwise(2 * F.unix_date(day))
 
-def _pair(binned: DataFrame, bins: DataFrame) -> DataFrame:
-    # A shuffle spreads a much-requested station by day, where a broadcast would leave it in a task.
-    pairs = binned.join(bins.hint("shuffle_hash"), ["station_id", "day_bin"])
-    return pairs.where("date_time BETWEEN start_time AND end_time")
+
+def _date_bin(day: Column | str) -> Column:
+    low, high = map(F.lit, _BINNED_DATES)
+    return F.floor(F.unix_date(F.least(F.greatest(day, low), high)) / _DAYS_PER_BIN)
+
+
+def _overall_stretch(periods: DataFrame, first: Column | str, last: Column | str) -> list[Stretch]:
+    start, end = periods.agg(F.unix_date(F.min(first)), F.unix_date(F.max(last))).first()
+    return [] if start is None else [(start, end)]
 
 
 def _with_spans(periods: DataFrame, readings: DataFrame) -> DataFrame:
@@ -174,35 +220,68 @@ def _day_bins(spanned: DataFrame) -> DataFrame:
 
 def days_in_periods(days: DataFrame, periods: DataFrame) -> DataFrame:
     """Pair each period with its station's days from ``min_date`` through ``max_date``."""
-    low, high = map(F.lit, _BINNED_DATES)
-    day, first, last = (
-        F.floor(F.unix_date(F.least(F.greatest(name, low), high)) / _DAYS_PER_BIN)
-        for name in ("obs_date", "min_date", "max_date")
-    )
+    day, first, last = map(_date_bin, ("obs_date", "min_date", "max_date"))
     # Spark's size estimate overlooks how many bins a request has, so it must not pick a broadcast.
     bins = periods.withColumn("date_bin", each_between(first, last)).hint("merge")
     pairs = days.withColumn("date_bin", day).join(bins, ["station_id", "date_bin"])
     return pairs.where(F.col("obs_date").between(F.col("min_date"), F.col("max_date")))
 
 
+def unify_requested(
+    periods: DataFrame,
+    reading_versions: DataFrame,
+    stations: DataFrame,
+    day_versions: DataFrame,
+    links: DataFrame,
+) -> DataFrame:
+    """Pair each period with its unified days, unifying no other stations and date bins."""
+    periods = materialize(periods, "periods")
+    dates = _overall_stretch(periods, "min_date", "max_date")
+    # No zone is a day off UTC, so a day's margin holds all readings of the local dates.
+    bins = each_between(_date_bin(F.date_sub("min_date", 1)), _date_bin(F.date_add("max_date", 1)))
+    wanted = periods.select("station_id", bins.alias("date_bin")).distinct()
+    wanted = materialize(wanted.join(links, "station_id", "left"), "wanted-bins")
+
+    def narrowed(rows: DataFrame, station: str, time: str, day: Column | str) -> DataFrame:
+        binned = within(rows, time, widened(dates, 1)).withColumn("date_bin", _date_bin(day))
+        return prefilter(binned, wanted.select(station, "date_bin")).drop("date_bin")
+
+    days = unify_daily(
+        narrowed(reading_versions, *READING_KEY, utc_date("date_time")),
+        prefilter(stations, wanted.select("station_id")),
+        narrowed(day_versions, *DAY_KEY, "obs_date"),
+        wanted.select(links.columns).where("ghcn_id IS NOT NULL").distinct(),
+    )
+    return days_in_periods(days, periods)
+
+
 def requested_readings(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """Every request with each stored reading it selects, and that reading's ``wall_clock``."""
-    readings = prefilter(readings, requested_ids(requests))
-    selected = readings_in_periods(readings, requested_periods(requests))
-    common = common_zones(requests, "tzone_out")
+    selected, common = run_together(
+        requests.sparkSession,
+        lambda: readings_in_periods(readings, requested_periods(requests)),
+        lambda: common_zones(requests, "tzone_out"),
+    )
     return selected.withColumn("wall_clock", wall_clock("date_time", F.col("zone_name"), common))
 
 
 def answer_subdaily(requests: DataFrame, readings: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per request and station, with the stored readings nested newest first."""
     selected = requested_readings(requests, readings)
-    return _nest_readings(selected, ANSWER_KEY, _measures(readings), stations)
+    return _nest_readings(selected, ANSWER_KEY, _measures(readings), stations, requests)
 
 
 def answer_daily(requests: DataFrame, days: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per request and station, with its unified days nested newest first."""
+    """One row per request and station, with its days of a unified record nested newest first."""
     selected = days_in_periods(days, requested_periods(requests, ignore_zone=True))
-    return _nest_days(selected, ANSWER_KEY, other_columns(days, STATION_DAY_KEY), stations)
+    return nest_daily(requests, selected, other_columns(days, STATION_DAY_KEY), stations)
+
+
+def nest_daily(
+    requests: DataFrame, selected: DataFrame, elements: Sequence[str], stations: DataFrame
+) -> DataFrame:
+    """Nest the days that are paired with the periods of some requests, newest first."""
+    return _nest_days(selected, ANSWER_KEY, elements, stations, requests)
 
 
 def answer_as_of(requests: DataFrame, reading_versions: DataFrame) -> DataFrame:
@@ -267,15 +346,15 @@ def _numbered_readings(
     versions: DataFrame, periods: DataFrame, clock: Column, keep: Column
 ) -> DataFrame:
     """Each period's current readings with ``wall_clock``; ``recency`` numbers those to keep."""
-    binned, bins = _binned(versions, periods)
+    bins = _Bins(periods)
 
     def numbered(readings: DataFrame, cuts: Cuts) -> DataFrame:
-        selected = compute_once(_pair(readings, bins), wall_clock=clock).where(keep)
+        selected = compute_once(bins.pair(readings), wall_clock=clock).where(keep)
         return with_running_totals(
             selected, ANSWER_KEY, "date_time", {"recency": F.lit(1)}, cuts, newest_first=True
         )
 
-    return along_timelines(binned, numbered)
+    return along_timelines(within(versions, "date_time", bins.stretches), numbered)
 
 
 def coverage(requests: DataFrame, readings: DataFrame) -> DataFrame:
@@ -329,21 +408,45 @@ def _measures(readings: DataFrame) -> list[str]:
     return other_columns(readings, (*READING_KEY, *PROVENANCE))
 
 
+def _describe(nested: DataFrame, stations: DataFrame, requests: DataFrame | None) -> DataFrame:
+    """Add the station attributes to nested answers, without moving the arrays again.
+
+    Attributes too large to broadcast are first dealt out to the keys that the arrays lie under.
+    """
+    attributes = _attributes(stations)
+    if fits_broadcast(attributes):
+        return nested.join(F.broadcast(attributes), "station_id", "left")
+    if requests is None:
+        return nested.join(attributes, "station_id", "left")
+    ids = F.explode(normalize_station_ids(F.col("station_ids"))).alias("station_id")
+    asked = requests.select("request_id", ids).distinct()
+    described = balanced_join(asked, attributes, "station_id", ["request_id"])
+    return nested.join(described, list(ANSWER_KEY), "left")
+
+
 def _nest_readings(
-    selected: DataFrame, keys: Sequence[str], measures: Sequence[str], stations: DataFrame
+    selected: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    stations: DataFrame,
+    requests: DataFrame | None = None,
 ) -> DataFrame:
     order = ["date_time", *(name for name in LINE_ORDER if name in selected.columns)]
     nested = nest(selected, keys, ["date_time", "wall_clock", *measures], order, descending=True)
-    return attach_stations(nested, stations, keys[0]).select(*keys, *SYNOPTIC_ATTRIBUTES, "obs")
+    return _describe(nested, stations, requests).select(*keys, *SYNOPTIC_ATTRIBUTES, "obs")
 
 
 def _nest_days(
-    selected: DataFrame, keys: Sequence[str], elements: Sequence[str], stations: DataFrame
+    selected: DataFrame,
+    keys: Sequence[str],
+    elements: Sequence[str],
+    stations: DataFrame,
+    requests: DataFrame | None = None,
 ) -> DataFrame:
     fields = ["obs_date", *elements]
     nested = nest(selected, keys, fields, ["obs_date"], descending=True)
     link = [name for name in LINK_ATTRIBUTES if name in stations.columns]
     # The link's attributes are repeated in every day only now, after the shuffle.
     obs = F.transform("obs", lambda day: F.struct(*(day[f].alias(f) for f in fields), *link))
-    answers = attach_stations(nested, stations, keys[0])
+    answers = _describe(nested, stations, requests)
     return answers.select(*keys, *SYNOPTIC_ATTRIBUTES, obs.alias("obs"))

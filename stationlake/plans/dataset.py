@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from stationlake.functions.measures import nan_to_null
-from stationlake.operators import crosswalk, daily
+from stationlake.operators import crosswalk, daily, fetch, requests
 from stationlake.operators.columns import union_by_name
 from stationlake.operators.stations import unified_stations
 from stationlake.operators.versions import current, current_parts, latest
@@ -82,6 +82,15 @@ class Dataset:
         readings, days = self.table("synoptic_weather"), self.table("ghcnd_weather")
         return daily.unify_daily(readings, self.synoptic_stations(), days, self.links())
 
+    def requested_days(self) -> DataFrame:
+        """Each request's periods with the unified days that they select."""
+        periods = requests.requested_periods(self.table("fetch_requests"), ignore_zone=True)
+        periods = periods.select(*fetch.ANSWER_KEY, "min_date", "max_date")
+        readings, days = self.table("synoptic_weather"), self.table("ghcnd_weather")
+        return fetch.unify_requested(
+            periods, readings, self.synoptic_stations(), days, self.links()
+        )
+
     def unified_stations(self) -> DataFrame:
         """The unified station table."""
         return unified_stations(self.synoptic_stations(), self.ghcnd_stations(), self.links())

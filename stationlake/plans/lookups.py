@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.operators import fetch, requests
 from stationlake.plans.dataset import Dataset
+from stationlake.schemas import DAILY_ELEMENTS
 
 
 def resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +30,8 @@ def fetch_subdaily_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request from the unified record, each station's days nested newest first."""
     data = Dataset(spark, data_dir)
-    days, stations = data.unified_days(), data.unified_stations()
-    return fetch.answer_daily(data.table("fetch_requests"), days, stations)
+    days, stations = data.requested_days(), data.unified_stations()
+    return fetch.nest_daily(data.table("fetch_requests"), days, DAILY_ELEMENTS, stations)
 
 
 def fetch_station_local_time(spark: SparkSession, data_dir: str) -> DataFrame:

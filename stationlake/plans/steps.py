@@ -221,9 +221,8 @@ def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each request with the unified days of its stations between its two dates."""
-    days = Dataset(spark, data_dir).unified_days()
-    periods = requests.requested_periods(_requests(spark, data_dir), ignore_zone=True)
-    return fetch.days_in_periods(days, periods).select("request_id", *days.columns)
+    days = Dataset(spark, data_dir).requested_days()
+    return days.select("request_id", "station_id", "obs_date", *DAILY_ELEMENTS)
 
 
 def attach_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,3 +149,34 @@ def test_intermediate_tables_go_to_the_folder_that_the_cluster_names(spark, awkw
     months = climate.copied_months(session, awkward_dir)
     assert tuples(months.select("group_size").distinct()) == [(3,)]
     assert all(str(tmp_path) in file for file in months.inputFiles())
+
+
+def test_a_join_of_like_sizes_spreads_only_the_busy_key(cluster):
+    readings = lopsided_readings(cluster)
+    names = readings.selectExpr("station_id", "lower(station_id) AS name").distinct()
+    joined = joins.balanced_join(readings, names, "station_id", ["date_time"])
+    assert joined.where("name = lower(station_id)").count() == ROWS
+    assert largest_task(joined) < ROWS / 6 and "TOWER" in plan_of(joined)
+
+
+def test_keys_too_many_to_broadcast_still_filter_at_the_scan(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "20000")
+    rows, wanted = spark.range(100_000), spark.range(0, 100_000, 20)
+    kept = joins.prefilter(rows, wanted)
+    assert wanted.subtract(kept).isEmpty() and kept.count() < 8000
+
+
+def test_a_subdaily_lookup_scans_once_and_moves_no_finished_array(cluster, awkward_dir):
+    plan = plan_of(lookups.fetch_subdaily(cluster, awkward_dir))
+    [scan] = [line for line in plan.splitlines() if "synoptic_weather.parquet" in line]
+    assert "GreaterThanOrEqual(date_time" in scan
+    assert plan.index("collect_list") < plan.index("Exchange")
+
+
+def test_a_daily_lookup_narrows_both_feeds_before_their_first_shuffle(spark, awkward_dir, setting):
+    setting("spark.sql.maxMetadataStringLength", "5000")
+    plan = plan_of(lookups.fetch_daily(spark, awkward_dir))
+    for feed in ("synoptic_weather.parquet", "ghcnd_weather.parquet"):
+        above, below = plan.split(feed)
+        assert "LeftSemi" in above.rsplit("Exchange", 1)[1]
+        assert "GreaterThanOrEqual(" in below.splitlines()[0]
