@@ -57,14 +57,16 @@ def close_pairs(
     radius_km: float,
     per: Sequence[str] = (),
     crowd: int = CROWD,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Few pairs within the radius, among which are each origin's ``needed`` nearest targets.
 
-    With ``per``, that holds for each value that the targets have in those columns.
+    With ``per``, that holds for each value that the targets have in those columns. With
+    ``within``, columns of both tables, only points that agree in them meet.
     """
-    grid = _Grid(2 * (radius_km + _METRE))
+    grid = _Grid(2 * (radius_km + _METRE), within)
     # Of targets at one point only the first few can ever be chosen.
-    at_one_point = Window.partitionBy("latitude", "longitude", *per).orderBy("target")
+    at_one_point = Window.partitionBy("latitude", "longitude", *per, *within).orderBy("target")
     targets = materialize(
         _in_space(targets)
         .withColumn("place", F.row_number().over(at_one_point))
@@ -80,7 +82,7 @@ def close_pairs(
     if depth:
         searches = _descend(searches, members, per, depth, needed, radius_km, crowd)
         cube_key += per
-    members = members.drop("level", "parent", *_AXES)
+    members = members.drop("level", "parent", *_AXES, *within)
     pairs = lookup_join(searches.drop(*_AXES), members, cube_key, ["origin"], salts=FEW_SALTS)
     distance = great_circle_km("latitude", "longitude", "target_latitude", "target_longitude")
     return pairs.drop("cube").where(distance <= radius_km).withColumn("distance_km", distance)
@@ -96,9 +98,10 @@ def station_neighbors(stations: DataFrame, key: str, count: int, radius_km: floa
 
 
 class _Grid:
-    """Cubes of ``side_km`` at level 0, and their parts at the levels below."""
+    """Cubes of ``side_km`` at level 0, and their parts below, apart for each ``within``."""
 
-    def __init__(self, side_km: float):
+    def __init__(self, side_km: float, within: Sequence[str] = ()):
+        self.within = within
         self.side_km = side_km
         self.finest_level = max(0, math.ceil(math.log(side_km / _METRE, _SPLIT)))
 
@@ -108,7 +111,8 @@ class _Grid:
             low, high = (F.floor((F.col(axis) + way * reach_km) / self.side_km) for way in (-1, 1))
             points = points.withColumn(f"cube_{axis}", each_between(low, high))
         indices = [f"cube_{axis}" for axis in _AXES]
-        return points.withColumn("cube", F.concat_ws(" ", F.lit(0), *indices)).drop(*indices)
+        cube = F.concat_ws(" ", F.lit(0), *indices, *self.within)
+        return points.withColumn("cube", cube).drop(*indices)
 
     def memberships(self, points: DataFrame, depth: int) -> DataFrame:
         """Each point with its ``cube`` and that cube's ``parent`` at every level to ``depth``."""
@@ -120,7 +124,7 @@ class _Grid:
     def _cube(self, level: Column) -> Column:
         # Scaling by a power of two is exact, so a part never sticks out of its parent.
         indices = (F.floor(F.col(axis) / self.side_km * F.pow(_SPLIT, level)) for axis in _AXES)
-        return F.concat_ws(" ", level, *indices)
+        return F.concat_ws(" ", level, *indices, *self.within)
 
 
 def _in_space(points: DataFrame) -> DataFrame:

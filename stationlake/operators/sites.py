@@ -1,8 +1,9 @@
-"""Finding the ids of both feeds that stand for one physical site."""
+"""Finding the ids that stand for one physical site, and splicing their records."""
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from stationlake.functions.geo import cartesian_km, has_position
 from stationlake.operators.columns import union_by_name
 from stationlake.operators.crosswalk import complete_pairs
-from stationlake.operators.joins import FEW_SALTS, lookup_join
+from stationlake.operators.joins import FEW_SALTS, balanced_join, lookup_join
 from stationlake.operators.nearest import close_pairs
+from stationlake.schemas import DAILY_ELEMENTS
 from stationlake.session import materialize
 
 
@@ -46,11 +48,54 @@ def same_site_groups(
     )
 
 
+def thread_records(days: DataFrame, stations: DataFrame, within_km: float = 1.0) -> DataFrame:
+    """Splice the current days of stations that chains of closeness connect into one record each.
+
+    A site's stations rank by their last day, the latest first, and the first lends its id as
+    ``site_id``. Each value is that of the best-ranked station that has one, named in ``*_from``.
+    """
+    last_days = days.groupBy("ghcn_id").agg(F.max(F.unix_date("obs_date")).alias("last_day"))
+    nodes = last_days.join(stations.select("ghcn_id", "latitude", "longitude"), "ghcn_id", "left")
+    members = close_groups(nodes.withColumn("node", F.col("ghcn_id")), within_km)
+    rank = F.struct((-F.col("last_day")).alias("age"), "ghcn_id")
+    sites = members.groupBy("component").agg(F.min(rank)["ghcn_id"].alias("site_id"))
+    ranked = balanced_join(members, sites, "component", ["ghcn_id"])
+    ranked = materialize(ranked.select("ghcn_id", "site_id", "last_day"), "site-ranks")
+    best = (
+        F.min(F.when(F.col(name).isNotNull(), F.struct(rank.alias("rank"), name))).alias(name)
+        for name in DAILY_ELEMENTS
+    )
+    spliced = days.join(ranked, "ghcn_id").groupBy("site_id", "obs_date")
+    return spliced.agg(F.count("*").cast("int").alias("station_count"), *best).select(
+        "site_id",
+        "obs_date",
+        "station_count",
+        *(F.col(name)[name].alias(name) for name in DAILY_ELEMENTS),
+        *(F.col(name)["rank"]["ghcn_id"].alias(f"{name}_from") for name in DAILY_ELEMENTS),
+    )
+
+
+def close_groups(nodes: DataFrame, within_km: float, occasions: Column | None = None) -> DataFrame:
+    """Add to each ``node`` the ``component`` that chains of closeness put it in.
+
+    :param occasions: An array for each node. If given, only nodes that share an element are close.
+    """
+    nodes = materialize(nodes, "nodes")
+    if occasions is None:
+        edges = _closeness(nodes, within_km)
+    else:
+        edges = _closeness(
+            nodes.withColumn("occasion", F.explode(occasions)), within_km, ["occasion"]
+        )
+    members = nodes.join(connected_components(edges), "node", "left")
+    return materialize(members.withColumn("component", F.coalesce("component", "node")), "members")
+
+
 def _label(feed: str, id_column: str) -> Column:
     return F.concat(F.lit(f"{feed}:"), id_column)
 
 
-def _closeness(nodes: DataFrame, within_km: float) -> DataFrame:
+def _closeness(nodes: DataFrame, within_km: float, within: Sequence[str] = ()) -> DataFrame:
     """Few edges that connect exactly what all pairs within ``within_km`` would.
 
     Space is cut into patches so small that everything in one is close, and a patch is tied together
@@ -59,7 +104,8 @@ def _closeness(nodes: DataFrame, within_km: float) -> DataFrame:
     """
     side_km = within_km / 2
     corner = (F.floor(axis / side_km) for axis in cartesian_km("latitude", "longitude"))
-    placed = nodes.where(has_position()).withColumn("patch", F.concat_ws(" ", *corner))
+    patch = F.concat_ws(" ", *corner, *within).alias("patch")
+    placed = nodes.where(has_position()).select("node", "latitude", "longitude", *within, patch)
     hubs = placed.groupBy("patch").agg(F.min("node").alias("other"))
     members = lookup_join(placed, hubs, ["patch"], ["node"], salts=FEW_SALTS).drop("patch")
     touching = close_pairs(
@@ -68,6 +114,7 @@ def _closeness(nodes: DataFrame, within_km: float) -> DataFrame:
         needed=1,
         radius_km=within_km,
         per=["other"],
+        within=within,
     )
     return members.select("node", "other").union(touching.select("hub", "other"))
 

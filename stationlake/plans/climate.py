@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.operators import climate, completeness, extremes, neighbors, quality, versions
+from stationlake.operators import (
+    climate,
+    completeness,
+    extremes,
+    neighbors,
+    quality,
+    sites,
+    storms,
+    versions,
+)
 from stationlake.plans.dataset import Dataset
 
 
@@ -74,3 +83,15 @@ def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 def annual_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the yearly indices of cold, heat, heavy rain and drought for each station."""
     return extremes.annual_indices(Dataset(spark, data_dir).days())
+
+
+def regional_storms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rain storms by joining the heavy days of nearby stations in space and time."""
+    data = Dataset(spark, data_dir)
+    return storms.regional_storms(data.days(), data.ghcnd_stations())
+
+
+def thread_site_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splice the stations that followed one another at a place into one sourced record."""
+    data = Dataset(spark, data_dir)
+    return sites.thread_records(data.days(), data.ghcnd_stations())

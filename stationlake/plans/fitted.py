@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.models import (
     breakpoints,
     climate_zones,
+    drought,
     forecasts,
     kriging,
     regional,
@@ -52,6 +53,17 @@ def rain_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return return_levels.rain_return_levels(Dataset(spark, data_dir).days())
 
 
+def drought_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate each station's last 1, 3 and 12 months of rain against its own climate and season."""
+    return drought.precipitation_index(Dataset(spark, data_dir).days())
+
+
+def soil_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow evaporation demand, soil moisture, runoff and unmet demand through each record."""
+    data = Dataset(spark, data_dir)
+    return drought.water_balance(data.days(), data.ghcnd_stations())
+
+
 def approx_similar_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each daily station the five with the most similar temperature climate."""
     days = Dataset(spark, data_dir).days()
@@ -87,7 +99,7 @@ def predict_wet_day(
 
 
 def sensor_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each station day for a stuck, drifting or misplaced thermometer."""
+    """Score each station day for a dead, stuck, drifting or misplaced thermometer."""
     data = Dataset(spark, data_dir)
     return sensor_faults.fault_scores(data.readings(), data.synoptic_stations())
 

@@ -3,27 +3,56 @@
 from __future__ import annotations
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.jobs import build, maintain, reports
+from stationlake.functions.units import Conversion, Mappings
+from stationlake.jobs import build, extend, maintain, reports
 from stationlake.operators import daily, deliveries
 from stationlake.operators.columns import union_by_name
+from stationlake.operators.joins import lookup_join
+from stationlake.operators.numbering import numbered
 from stationlake.plans.dataset import Dataset
 from stationlake.schemas import (
     CORE_ELEMENTS,
     DAILY_ELEMENTS,
     DAY_KEY,
+    FILE_ORDER,
+    LINK_ATTRIBUTES,
     READING_KEY,
     READING_MEASURES,
     STATION_DAY_KEY,
     SYNOPTIC_ATTRIBUTES,
 )
+from stationlake.session import run_together
 from stationlake.sources import audit, ghcnd, synoptic
-from stationlake.sources.raw_folder import list_files, read_data_files
+from stationlake.sources.filesystem import Folder
+from stationlake.sources.raw_folder import list_files, read_data_files, read_listed_files, unpack
+from stationlake.store import Store
 
 LAST_REFRESH = datetime.datetime(2025, 1, 1, tzinfo=datetime.timezone.utc)
+FIRST_BUILD = datetime.datetime(2025, 1, 17, tzinfo=datetime.timezone.utc)
+
+# One name for each measure however the files call it, and SI units.
+HARMONIZED = Mappings(
+    names={
+        "air_temp": "temperature",
+        "air_temp_set_1": "temperature",
+        "precip_increment": "precipitation",
+        "precip_set_1": "precipitation",
+    },
+    units={
+        "Celsius": Conversion("Kelvin", plus=273.15),
+        "Fahrenheit": Conversion("Kelvin", plus=459.67, times=5 / 9),
+        "Inches": Conversion("Millimeters", times=25.4),
+        "Miles/hour": Conversion("m/s", times=0.44704),
+        "Hectopascals": Conversion("Pascals", times=100),
+    },
+)
+
+_FEED_TABLES = ("synoptic_weather", "synoptic_meta", "ghcnd_weather", "ghcnd_meta")
 
 
 def ingest_synoptic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +66,34 @@ def ingest_ghcnd(spark: SparkSession, data_dir: str) -> DataFrame:
     return ghcnd.nested(Dataset(spark, data_dir).raw_files("ghcnd"))
 
 
+def ingest_file_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a list of all delivered files, whatever their names, and trace each row to its file."""
+    data = Dataset(spark, data_dir)
+    store = data.new_store("synoptic", "ghcnd")
+
+    def load(feed: str) -> DataFrame:
+        path = F.concat(F.lit(Folder(spark, f"{store.root}/raw/{feed}").uri + "/"), "file_name")
+        listed = numbered(
+            data.table(f"{feed}_files").select(*FILE_ORDER), FILE_ORDER, "list_position"
+        )
+        files = read_listed_files(spark, listed.select(*FILE_ORDER, path.alias("path")))
+        rows = synoptic.readings(files) if feed == "synoptic" else ghcnd.standard_lines(files)
+        rows = lookup_join(rows, listed.drop("received_at"), ["file_name"], ["line_number"], "left")
+        source_id = "station_id" if feed == "synoptic" else "ghcn_id"
+        return rows.withColumn("feed", F.lit(feed)).withColumnRenamed(source_id, "source_id")
+
+    rows = union_by_name(*run_together(spark, partial(load, "synoptic"), partial(load, "ghcnd")))
+    origin = ("feed", "file_name", "line_number", "list_position", "source_id")
+    return rows.select(*origin, "date_time", *READING_MEASURES, "obs_date", *DAILY_ELEMENTS)
+
+
+def harmonize_synoptic_units(
+    spark: SparkSession, data_dir: str, mappings: Mappings = HARMONIZED
+) -> DataFrame:
+    """Load every number of the sub-daily files under a common name and unit."""
+    return synoptic.measures_long(Dataset(spark, data_dir).raw_files("synoptic"), mappings)
+
+
 def ghcnd_elements_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpivot the daily files to one row per value, keeping all elements and their flags."""
     return ghcnd.elements_long(Dataset(spark, data_dir).raw_files("ghcnd"))
@@ -57,7 +114,7 @@ def list_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_raw_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the daily stations that the crosswalk wants and that are still to be downloaded."""
     data = Dataset(spark, data_dir)
-    listing = list_files(spark, data.new_store("ghcnd").raw_ghcnd)
+    listing = list_files(spark, data.new_store("ghcnd").raw_ghcnd, recursive=False)
     return audit.missing_stations(data.table("crosswalk"), listing)
 
 
@@ -99,6 +156,62 @@ def establish_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.establish(data.new_store("synoptic", "ghcnd"), data.table("crosswalk"))
 
 
+def extend_stores(
+    spark: SparkSession, data_dir: str, built_at: datetime.datetime = FIRST_BUILD
+) -> DataFrame:
+    """Build the feed stores, extend them thrice with a compaction between, and count each run."""
+    data = Dataset(spark, data_dir)
+    store, received = data.new_store(), F.col("received_at")
+    extended_at = built_at + datetime.timedelta(hours=48)
+    due = F.when(received < built_at, 1).when(received < extended_at, 2).otherwise(3)
+
+    def stored_rows(run: int, sign: int) -> list[DataFrame]:
+        tables = Store(spark, store.root).tables()
+        return [
+            tables[name].read().select(
+                F.lit(run).alias("run_number"),
+                F.lit(name).alias("table_name"),
+                F.col("ghcn_id" if name.startswith("ghcnd") else "station_id").alias("source_id"),
+                F.lit(sign).alias("sign"),
+            )
+            for name in _FEED_TABLES
+        ]
+
+    def deliver(run: int, feed: str) -> None:
+        unpack(data.table(f"{feed}_files").where(due == run), f"{store.root}/raw/{feed}")
+
+    rows = []
+    for run in (1, 2, 3, 4):
+        run_together(spark, *(partial(deliver, run, feed) for feed in daily.FEEDS))
+        if run == 3:
+            maintain.compact_readings(store.synoptic_weather.read(), store.synoptic_weather)
+        if run == 1:
+            run_together(
+                spark, partial(build.build_synoptic, store), partial(build.build_ghcnd, store)
+            )
+        else:
+            rows += stored_rows(run, sign=-1)
+            extend.extend_stores(store)
+        rows += stored_rows(run, sign=1)
+    runs = union_by_name(*rows).groupBy("run_number", "table_name", "source_id")
+    return runs.agg(
+        F.count_if(F.col("sign") > 0).alias("row_count"), F.sum("sign").alias("rows_added")
+    )
+
+
+def update_unified_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the delivered files through both feed stores into both unified tables."""
+    data = Dataset(spark, data_dir)
+    store, crosswalk = data.new_store("synoptic", "ghcnd"), data.table("crosswalk")
+    tables = store.tables()
+    run_together(spark, *(partial(tables[name].write, data.table(name)) for name in _FEED_TABLES))
+    build.unify_stores(store, crosswalk)
+    folders = {"synoptic": store.raw_synoptic, "ghcnd": store.raw_ghcnd}
+    maintain.apply_delivery(store, crosswalk, folders)
+    rows = store.unified_meta.read().join(store.unified_daily_weather.read(), "station_id", "left")
+    return rows.select(*STATION_DAY_KEY, *CORE_ELEMENTS, *SYNOPTIC_ATTRIBUTES, *LINK_ATTRIBUTES)
+
+
 def preview_daily_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the days that the delivered daily files would add, change and drop per station."""
     data = Dataset(spark, data_dir)

@@ -4,9 +4,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
+import stationlake
+from stationlake.operators.daily import daily_rollup
+from stationlake.plans import loading
 from stationlake.sources import audit, ghcnd, raw_folder, synoptic
-from tests.support import at, day, put_file, records, table, tuples
+from tests import harbor
+from tests.support import at, day, put_file, records, table, tuples, write_dataset
 
 
 def test_an_archive_comes_back_from_a_folder_unchanged(spark, tmp_path):
@@ -109,3 +114,57 @@ def test_preambles_are_read_as_text_under_the_feeds_keys(raw_store):
     assert tuples(hill, *synoptic.PREAMBLE_KEYS) == [
         ("HILL", "Hillside, North", "32.9", "-117.0", "13.0", "CA", "America/Los_Angeles")
     ]
+
+
+def test_several_tasks_share_the_listing_of_one_folder(spark, tmp_path):
+    names = {f"{number}.csv" for number in range(200)} | {"_hidden.csv", ".csv"}
+    for name in names:
+        put_file(tmp_path, name, "")
+    listing = raw_folder.list_files(spark, str(tmp_path), recursive=False)
+    found = tuples(listing.withColumn("task", F.spark_partition_id()), "file_name", "task")
+    assert [name for name, _ in found] == sorted(names)
+    assert len({task for _, task in found}) >= min(2, spark.sparkContext.defaultParallelism)
+
+
+def test_a_list_of_paths_is_loaded_as_listed(spark, tmp_path):
+    put_file(tmp_path, "old/_mesa [1].bak", harbor.SYNOPTIC["MESA.csv"])
+    put_file(tmp_path, "ridge.txt", harbor.GHCND["XA0004.csv"])
+    mesa = str(tmp_path / "old/_mesa [1].bak")
+    nested = records(stationlake.ingest_synoptic(spark, [mesa, mesa]))
+    assert [(row["file_name"], len(row["obs"])) for row in nested] == [(mesa, 1)] * 2
+    [ridge] = records(stationlake.ingest_ghcnd(spark, [tmp_path / "ridge.txt"] * 2))
+    assert [row["precip"] for row in ridge["obs"]] == [1.2, 1.2]
+    with pytest.raises(FileNotFoundError, match="gone.csv"):
+        stationlake.ingest_ghcnd(spark, [mesa, tmp_path / "gone.csv"])
+
+
+def test_listed_files_are_numbered_by_arrival_then_name(spark, tmp_path):
+    text = harbor.GHCND["XA0004.csv"]
+    files = [
+        {"file_name": "b.csv.tmp", "file_text": text},
+        {"file_name": "a.csv", "file_text": ""},
+        {"file_name": "old/z.csv", "file_text": text, "received_at": at("2020-01-01")},
+    ]
+    subdaily = [{"file_name": "m.CSV", "file_text": harbor.SYNOPTIC["MESA.csv"]}]
+    rows = loading.ingest_file_list(
+        spark, write_dataset(tmp_path, ghcnd_files=files, synoptic_files=subdaily)
+    )
+    assert tuples(rows, *rows.columns[:5], "air_temp", "precip") == [
+        ("ghcnd", "b.csv.tmp", 2, 3, "XA0004", None, 1.2),
+        ("ghcnd", "old/z.csv", 2, 1, "XA0004", None, 1.2),
+        ("synoptic", "m.CSV", 10, 1, "MESA", 29.0, None),
+    ]
+
+
+def test_other_names_and_units_are_mapped_on_request(raw_store):
+    lines = "Site,Date_Time,temp_f,rain\n,,Fahrenheit,Inches\nCOVE,2024-08-01T20:00:00Z,86,0.5\n"
+    put_file(raw_store.raw_synoptic, "COVE.csv", harbor.preamble("COVE", "Cove", 1, 2) + lines)
+    names = {"Site": "Station_ID", "temp_f": "air_temp", "rain": "precip_increment"}
+    mappings = stationlake.Mappings(names, stationlake.TO_METRIC)
+    store = stationlake.Store(raw_store.spark, raw_store.root, mappings)
+    readings = stationlake.build_synoptic(store).where("station_id IN ('COVE', 'MESA')")
+    stations, shown = store.synoptic_meta.read(), ("station_id", "tmax", "precip")
+    assert tuples(daily_rollup(readings, stations), *shown) == [("COVE", 30, 12.7), ("MESA", 29, 0)]
+    foreign = readings.drop("air_temp").withColumn("temp_f", F.lit(50.0))
+    rolled = daily_rollup(foreign, stations, mappings, {"temp_f": "Fahrenheit"})
+    assert tuples(rolled, "tmax") == [(10,), (10,)]
