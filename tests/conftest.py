@@ -42,7 +42,9 @@ def spark_at_scale(spark):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    """The folder that holds the sample datasets."""
+    """The folder that holds the sample datasets. Without it, tests that need them are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -12,13 +12,14 @@ QUERIES = named_queries()
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def runs(request, spark, spark_at_scale, data_root, awkward_dir, tmp_path_factory):
+def runs(request, spark, spark_at_scale, awkward_dir, tmp_path_factory):
     """A dataset and the selected queries' runs on it, made side by side to save time."""
-    session, folder = {
-        "sample": (spark, data_root / "sf0.001"),
-        "awkward": (spark_at_scale, awkward_dir),
-        "empty": (spark, write_dataset(tmp_path_factory.mktemp("empty"))),
-    }[request.param]
+    if request.param == "sample":
+        session, folder = spark, request.getfixturevalue("data_root") / "sf0.001"
+    elif request.param == "awkward":
+        session, folder = spark_at_scale, awkward_dir
+    else:
+        session, folder = spark, write_dataset(tmp_path_factory.mktemp("empty"))
 
     def run(name):
         result = QUERIES[name](session, str(folder))
