@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.llm.tokens import pieces
-from stationlake.operators.joins import fits_broadcast
+from stationlake.operators.joins import fits_broadcast, split_by_bloom
 
 MAX_CLASSES = 1000
 
-# A Bloom filter has a 64-bit cell for every few keys, and never takes more than 64 MB.
-_KEYS_PER_CELL = 6
-_MAX_CELLS = 1 << 22
+# A Bloom filter never takes more than 64 MB.
+_MAX_BLOOM_CELLS = 1 << 22
 
 
 def named(name: str) -> Column:
@@ -94,18 +93,9 @@ def sparse_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    cells = min(_MAX_CELLS, lookup.count() // _KEYS_PER_CELL + 1)
-    cell = F.pmod(F.xxhash64(keys[0]), F.lit(cells))
-    first, second, third = (F.expr(f"shiftleft(1L, hash({keys[0]}, {n}) & 63)") for n in range(3))
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    bloom = lookup.groupBy(cell.alias("bloom_cell")).agg(F.bit_or(bits).alias("bloom_bits"))
-    marked = rows.join(F.broadcast(bloom), cell == F.col("bloom_cell"), "left")
-    may_match = F.col("bloom_bits").bitwiseAND(bits).eqNullSafe(bits)
-    joined = marked.where(may_match).select(rows.columns).join(lookup, list(keys), how)
-    if how == "inner":
-        return joined
-    others = marked.where(~may_match).select(rows.columns)
-    return joined.unionByName(others, allowMissingColumns=True)
+    candidates, others = split_by_bloom(rows, lookup.select(keys[0]), _MAX_BLOOM_CELLS)
+    joined = candidates.join(lookup, list(keys), how)
+    return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
 
 
 def without_ids(rows: DataFrame, id_column: str, unwanted: DataFrame) -> DataFrame:

@@ -14,10 +14,8 @@ import io
 import itertools
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -32,7 +30,7 @@ from stationlake.llm.warc_format import (
 )
 from stationlake.operators.joins import balanced_join
 from stationlake.session import materialize
-from stationlake.sources.filesystem import Folder
+from stationlake.sources.filesystem import Folder, arrow_location
 
 MANIFEST = "manifest"
 
@@ -221,7 +219,7 @@ def _encode_capture(capture: dict, archive: str, level: int) -> bytes:
 
 def _write_file(members: Iterator[bytes], folder: str, file_bytes: int, level: int) -> dict:
     """Write records to a new file until it is full, and describe it."""
-    files, path = _open_folder(folder)
+    files, path = arrow_location(folder)
     files.create_dir(path)
     identity = uuid.uuid4()
     name = f"{identity.hex}.warc.gz"
@@ -242,7 +240,7 @@ def _write_file(members: Iterator[bytes], folder: str, file_bytes: int, level: i
 
 
 def _read_file(folder: str, name: str) -> Iterator[dict]:
-    files, path = _open_folder(folder)
+    files, path = arrow_location(folder)
     with io.BufferedReader(files.open_input_stream(f"{path}/{name}"), 1 << 20) as stream:
         for fields, block in decode_records(stream):
             if (kind := fields.get("warc-type")) not in ("response", "revisit"):
@@ -276,11 +274,6 @@ def _page_id(fields: dict[str, str]) -> int | None:
     return int.from_bytes(hashlib.sha1(fields.get("warc-record-id", "").encode()).digest()[:8]) >> 1
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a Hadoop URI, which is not percent-encoded."""
-    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 def _list_files(spark: SparkSession, uri: str) -> DataFrame:
     if Folder(spark, f"{uri}/{MANIFEST}").exists():
         return spark.read.schema(from_arrow_schema(_FILES)).parquet(f"{uri}/{MANIFEST}")
