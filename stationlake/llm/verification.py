@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm.components import components, union_find
+from stationlake.llm.frames import sparse_join
 from stationlake.operators.joins import balanced_join, each_between
 from stationlake.session import materialize
 
@@ -42,8 +43,10 @@ def confirmed_links(
         members, crowded.withColumn("crowded", F.lit(True)), "bucket", ["node"], "left"
     )
     in_crowds = marked.where("crowded").drop("crowded")
-    by_rare_shingle, staying = _split_by_rarity(in_crowds, sets, threshold, crowd)
-    spokes = materialize(_hub_links(staying, sets, threshold, block_load), "hub-links")
+    wanted = materialize(in_crowds.select("node").distinct(), "crowd-members")
+    crowd_sets = materialize(sparse_join(sets, wanted, ["node"], "inner"), "crowd-sets")
+    by_rare_shingle, staying = _split_by_rarity(in_crowds, crowd_sets, threshold, crowd)
+    spokes = materialize(_hub_links(staying, crowd_sets, threshold, block_load), "hub-links")
     rest = marked.where("crowded IS NULL").drop("crowded")
     rest = rest.unionByName(by_rare_shingle).unionByName(staying)
     grouped = rest.join(components(spokes), "node", "left")
@@ -61,9 +64,7 @@ def _split_by_rarity(
     the threshold, even against the smallest set in the bucket.
     """
     part, whole = threshold.as_integer_ratio()
-    shingles = sets.join(members.select("node").distinct(), "node").select(
-        "node", F.explode("shingles").alias("bucket")
-    )
+    shingles = sets.select("node", F.explode("shingles").alias("bucket"))
     counts = shingles.groupBy("bucket").count().where(F.col("count") <= crowd)
     rare = balanced_join(shingles, materialize(counts, "rare-shingles"), "bucket", ["node"])
     shared = F.when(F.col("count") > 1, F.struct("count", "bucket"))
