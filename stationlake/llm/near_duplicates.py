@@ -63,7 +63,8 @@ def near_duplicate_groups(
     wanted = nodes.select("node", "id", "digest").join(members.select("node").distinct(), "node")
     sets = _full_sets(texts, materialize(wanted, "candidates"), shingle_words)
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    roots = components(confirmed_links(members, sets, exact, crowd, block_load))
+    links = materialize(confirmed_links(members, sets, exact, crowd, block_load), "links")
+    roots = components(links)
 
     grouped = balanced_join(signed.where(is_linkable), _least_ids(nodes, roots), "digest", ["id"])
     alone = signed.where(~is_linkable).withColumn("component_id", F.col("id"))
