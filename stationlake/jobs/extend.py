@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationlake.operators.columns import union_by_name
 from stationlake.operators.versions import current
-from stationlake.schemas import DAY_KEY
+from stationlake.schemas import DAY_KEY, FILE_ORDER
 from stationlake.session import materialize, run_together
 from stationlake.sources import ghcnd, raw_folder, synoptic
 from stationlake.sources.table import Table
@@ -40,7 +40,7 @@ def add_synoptic_files(store: Store, names: DataFrame) -> None:
     extras, _ = run_together(
         store.spark,
         partial(synoptic.extra_measures, files, store.mappings),
-        partial(_add_unseen, store.synoptic_meta, synoptic.stations(files), ["file_name"]),
+        partial(_add_unseen, store.synoptic_meta, synoptic.stations(files), FILE_ORDER),
     )
     store.synoptic_weather.append(synoptic.readings(files, extras, store.mappings), files=fresh)
 
