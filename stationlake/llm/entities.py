@@ -57,9 +57,19 @@ WORD_END = r"(?![\p{LC}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]{1,4}+"
 
+# The published prefixes of common access keys, each with the shape of the rest.
+ACCESS_KEYS = {
+    "A[KS]IA": "[A-Z0-9]{16}",
+    "AIza": r"[\w\-]{35}",
+    "gh[oprsu]_": "[A-Za-z0-9]{30,}+",
+    "[rs]k_(?:live|test)_": "[A-Za-z0-9]{16,}+",
+    "xox[abprs]-": r"\d[A-Za-z0-9\-]{15,}+",
+}
+
 # Identifiers that their own shape gives away, in the order in which they are tried.
 IDENTIFIERS = {
     "email": r"[\p{LC}\p{N}][\p{LC}\p{N}._%+\-]{0,127}+@(?:[\p{L}\p{N}\-]++\.){1,8}\p{LC}{2,24}",
+    "access_key": "|".join(prefix + rest for prefix, rest in ACCESS_KEYS.items()),
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "ipv6": rf"{_HEX}:(?:(?:{_HEX}:){{6}}|(?:{_HEX}:){{1,5}}:(?:{_HEX}:){{0,4}}){_HEX}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z]{4})?(?: ?\d{4}){2,7}(?: ?\d{1,3})?",

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stationlake.llm.entities import ENDINGS, LETTERS, NAMES
+from stationlake.llm.entities import ACCESS_KEYS, ENDINGS, LETTERS, NAMES
 
 _DIGITS = "0123456789"
 _NUMBERS = ["card", "ssn", "phone", "iban"]
@@ -39,6 +39,7 @@ def propose(kind: Column, value: Column, attempt: Column, seed: Column, key: str
     return (
         F.when(kind.isin(list(ENDINGS)), _name(kind, value, seed, width))
         .when(kind == "email", _email(value, seed, width, key))
+        .when(kind == "access_key", _access_key(value, seed))
         .when(kind == "ipv4", _ipv4(value, seed, width))
         .when(kind == "card", _card(value, seed))
         .when(kind == "iban", _iban(value, seed))
@@ -108,6 +109,13 @@ def _email(value: Column, seed: Column, width: Column, key: str) -> Column:
     return F.concat(mailbox, F.lit("@"), host, F.lit(".example."), top)
 
 
+def _access_key(value: Column, seed: Column) -> Column:
+    """The same prefix, which names the issuer, and new characters after it."""
+    prefix = F.regexp_extract(value, f"^(?i:{'|'.join(ACCESS_KEYS)})", 0)
+    rest = F.substr(value, F.length(prefix) + 1)
+    return F.concat(prefix, _scramble(rest, seed, _letter_classes()))
+
+
 def _ipv4(value: Column, seed: Column, width: Column) -> Column:
     """Octets with as many digits as before; after collisions, any octets."""
 

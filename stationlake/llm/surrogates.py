@@ -1,8 +1,9 @@
 """Replacing personal data by keyed, realistic surrogates, in Spark expressions only.
 
-E-mail and IP addresses, phone, card, bank account and social security numbers, secrets and people's
-names are found by the patterns in :mod:`entities`. Across the whole table, mentions of one entity
-get one surrogate, different entities get different ones, and none is a value found in the table.
+E-mail and IP addresses, phone, card, bank account and social security numbers, access keys, secrets
+and people's names are found by the patterns in :mod:`entities`. Across the whole table, mentions of
+one entity get one surrogate, different entities get different ones, and none is a value found in
+the table.
 """
 
 from __future__ import annotations

@@ -19,6 +19,8 @@ TEXTS = {
     "iban": "DE89 3704 0044 0532 0130 00",
     "addresses": "192.0.2.17 2001:db8:85a3::8a2e:370:7334",
     "others": 'SSN 078-05-1120, api_key = "0123456789abcdef0123"',
+    "keys": f"Use AKIA{'MADEUP12' * 2}, AKIA{'MADEUPXY' * 2} or ghp_{'MadeUp123' * 4}.",
+    "key again": f"AKIA{'MADEUP12' * 2}!!",
     "people": "Mary Smith met John Smith. Ms. Smith thanked John and Mary.",
     "elsewhere": "Mary Smith has jo.doe7@mail.example.org",
     "titled": "Mrs. Xanthe O'Neil-Brown",
@@ -89,6 +91,13 @@ def test_numbers_keep_their_layout_and_check_digits(new):
     assert ssn not in TEXTS["others"] and secret not in TEXTS["others"]
 
 
+def test_access_keys_keep_only_their_prefix_and_shape(new):
+    pattern = r"Use (AKIA[A-Z\d]{16}), (AKIA[A-Z]{16}) or (ghp_(?:[A-Za-z]{6}\d{3}){4})\."
+    keys = re.fullmatch(pattern, new["keys"]).groups()
+    assert len(set(keys)) == 3 and "madeup" not in new["keys"].lower()
+    assert new["key again"] == f"{keys[0]}!!"
+
+
 def test_names_keep_gender_script_and_coreference(new):
     pattern = r"(\w+) (\w+) met (\w+) \2\. Ms\. \2 thanked \3 and \1\."
     her, surname, him = re.fullmatch(pattern, new["people"]).groups()
