@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from stationlake.llm.chat_template import marked_turns
 from stationlake.llm.frames import named, null_safe_key, text_of
 from stationlake.operators.joins import balanced_join
+from stationlake.operators.numbering import numbered
 from stationlake.session import materialize
 
 Messages = Sequence[tuple[str, str]]
@@ -54,18 +55,20 @@ def format_conversations(
     ties go by role, then text, and repeated rows are repeated turns. Rows without an id form one
     conversation. Other columns are not read.
 
-    :param turns_per_part: A longer conversation is cut, by ranges of its turn numbers, into rows of
-        about this many turns that are rendered apart and numbered in ``part``.
+    :param turns_per_part: A longer conversation is cut into ``n_parts`` rows of at most this many
+        consecutive turns, which are rendered apart and numbered from 0 in ``part``.
     """
-    rows = turns.select(
-        named(id_column).alias("id"),
+    if turns_per_part < 1:
+        raise ValueError("A part needs room for a turn.")
+    message = F.struct(
+        named(order_column).isNull().alias("is_unnumbered"),
         named(order_column).alias("turn"),
         text_of(role_column).alias("role"),
         text_of(text_column).alias("text"),
     )
-    message = F.struct(F.col("turn").isNull().alias("is_unnumbered"), "turn", "role", "text")
-    grouped = _with_parts(rows, turns_per_part).groupBy("id", "part")
-    grouped = grouped.agg(F.sort_array(F.collect_list(message)).alias("messages"))
+    rows = turns.select(named(id_column).alias("id"), message.alias("message"))
+    grouped = _with_parts(rows, turns_per_part).groupBy("id", "part", "n_parts")
+    grouped = grouped.agg(F.sort_array(F.collect_list("message")).alias("messages"))
 
     def render(conversations: pa.Array) -> pa.Array:
         listed = ([(m["role"], m["text"]) for m in each.as_py()] for each in conversations)
@@ -73,7 +76,7 @@ def format_conversations(
 
     rendered = F.arrow_udf(render, from_arrow_type(_RENDERED))("messages")
     fields = (rendered[field.name].alias(field.name) for field in _RENDERED)
-    return grouped.select(F.col("id").alias(id_column), "part", *fields)
+    return grouped.select(F.col("id").alias(id_column), "part", "n_parts", *fields)
 
 
 def locate_turns(template: Template, messages: Messages, loss_roles: Collection[str]) -> dict:
@@ -120,16 +123,24 @@ def _shared_start(one: str, other: str) -> int:
 
 
 def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Number each turn's ``part``. Unnumbered turns of a long conversation fill further parts."""
-    turn = F.col("turn").cast("double")
-    rows = rows.withColumn("conversation", null_safe_key(F.col("id")))
-    long = rows.groupBy("conversation").agg(
-        F.min(turn).alias("first"),
-        F.max(turn).alias("last"),
-        F.ceil(F.count("*") / turns_per_part).alias("parts"),
-    )
-    long = materialize(long.where("parts > 1"), "long-conversations")
-    ranged = F.floor((turn - F.col("first")) * F.col("parts") / F.expr("last - first + 1"))
-    hashed = F.col("parts") + F.pmod(F.xxhash64("role", "text"), "parts")
-    joined = balanced_join(rows, long, "conversation", ["turn"], "left")
-    return joined.withColumn("part", F.coalesce(ranged, hashed, F.lit(0)))
+    """Give each turn its ``part`` and the ``n_parts`` of its conversation.
+
+    The turns of long conversations are ranked by a sort over all tasks, so neither ties nor gaps in
+    their numbers can overfill a part.
+    """
+    in_one_part = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    keyed = rows.withColumn("conversation", null_safe_key(F.col("id")))
+    parts = F.ceil(F.count("*") / turns_per_part).alias("n_parts")
+    long = keyed.groupBy("conversation").agg(parts).where("n_parts > 1")
+    long = materialize(long, "long-conversations")
+    if long.isEmpty():
+        return rows.withColumns(in_one_part)
+    marked = balanced_join(keyed, long, "conversation", ["message"], "left")
+    short = marked.where("n_parts IS NULL").select(*rows.columns).withColumns(in_one_part)
+    # Their origin lets the sort spread even the copies of one turn.
+    cut = marked.where("n_parts IS NOT NULL").withColumn("origin", F.spark_partition_id())
+    ranked = numbered(cut, ["conversation", "message", "origin"], "rank")
+    firsts = ranked.groupBy("conversation").agg(F.min("rank").alias("first"))
+    ranked = balanced_join(ranked, materialize(firsts, "first-turns"), "conversation", ["rank"])
+    part = F.floor((F.col("rank") - F.col("first")) / turns_per_part)
+    return short.unionByName(ranked.select(*rows.columns, part.alias("part"), "n_parts"))

@@ -88,5 +88,20 @@ def test_a_long_conversation_is_cut_into_parts_and_loses_no_turn(spark_at_scale)
     assert [turn for part in parts for turn in part] == [row[2:] for row in rows]
 
 
+def test_ties_gaps_and_copies_do_not_overfill_a_part(spark):
+    tied = [(1, 0, "user", f"{number:02d}") for number in range(25)]
+    gapped = [(2, turn, "user", str(turn)) for turn in [*range(19), 10**15, None]]
+    copies = [(None, 0, "user", "again")] * 11
+    turns = spark.createDataFrame([*gapped, *copies, *tied][::-1], SCHEMA)
+    result = records(format_conversations(turns, turns_per_part=10).orderBy("conv_id", "part"))
+    assert [(row["part"], row["n_parts"], len(row["spans"])) for row in result] == [
+        *[(0, 2, 10), (1, 2, 1)],
+        *[(0, 3, 10), (1, 3, 10), (2, 3, 5)],
+        *[(0, 3, 10), (1, 3, 10), (2, 3, 1)],
+    ]
+    read = [turn for row in result for turn in read_turns(row["formatted"])]
+    assert read == [row[2:] for row in [*copies, *tied, *gapped]]
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert format_conversations(spark.createDataFrame([], SCHEMA)).isEmpty()
