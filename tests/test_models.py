@@ -1,5 +1,7 @@
 """Fitted and approximate results against brute force, held-out data or planted faults."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -229,6 +231,18 @@ def test_there_are_no_more_zones_than_distinct_climates(spark):
     assert tuples(zones) == [("A", 10, 0, 1, 2), ("B", 5, 0, 1, 1), ("C", 10, 0, 1, 2)]
 
 
+def test_zones_that_no_start_fills_are_an_error(spark, monkeypatch):
+    rows = [
+        {"ghcn_id": station, "obs_date": date, "tmin": 0.0, "tmax": high, "precip": 1.0}
+        for station, high in {"A": 20.0, "B": 10.0}.items()
+        for date in days_from("2020-01-01", 366)[::20]
+    ]
+    lopsided = SimpleNamespace(summary=SimpleNamespace(clusterSizes=[2, 0]))
+    monkeypatch.setattr(climate_zones.KMeans, "fit", lambda self, points: lopsided)
+    with pytest.raises(ValueError, match="filled 2 zones"):
+        climate_zones.climate_zones(table(spark, "ghcnd_weather", rows))
+
+
 def test_the_forecast_high_beats_yesterdays(spark, sample_dir):
     days = frame(fitted.forecast_next_day_tmax(spark, sample_dir))
     errors = days[["predicted_tmax", "previous_tmax"]].sub(days.actual_tmax, axis=0).abs().mean()

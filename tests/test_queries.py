@@ -1,14 +1,18 @@
 """Every ready-made query on a sample network, on a network of edge cases and on empty tables."""
 
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from stationlake.plans.catalog import named_queries
 from stationlake.plans.sql import stated_queries
 from tests.support import assert_same_rows, expected, plan_of, write_dataset
 
 QUERIES = named_queries()
+LAYOUTS = tomllib.loads(Path(__file__).with_name("result_layouts.toml").read_text())
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -23,25 +27,33 @@ def runs(request, spark, spark_at_scale, awkward_dir, tmp_path_factory):
 
     def run(name):
         result = QUERIES[name](session, str(folder))
-        return plan_of(result), result.toArrow()
+        return plan_of(result), result.schema, result.toArrow()
 
     tests = request.session.items
     selected = (test.callspec.params for test in tests if "runs" in test.fixturenames)
     names = [params["name"] for params in selected if params["runs"] == request.param]
     with ThreadPoolExecutor(4) as pool:
-        yield folder, {name: pool.submit(run, name) for name in names}
+        yield folder, {name: pool.submit(run, name) for name in dict.fromkeys(names)}
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(name, runs):
     folder, started = runs
-    plan, rows = started[name].result()
+    plan, _, rows = started[name].result()
     for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert step not in plan
     if name in stated_queries():
         assert_same_rows(rows, expected(name, folder))
 
 
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_columns_types_and_key(name, runs):
+    _, schema, rows = runs[1][name].result()
+    assert schema.simpleString() == StructType.fromDDL(LAYOUTS[name]["columns"]).simpleString()
+    if key := LAYOUTS[name].get("key", "").replace(",", " ").split():
+        assert rows.group_by(key).aggregate([]).num_rows == rows.num_rows
+
+
 @pytest.mark.parametrize(
     ("name", "stated", "columns"),
     [
