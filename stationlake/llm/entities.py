@@ -86,7 +86,12 @@ SECRET = (
     r"(?=[A-Za-z_+/\-]*+\d)[\w+/\-]++"
 )
 
-IDENTIFIER = f"{WORD_START}(?:{'|'.join([*IDENTIFIERS.values(), SECRET])}){WORD_END}"
+# No identifier starts at or within a plain word, and ruling that out first saves trying each kind.
+_OFF_PLAIN_WORDS = "(?<![a-z])(?![a-z]*+[ ,])"
+
+IDENTIFIER = (
+    f"{_OFF_PLAIN_WORDS}{WORD_START}(?:{'|'.join([*IDENTIFIERS.values(), SECRET])}){WORD_END}"
+)
 
 NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,3}"
 
@@ -109,3 +114,17 @@ PERSON = (
     rf"((?:{given_names('female', 'male')} (?={NAME_WORD})){{1,3}}{NAME_WORD}"
     rf"|{NAME_WORD}(?: {NAME_WORD})?){WORD_END}"
 )
+
+# Every identifier has one of these in or before it. A new kind of identifier needs its own.
+_TRACES = {
+    "email": "@",
+    "access_key": r"[A_\d][\w\-]{15}",
+    "ipv4": r"\d\.\d{1,3}\.\d",
+    "ipv6": f":{_HEX}:",
+    "number": r"\d[ .\-]?\d{4}|\+\d",
+    "secret": r"""[=:] {0,3}["']?[\w+/\-]{16}|Bearer """,
+}
+
+# Matches every text that has an identifier or a person, and few others. It opens with a plain class
+# of characters, which the matcher scans for several times as fast, and looks closer only at those.
+TRACE = rf"[0-9@:=+_\p{{Lu}}гκ](?<=(?={'|'.join([*_TRACES.values(), PERSON])}).)"

@@ -40,9 +40,7 @@ def replace_personal_data(
         raise ValueError("Surrogates need a key.")
     rows = packed(docs)
     text = F.col("row")[text_column]
-    has_any = F.coalesce(
-        text.rlike(entities.IDENTIFIER) | text.rlike(entities.PERSON), F.lit(False)
-    )
+    has_any = has_personal_data(text)
     found = materialize(_cut_at_mentions(rows.where(has_any), text_column), "personal-data")
     mentions = materialize(_mentions(found), "mentions")
     table = assign_surrogates(mentions.select("kind", "value"), key)
@@ -65,6 +63,12 @@ def replace_personal_data(
     return finished(rows.where(~has_any), text, F.lit(0)).union(changed)
 
 
+def has_personal_data(text: Column) -> Column:
+    """Whether a text has an identifier or a person; false for null. Most need one quick scan."""
+    is_confirmed = text.rlike(entities.IDENTIFIER) | text.rlike(entities.PERSON)
+    return F.when(text.rlike(entities.TRACE), is_confirmed).otherwise(False)
+
+
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     """Give each distinct ``(kind, value)`` a ``surrogate`` that nothing else has or is.
 
@@ -103,7 +107,8 @@ def _proposals(waiting: DataFrame, key: str, first: int, last: int) -> DataFrame
 def _cut_at_mentions(rows: DataFrame, text_column: str) -> DataFrame:
     """Each text as its ``mentions`` and the ``gaps`` around them, with its people's genders."""
     text = F.col("row")[text_column]
-    people = F.array_join(F.regexp_extract_all(text, F.lit(entities.PERSON), 1), " ")
+    named_people = F.array_join(F.regexp_extract_all(text, F.lit(entities.PERSON), 1), " ")
+    rows, people = rows.withColumn("people", named_people), F.col("people")
     # Reverse order puts a double-barrelled name before its first half.
     names = F.array_join(F.sort_array(F.array_distinct(F.split(people, " ")), asc=False), "|")
     pattern = F.concat(
@@ -114,7 +119,8 @@ def _cut_at_mentions(rows: DataFrame, text_column: str) -> DataFrame:
 
     def addressed_as(gender: str) -> Column:
         given = f"{entities.titles(gender)}({entities.NAME_WORD}) {entities.NAME_WORD}"
-        return F.array_distinct(F.regexp_extract_all(text, F.lit(given), 1)).alias(gender)
+        searched = F.when(people != "", text).otherwise("")
+        return F.array_distinct(F.regexp_extract_all(searched, F.lit(given), 1)).alias(gender)
 
     return rows.withColumn("pattern", pattern).select(
         F.monotonically_increasing_id().alias("doc"),

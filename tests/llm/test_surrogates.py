@@ -1,11 +1,13 @@
 """All people, addresses, numbers and secrets here are made up for the tests."""
 
 import ipaddress
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from stationlake.llm.entities import ENDINGS, NAMES
+from stationlake.llm.entities import ENDINGS, IDENTIFIERS, NAMES, PERSON, SECRET, TRACE
 from stationlake.llm.surrogates import assign_surrogates, replace_personal_data
 from tests.llm.corpus import keeps_clashes, prose, texts_table, with_clashes
 from tests.support import plan_of, records, tuples
@@ -129,5 +131,32 @@ def test_the_key_decides_the_surrogates(spark_at_scale, new):
     assert tuples(replace_personal_data(docs, "another"), "text") != [(new["card"],)]
 
 
+def test_the_quick_scan_lets_every_kind_of_mention_through(spark):
+    mentions = [
+        *(text for name, text in TEXTS.items() if text and name != "long"),
+        *("é@é.fr", "0.0.0.0", "ab:cd::ef", "GB29NWBK60161331", "3782 822463 10005"),
+        *("(212)555-0142", "+3 3 1 2 3 4 5 6", "078-05-1120", "госпожа Орлова", "κυρία Νίκου"),
+        *("ASIA" + "Z" * 16, "AIza" + "-" * 35, "ghs_" + "z" * 30, "sk_test_" + "z" * 16),
+        *("xoxb-1" + "z-" * 8, f"Bearer {'z/' * 8}1", f"token:   '{'z+' * 8}z1'"),
+    ]
+    rng = random.Random(0)
+
+    def damaged(text):
+        start = rng.randrange(len(text))
+        return text[:start] + rng.choice(["", *" .-:_+9aZ𝐀"]) + text[start + rng.randrange(3) :]
+
+    texts = mentions + [damaged(text) for text in mentions * 200]
+    patterns = {**IDENTIFIERS, "secret": SECRET, "person": PERSON, "trace": TRACE}
+    matches = [F.col("text").rlike(pattern).alias(name) for name, pattern in patterns.items()]
+    found = records(texts_table(spark, texts).select(*matches))
+    assert all(any(row[name] for row in found) for name in patterns)
+    assert all(row["trace"] for row in found if any(row.values()))
+
+
+def test_the_quick_scan_passes_over_everyday_numbers(spark):
+    docs = texts_table(spark, ["Note: in 2024, 15 of 1,200 Ants ran 3.5 m by 12:30.", LONG])
+    assert docs.where(F.col("text").rlike(TRACE)).isEmpty()
+
+
 def test_an_empty_table_stays_empty(spark):
     assert replace_personal_data(texts_table(spark, []), KEY).isEmpty()
