@@ -1,4 +1,8 @@
-"""From raw documents to a training mixture, in five stages that each store what they keep."""
+"""From raw documents to a training mixture, in five stages that each store what they keep.
+
+The stages that run Python on executors lower the session's Arrow batch size if it is unset, so that
+what they keep outside the heap leaves room for the later stages.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.llm.decontamination import drop_contaminated
+from stationlake.llm.frames import use_small_batches
 from stationlake.llm.language import keep_identified, train_language_model
 from stationlake.llm.mixing import mix_sources
 from stationlake.llm.near_duplicates import drop_near_duplicates
@@ -20,6 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null, empty and letterless texts go. A null ``lang`` only keeps a row out of the training; if no
     row has one, no language is known and nothing is kept. Rows that stay are unchanged.
     """
+    use_small_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -28,11 +34,13 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows without words or without an id stay, and rows that repeat an id stay or go together.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the benchmark. Null and empty texts stay."""
+    use_small_batches(spark)
     return drop_contaminated(docs, benchmark_items(spark, sf_dir))
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationlake.llm.tokens import pieces
+from stationlake.llm.tokens import PIECE_BYTES, pieces
 from stationlake.operators.joins import fits_broadcast, split_by_bloom
 
 MAX_CLASSES = 1000
@@ -16,6 +16,18 @@ MAX_CLASSES = 1000
 # A Bloom filter never takes more than 64 MB.
 _MAX_BLOOM_CELLS = 1 << 22
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have a session send rows to Python 4 MB at a time, unless it has set a size of its own.
+
+    A task holds a batch several times over outside the heap, and Spark's default is 64 MB. The
+    kernels take less at a time anyway. The setting is read when a job runs, so it stays in place.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, 4 * PIECE_BYTES)
+
 
 def named(name: str) -> Column:
     """The column of exactly this name, even if the name has dots in it."""

@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from stationlake.llm import tokens
-from stationlake.llm.frames import sparse_join, training_sample
+from stationlake.llm.frames import BATCH_BYTES, sparse_join, training_sample, use_small_batches
 from tests.support import tuples
 
 TEXTS = st.lists(st.none() | st.text("aB é\t\n\x0b\x1c\xa0,9Ж—", max_size=20), max_size=6)
@@ -40,6 +40,19 @@ def test_pieces_cover_a_batch_in_order():
     assert [row for cut in cuts for row in range(cut.start, cut.stop)] == list(range(5))
 
 
+@pytest.mark.parametrize(("chosen", "most_rows"), [(None, 5), ("32m", 20)])
+def test_small_batches_lose_no_row_and_yield_to_a_chosen_size(spark, chosen, most_rows):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(BATCH_BYTES, chosen)
+    use_small_batches(session)
+    texts = session.range(0, 20, 1, 1).selectExpr("repeat('x', 1000000) AS text")
+    sizes = texts.mapInArrow(
+        lambda batches: (pa.record_batch({"rows": [len(batch)]}) for batch in batches), "rows long"
+    )
+    assert tuples(sizes.selectExpr("max(rows)", "sum(rows)")) == [(most_rows, 20)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_filtered_join_equals_a_plain_one(spark_at_scale, how):
     rows = spark_at_scale.range(3000).selectExpr("nullif(id % 1500, 7) AS id", "id AS serial")
