@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stationlake.operators import daily
 from stationlake.operators.columns import union_by_name
 from stationlake.operators.joins import fan_out
-from stationlake.operators.versions import latest
+from stationlake.operators.skew import spread
+from stationlake.operators.versions import current, latest
 from stationlake.schemas import CORE_ELEMENTS, DAY_KEY, STATION_DAY_KEY
 from stationlake.sources.table import KeyedTable
 from stationlake.streaming.job import Journal, StreamJob
@@ -57,13 +58,17 @@ class UnifiedDaily(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_reading = F.col("date_time").isNotNull()
         readings = daily.with_local_date(batch.where(is_reading), self.stations)
-        days = latest(batch.where(~is_reading), DAY_KEY, *CORE_ELEMENTS, "received_at")
+        days = current(batch.where(~is_reading), DAY_KEY)
+        days = days.select(*DAY_KEY, *CORE_ELEMENTS, "received_at")
         linked = fan_out(days, self.links, "ghcn_id", "obs_date").drop("ghcn_id")
         arrivals = union_by_name(readings.select(*_ROLLUP_INPUT), linked)
         versions = self.journal.record(arrivals, batch_id)
+        # Shuffled by the key of the merge, the days are resolved and joined in the same tasks.
+        filed_days = versions.where(~is_reading)
+        filed_days = spread(filed_days, STATION_DAY_KEY, filed_days.count())
         merged = daily.merge_daily(
-            daily.summarize_days(latest(versions.where(is_reading), _READING_KEY)),
-            latest(versions.where(~is_reading), STATION_DAY_KEY, *CORE_ELEMENTS),
+            daily.summarize_days(current(versions.where(is_reading), _READING_KEY)),
+            latest(filed_days, STATION_DAY_KEY, *CORE_ELEMENTS),
         )
         uses_rollup = F.array_contains(F.array(*daily.SOURCE_COLUMNS), "synoptic")
         provisional = uses_rollup.eqNullSafe(True).alias("provisional")

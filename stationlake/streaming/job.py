@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationlake.operators.dates import stretches_of
 from stationlake.operators.joins import FEW_SALTS, lookup_join
 from stationlake.schemas import STATION_DAY_KEY
+from stationlake.session import sortable_splits
 from stationlake.sources.table import Table
 
 
@@ -47,7 +48,9 @@ class StreamJob(ABC):
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process whatever has arrived since the last run and return the :meth:`result`."""
-        self.start(source).awaitTermination()
+        # A backlog comes in large batches, whose scans are planned before any table sorts them.
+        with sortable_splits(source.sparkSession):
+            self.start(source).awaitTermination()
         if not any(table.exists() for table in self.tables()):
             self.process(self.spark.createDataFrame([], source.schema), batch_id=-1)
         return self.result()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stationlake import Store
 from stationlake.jobs import maintain
 from stationlake.operators import deliveries, skew
+from stationlake.plans import live
 from stationlake.session import sortable_splits
 from tests.support import day, put_file, tuples
 
@@ -123,3 +124,8 @@ def test_split_sizes_are_restored_by_the_last_write_to_end(spark):
         first.__exit__(None, None, None)
         assert session.conf.get(name) == str(8 << 20)
     assert session.conf.getAll == before
+
+
+def test_a_backlog_of_both_feeds_is_unified_in_small_tasks(cramped, network):
+    work = work_of_query(cramped, live.stream_unify_daily, network)
+    assert 0 < work.largest_task < 3 * TASK_ROWS
