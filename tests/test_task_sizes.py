@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationlake import Store
 from stationlake.jobs import maintain
 from stationlake.operators import deliveries, skew
-from stationlake.plans import live
+from stationlake.plans import live, loading
 from stationlake.session import sortable_splits
 from tests.support import day, put_file, tuples
 
@@ -52,6 +52,11 @@ def network(spark, tmp_path_factory) -> str:
             station_id, "'Z' || id % 50 state_code", "'UTC' local_timezone", received_at
         ),
         "ghcnd_meta": stations.selectExpr(ghcn_id, *place, received_at),
+        "synoptic_files": spark.range(1).selectExpr(
+            "'S1.csv' file_name",
+            r"'Station_ID,Date_Time,air_temp\nunits\nS1,1970-01-01T00:00:00Z,5' file_text",
+            received_at,
+        ),
         "crosswalk": stations.selectExpr(station_id, ghcn_id),
         "fetch_requests": spark.range(3).selectExpr(
             "id request_id", "array('S' || id) station_ids", "array('1970-01-01') date_range"
@@ -129,3 +134,8 @@ def test_split_sizes_are_restored_by_the_last_write_to_end(spark):
 def test_a_backlog_of_both_feeds_is_unified_in_small_tasks(cramped, network):
     work = work_of_query(cramped, live.stream_unify_daily, network)
     assert 0 < work.largest_task < 3 * TASK_ROWS
+
+
+def test_delivered_readings_are_merged_in_small_tasks(cramped, network):
+    work = work_of_query(cramped, loading.upsert_synoptic_readings, network)
+    assert 0 < work.largest_task < 3 * TASK_ROWS
