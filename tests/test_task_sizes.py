@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationlake import Store
 from stationlake.jobs import maintain
 from stationlake.operators import deliveries, skew
-from stationlake.plans import live, loading
+from stationlake.plans import climate, live, loading
 from stationlake.session import sortable_splits
 from tests.support import day, put_file, tuples
 
@@ -139,3 +139,8 @@ def test_a_backlog_of_both_feeds_is_unified_in_small_tasks(cramped, network):
 def test_delivered_readings_are_merged_in_small_tasks(cramped, network):
     work = work_of_query(cramped, loading.upsert_synoptic_readings, network)
     assert 0 < work.largest_task < 3 * TASK_ROWS
+
+
+def test_records_are_found_in_small_tasks(cramped, network):
+    work = work_of_query(cramped, climate.record_breaking_days, network)
+    assert 0 < work.largest_task < 3 * TASK_ROWS
