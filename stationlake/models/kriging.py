@@ -24,6 +24,12 @@ _MIN_PAIRS = 10
 _CELL_KM = 10
 _AXES = ("x", "y", "z")
 
+# Neighbouring nodes draw on much the same cells, so a tile of them shares one copy of the highs.
+_TILE_DEGREES = 2
+_NODES_PER_TILE = 16
+_NODE = ("grid_lat", "grid_lon")
+_TILE = ("tile_lat", "tile_lon", "tile_part")
+
 
 @dataclass(frozen=True)
 class SpatialModel:
@@ -78,20 +84,20 @@ def kriged_highs(
     # A station may lie a cell's diagonal nearer to a node than the mean position of its cell does.
     reach_km = radius_km + _CELL_KM * math.sqrt(3)
     nodes = _grid_nodes(placed, spacing_degrees, radius_km) if nodes is None else nodes
-    support = materialize(_support(nodes, cells, reach_km), "support")
+    support = materialize(_in_tiles(_support(nodes, cells, reach_km)), "support")
 
     located = lookup_join(highs, placed, ["ghcn_id"], ["month_start"])
     warming = -model.lapse_rate * F.coalesce("height", F.lit(0.0))
     sea_level = F.array(*(F.avg(F.col("tmax")[day] + warming) for day in range(31)))
     cell_highs = located.groupBy("cell", "month_start").agg(sea_level.alias("tmax"))
-    node = ("grid_lat", "grid_lon")
-    offered = fan_out(cell_highs, support.select(*node, "cell", "place"), "cell", "month_start")
+    takers = support.select(*_TILE, "cell").distinct()
+    offered = fan_out(cell_highs, materialize(takers, "tile-cells"), "cell", "month_start")
     return (
-        offered.select(*node, "place", F.unix_date("month_start").alias("month"), "tmax")
-        .groupBy(*node)
-        .cogroup(support.toDF(*support.columns).groupBy(*node))
+        offered.select(*_TILE, "cell", F.unix_date("month_start").alias("month"), "tmax")
+        .groupBy(*_TILE)
+        .cogroup(support.groupBy(*_TILE))
         .applyInPandas(
-            lambda months, around: _krige(model, months, around, station_count),
+            lambda months, tile: _krige_tile(model, months, tile, station_count),
             "grid_lat double, grid_lon double, obs_date int, elevation double, station_count int, "
             "tmax double, standard_error double",
         )
@@ -164,6 +170,13 @@ def _support(nodes: DataFrame, cells: DataFrame, reach_km: float) -> DataFrame:
     )
 
 
+def _in_tiles(support: DataFrame) -> DataFrame:
+    """Add each node's tile: a square of the map, or a part of one that has many nodes."""
+    square = {name: F.floor(F.col(axis) / _TILE_DEGREES) for name, axis in zip(_TILE, _NODE)}
+    number = F.dense_rank().over(Window.partitionBy(*square).orderBy(*_NODE))
+    return support.withColumns(square).withColumn("tile_part", F.ceil(number / _NODES_PER_TILE))
+
+
 def _fit(highs: DataFrame, sites: DataFrame, count: int, radius_km: float) -> SpatialModel:
     """Fit the model to same-day differences between neighbours, summed into distance bins."""
     origins = sites.toDF("origin", "latitude", "longitude", "elevation")
@@ -211,6 +224,17 @@ def _fit_bins(bins: pd.DataFrame, radius_km: float) -> SpatialModel:
     return SpatialModel(lapse, *min(candidates)[1:], is_fitted=True)
 
 
+def _krige_tile(
+    model: SpatialModel, months: pd.DataFrame, tile: pd.DataFrame, count: int
+) -> pd.DataFrame:
+    """All days of a tile's nodes, each from the months of the cells within its own reach."""
+    estimates = (
+        _krige(model, months.merge(around[["cell", "place"]], on="cell"), around, count)
+        for _, around in tile.groupby(list(_NODE))
+    )
+    return pd.concat(estimates, ignore_index=True)
+
+
 def _krige(
     model: SpatialModel, months: pd.DataFrame, around: pd.DataFrame, count: int
 ) -> pd.DataFrame:

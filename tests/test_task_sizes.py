@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationlake import Store
 from stationlake.jobs import maintain
+from stationlake.models import kriging
 from stationlake.operators import deliveries, skew
 from stationlake.plans import climate, live, loading
 from stationlake.session import sortable_splits
@@ -144,3 +145,16 @@ def test_delivered_readings_are_merged_in_small_tasks(cramped, network):
 def test_records_are_found_in_small_tasks(cramped, network):
     work = work_of_query(cramped, climate.record_breaking_days, network)
     assert 0 < work.largest_task < 3 * TASK_ROWS
+
+
+def test_neighbouring_grid_nodes_share_one_copy_of_the_highs(cramped):
+    months = 240
+    days = cramped.range(months).selectExpr(
+        "'G1' ghcn_id", "add_months(DATE'2000-01-01', int(id)) obs_date", "20D tmax"
+    )
+    site = cramped.sql("SELECT 'G1' ghcn_id, 45.1D latitude, 7.1D longitude, 0D elevation")
+    rows = []
+    work = work_of(cramped, lambda: rows.extend(kriging.kriged_highs(days, site).collect()))
+    assert len(rows) == months * len({(row.grid_lat, row.grid_lon) for row in rows})
+    assert {round(row.tmax, 9) for row in rows} == {20}
+    assert work.shuffled_rows < len(rows) / 2
