@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.times import HOUR, SECOND, elapsed, slot_of, utc_date
 from stationlake.operators.columns import other_columns, union_by_name
-from stationlake.operators.versions import latest
+from stationlake.operators.versions import current
 from stationlake.schemas import READING_KEY, STATION_DAY_KEY
 from stationlake.session import materialize, run_together
 from stationlake.sources.table import KeyedTable, Table
@@ -42,7 +42,7 @@ class LatestConditions(StreamJob):
         dated = batch.select(
             *READING_KEY, utc_date("date_time").alias("obs_date"), *_CONDITIONS, "received_at"
         )
-        readings = latest(self.journal.record(dated, batch_id), [*STATION_DAY_KEY, "date_time"])
+        readings = current(self.journal.record(dated, batch_id), [*STATION_DAY_KEY, "date_time"])
         taken_at = {
             time: F.when(F.col(measure).isNotNull(), F.col("date_time"))
             for measure, time in _CONDITIONS.items()

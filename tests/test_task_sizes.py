@@ -158,3 +158,8 @@ def test_neighbouring_grid_nodes_share_one_copy_of_the_highs(cramped):
     assert len(rows) == months * len({(row.grid_lat, row.grid_lon) for row in rows})
     assert {round(row.tmax, 9) for row in rows} == {20}
     assert work.shuffled_rows < len(rows) / 2
+
+
+def test_latest_conditions_are_found_in_small_tasks(cramped, network):
+    work = work_of_query(cramped, live.stream_latest_conditions, network)
+    assert 0 < work.largest_task < 3 * TASK_ROWS
