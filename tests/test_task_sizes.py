@@ -163,3 +163,8 @@ def test_neighbouring_grid_nodes_share_one_copy_of_the_highs(cramped):
 def test_latest_conditions_are_found_in_small_tasks(cramped, network):
     work = work_of_query(cramped, live.stream_latest_conditions, network)
     assert 0 < work.largest_task < 3 * TASK_ROWS
+
+
+def test_heat_waves_are_found_in_small_tasks(cramped, network):
+    work = work_of_query(cramped, climate.heat_waves, network)
+    assert 0 < work.largest_task < 3 * TASK_ROWS
