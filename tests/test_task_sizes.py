@@ -9,7 +9,7 @@ from stationlake import Store
 from stationlake.jobs import maintain
 from stationlake.models import kriging
 from stationlake.operators import deliveries, skew
-from stationlake.plans import climate, live, loading
+from stationlake.plans import climate, live, loading, subdaily
 from stationlake.session import sortable_splits
 from tests.support import day, put_file, tuples
 
@@ -168,3 +168,8 @@ def test_latest_conditions_are_found_in_small_tasks(cramped, network):
 def test_heat_waves_are_found_in_small_tasks(cramped, network):
     work = work_of_query(cramped, climate.heat_waves, network)
     assert 0 < work.largest_task < 3 * TASK_ROWS
+
+
+def test_temperatures_are_interpolated_in_small_tasks(cramped, network):
+    work = work_of_query(cramped, subdaily.hourly_interpolation, network)
+    assert 0 < work.largest_task < 3 * TASK_ROWS
