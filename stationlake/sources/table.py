@@ -218,11 +218,14 @@ class Table:
             return rows
         keys, order = list(commits[first].keys), [*commits[first].order, "commit"]
         rank = F.rank().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+        # The calendar limits a station's days, so they can stay together for later joins.
+        by_station = self._is_daily(rows) and set(keys) == set(self.series)
 
         def winners(rivals: DataFrame) -> DataFrame:
-            return rivals.withColumn("commit_rank", rank).where(
-                "commit_rank = 1"
-            ).drop("commit_rank")
+            # Left to itself, Spark would first sort within the scan, whose tasks can be very large.
+            dealt = rivals.repartition(*(self.series[:1] if by_station else keys))
+            ranked = dealt.withColumn("commit_rank", rank)
+            return ranked.where("commit_rank = 1").drop("commit_rank")
 
         changed = self._scan(commits[first:]).select(*keys)
         is_small = not commits[0].is_batch and fits_broadcast(changed)

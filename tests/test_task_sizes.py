@@ -10,8 +10,10 @@ from stationlake.jobs import maintain
 from stationlake.models import kriging
 from stationlake.operators import deliveries, skew
 from stationlake.plans import climate, live, loading, subdaily
+from stationlake.schemas import DAY_KEY
 from stationlake.session import sortable_splits
-from tests.support import day, put_file, tuples
+from stationlake.sources.table import KeyedTable
+from tests.support import day, plan_of, put_file, tuples
 
 STATIONS = 400
 ROWS = 60_000
@@ -173,3 +175,12 @@ def test_heat_waves_are_found_in_small_tasks(cramped, network):
 def test_temperatures_are_interpolated_in_small_tasks(cramped, network):
     work = work_of_query(cramped, subdaily.hourly_interpolation, network)
     assert 0 < work.largest_task < 3 * TASK_ROWS
+
+
+def test_upserts_are_resolved_without_a_sort_in_the_scan(cramped, network, tmp_path):
+    days = cramped.read.parquet(f"{network}/ghcnd_weather.parquet")
+    table = KeyedTable(cramped, tmp_path / "days", DAY_KEY, DAY_KEY)
+    table.upsert(days)
+    table.upsert(days.withColumn("tmax", F.lit(50.0)))
+    assert "Sort" not in plan_of(table.read()).rsplit("Exchange", 1)[1]
+    assert tuples(table.read().groupBy("tmax").count()) == [(50, ROWS)]
