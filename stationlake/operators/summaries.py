@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from stationlake.functions.measures import WET_DAY_MM, mean_temperature, settled, total
 from stationlake.functions.times import month_start
 from stationlake.operators.columns import one_row_each
-from stationlake.schemas import STATION_DAY_KEY
+from stationlake.operators.skew import spread
+from stationlake.schemas import CORE_ELEMENTS, STATION_DAY_KEY
+from stationlake.session import materialize
 
 
 def monthly_summary(unified: DataFrame, base_temperature: float = 18) -> DataFrame:
@@ -69,8 +71,8 @@ def water_year_precip(unified: DataFrame) -> DataFrame:
 def state_extremes(unified: DataFrame, stations: DataFrame, places: int = 3) -> DataFrame:
     """The hottest, coldest and wettest stations of each state and day.
 
-    Spark keeps only the leading ``places`` in every task before the shuffle, so a state with many
-    stations is no burden.
+    The days are written out and counted, so that they can be ranked in as many tasks as their
+    number needs. A state with many stations is spread over those by its dates.
     """
     states = stations.where("state_code IS NOT NULL").select("station_id", "state_code")
     categories = {
@@ -82,8 +84,10 @@ def state_extremes(unified: DataFrame, stations: DataFrame, places: int = 3) ->
     merit = F.when(F.col("category") == "coldest", value).otherwise(-value)
     contest = ("state_code", "obs_date", "category")
     place = F.row_number().over(Window.partitionBy(*contest).orderBy(merit, "station_id"))
+    days = unified.join(states, "station_id").select("state_code", *STATION_DAY_KEY, *CORE_ELEMENTS)
+    days = materialize(days, "state-days")
     return (
-        unified.join(states, "station_id")
+        spread(days, ["state_code", "obs_date"], len(categories) * days.count())
         .select("state_code", *STATION_DAY_KEY, one_row_each("category", categories))
         .where(value.isNotNull())
         .select(*contest, place.alias("place"), "station_id", value)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationlake import Store
 from stationlake.jobs import maintain
 from stationlake.models import kriging
-from stationlake.operators import deliveries, skew
+from stationlake.operators import deliveries, skew, summaries
 from stationlake.plans import climate, live, loading, subdaily
 from stationlake.schemas import DAY_KEY
 from stationlake.session import sortable_splits
@@ -184,3 +184,13 @@ def test_upserts_are_resolved_without_a_sort_in_the_scan(cramped, network, tmp_p
     table.upsert(days.withColumn("tmax", F.lit(50.0)))
     assert "Sort" not in plan_of(table.read()).rsplit("Exchange", 1)[1]
     assert tuples(table.read().groupBy("tmax").count()) == [(50, ROWS)]
+
+
+def test_the_stations_of_states_are_ranked_in_small_tasks(cramped, network):
+    def extremes(session, folder):
+        days = session.read.parquet(f"{folder}/ghcnd_weather.parquet")
+        days = days.withColumn("station_id", F.translate("ghcn_id", "G", "S"))
+        stations = session.read.parquet(f"{folder}/synoptic_meta.parquet")
+        return summaries.state_extremes(days, stations)
+
+    assert 0 < work_of_query(cramped, extremes, network).largest_task < TASK_ROWS
