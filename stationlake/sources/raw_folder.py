@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators.columns import union_by_name
-from stationlake.session import materialize
+from stationlake.session import materialize, using_settings
 from stationlake.sources.filesystem import Folder, arrow_location
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
@@ -29,7 +29,8 @@ _LISTING = "file_name string, size_bytes long, received_at timestamp, is_folder
 
 _ENTRIES_PER_BATCH = 10_000
 _MAX_TASKS_PER_FOLDER = 64
-_TEXT_BYTES_PER_BATCH = 1 << 24
+_TEXT_BYTES_PER_BATCH = 1 << 22
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def is_data_file(file_name: Column) -> Column:
@@ -221,7 +222,9 @@ def unpack(archive: DataFrame, folder: str) -> None:
                 restore(name, text.as_buffer())
             yield batch.select(["file_name", "received_at"])
 
-    archive.mapInArrow(write, _ARRIVALS).write.mode("append").parquet(f"{uri}.arrivals")
+    # A Python worker keeps the memory of its largest batch for as long as it is reused.
+    with using_settings(archive.sparkSession, {_ARROW_BATCH_BYTES: str(_TEXT_BYTES_PER_BATCH)}):
+        archive.mapInArrow(write, _ARRIVALS).write.mode("append").parquet(f"{uri}.arrivals")
 
 
 def _data_files(reader, uri: str) -> DataFrame:

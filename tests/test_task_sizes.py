@@ -12,6 +12,7 @@ from stationlake.operators import deliveries, skew, summaries
 from stationlake.plans import climate, live, loading, subdaily
 from stationlake.schemas import DAY_KEY
 from stationlake.session import sortable_splits
+from stationlake.sources import raw_folder
 from stationlake.sources.table import KeyedTable
 from tests.support import day, plan_of, put_file, tuples
 
@@ -194,3 +195,22 @@ def test_the_stations_of_states_are_ranked_in_small_tasks(cramped, network):
         return summaries.state_extremes(days, stations)
 
     assert 0 < work_of_query(cramped, extremes, network).largest_task < TASK_ROWS
+
+
+def test_archived_files_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
+    archive = spark.range(0, 40, 1, 1).selectExpr(
+        "id || '.csv' file_name", "timestamp_seconds(0) received_at", "space(500000) file_text"
+    )
+    map_in_arrow = type(archive).mapInArrow
+
+    def small(batch):
+        if batch.nbytes > 5 << 20:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes.")
+        return batch
+
+    def checked(rows, step, schema):
+        return map_in_arrow(rows, lambda batches: step(map(small, batches)), schema)
+
+    monkeypatch.setattr(type(archive), "mapInArrow", checked)
+    raw_folder.unpack(archive, str(tmp_path / "raw"))
+    assert [file.stat().st_size for file in (tmp_path / "raw").iterdir()] == [500_000] * 40
