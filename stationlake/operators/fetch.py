@@ -13,11 +13,11 @@ import datetime
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions.times import DAY, is_zone, local_date, slot_of, utc_date, wall_clock
-from stationlake.operators.columns import column, compute_once, other_columns
+from stationlake.operators.columns import column, compute_once, other_columns, union_by_name
 from stationlake.operators.daily import unify_daily
 from stationlake.operators.dates import Stretch, widened, within
 from stationlake.operators.joins import (
@@ -37,9 +37,10 @@ from stationlake.operators.requests import (
     requested_periods,
     resolve,
 )
+from stationlake.operators.skew import busy_keys, split_off
 from stationlake.operators.stations import common_zones
-from stationlake.operators.timeline import Cuts, with_running_totals
-from stationlake.operators.versions import along_timelines, latest
+from stationlake.operators.timeline import even_cuts, with_running_totals
+from stationlake.operators.versions import latest, version_order
 from stationlake.schemas import (
     DAY_KEY,
     LINE_ORDER,
@@ -345,16 +346,39 @@ def answer_in_pages(
 def _numbered_readings(
     versions: DataFrame, periods: DataFrame, clock: Column, keep: Column
 ) -> DataFrame:
-    """Each period's current readings with ``wall_clock``; ``recency`` numbers those to keep."""
-    bins = _Bins(periods)
-
-    def numbered(readings: DataFrame, cuts: Cuts) -> DataFrame:
-        selected = compute_once(bins.pair(readings), wall_clock=clock).where(keep)
-        return with_running_totals(
-            selected, ANSWER_KEY, "date_time", {"recency": F.lit(1)}, cuts, newest_first=True
-        )
+    """Each period's current readings with ``wall_clock``; ``recency`` numbers those to keep.
 
-    return along_timelines(within(versions, "date_time", bins.stretches), numbered)
+    An ordinary station's versions are resolved in the sort that numbers an answer, so they take no
+    shuffle of their own. A busy station's are resolved before they are copied for each request.
+    """
+    bins = _Bins(periods)
+    versions = within(versions, "date_time", bins.stretches)
+    busy = busy_keys(versions, "station_id")
+    ordinary, crowded = split_off(versions, "station_id", busy)
+
+    def selected(readings: DataFrame) -> DataFrame:
+        return compute_once(bins.pair(readings), wall_clock=clock).where(keep)
+
+    order = map(F.desc, ("date_time", *version_order(versions)))
+    answer = Window.partitionBy(*ANSWER_KEY).orderBy(*order)
+    numbered = (
+        selected(ordinary)
+        .withColumn("newer_time", F.lag("date_time").over(answer))
+        .where("newer_time IS DISTINCT FROM date_time")
+        .withColumn("recency", F.row_number().over(answer).cast("long"))
+        .drop("newer_time")
+    )
+    if not busy:
+        return numbered
+    sliced = with_running_totals(
+        selected(latest(crowded, READING_KEY)),
+        ANSWER_KEY,
+        "date_time",
+        {"recency": F.lit(1)},
+        even_cuts(crowded, "date_time"),
+        newest_first=True,
+    )
+    return union_by_name(numbered, sliced)
 
 
 def coverage(requests: DataFrame, readings: DataFrame) -> DataFrame:

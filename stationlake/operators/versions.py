@@ -22,7 +22,7 @@ def latest(rows: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
     shuffle. With one ordering column each value is picked on its own, which keeps the aggregate
     hash-based and lets Spark drop unused measures from the scan.
     """
-    order = _version_order(rows)
+    order = version_order(rows)
     values = values or other_columns(rows, keys)
     versions = rows.groupBy(*keys)
     if len(order) == 1:
@@ -47,7 +47,7 @@ def current_parts(
     busy, ordinary_count = key_census(versions, station)
     ordinary, crowded = split_off(versions, station, busy)
     ordinary = spread(ordinary, [station], ordinary_count)
-    in_order = Window.partitionBy(station).orderBy(*others, *_version_order(versions))
+    in_order = Window.partitionBy(station).orderBy(*others, *version_order(versions))
     observation = F.struct(*others) if len(others) > 1 else F.col(others[0])
     superseded = F.lead(observation).over(in_order).eqNullSafe(observation)
     rows = ordinary.withColumn("superseded", superseded).where("NOT superseded").drop("superseded")
@@ -77,7 +77,7 @@ def along_timelines(
     return union_by_name(*results)
 
 
-def _version_order(rows: DataFrame) -> list[str]:
+def version_order(rows: DataFrame) -> list[str]:
     order = [name for name in LINE_ORDER if name in rows.columns]
     if not order:
         raise ValueError(f"Versions need one of the columns {LINE_ORDER}.")

@@ -9,7 +9,7 @@ from stationlake import Store
 from stationlake.jobs import maintain
 from stationlake.models import kriging
 from stationlake.operators import deliveries, skew, summaries
-from stationlake.plans import climate, live, loading, subdaily
+from stationlake.plans import climate, live, loading, lookups, subdaily
 from stationlake.schemas import DAY_KEY
 from stationlake.session import sortable_splits
 from stationlake.sources import raw_folder
@@ -62,8 +62,8 @@ def network(spark, tmp_path_factory) -> str:
             received_at,
         ),
         "crosswalk": stations.selectExpr(station_id, ghcn_id),
-        "fetch_requests": spark.range(3).selectExpr(
-            "id request_id", "array('S' || id) station_ids", "array('1970-01-01') date_range"
+        "fetch_requests": stations.selectExpr(
+            "id request_id", "array('S' || id) station_ids", "array('1970-01-02') date_range"
         ),
     }
     for name, table in tables.items():
@@ -214,3 +214,8 @@ def test_archived_files_reach_python_in_small_batches(spark, tmp_path, monkeypat
     monkeypatch.setattr(type(archive), "mapInArrow", checked)
     raw_folder.unpack(archive, str(tmp_path / "raw"))
     assert [file.stat().st_size for file in (tmp_path / "raw").iterdir()] == [500_000] * 40
+
+
+def test_a_lookup_in_station_time_shuffles_only_the_requested_readings(cramped, network):
+    work = work_of_query(cramped, lookups.fetch_station_local_time, network)
+    assert 6 * STATIONS <= work.shuffled_rows < ROWS / 4
