@@ -29,7 +29,7 @@ class DailyRollup(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         dated = daily.with_local_date(batch, self.stations).select(*_ROLLUP_INPUT)
-        readings = latest(self.journal.record(dated, batch_id), _READING_KEY)
+        readings = current(self.journal.record(dated, batch_id), _READING_KEY)
         updated_at = F.max("received_at").alias("updated_at")
         self.days.upsert(daily.summarize_days(readings, updated_at), batch_id)
 

@@ -219,3 +219,8 @@ def test_archived_files_reach_python_in_small_batches(spark, tmp_path, monkeypat
 def test_a_lookup_in_station_time_shuffles_only_the_requested_readings(cramped, network):
     work = work_of_query(cramped, lookups.fetch_station_local_time, network)
     assert 6 * STATIONS <= work.shuffled_rows < ROWS / 4
+
+
+def test_a_backlog_is_rolled_up_in_small_tasks(cramped, network):
+    work = work_of_query(cramped, live.stream_daily_rollup, network)
+    assert 0 < work.largest_task < 3 * TASK_ROWS
