@@ -24,6 +24,8 @@ def latest(rows: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
     """
     order = version_order(rows)
     values = values or other_columns(rows, keys)
+    if not values:
+        return rows.select(*keys).distinct()
     versions = rows.groupBy(*keys)
     if len(order) == 1:
         return versions.agg(*(F.max_by(column(name), order[0]).alias(name) for name in values))

@@ -104,7 +104,7 @@ class LateReadings(StreamJob):
         )
 
     def _add_unseen(self, table: Table, arrivals: DataFrame, batch_id: int) -> None:
-        messages = arrivals.dropDuplicates(list(self._MESSAGE))
+        messages = current(arrivals, self._MESSAGE)
         if table.exists():
             # A repeat keeps its arrival time, so only that stretch of the table has to be read.
             micros = F.unix_micros("received_at")

@@ -224,3 +224,8 @@ def test_a_lookup_in_station_time_shuffles_only_the_requested_readings(cramped,
 def test_a_backlog_is_rolled_up_in_small_tasks(cramped, network):
     work = work_of_query(cramped, live.stream_daily_rollup, network)
     assert 0 < work.largest_task < 3 * TASK_ROWS
+
+
+def test_repeated_messages_are_dropped_in_small_tasks(cramped, network):
+    work = work_of_query(cramped, live.stream_late_readings, network)
+    assert 0 < work.largest_task < 3 * TASK_ROWS
