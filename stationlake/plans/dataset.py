@@ -17,9 +17,9 @@ from stationlake.functions.measures import nan_to_null
 from stationlake.operators import crosswalk, daily, fetch, requests
 from stationlake.operators.columns import union_by_name
 from stationlake.operators.stations import unified_stations
-from stationlake.operators.versions import current, current_parts, latest
-from stationlake.schemas import DAY_KEY, READING_KEY, TABLE_SCHEMAS
-from stationlake.session import run_together, scratch_folder
+from stationlake.operators.versions import current_days, current_parts, latest
+from stationlake.schemas import READING_KEY, TABLE_SCHEMAS
+from stationlake.session import read_sortable, run_together, scratch_folder
 from stationlake.sources import raw_folder
 from stationlake.store import Store
 
@@ -33,8 +33,12 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """A table as stored, with null for NaN."""
-        reader = self.spark.read.schema(TABLE_SCHEMAS[name])
-        return _without_nan(reader.parquet(f"{self.folder}/{name}.parquet"))
+
+        def read(spark: SparkSession) -> DataFrame:
+            return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
+        rows = read_sortable(self.spark, read) if name.endswith("_weather") else read(self.spark)
+        return _without_nan(rows)
 
     def stream(self, name: str, bytes_per_batch: int = 2**38) -> DataFrame:
         """A table's files as a stream."""
@@ -50,7 +54,7 @@ class Dataset:
 
     def days(self) -> DataFrame:
         """The current version of each day of the daily feed."""
-        return current(self.table("ghcnd_weather"), DAY_KEY)
+        return current_days(self.table("ghcnd_weather"))
 
     def synoptic_stations(self) -> DataFrame:
         """The current row of each sub-daily station."""

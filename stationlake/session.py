@@ -100,15 +100,34 @@ def sortable_splits(spark: SparkSession) -> AbstractContextManager[None]:
 
     The cost of opening a file shrinks in proportion, so a task takes as many small files as before.
     """
+    return using_settings(spark, _split_settings(spark))
+
+
+def read_sortable(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The files that ``read`` opens, in :func:`sortable_splits` however late they are scanned.
+
+    A task that feeds a shuffle of over 200 partitions sorts its whole split. Files are split by the
+    settings of the session that opened them, so a copy of the session does that. The union, which
+    Spark optimizes away, hands the rows back to the caller's session, whose settings stay as set.
+    """
+    rows = read(spark)
+    if rows._jdf.queryExecution().analyzed().stats().sizeInBytes() <= _SORTED_SPLIT_BYTES:
+        return rows
+    scanner = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in _split_settings(scanner).items():
+        scanner.conf.set(name, value)
+    return rows.limit(0).union(read(scanner))
+
+
+def _split_settings(spark: SparkSession) -> dict[str, str]:
     conf = spark._jsparkSession.sessionState().conf()
     with _lock:
         usual, open_cost = conf.filesMaxPartitionBytes(), conf.filesOpenCostInBytes()
     size = min(usual, _SORTED_SPLIT_BYTES)
-    settings = {
+    return {
         "spark.sql.files.openCostInBytes": str(open_cost * size // usual),
         "spark.sql.files.maxPartitionBytes": str(size),
     }
-    return using_settings(spark, settings)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -10,6 +10,7 @@ from stationlake.jobs import maintain
 from stationlake.models import kriging
 from stationlake.operators import deliveries, skew, summaries
 from stationlake.plans import climate, live, loading, lookups, subdaily
+from stationlake.plans.dataset import Dataset
 from stationlake.schemas import DAY_KEY
 from stationlake.session import sortable_splits
 from stationlake.sources import raw_folder
@@ -71,6 +72,19 @@ def network(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def redelivered(spark, network, tmp_path_factory) -> str:
+    """The network's days, with 1,000 more deliveries of one station that each raise its highs."""
+    folder = tmp_path_factory.mktemp("redelivered")
+    days = spark.read.parquet(f"{network}/ghcnd_weather.parquet")
+    again = days.where("ghcn_id = 'G7'").crossJoin(spark.range(1, 1001))
+    again = again.withColumns(
+        {"tmax": F.expr("tmax + id"), "received_at": F.expr("timestamp_seconds(90000 + id)")}
+    )
+    days.unionByName(again.drop("id")).write.parquet(f"{folder}/ghcnd_weather.parquet")
+    return str(folder)
+
+
 def work_of(session, action) -> Work:
     """The rows that an action shuffles, and the most of them that one task takes in."""
     context, jvm = session.sparkContext._jsc.sc(), session.sparkContext._jvm
@@ -229,3 +243,32 @@ def test_a_backlog_is_rolled_up_in_small_tasks(cramped, network):
 def test_repeated_messages_are_dropped_in_small_tasks(cramped, network):
     work = work_of_query(cramped, live.stream_late_readings, network)
     assert 0 < work.largest_task < 3 * TASK_ROWS
+
+
+def test_a_much_repeated_station_leaves_the_tasks_for_records_small(cramped, redelivered):
+    work = work_of_query(cramped, climate.record_breaking_days, redelivered)
+    assert 0 < work.largest_task < 3 * TASK_ROWS
+    assert work.shuffled_rows < 1.1 * ROWS
+
+
+def test_a_much_repeated_station_keeps_its_last_delivery(cramped, network, redelivered):
+    raised = F.expr("IF(ghcn_id = 'G7', tmax + 1000, tmax)")
+    last = cramped.read.parquet(f"{network}/ghcnd_weather.parquet").withColumn("tmax", raised)
+    days = Dataset(cramped, redelivered).days()
+    assert tuples(days, *DAY_KEY, "tmin", "tmax") == tuples(last, *DAY_KEY, "tmin", "tmax")
+
+
+@pytest.mark.parametrize(
+    ("name", "measure"), [("ghcnd_weather", "tmax"), ("synoptic_weather", "air_temp")]
+)
+def test_observations_are_scanned_in_small_splits(spark, tmp_path, name, measure):
+    noise = spark.range(0, 3_000_000, 1, 6).select(F.rand(0).alias(measure))
+    noise.write.parquet(f"{tmp_path}/{name}.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    before = session.conf.getAll
+    rows = Dataset(session, tmp_path).table(name).select(measure)
+    splits = [count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    assert sum(splits) == 3_000_000 and max(splits) <= 1_000_000
+    assert "Union" not in plan_of(rows) and "received_at" not in plan_of(rows)
+    assert rows.sparkSession is session and session.conf.getAll == before
