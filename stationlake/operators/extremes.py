@@ -48,26 +48,28 @@ def record_breaking_days(days: DataFrame, min_years: int = 3) -> DataFrame:
 def heat_waves(
     days: DataFrame, percent: int = 90, min_length: int = 3, min_values: int = 365
 ) -> DataFrame:
-    """Runs of consecutive days whose highs exceed the station's own ``percent`` percentile."""
+    """Runs of consecutive days whose highs exceed the station's own ``percent`` percentile.
+
+    The percentile is exact and needs no sort by temperature, so the days keep their date order.
+    """
     station = Window.partitionBy("ghcn_id")
-    by_heat = station.orderBy("tmax")
-    whole_record = by_heat.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    warmest = (
+    # Just under the share, since in floating point 0.55 * 100 is over 55 and would skip a rank.
+    share = min(max(percent / 100 - 1e-12, 0), 1)
+    threshold = F.expr(f"percentile_disc({share}D) WITHIN GROUP (ORDER BY tmax)")
+    highs = (
         days.where("tmax IS NOT NULL")
         .select(
             *DAY_KEY,
             "tmax",
-            F.row_number().over(by_heat).cast("long").alias("rank"),
-            F.count("*").over(whole_record).alias("value_count"),
+            threshold.over(station).alias("threshold"),
+            F.count("*").over(station).alias("value_count"),
         )
         .where(F.col("value_count") >= min_values)
-        .where(100 * F.col("rank") >= percent * F.col("value_count"))
     )
     # Consecutive days have the same distance between their date and their number in the list.
     run = F.unix_date("obs_date") - F.row_number().over(station.orderBy("obs_date"))
     return (
-        warmest.withColumn("threshold", F.min("tmax").over(station))
-        .where("tmax > threshold")
+        highs.where("tmax > threshold")
         .withColumn("run", run)
         .groupBy("ghcn_id", "run")
         .agg(

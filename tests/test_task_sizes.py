@@ -9,6 +9,7 @@ from stationlake import Store
 from stationlake.jobs import maintain
 from stationlake.models import kriging
 from stationlake.operators import deliveries, skew, summaries
+from stationlake.operators.extremes import heat_waves
 from stationlake.plans import climate, live, loading, lookups, subdaily
 from stationlake.plans.dataset import Dataset
 from stationlake.schemas import DAY_KEY
@@ -272,3 +273,24 @@ def test_observations_are_scanned_in_small_splits(spark, tmp_path, name, measure
     assert sum(splits) == 3_000_000 and max(splits) <= 1_000_000
     assert "Union" not in plan_of(rows) and "received_at" not in plan_of(rows)
     assert rows.sparkSession is session and session.conf.getAll == before
+
+
+def test_a_much_repeated_station_leaves_the_tasks_for_heat_waves_small(cramped, redelivered):
+    work = work_of_query(cramped, climate.heat_waves, redelivered)
+    assert 0 < work.largest_task < 3 * TASK_ROWS
+
+
+def test_heat_waves_reuse_the_sort_of_the_versions(cramped, network):
+    plan = plan_of(climate.heat_waves(cramped, network))
+    assert plan.count("Sort [") == len(["versions", "hot days"])
+
+
+@pytest.mark.parametrize(
+    ("count", "percent", "threshold"), [(100, 0, 1), (100, 55, 55), (370, 90, 333), (371, 90, 334)]
+)
+def test_the_threshold_of_a_heat_wave_has_the_exact_rank(spark, count, percent, threshold):
+    days = spark.range(1, count + 1).selectExpr(
+        "'G1' ghcn_id", "date_from_unix_date(int(id)) obs_date", "double(id) tmax"
+    )
+    waves = heat_waves(days, percent, min_values=count)
+    assert tuples(waves, "threshold", "day_count") == [(threshold, count - threshold)]
