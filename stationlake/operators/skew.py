@@ -25,13 +25,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The number of rows that a task should sort after a shuffle in this session."""
+    return int(spark.conf.get(ROWS_PER_TASK, _DEFAULT_ROWS_PER_TASK))
+
+
 def spread(rows: DataFrame, keys: Sequence[str], row_count: float) -> DataFrame:
     """Shuffle by ``keys`` over as many tasks as ``row_count`` rows need, in full waves.
 
     Spark would size the tasks by compressed bytes, and observations swell twentyfold in memory.
     """
     spark = rows.sparkSession
-    tasks = row_count / int(spark.conf.get(ROWS_PER_TASK, _DEFAULT_ROWS_PER_TASK))
+    tasks = row_count / rows_per_task(spark)
     if tasks <= 1:
         return rows.repartition(*keys)
     cores = spark.sparkContext.defaultParallelism
@@ -49,15 +54,21 @@ def busy_keys(rows: DataFrame, key: str, weight: int = 1) -> list:
     return key_census(rows, key, weight)[0]
 
 
-def key_census(rows: DataFrame, key: str, weight: int = 1) -> tuple[list, float]:
-    """The :func:`busy_keys`, and from the same job an estimate of how many other rows there are."""
+def key_census(
+    rows: DataFrame, key: str, weight: int = 1, max_rows: float = math.inf
+) -> tuple[list, float]:
+    """The :func:`busy_keys`, and from the same job an estimate of how many other rows there are.
+
+    :param max_rows: Keys with more rows are busy too, however small their share of the table. The
+        bound on the number of busy keys still holds, and the largest are taken.
+    """
     most = 2 * shuffle_partitions(rows.sparkSession)
     min_rows = int(rows.sparkSession.conf.get(MIN_BUSY_ROWS, _DEFAULT_MIN_ROWS)) / weight
     fraction = min(1.0, _SAMPLED_ROWS / min_rows)
     sample = rows.select(key).sample(fraction, seed=0)
     largest = sample.rollup(key).count().orderBy(F.desc("count")).take(most + 1)
     total = largest[0]["count"] if largest else 0
-    limit = max(total / most, fraction * min_rows)
+    limit = max(min(total / most, fraction * max_rows), fraction * min_rows)
     busy = [(value, count) for value, count in largest if value is not None and count > limit]
     others = total - sum(count for _, count in busy)
     return sorted(value for value, _ in busy), others / fraction

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.measures import METRES_PER_FOOT
 from stationlake.operators.columns import column, one_row_each, other_columns, union_by_name
-from stationlake.operators.skew import busy_keys, key_census, split_off, spread
+from stationlake.operators.skew import busy_keys, key_census, rows_per_task, split_off, spread
 from stationlake.operators.timeline import Cuts, even_cuts, with_adjacent, with_running_totals
 from stationlake.schemas import DAILY_ELEMENTS, DAY_KEY, LINE_ORDER, READING_KEY
 
@@ -45,8 +45,8 @@ def current_parts(
     :param key: The id, then the time column and any others that tell its observations apart.
     :param stations: One row per station to inner-join, however large that table is.
     """
-    station = key[0]
-    busy, ordinary_count = key_census(versions, station)
+    station, task_rows = key[0], rows_per_task(versions.sparkSession)
+    busy, ordinary_count = key_census(versions, station, max_rows=task_rows)
     ordinary, crowded = split_off(versions, station, busy)
     rows = _latest_by_station(ordinary, key, ordinary_count)
     yield (rows if stations is None else rows.join(stations, station)), []

@@ -294,3 +294,24 @@ def test_the_threshold_of_a_heat_wave_has_the_exact_rank(spark, count, percent,
     )
     waves = heat_waves(days, percent, min_values=count)
     assert tuples(waves, "threshold", "day_count") == [(threshold, count - threshold)]
+
+
+def test_a_fast_station_with_a_small_share_is_interpolated_in_small_tasks(spark, network, tmp_path):
+    readings = spark.read.parquet(f"{network}/synoptic_weather.parquet")
+    tower = spark.range(0, ROWS // 5, 1, 1).selectExpr(
+        "'TOWER' station_id",
+        "timestamp_seconds(id * 7) date_time",
+        "id * 7 / 3600 air_temp",
+        "timestamp_seconds(90000) received_at",
+    )
+    readings = readings.select(tower.columns).union(tower)
+    readings.write.parquet(f"{tmp_path}/synoptic_weather.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(skew.ROWS_PER_TASK, TASK_ROWS)
+    session.conf.set(skew.MIN_BUSY_ROWS, TASK_ROWS)
+    work = work_of_query(session, subdaily.hourly_interpolation, tmp_path)
+    assert 0 < work.largest_task < 0.6 * tower.count()
+    grid = subdaily.hourly_interpolation(session, tmp_path).where("station_id = 'TOWER'")
+    assert [row[2] for row in tuples(grid)] == pytest.approx(list(range(24)))
