Plan refresh_unified_daily from summaries made once

Symptom: refresh_unified_daily scanned the readings eight times and worked out the current stations and their links again in every step.
Evidence: Three of those scans only chose a plan: two looked for busy stations and one for dates with readings. The scans of the refresh also carried the daily feed's date ranges, each of which makes Parquet decode a dictionary again.
Fix: One pass notes each station's row count and first and last date. The build and the refresh plan from that and share the stations and marked links, and readings are filtered only by the touched dates within their station's span.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1593 -> 1473 s, shuffle 5.92 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 6.31 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 712 -> 712 MB; at 6 GB of input CPU 6808 -> 4794 s, shuffle 36.26 -> 36.09 GB, spill 0.00 -> 0.00 GB, read 44.38 -> 37.78 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 505 -> 505 MB; with hot keys, at 1 GB of input CPU 1569 -> 1236 s, shuffle 5.92 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 6.31 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 712 -> 712 MB.

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.measures import settled, total
-from stationlake.functions.times import local_date
+from stationlake.functions.times import local_date, utc_date
 from stationlake.functions.units import Mappings
 from stationlake.operators.columns import column, other_columns, select_present, union_by_name
 from stationlake.operators.joins import fan_out, lookup_join, prefilter
+from stationlake.operators.skew import key_counts
 from stationlake.operators.stations import common_zones, zones
 from stationlake.operators.versions import current
 from stationlake.schemas import CORE_ELEMENTS, DAY_KEY, PROVENANCE, READING_KEY, STATION_DAY_KEY
@@ -35,6 +36,12 @@ def _dated(zoned: DataFrame, stations: DataFrame) -> DataFrame:
     return zoned.withColumn("obs_date", local_date("date_time", F.col("local_timezone"), common))
 
 
+def reading_spans(readings: DataFrame) -> DataFrame:
+    """Each station's ``row_count``, and the UTC dates of its first and its last reading."""
+    first, last = utc_date(F.min("date_time")), utc_date(F.max("date_time"))
+    return key_counts(readings, "station_id", first.alias("first_date"), last.alias("last_date"))
+
+
 def summarize_days(dated_readings: DataFrame, *more: Column) -> DataFrame:
     """Reduce readings that have an ``obs_date`` to extremes, rain total and ``more`` per day."""
     return dated_readings.groupBy(*STATION_DAY_KEY).agg(
@@ -51,14 +58,16 @@ def daily_rollup(
     stations: DataFrame,
     mappings: Mappings | None = None,
     units: Mapping[str, str] | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per station and local day with a reading. A measure without values stays null.
 
     :param mappings: For readings under other names, or whose columns are in the given ``units``.
+    :param counts: Each station's ``row_count`` of readings, if it is at hand.
     """
     if mappings:
         reading_versions = mappings.apply(reading_versions, units or {})
-    zoned = current(reading_versions, READING_KEY, zones(stations))
+    zoned = current(reading_versions, READING_KEY, zones(stations), counts)
     return summarize_days(_dated(zoned, stations))
 
 
@@ -72,12 +81,16 @@ def linked_days(day_versions: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def both_series(
-    reading_versions: DataFrame, stations: DataFrame, day_versions: DataFrame, links: DataFrame
+    reading_versions: DataFrame,
+    stations: DataFrame,
+    day_versions: DataFrame,
+    links: DataFrame,
+    reading_counts: DataFrame | None = None,
 ) -> list[DataFrame]:
     """The :func:`daily_rollup` and the :func:`linked_days`, checked for skew side by side."""
     return run_together(
         links.sparkSession,
-        partial(daily_rollup, reading_versions, stations),
+        partial(daily_rollup, reading_versions, stations, counts=reading_counts),
         partial(linked_days, day_versions, links),
     )
 
@@ -117,14 +130,24 @@ def unify_daily(
     day_versions: DataFrame,
     links: DataFrame,
     prefer: str = "ghcnd",
+    reading_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """The unified daily record of every station that has a roll-up or linked days."""
+    """The unified daily record of every station that has a roll-up or linked days.
+
+    :param reading_counts: Each station's ``row_count`` of readings, if it is at hand.
+    """
     marked = mark_daily_only(links, stations)
-    return unify(*both_series(reading_versions, stations, day_versions, marked), prefer)
+    series = both_series(reading_versions, stations, day_versions, marked, reading_counts)
+    return unify(*series, prefer)
 
 
 def mark_daily_only(links: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add ``daily_only`` to each link: whether the sub-daily station table lacks its station."""
+    """Add ``daily_only`` to each link: whether the sub-daily station table lacks its station.
+
+    Links that are marked already stay as they are, so several steps can share them.
+    """
+    if "daily_only" in links.columns:
+        return links
     subdaily = stations.select("station_id", F.lit(False).alias("daily_only"))
     marked = links.join(subdaily, "station_id", "left").fillna({"daily_only": True})
     return materialize(marked, "links")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationlake.session import materialize
+
 # The session setting for the fewest rows that make a key worth splitting, and its default.
 MIN_BUSY_ROWS = "stationlake.skew.minBusyRows"
 _DEFAULT_MIN_ROWS = "100000"
@@ -74,6 +76,23 @@ def key_census(
     return sorted(value for value, _ in busy), others / fraction
 
 
+def key_counts(rows: DataFrame, key: str, *more: Column) -> DataFrame:
+    """The ``row_count`` and ``more`` of each key, written out so that steps can share one scan."""
+    return materialize(rows.groupBy(key).agg(F.count("*").alias("row_count"), *more), "key-counts")
+
+
+def counted_census(counts: DataFrame, key: str, max_rows: float = math.inf) -> tuple[list, int]:
+    """The :func:`key_census` of a table, from its :func:`key_counts` in place of another scan."""
+    most = 2 * shuffle_partitions(counts.sparkSession)
+    min_rows = int(counts.sparkSession.conf.get(MIN_BUSY_ROWS, _DEFAULT_MIN_ROWS))
+    sizes = counts.rollup(key).agg(F.sum("row_count").alias("row_count"))
+    largest = sizes.orderBy(F.desc("row_count")).take(most + 1)
+    total = largest[0].row_count if largest else 0
+    limit = max(min(total / most, max_rows), min_rows)
+    busy = {value: count for value, count in largest if value is not None and count > limit}
+    return sorted(busy), total - sum(busy.values())
+
+
 def split_off(rows: DataFrame, key: str, values: Sequence) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` is not among ``values``, and those whose key is."""
     if not values:

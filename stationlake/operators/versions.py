@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.measures import METRES_PER_FOOT
 from stationlake.operators.columns import column, one_row_each, other_columns, union_by_name
-from stationlake.operators.skew import busy_keys, key_census, rows_per_task, split_off, spread
+from stationlake.operators.skew import (
+    busy_keys,
+    counted_census,
+    key_census,
+    rows_per_task,
+    split_off,
+    spread,
+)
 from stationlake.operators.timeline import Cuts, even_cuts, with_adjacent, with_running_totals
 from stationlake.schemas import DAILY_ELEMENTS, DAY_KEY, LINE_ORDER, READING_KEY
 
@@ -34,7 +41,10 @@ def latest(rows: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
 
 
 def current_parts(
-    versions: DataFrame, key: Sequence[str], stations: DataFrame | None = None
+    versions: DataFrame,
+    key: Sequence[str],
+    stations: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> Iterator[tuple[DataFrame, list[str]]]:
     """The :func:`latest` rows of an observation table in parts, each with its busy stations.
 
@@ -44,9 +54,14 @@ def current_parts(
 
     :param key: The id, then the time column and any others that tell its observations apart.
     :param stations: One row per station to inner-join, however large that table is.
+    :param counts: Each id's ``row_count`` in the versions, or in a table that includes them. It
+        saves the scan that picks the plan.
     """
     station, task_rows = key[0], rows_per_task(versions.sparkSession)
-    busy, ordinary_count = key_census(versions, station, max_rows=task_rows)
+    if counts is None:
+        busy, ordinary_count = key_census(versions, station, max_rows=task_rows)
+    else:
+        busy, ordinary_count = counted_census(counts, station, task_rows)
     ordinary, crowded = split_off(versions, station, busy)
     rows = _latest_by_station(ordinary, key, ordinary_count)
     yield (rows if stations is None else rows.join(stations, station)), []
@@ -58,10 +73,13 @@ def current_parts(
 
 
 def current(
-    versions: DataFrame, key: Sequence[str], stations: DataFrame | None = None
+    versions: DataFrame,
+    key: Sequence[str],
+    stations: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The :func:`current_parts` as one table."""
-    return union_by_name(*(rows for rows, _ in current_parts(versions, key, stations)))
+    return union_by_name(*(rows for rows, _ in current_parts(versions, key, stations, counts)))
 
 
 def current_days(day_versions: DataFrame) -> DataFrame:

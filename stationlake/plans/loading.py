@@ -26,7 +26,7 @@ from stationlake.schemas import (
     STATION_DAY_KEY,
     SYNOPTIC_ATTRIBUTES,
 )
-from stationlake.session import run_together
+from stationlake.session import materialize, run_together
 from stationlake.sources import audit, ghcnd, synoptic
 from stationlake.sources.filesystem import Folder
 from stationlake.sources.raw_folder import list_files, read_data_files, read_listed_files, unpack
@@ -252,8 +252,14 @@ def refresh_unified_daily(
     stations, links = data.synoptic_stations(), data.links()
     known = F.col("received_at") < F.lit(since)
     record = data.new_store().unified_daily_weather
-    record.write(daily.unify_daily(readings.where(known), stations, days.where(known), links))
-    changes = maintain.refresh_unified(record, readings, stations, days, links, since)
+    # The first build and the refresh both need these, so they are worked out once.
+    stations = materialize(stations, "stations")
+    links, spans = daily.mark_daily_only(links, stations), daily.reading_spans(readings)
+    old_record = daily.unify_daily(
+        readings.where(known), stations, days.where(known), links, reading_counts=spans
+    )
+    record.write(old_record)
+    changes = maintain.refresh_unified(record, readings, stations, days, links, since, spans=spans)
     old_values = (f"old_{name}" for name in CORE_ELEMENTS)
     return changes.select(*STATION_DAY_KEY, "change_kind", *CORE_ELEMENTS, *old_values)
 

@@ -1,11 +1,23 @@
 """Updating a store in place."""
 
+import pytest
+
 from stationlake.jobs import build, maintain
 from stationlake.operators import daily
+from stationlake.plans import loading
 from stationlake.plans.dataset import Dataset
 from stationlake.session import materialize
 from tests import harbor
-from tests.support import assert_same_rows, at, day, expected, plan_of, put_file, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    day,
+    expected,
+    plan_of,
+    put_file,
+    tuples,
+    write_dataset,
+)
 
 
 def test_a_daily_delivery_replaces_whole_records_and_can_be_repeated(own_store, tmp_path):
@@ -56,6 +68,38 @@ def test_a_refreshed_record_equals_a_rebuilt_one(spark, awkward_dir):
     assert_same_rows(record.read(), expected("unify_daily", awkward_dir))
 
 
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_a_refresh_copes_with_far_zones_nulls_and_repeats(session, request, tmp_path):
+    old, new = at("2024-12-01"), at("2025-02-01")
+    readings = [
+        ("EAST", at("2024-08-01T11:00"), 10.0, old),
+        ("WEST", at("2024-08-01T10:00"), 20.0, old),
+        ("WEST", at("2024-08-01T10:00"), 21.0, new),
+        ("WEST", at("2024-08-01T10:00"), 21.0, new),
+        ("WEST", None, 30.0, new),
+        ("MUTE", None, 30.0, new),
+        (None, at("2024-08-01"), 30.0, new),
+    ]
+    zones = {"EAST": "Pacific/Kiritimati", "WEST": "Pacific/Pago_Pago", "MUTE": "UTC", None: "UTC"}
+    names = ("station_id", "date_time", "precip_increment", "received_at")
+    folder = write_dataset(
+        tmp_path,
+        synoptic_weather=[dict(zip(names, reading)) for reading in readings],
+        synoptic_meta=[{"station_id": name, "local_timezone": zones[name]} for name in zones],
+        ghcnd_weather=[
+            {"ghcn_id": "XA0001", "obs_date": date, "tmax": 5.0, "received_at": new}
+            for date in (day("1950-01-01"), day("2024-08-02"), None)
+        ],
+        crosswalk=[{"station_id": name, "ghcn_id": "XA0001"} for name in ("EAST", "EAST", None)],
+    )
+    changes = loading.refresh_unified_daily(request.getfixturevalue(session), folder)
+    assert tuples(changes.drop("tmin", "old_tmin", "old_tmax")) == [
+        ("EAST", day("1950-01-01"), "inserted", 5, None, None),
+        ("EAST", day("2024-08-02"), "updated", 5, 10, 10),
+        ("WEST", day("2024-07-31"), "updated", None, 21, 20),
+    ]
+
+
 def test_a_table_can_be_compacted_onto_itself(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     stored = data.new_store().synoptic_weather

@@ -53,6 +53,13 @@ def test_a_busy_station_is_spread_over_all_tasks(cluster):
     assert largest_task(current) < 2 * ROWS / TASKS
 
 
+def test_a_busy_station_is_also_found_from_counts(cluster):
+    readings = lopsided_readings(cluster)
+    counts = skew.key_counts(readings, "station_id")
+    assert skew.counted_census(counts, "station_id") == (["TOWER"], ROWS * 2 / 3)
+    assert largest_task(versions.current(readings, READING_KEY, counts=counts)) < 2 * ROWS / TASKS
+
+
 def test_copies_of_one_reading_shrink_before_the_shuffle(cluster):
     copies = lopsided_readings(cluster, tower_seconds="0")
     _, (tower, busy) = versions.current_parts(copies, READING_KEY)

@@ -16,13 +16,13 @@ from stationlake.schemas import DAY_KEY
 from stationlake.session import sortable_splits
 from stationlake.sources import raw_folder
 from stationlake.sources.table import KeyedTable
-from tests.support import day, plan_of, put_file, tuples
+from tests.support import at, day, plan_of, put_file, tuples, write_dataset
 
 STATIONS = 400
 ROWS = 60_000
 TASK_ROWS = 2000
 
-Work = namedtuple("Work", "shuffled_rows largest_task")
+Work = namedtuple("Work", "shuffled_rows largest_task read_rows")
 
 
 @pytest.fixture(scope="module")
@@ -86,8 +86,20 @@ def redelivered(spark, network, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def corrected(spark, network, tmp_path_factory) -> str:
+    """The network's readings and stations, with a late correction of one reading."""
+    readings, stations = (
+        spark.read.parquet(f"{network}/{name}.parquet").toArrow().to_pylist()
+        for name in ("synoptic_weather", "synoptic_meta")
+    )
+    readings.append(readings[0] | {"air_temp": 50.0, "received_at": at("2025-02-01")})
+    folder = tmp_path_factory.mktemp("corrected")
+    return str(write_dataset(folder, synoptic_weather=readings, synoptic_meta=stations))
+
+
 def work_of(session, action) -> Work:
-    """The rows that an action shuffles, and the most of them that one task takes in."""
+    """The rows that an action shuffles, the most of them in one task, and the rows it reads."""
     context, jvm = session.sparkContext._jsc.sc(), session.sparkContext._jvm
 
     def stages():
@@ -100,16 +112,17 @@ def work_of(session, action) -> Work:
     session.range(1).collect()
     newest = next(stages()).stageId()
     action()
-    shuffled, largest = 0, 0
+    shuffled, largest, read = 0, 0, 0
     for stage in stages():
         if stage.stageId() <= newest:
             break
         shuffled += stage.shuffleWriteRecords()
+        read += stage.inputRecords()
         tasks = context.statusStore().taskList(stage.stageId(), stage.attemptId(), ROWS).iterator()
         while tasks.hasNext():
             if (metrics := tasks.next().taskMetrics()).isDefined():
                 largest = max(largest, metrics.get().shuffleReadMetrics().recordsRead())
-    return Work(shuffled, largest)
+    return Work(shuffled, largest, read)
 
 
 def work_of_query(session, query, folder) -> Work:
@@ -315,3 +328,18 @@ def test_a_fast_station_with_a_small_share_is_interpolated_in_small_tasks(spark,
     assert 0 < work.largest_task < 0.6 * tower.count()
     grid = subdaily.hourly_interpolation(session, tmp_path).where("station_id = 'TOWER'")
     assert [row[2] for row in tuples(grid)] == pytest.approx(list(range(24)))
+
+
+def test_a_build_and_its_refresh_are_planned_from_one_scan_of_the_readings(cramped, corrected):
+    work = work_of_query(cramped, loading.refresh_unified_daily, corrected)
+    assert work.read_rows // ROWS == len(["spans", "build", "arrivals", "touched days"])
+    assert 0 < work.largest_task < 3 * TASK_ROWS
+
+
+def test_a_refresh_on_its_own_is_planned_from_one_scan_of_the_readings(cramped, corrected):
+    data, since = Dataset(cramped, corrected), at("2025-01-01")
+    readings, record = data.table("synoptic_weather"), data.new_store().unified_daily_weather
+    others = (data.synoptic_stations(), data.table("ghcnd_weather"), data.links())
+    record.write(data.unified_days())
+    work = work_of(cramped, lambda: maintain.refresh_unified(record, readings, *others, since))
+    assert work.read_rows // ROWS == len(["arrivals", "spans", "touched days"])
