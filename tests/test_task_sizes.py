@@ -1,12 +1,13 @@
 """Tasks stay small as tables grow, and rows are shuffled no more often than they must be."""
 
 from collections import namedtuple
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from stationlake import Store
-from stationlake.jobs import maintain
+from stationlake.jobs import build, maintain
 from stationlake.models import kriging
 from stationlake.operators import deliveries, skew, summaries
 from stationlake.operators.extremes import heat_waves
@@ -22,7 +23,7 @@ STATIONS = 400
 ROWS = 60_000
 TASK_ROWS = 2000
 
-Work = namedtuple("Work", "shuffled_rows largest_task read_rows")
+Work = namedtuple("Work", "shuffled_rows largest_task read_rows tasks")
 
 
 @pytest.fixture(scope="module")
@@ -99,7 +100,7 @@ def corrected(spark, network, tmp_path_factory) -> str:
 
 
 def work_of(session, action) -> Work:
-    """The rows that an action shuffles, the most of them in one task, and the rows it reads."""
+    """An action's shuffled rows, the most of them in one task, its rows read and its tasks."""
     context, jvm = session.sparkContext._jsc.sc(), session.sparkContext._jvm
 
     def stages():
@@ -112,17 +113,18 @@ def work_of(session, action) -> Work:
     session.range(1).collect()
     newest = next(stages()).stageId()
     action()
-    shuffled, largest, read = 0, 0, 0
+    shuffled, largest, read, ran = 0, 0, 0, 0
     for stage in stages():
         if stage.stageId() <= newest:
             break
         shuffled += stage.shuffleWriteRecords()
         read += stage.inputRecords()
+        ran += stage.numCompleteTasks()
         tasks = context.statusStore().taskList(stage.stageId(), stage.attemptId(), ROWS).iterator()
         while tasks.hasNext():
             if (metrics := tasks.next().taskMetrics()).isDefined():
                 largest = max(largest, metrics.get().shuffleReadMetrics().recordsRead())
-    return Work(shuffled, largest, read)
+    return Work(shuffled, largest, read, ran)
 
 
 def work_of_query(session, query, folder) -> Work:
@@ -343,3 +345,19 @@ def test_a_refresh_on_its_own_is_planned_from_one_scan_of_the_readings(cramped,
     record.write(data.unified_days())
     work = work_of(cramped, lambda: maintain.refresh_unified(record, readings, *others, since))
     assert work.read_rows // ROWS == len(["arrivals", "spans", "touched days"])
+
+
+def test_many_small_raw_files_are_loaded_by_few_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "4m")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    store, before = Store(session, tmp_path), session.conf.getAll
+    for number in range(STATIONS):
+        reading = f"Station_ID,Date_Time,air_temp\nunits\nS{number},2024-08-01T00:00:00Z,5\n"
+        put_file(store.raw_synoptic, f"S{number}.csv", reading)
+        put_file(store.raw_ghcnd, f"G{number}.csv", f"STATION,DATE\nG{number},2024-08-01\n")
+    for job in (build.build_synoptic, build.build_ghcnd):
+        assert work_of(session, partial(job, store)).tasks < STATIONS / 8
+    assert store.synoptic_weather.read().count() == store.ghcnd_weather.read().count() == STATIONS
+    assert session.conf.getAll == before
