Hash each file once, ahead of any join, in list_raw_files

Symptom: list_raw_files read and hashed every file twice, and shuffled whole texts once the arrival times were too many to broadcast.
Evidence: The digests were computed above the join with the arrival times, once for each of their two uses. The four scans ran 6,608 tasks of four files each, and every task wrote shuffle output of its own.
Fix: The texts are hashed in one packed scan, the arrival times are added to the digests alone, and both uses read that small table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 788 -> 532 s, shuffle 0.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 3.43 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 72 -> 71 MB; at 6 GB of input CPU 3144 -> 1664 s, shuffle 0.28 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 38.89 -> 20.52 GB, longest task 35 -> 52 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 1 GB of input CPU 930 -> 524 s, shuffle 0.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 3.43 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 72 -> 71 MB.

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions.text import is_plain_decimal, parse_number, parse_text
+from stationlake.operators.columns import union_by_name
 from stationlake.schemas import FILE_ORDER, LINE_ORDER, OTHER_FIELDS
+from stationlake.session import materialize, packed_files
 from stationlake.sources.csv_lines import (
     MAX_COLUMNS,
     Layout,
@@ -23,7 +25,7 @@ def file_inventory(listing: DataFrame, data_files: DataFrame) -> DataFrame:
 
     Contents are compared by SHA-256, so only digests are shuffled.
     """
-    digests = data_files.select(*FILE_ORDER, F.sha2("file_text", 256).alias("digest"))
+    digests = _digests(data_files)
     originals = (
         digests.groupBy("digest")
         .agg(
@@ -38,6 +40,19 @@ def file_inventory(listing: DataFrame, data_files: DataFrame) -> DataFrame:
     )
 
 
+def _digests(files: DataFrame) -> DataFrame:
+    """The name, time and ``digest`` of a folder's files, written out so each text is read once.
+
+    The times may come from a join with the folder's arrival table. Selected beside the digests,
+    they would take every text through that join's shuffle; selected apart, they need no text.
+    """
+    digests = files.select("file_name", F.unhex(F.sha2("file_text", 256)).alias("digest"))
+    halves = union_by_name(digests, files.select(*FILE_ORDER)).groupBy("file_name")
+    both = halves.agg(*(F.max(name).alias(name) for name in ("received_at", "digest")))
+    with packed_files(files.sparkSession):
+        return materialize(both, "file-digests")
+
+
 def missing_stations(crosswalk: DataFrame, listing: DataFrame) -> DataFrame:
     """The daily ids in the crosswalk that have no ``<id>.csv`` yet, and how many stations wait."""
     wanted = (

@@ -168,3 +168,27 @@ def test_other_names_and_units_are_mapped_on_request(raw_store):
     foreign = readings.drop("air_temp").withColumn("temp_f", F.lit(50.0))
     rolled = daily_rollup(foreign, stations, mappings, {"temp_f": "Fahrenheit"})
     assert tuples(rolled, "tmax") == [(10,), (10,)]
+
+
+def test_copies_are_traced_among_empty_hidden_repeated_and_undated_files(spark, tmp_path):
+    files = [
+        ("a.csv", "same", at("2020-03-01")),
+        ("a.csv", "same", at("2020-03-01")),
+        ("_z.csv", "same", at("2020-02-01")),
+        ("b.csv", "same", at("2020-02-01")),
+        ("0 undated.csv", "same", None),
+        ("old/a.csv", "same", at("2020-01-01")),
+        ("empty.csv", "", at("2020-01-01")),
+        ("void.csv", "", at("2020-02-01")),
+    ]
+    rows = [dict(zip(("file_name", "file_text", "received_at"), file)) for file in files]
+    inventory = loading.list_raw_files(spark, write_dataset(tmp_path, ghcnd_files=rows))
+    assert tuples(inventory.drop("feed")) == [
+        ("0 undated.csv", 4, True, "_z.csv"),
+        ("_z.csv", 4, True, None),
+        ("a.csv", 4, True, "_z.csv"),
+        ("b.csv", 4, True, "_z.csv"),
+        ("empty.csv", 0, True, None),
+        ("old/a.csv", 4, False, None),
+        ("void.csv", 0, True, None),
+    ]

@@ -1,5 +1,6 @@
 """Tasks stay small as tables grow, and rows are shuffled no more often than they must be."""
 
+import random
 from collections import namedtuple
 from functools import partial
 
@@ -15,15 +16,15 @@ from stationlake.plans import climate, live, loading, lookups, subdaily
 from stationlake.plans.dataset import Dataset
 from stationlake.schemas import DAY_KEY
 from stationlake.session import sortable_splits
-from stationlake.sources import raw_folder
+from stationlake.sources import audit, raw_folder
 from stationlake.sources.table import KeyedTable
-from tests.support import at, day, plan_of, put_file, tuples, write_dataset
+from tests.support import at, day, plan_of, put_file, table, tuples, write_dataset
 
 STATIONS = 400
 ROWS = 60_000
 TASK_ROWS = 2000
 
-Work = namedtuple("Work", "shuffled_rows largest_task read_rows tasks")
+Work = namedtuple("Work", "shuffled_rows largest_task read_rows tasks shuffled_bytes read_bytes")
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +101,7 @@ def corrected(spark, network, tmp_path_factory) -> str:
 
 
 def work_of(session, action) -> Work:
-    """An action's shuffled rows, the most of them in one task, its rows read and its tasks."""
+    """What an action shuffles and reads, its tasks, and the most shuffled rows in one of them."""
     context, jvm = session.sparkContext._jsc.sc(), session.sparkContext._jvm
 
     def stages():
@@ -113,18 +114,20 @@ def work_of(session, action) -> Work:
     session.range(1).collect()
     newest = next(stages()).stageId()
     action()
-    shuffled, largest, read, ran = 0, 0, 0, 0
+    shuffled = largest = read = ran = shuffled_bytes = read_bytes = 0
     for stage in stages():
         if stage.stageId() <= newest:
             break
         shuffled += stage.shuffleWriteRecords()
         read += stage.inputRecords()
         ran += stage.numCompleteTasks()
+        shuffled_bytes += stage.shuffleWriteBytes()
+        read_bytes += stage.inputBytes()
         tasks = context.statusStore().taskList(stage.stageId(), stage.attemptId(), ROWS).iterator()
         while tasks.hasNext():
             if (metrics := tasks.next().taskMetrics()).isDefined():
                 largest = max(largest, metrics.get().shuffleReadMetrics().recordsRead())
-    return Work(shuffled, largest, read, ran)
+    return Work(shuffled, largest, read, ran, shuffled_bytes, read_bytes)
 
 
 def work_of_query(session, query, folder) -> Work:
@@ -361,3 +364,16 @@ def test_many_small_raw_files_are_loaded_by_few_tasks(spark, tmp_path):
         assert work_of(session, partial(job, store)).tasks < STATIONS / 8
     assert store.synoptic_weather.read().count() == store.ghcnd_weather.read().count() == STATIONS
     assert session.conf.getAll == before
+
+
+def test_an_inventory_reads_each_text_once_and_shuffles_none(spark_at_scale, tmp_path):
+    # Noise made up for this test, so that a shuffle could not compress the texts.
+    texts = [random.Random(seed).randbytes(100_000).hex() for seed in range(20)]
+    archive = [{"file_name": f"{n}.csv", "file_text": text} for n, text in enumerate(texts)]
+    folder, size = str(tmp_path / "raw"), sum(map(len, texts))
+    raw_folder.unpack(table(spark_at_scale, "ghcnd_files", archive), folder)
+    listing = raw_folder.list_files(spark_at_scale, folder)
+    files = raw_folder.read_data_files(spark_at_scale, folder)
+    work = work_of(spark_at_scale, lambda: audit.file_inventory(listing, files).collect())
+    assert work.shuffled_bytes < size / 100
+    assert size <= work.read_bytes < 1.5 * size
