@@ -377,3 +377,13 @@ def test_an_inventory_reads_each_text_once_and_shuffles_none(spark_at_scale, tmp
     work = work_of(spark_at_scale, lambda: audit.file_inventory(listing, files).collect())
     assert work.shuffled_bytes < size / 100
     assert size <= work.read_bytes < 1.5 * size
+
+
+def test_unifying_counts_the_readings_once_for_its_plan_and_its_report(cramped, corrected):
+    data = Dataset(cramped, corrected)
+    store = data.new_store()
+    for name in ("synoptic_weather", "synoptic_meta", "ghcnd_weather", "ghcnd_meta"):
+        store.tables()[name].write(data.table(name))
+    work = work_of(cramped, lambda: build.unify_stores(store, data.table("crosswalk")))
+    assert work.read_rows // ROWS == len(["counts", "roll-up"])
+    assert 0 < work.largest_task < 3 * TASK_ROWS
